@@ -121,3 +121,12 @@ KEY_STEPS = (
 def title_distance(title: Column, other: Column) -> Column:
     """Case-sensitive edit distance in code points, or ``UNKNOWN_DISTANCE`` if a title is null."""
     return F.coalesce(F.levenshtein(title, other), F.lit(UNKNOWN_DISTANCE))
+
+
+def plain_title(title: Column) -> Column:
+    """A title as upper-case words of letters and digits, without what follows an opening bracket.
+
+    Unlike the key, this form ignores case, keeps other alphabets and is not cut short.
+    """
+    unbracketed = F.regexp_replace(repair_text(title), r"(?<=\S) *+[(\[][^)\]]*+[)\]]?", " ")
+    return F.trim(F.regexp_replace(F.upper(unbracketed), r"[^\p{L}\p{Nd} ]+", ""))

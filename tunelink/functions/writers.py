@@ -64,3 +64,12 @@ def writer_similarity(cleaned: Column, chunks: Column) -> Column:
     )
     score = gain + F.size(chunks) * MISSED_CHUNK_SCORE + BASE_SCORE
     return F.when(cleaned.isNull() | chunks.isNull(), UNKNOWN_WRITERS_SCORE).otherwise(score)
+
+
+def name_words(writers: Column) -> Column:
+    """The distinct words of three or more letters in reported or catalogue writers.
+
+    Both sides are treated alike here, so mixed case and apostrophes do not keep names apart.
+    """
+    letters = F.regexp_replace(F.upper(repair_text(writers)), "[^-A-Z ,;/.&]+", "")
+    return F.array_distinct(F.regexp_extract_all(letters, F.lit("[A-Z]{3,}"), 0))

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from tunelink.layouts import CATALOGUE_COLUMNS
 from tunelink.operators.cleaning import SONG_COLUMNS, identified_records, keyed_records, song_rows
-from tunelink.operators.evaluation import standing
-from tunelink.operators.matching import scored_candidates, song_index
+from tunelink.operators.matching import scored_candidates, song_index, standing
 from tunelink.scaling.graphs import follow_pointers
 from tunelink.scaling.joins import attach
 from tunelink.scaling.ranking import first_rows

@@ -4,15 +4,14 @@ An identifier is labelled if its answers name exactly one song. Labels are attac
 so that only the labelled records are keyed and scored.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelink.functions.codes import short_code
 from tunelink.functions.text import empty_as_null
 from tunelink.operators.cleaning import answer_rows, identified_records, song_codes
 from tunelink.operators.comparison import is_right
-from tunelink.operators.matching import has_song
-from tunelink.operators.review import song_scores
+from tunelink.operators.matching import has_song, song_scores, standing
 from tunelink.scaling.joins import attach
 from tunelink.scaling.scratch import materialize
 
@@ -34,21 +33,6 @@ def labelled_records(records: DataFrame, answers: DataFrame) -> DataFrame:
     return attach(identified_records(records), labels(answers), "record_id", how="inner")
 
 
-def standing(*leading: Column, trailing: tuple[str, ...] = ()) -> Column:
-    """A struct whose minimum is the best candidate, for picking several winners in one aggregation.
-
-    It orders by the ``leading`` columns, then as ``song_order`` does, then by the ``trailing`` ones.
-    """
-    return F.struct(
-        *leading,
-        (-F.col("similarity")).alias("shortfall"),
-        "distance",
-        (~has_song()).alias("songless"),
-        "song_code",
-        *trailing,
-    )
-
-
 def accuracy_by_sender(labelled_matches: DataFrame, answers: DataFrame) -> DataFrame:
     """Precision and recall of the matches per sender, and how many of their keys are the given ones."""
     given_keys = (

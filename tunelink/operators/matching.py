@@ -71,6 +71,38 @@ def match_order() -> list[Column]:
     return [*song_order(), *map(F.asc_nulls_last, ("line_no", "song_title", "song_writers"))]
 
 
+def standing(*leading: Column, trailing: Sequence[str] = ()) -> Column:
+    """A struct whose minimum is the best candidate, for picking several winners in one aggregation.
+
+    It orders by the ``leading`` columns, then as ``song_order`` does, then by the ``trailing`` ones.
+    """
+    return F.struct(
+        *leading,
+        (-F.col("similarity")).alias("shortfall"),
+        "distance",
+        (~has_song()).alias("songless"),
+        "song_code",
+        *trailing,
+    )
+
+
+def song_scores(
+    scored: DataFrame, *aggregates: Column, per: Sequence[str] = ("record_id",)
+) -> DataFrame:
+    """The ``similarity`` and ``distance`` of each identifier's best candidate row for each song.
+
+    The candidates without a song count as one song with a null code.
+    """
+    # Both scores in one number let Spark aggregate in a hash table instead of sorting.
+    best = F.max(F.shiftleft(F.col("similarity").cast("long"), 32) - F.col("distance"))
+    distance = F.pmod(-best, F.lit(1 << 32))
+    return scored.groupBy(*per, "song_code").agg(
+        F.shiftright(best + distance, 32).cast("int").alias("similarity"),
+        distance.cast("int").alias("distance"),
+        *aggregates,
+    )
+
+
 def has_song() -> Column:
     return F.col("song_code").isNotNull()
 

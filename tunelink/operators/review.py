@@ -1,12 +1,10 @@
 """Work for the people who check matches: what to look at, and the alternatives to choose from."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelink.operators.cleaning import SONG_COLUMNS, answer_rows
-from tunelink.operators.matching import has_song, is_confirmed, match_order, song_order
+from tunelink.operators.matching import has_song, is_confirmed, match_order, song_order, song_scores
 from tunelink.scaling.joins import attach
 from tunelink.scaling.ranking import first_rows, top_rows
 from tunelink.scaling.scratch import materialize
@@ -14,26 +12,6 @@ from tunelink.scaling.scratch import materialize
 DECISIONS = ("accept", "review", "unmatched")
 
 
-def song_scores(scored: DataFrame, per: Sequence[str] = ("record_id",)) -> DataFrame:
-    """The ``similarity`` and ``distance`` of each identifier's best candidate row for each song.
-
-    The candidates without a song count as one song with a null code.
-    """
-    # Both scores in one number let Spark aggregate in a hash table instead of sorting.
-    packed = F.shiftleft(F.col("similarity").cast("long"), 32) - F.col("distance")
-    distance = F.pmod(-F.col("_best"), F.lit(1 << 32))
-    return (
-        scored.groupBy(*per, "song_code")
-        .agg(F.max(packed).alias("_best"))
-        .select(
-            *per,
-            "song_code",
-            F.shiftright(F.col("_best") + distance, 32).cast("int").alias("similarity"),
-            distance.cast("int").alias("distance"),
-        )
-    )
-
-
 def tied_songs(scored: DataFrame) -> DataFrame:
     """The songs that share an identifier's best scores, where there are at least two."""
     level = ("record_id", "similarity", "distance")

@@ -16,8 +16,8 @@ from tunelink.operators.cleaning import (
     with_title_key,
 )
 from tunelink.operators.comparison import is_right
-from tunelink.operators.evaluation import labelled_records, standing
-from tunelink.operators.matching import has_song
+from tunelink.operators.evaluation import labelled_records
+from tunelink.operators.matching import has_song, standing
 from tunelink.scaling.joins import attach
 from tunelink.scaling.scratch import materialize
 from tunelink.scaling.totals import grand_total, total, with_empty_groups

@@ -2,8 +2,11 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def grand_total(table: DataFrame, column: str) -> Column:
@@ -22,6 +25,13 @@ def constant_table(spark: SparkSession, **columns: Sequence) -> DataFrame:
     return spark.tvf.inline(zipped).toDF(*columns)
 
 
+def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A table of a few rows. They are handed over as Arrow data, which needs no Python workers."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
 def with_empty_groups(rows: DataFrame, **groups: Sequence) -> DataFrame:
     """Add one otherwise null row per listed group, so that a later aggregation reports them all."""
     return rows.unionByName(constant_table(rows.sparkSession, **groups), allowMissingColumns=True)
