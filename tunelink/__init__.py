@@ -1,0 +1,18 @@
+"""Link reported music to the songs of a catalogue, on Spark."""
+
+from tunelink.jobs.match_files import match_files
+from tunelink.layouts import MissingColumnsError
+from tunelink.operators.cleaning import repair_lookup, with_title_key
+from tunelink.operators.comparison import match_and_compare
+from tunelink.operators.index import SongIndex
+from tunelink.operators.matching import best_matches
+
+__all__ = [
+    "MissingColumnsError",
+    "SongIndex",
+    "best_matches",
+    "match_and_compare",
+    "match_files",
+    "repair_lookup",
+    "with_title_key",
+]

@@ -3,17 +3,20 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tunelink.functions.columns import column_function
 from tunelink.functions.text import empty_as_null
 
 # Possessive quantifiers keep the match iterative, so that long cells cannot overflow the stack.
 _QUOTED = r'"(?:[^"\\]++|\\.)*+"'
 
 
+@column_function
 def is_blank_line(line: Column) -> Column:
     """Whether a line holds nothing but spaces and tabs."""
     return F.btrim(line, F.lit(" \t")) == ""
 
 
+@column_function
 def split_cells(line: Column) -> Column:
     """Split a line at the tabs that are not inside a quoted cell; quotes stay on the cells.
 
@@ -24,6 +27,7 @@ def split_cells(line: Column) -> Column:
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, "\t"))
 
 
+@column_function
 def cell_value(cell: Column) -> Column:
     """The text of a cell: unquoted, unescaped and space-trimmed. An empty cell is null."""
     inside = F.regexp_replace(F.substring(cell, 2, F.length(cell) - 2), r'\\(["\\])', "$1")

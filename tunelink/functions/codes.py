@@ -3,10 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tunelink.functions.columns import column_function
+
 # The lookup export writes these pairs of letters as digits.
 DAMAGED_LETTERS = {"03": "PM", "04": "NC", "05": "RE", "06": "OC"}
 
 
+@column_function
 def repair_digits(text: Column) -> Column:
     """Restore the letters that were exported as digits.
 
@@ -17,11 +20,13 @@ def repair_digits(text: Column) -> Column:
     return text
 
 
+@column_function
 def short_code(code: Column) -> Column:
     """A song code as known answers note it: without one leading 1, then without leading zeros."""
     return F.regexp_replace(code, r"\A1?0*", "")
 
 
+@column_function
 def usage_number(text: Column) -> Column:
     """A usage count as a number; null unless the text is 1 to 18 plain digits."""
     return F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.try_cast("bigint"))

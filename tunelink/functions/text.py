@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tunelink.functions.columns import column_function
+
 # What accented letters look like once their UTF-8 bytes were read as Latin-1, listed under the
 # plain letter that replaces them. A pair stands before the single character that it ends in.
 MISREAD_LETTERS = {
@@ -16,11 +18,13 @@ MISREAD_LETTERS = {
 }
 
 
+@column_function
 def is_ascii(text: Column) -> Column:
     """Whether every character takes one byte in UTF-8."""
     return F.octet_length(text) == F.length(text)
 
 
+@column_function
 def repair_text(text: Column) -> Column:
     """Replace misread accented letters by plain lower-case ones.
 
@@ -33,6 +37,7 @@ def repair_text(text: Column) -> Column:
     return F.when(is_ascii(text), text).otherwise(repaired)
 
 
+@column_function
 def empty_as_null(text: Column) -> Column:
     """Turn the empty string into null."""
     return F.nullif(text, F.lit(""))

@@ -6,13 +6,14 @@ letters, punctuation and case. A record is only compared with the songs listed u
 
 import operator
 import re
-from collections.abc import Callable
-from functools import partial, reduce
+from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tunelink.functions.columns import column_function
 from tunelink.functions.text import repair_text
 
 KEY_LENGTH = 25
@@ -69,16 +70,21 @@ _WORD_CHARACTER = r"[\p{L}\p{M}\p{Nd}_]"
 _ASCII_WORD_IN_ING = rf"(?<!{_WORD_CHARACTER})(\w*in)g(?!{_WORD_CHARACTER})"
 
 
-def _rewrite_all(rewrites: tuple[Rewrite, ...], title: Column) -> Column:
-    affected = reduce(operator.or_, (rewrite.matches(title) for rewrite in rewrites))
-    rewritten = reduce(lambda text, rewrite: rewrite.apply(text), rewrites, title)
-    return F.when(affected, rewritten).otherwise(title)
+def _rewriting(rewrites: Sequence[Rewrite]) -> Callable[..., Column]:
+    @column_function
+    def rewrite_all(title: Column) -> Column:
+        affected = reduce(operator.or_, (rewrite.matches(title) for rewrite in rewrites))
+        rewritten = reduce(lambda text, rewrite: rewrite.apply(text), rewrites, title)
+        return F.when(affected, rewritten).otherwise(title)
+
+    return rewrite_all
 
 
 def _strip(title: Column) -> Column:
     return F.btrim(title, F.lit(_SPACE_AND_CONTROLS))
 
 
+@column_function
 def _drop_brackets(title: Column) -> Column:
     bare = title
     for span in _BRACKETED_SPANS:
@@ -86,6 +92,7 @@ def _drop_brackets(title: Column) -> Column:
     return F.when(title.contains(")") | title.contains("]"), bare).otherwise(_strip(title))
 
 
+@column_function
 def _shorten_ing(title: Column) -> Column:
     shortened = F.regexp_replace(title, _ASCII_WORD_IN_ING, "$1")
     return F.when(title.contains("ing"), shortened).otherwise(title)
@@ -94,23 +101,23 @@ def _shorten_ing(title: Column) -> Column:
 class KeyStep(NamedTuple):
     """One numbered step on the way from a title to its key.
 
-    Most steps first test cheaply whether they apply and so read their input several times. Give
-    them a column, not the expression of the step before: ``with_title_key`` does that.
+    Most steps first test cheaply whether they apply, and so read their input several times. That is
+    why a step takes a column name and not the expression of the step before.
     """
 
     number: int
     purpose: str
-    apply: Callable[[Column], Column]
+    apply: Callable[[str], Column]
 
 
 KEY_STEPS = (
     KeyStep(1, "repair misread accents", repair_text),
     KeyStep(2, "drop bracketed text", _drop_brackets),
     KeyStep(3, "shorten -ing to -in", _shorten_ing),
-    KeyStep(4, "drop articles", partial(_rewrite_all, ARTICLES)),
-    KeyStep(5, "write conjunctions as &", partial(_rewrite_all, CONJUNCTIONS)),
-    KeyStep(6, "drop plural endings", partial(_rewrite_all, ENDINGS)),
-    KeyStep(7, "unify spellings", partial(_rewrite_all, SPELLINGS)),
+    KeyStep(4, "drop articles", _rewriting(ARTICLES)),
+    KeyStep(5, "write conjunctions as &", _rewriting(CONJUNCTIONS)),
+    KeyStep(6, "drop plural endings", _rewriting(ENDINGS)),
+    KeyStep(7, "unify spellings", _rewriting(SPELLINGS)),
     KeyStep(8, "upper-case", F.upper),
     KeyStep(9, "undouble letters", lambda t: F.regexp_replace(t, r"([A-Z&&[^EIO]])\1++", "$1")),
     KeyStep(10, "keep A-Z, 0-9 and &", lambda t: F.regexp_replace(t, "[^A-Z0-9&]+", "")),
@@ -118,11 +125,13 @@ KEY_STEPS = (
 )
 
 
+@column_function
 def title_distance(title: Column, other: Column) -> Column:
     """Case-sensitive edit distance in code points, or ``UNKNOWN_DISTANCE`` if a title is null."""
     return F.coalesce(F.levenshtein(title, other), F.lit(UNKNOWN_DISTANCE))
 
 
+@column_function
 def plain_title(title: Column) -> Column:
     """A title as upper-case words of letters and digits, without what follows an opening bracket.
 

@@ -8,6 +8,7 @@ catalogue chunks keep both. A chunk such as ``O'BREL`` therefore never counts as
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tunelink.functions.columns import column_function
 from tunelink.functions.text import repair_text
 
 # The weights of the writer score. In 21398, the 2 counts the chunks found, the 13 their letters,
@@ -23,31 +24,37 @@ def _distinct_pieces(text: Column, separator: str) -> Column:
     return F.array_remove(F.array_distinct(F.split(text, separator)), "")
 
 
+@column_function
 def clean_writers(reported: Column) -> Column:
     """Reported writers as they are searched: repaired, upper case, only A-Z, spaces and commas."""
     return F.regexp_replace(F.upper(repair_text(reported)), "[^A-Z ,]+", "")
 
 
+@column_function
 def writer_names(cleaned: Column) -> Column:
     """The distinct comma-separated names in cleaned writers, with their spacing tidied."""
     return _distinct_pieces(F.regexp_replace(F.trim(cleaned), " +", " "), " ?, ?")
 
 
+@column_function
 def writer_words(cleaned: Column) -> Column:
     """The distinct words in cleaned writers."""
     return _distinct_pieces(cleaned, "[ ,]")
 
 
+@column_function
 def writer_chunks(credited: Column) -> Column:
     """The distinct name parts in a catalogue's writers, without initials."""
     return F.array_distinct(F.regexp_extract_all(repair_text(credited), F.lit("[^-/ ]{2,}"), 0))
 
 
+@column_function
 def writer_credits(credited: Column) -> Column:
     """The distinct slash-separated persons in a catalogue's writers, in upper case."""
     return _distinct_pieces(F.trim(F.upper(repair_text(credited))), " */ *")
 
 
+@column_function
 def writer_similarity(cleaned: Column, chunks: Column) -> Column:
     """Score a song's writer chunks against a record's cleaned writers.
 
@@ -66,6 +73,7 @@ def writer_similarity(cleaned: Column, chunks: Column) -> Column:
     return F.when(cleaned.isNull() | chunks.isNull(), UNKNOWN_WRITERS_SCORE).otherwise(score)
 
 
+@column_function
 def name_words(writers: Column) -> Column:
     """The distinct words of three or more letters in reported or catalogue writers.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tunelink import layouts
 from tunelink.operators.cleaning import keyed_records
+from tunelink.operators.index import SongIndex
 from tunelink.operators.matching import match_keyed
 from tunelink.scaling.scratch import materialize
 from tunelink.scaling.sizing import spread
@@ -30,7 +31,7 @@ def load_files(lines: DataFrame, layout: layouts.Layout, output_dir: str) -> Dat
     return replace_table(parse_files(lines, headers, layout), f"{output_dir}/rows")
 
 
-def match_new_files(lines: DataFrame, index: DataFrame, output_dir: str) -> DataFrame:
+def match_new_files(lines: DataFrame, index: SongIndex, output_dir: str) -> DataFrame:
     """Match the record files that are not finished yet, and return the standing match table.
 
     For each identifier the file with the greatest name decides, whichever run it came in. The tables

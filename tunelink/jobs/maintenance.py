@@ -64,7 +64,7 @@ def upsert_aliases(
         table.replace(lookup_pairs(lookup).select(*PAIR).withColumns(start))
     sole_songs = (
         song_rows(catalogue)
-        .groupBy(short_code(F.col("song_code")).alias("known_code"))
+        .groupBy(short_code("song_code").alias("known_code"))
         .agg(F.min("song_code").alias("song_code"), F.max("song_code").alias("greatest_code"))
         .where(F.col("song_code") == F.col("greatest_code"))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tunelink import layouts
 from tunelink.filesystem import Location
 from tunelink.operators.comparison import compared_matches
+from tunelink.scaling.sizing import spread
 from tunelink.sources.tsv import read_tsv, write_tsv
 
 
@@ -29,7 +30,7 @@ def match_files(
         if output.holds(Location(spark, path)):
             raise ValueError(f"the output {output_path} would replace the input {path}")
     result = compared_matches(
-        read_tsv(spark, records_path, layouts.RECORDS, infer_types, numbered=True),
+        spread(read_tsv(spark, records_path, layouts.RECORDS, infer_types, numbered=True)),
         read_tsv(spark, lookup_path, layouts.LOOKUP, infer_types),
         read_tsv(spark, catalogue_path, layouts.CATALOGUE, infer_types),
         read_tsv(spark, answers_path, layouts.ANSWERS, infer_types),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelink.operators.index import SongIndex
 from tunelink.operators.quality import with_fault
 from tunelink.operators.review import DECISIONS, triage
 from tunelink.sources.tables import write_split
@@ -16,6 +17,6 @@ def quarantine_records(records: DataFrame, output_dir: str) -> DataFrame:
     return written.where(F.col("status") == "quarantined").drop("status")
 
 
-def route_matches(scored: DataFrame, output_dir: str) -> DataFrame:
+def route_matches(records: DataFrame, index: SongIndex, output_dir: str) -> DataFrame:
     """Write matches to ``decision=accept``, ``decision=review`` or ``decision=unmatched``."""
-    return write_split(triage(scored), "decision", DECISIONS, f"{output_dir}/matches")
+    return write_split(triage(records, index), "decision", DECISIONS, f"{output_dir}/matches")

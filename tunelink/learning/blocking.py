@@ -16,6 +16,7 @@ from tunelink.functions.text import empty_as_null
 from tunelink.functions.titles import plain_title
 from tunelink.functions.writers import clean_writers, name_words
 from tunelink.operators.cleaning import keyed_records, song_rows
+from tunelink.operators.index import SongIndex
 from tunelink.operators.matching import has_song, is_confirmed
 from tunelink.scaling.joins import attach, salted_join
 from tunelink.scaling.scratch import materialize
@@ -48,7 +49,7 @@ def record_traits(records: DataFrame) -> DataFrame:
     return keyed_records(records).select("record_id", "line_no", "lookup_key", *described)
 
 
-def song_traits(catalogue: DataFrame, index: DataFrame, past_matches: DataFrame) -> DataFrame:
+def song_traits(catalogue: DataFrame, index: SongIndex, past_matches: DataFrame) -> DataFrame:
     """What the keys of each song are made from, in several rows per song.
 
     A song has the title keys that the lookup gives it, and the acts of its confirmed past matches.
@@ -56,7 +57,7 @@ def song_traits(catalogue: DataFrame, index: DataFrame, past_matches: DataFrame)
     song = ("song_code", "song_title", "song_writers")
     rows = (
         song_rows(spread(catalogue))
-        .unionByName(index.where(has_song()).select(*song, "lookup_key"), allowMissingColumns=True)
+        .unionByName(index.rows.where(has_song()).select(*song, "lookup_key"), allowMissingColumns=True)
         .unionByName(
             past_matches.where(is_confirmed()).select(*song, "input_performers").distinct(),
             allowMissingColumns=True,
@@ -113,8 +114,8 @@ def learn_rules(
 
 def _traits(title: str, writers: str, performers: Column) -> list[Column]:
     return [
-        F.replace(plain_title(F.col(title)), F.lit(" ")).alias("letters"),
-        name_words(F.col(writers)).alias("names"),
+        F.replace(plain_title(title), F.lit(" ")).alias("letters"),
+        name_words(writers).alias("names"),
         F.trim(clean_writers(F.substring_index(performers, ",", 1))).alias("first_act"),
     ]
 
@@ -157,7 +158,7 @@ def _reach(records: DataFrame, songs: DataFrame, song_keys: DataFrame, splits: D
 
     With n rules there are at most 2**n such sets, however many identifiers there are.
     """
-    known_code = short_code(F.col("song_code")).alias("known_code")
+    known_code = short_code("song_code").alias("known_code")
     findable = attach(splits, songs.select(known_code).distinct(), "known_code", how="left_semi")
     labelled = attach(records, materialize(findable), "record_id", how="inner")
     right_blocks = song_keys.select("block", known_code)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tunelink.functions.codes import usage_number
 from tunelink.functions.writers import clean_writers, name_words
 from tunelink.operators.cleaning import keyed_records, lookup_entries
+from tunelink.operators.index import SongIndex, index_rows
 from tunelink.operators.matching import has_song, scored_candidates, song_scores, standing
 from tunelink.scaling.joins import attach
 from tunelink.scaling.scratch import materialize
@@ -34,31 +35,32 @@ FEATURES = (
 _VOUCHING_OVERLAP = 0.5
 
 
-def candidate_features(records: DataFrame, lookup: DataFrame, index: DataFrame) -> DataFrame:
+def candidate_features(records: DataFrame, lookup: DataFrame, catalogue: DataFrame) -> DataFrame:
     """One row per identifier and candidate song, with the ``FEATURES`` and the ``rule_code``.
 
     ``rule_code`` is the song that ``best_matches`` gives the identifier.
     """
     performers = F.col("input_performers")
     act = F.when(performers != "", F.xxhash64(clean_writers(performers)))
-    scored = scored_candidates(keyed_records(records).withColumn("act", act), _annotated(index, lookup))
+    index = _annotated_index(lookup, catalogue)
+    scored = scored_candidates(keyed_records(records).withColumn("act", act), index)
     evidence = (F.max(value).alias(name) for name, value in _direct_evidence().items())
     pairs = materialize(song_scores(scored, *evidence))
     return _weighed_against_rivals(materialize(_with_act_votes(pairs)))
 
 
-def _annotated(index: DataFrame, lookup: DataFrame) -> DataFrame:
+def _annotated_index(lookup: DataFrame, catalogue: DataFrame) -> SongIndex:
     notes = (
         lookup_entries(lookup)
         .where(has_song())
         .groupBy("lookup_key", "song_code")
         .agg(
-            F.max(usage_number(F.col("usage_count"))).alias("usage_count"),
+            F.max(usage_number("usage_count")).alias("usage_count"),
             name_words(F.max("lookup_writers")).alias("lookup_names"),
         )
     )
-    named = index.withColumn("catalogue_names", name_words(F.col("song_writers")))
-    return materialize(attach(named, notes, "lookup_key", "song_code"))
+    named = index_rows(lookup, catalogue).withColumn("catalogue_names", name_words("song_writers"))
+    return SongIndex(attach(named, notes, "lookup_key", "song_code"))
 
 
 def _direct_evidence() -> dict[str, Column]:

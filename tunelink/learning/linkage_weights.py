@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelink.operators.cleaning import keyed_records
+from tunelink.operators.index import SongIndex, index_rows
 from tunelink.operators.matching import has_song, is_confirmed, scored_candidates
 from tunelink.scaling.joins import attach
-from tunelink.scaling.scratch import materialize
 from tunelink.scaling.totals import constant_table
 
 ITERATIONS = 20
@@ -34,11 +34,13 @@ def _agreements() -> dict[str, Column]:
     }
 
 
-def linkage_weights(records: DataFrame, index: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
+def linkage_weights(
+    records: DataFrame, lookup: DataFrame, catalogue: DataFrame, iterations: int = ITERATIONS
+) -> DataFrame:
     """Per ``feature``, its chance among matches (``m_rate``) and among non-matches (``u_rate``)."""
-    songs = index.where(has_song())
+    songs = index_rows(lookup, catalogue).where(has_song())
     sole = songs.groupBy("lookup_key").agg((F.min("song_code") == F.max("song_code")).alias("sole_song"))
-    candidates = scored_candidates(keyed_records(records), materialize(attach(songs, sole, "lookup_key")))
+    candidates = scored_candidates(keyed_records(records), SongIndex(attach(songs, sole, "lookup_key")))
     agreements = _agreements()
     pattern = (F.coalesce(agrees, F.lit(False)) for agrees in agreements.values())
     histogram = candidates.where(has_song()).groupBy(*pattern).count().collect()

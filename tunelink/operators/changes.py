@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelink.layouts import CATALOGUE_COLUMNS
-from tunelink.operators.cleaning import SONG_COLUMNS, identified_records, keyed_records, song_rows
-from tunelink.operators.matching import scored_candidates, song_index, standing
+from tunelink.operators.cleaning import SONG_COLUMNS, keyed_records, song_rows
+from tunelink.operators.index import SongIndex
+from tunelink.operators.matching import match_keyed
 from tunelink.scaling.graphs import follow_pointers
 from tunelink.scaling.joins import attach
 from tunelink.scaling.ranking import first_rows
 from tunelink.scaling.scratch import materialize
+from tunelink.scaling.sizing import spread
 
 CHANGE_TYPES = ("upsert", "delete", "merge")
 
@@ -102,33 +104,25 @@ def changed_matches(
 ) -> DataFrame:
     """The identifiers whose best song differs between two editions of the catalogue.
 
-    Only identifiers with a record under a key whose songs differ are scored, and a candidate that is
-    in both editions is scored once.
+    Only identifiers with a record under a key whose songs differ are matched again.
     """
-    old, new = (song_index(lookup, edition) for edition in (old_catalogue, new_catalogue))
-    index = materialize(
-        old.withColumn("is_new", F.lit(False))
-        .union(new.withColumn("is_new", F.lit(True)))
-        .groupBy(*old.columns)
-        .agg(F.bool_or(~F.col("is_new")).alias("in_old"), F.bool_or("is_new").alias("in_new"))
-    )
-    touched_keys = index.where(F.col("in_old") != F.col("in_new")).select("lookup_key").distinct()
-    touched = attach(keyed_records(records), touched_keys, "lookup_key", how="left_semi")
-    touched_ids = materialize(touched.select("record_id").distinct())
-    affected = attach(identified_records(records), touched_ids, "record_id", how="left_semi")
-    winners = (
-        scored_candidates(keyed_records(affected), index)
-        .fillna(True, ["in_old", "in_new"])
-        .groupBy("record_id")
-        .agg(*(F.min(F.when(F.col(f"in_{name}"), standing())).alias(name) for name in ("old", "new")))
-    )
-    old_code, new_code = F.col("old.song_code"), F.col("new.song_code")
+    old, new = (SongIndex.build(lookup, edition) for edition in (old_catalogue, new_catalogue))
+    editions = old.rows.union(new.rows).groupBy("lookup_key", *SONG_COLUMNS).count()
+    touched_keys = editions.where(F.col("count") == 1).select("lookup_key").distinct()
+    keyed = keyed_records(records)
+    keyed = materialize(keyed.select("record_id", "line_no", "lookup_key", "input_title", "input_writers"))
+    touched = attach(keyed, touched_keys, "lookup_key", how="left_semi").select("record_id").distinct()
+    affected = spread(materialize(attach(keyed, touched, "record_id", how="left_semi")))
+
+    def winners(index: SongIndex, edition: str) -> DataFrame:
+        matches = match_keyed(affected, index, ["record_id"]).select("record_id", "song_code", "similarity")
+        return matches.toDF("record_id", f"{edition}_code", f"{edition}_similarity")
+
+    old_code, new_code = F.col("old_code"), F.col("new_code")
     effect = F.when(old_code.isNull(), "gained").when(new_code.isNull(), "lost").otherwise("moved")
-    return winners.where(~old_code.eqNullSafe(new_code)).select(
-        "record_id",
-        old_code.alias("old_code"),
-        new_code.alias("new_code"),
-        (-F.col("old.shortfall")).alias("old_similarity"),
-        (-F.col("new.shortfall")).alias("new_similarity"),
-        effect.alias("effect"),
+    return (
+        winners(old, "old")
+        .join(winners(new, "new"), "record_id")
+        .where(~old_code.eqNullSafe(new_code))
+        .select("record_id", old_code, new_code, "old_similarity", "new_similarity", effect.alias("effect"))
     )

@@ -28,15 +28,15 @@ def with_title_key(
     ``skipped_step`` gives, row by row, the number of a step to leave out.
     """
     layouts.require_columns(table, [title], "the table")
-    text = F.col(title)
+    source = title
     for step in KEY_STEPS:
-        result = step.apply(text)
+        result = step.apply(source)
         if skipped_step is not None:
-            result = F.when(skipped_step == step.number, text).otherwise(result)
-        table, text = table.withColumn(key, result), F.col(key)
+            result = F.when(skipped_step == step.number, F.col(source)).otherwise(result)
+        table, source = table.withColumn(key, result), key
     # The optimizer would copy all the steps into each later filter or join on the key. It cannot
     # move anything past a generator, so the key is computed once.
-    return table.withColumn(key, F.explode(F.array(text)))
+    return table.withColumn(key, F.explode(F.array(key)))
 
 
 def trimmed_records(records: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def repaired_text(records: DataFrame) -> DataFrame:
 def cleaned_writers(records: DataFrame) -> DataFrame:
     """Each record's writers as they are searched for chunks, and how many names they hold."""
     cleaned = records.select("line_no", clean_writers(F.trim("input_writers")).alias("clean_writers"))
-    names = F.array_size(writer_names(F.col("clean_writers")))
+    names = F.array_size(writer_names("clean_writers"))
     return cleaned.withColumn("name_count", F.coalesce(names, F.lit(0)))
 
 
@@ -100,7 +100,7 @@ def known_keys(lookup: DataFrame) -> DataFrame:
 
 def lookup_pairs(lookup: DataFrame) -> DataFrame:
     """One row per key and code in the repaired lookup, with its greatest usable ``usage_count``."""
-    uses = F.coalesce(F.max(usage_number(F.col("usage_count"))), F.lit(0))
+    uses = F.coalesce(F.max(usage_number("usage_count")), F.lit(0))
     return (
         lookup_entries(lookup)
         .where(F.col("song_code").isNotNull())
@@ -122,7 +122,7 @@ def song_codes(catalogue: DataFrame) -> DataFrame:
 
 def song_chunks(catalogue: DataFrame) -> DataFrame:
     """One row per song and writer ``chunk`` in any of its catalogue rows."""
-    chunk = F.explode(writer_chunks(F.col("song_writers"))).alias("chunk")
+    chunk = F.explode(writer_chunks("song_writers")).alias("chunk")
     return song_rows(catalogue).select("song_code", chunk).distinct()
 
 

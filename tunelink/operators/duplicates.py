@@ -54,7 +54,7 @@ def propose_new_songs(matches: DataFrame) -> DataFrame:
     """
     unknown = matches.where((F.col("outcome") == "unknown_key") & (F.col("lookup_key") != ""))
     unknown = materialize(unknown.select("record_id", "lookup_key", "input_title", "clean_writers"))
-    mentions = unknown.withColumn("name", F.explode(writer_names(F.col("clean_writers"))))
+    mentions = unknown.withColumn("name", F.explode(writer_names("clean_writers")))
     anchors = materialize(mentions.groupBy("lookup_key", "name").agg(F.min("record_id").alias("anchor")))
     comparable = spread(anchors.where(F.length("lookup_key") >= SHORTEST_INEXACT_KEY))
     others = comparable.toDF("other_key", "name", "other_anchor")

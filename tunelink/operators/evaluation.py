@@ -11,6 +11,7 @@ from tunelink.functions.codes import short_code
 from tunelink.functions.text import empty_as_null
 from tunelink.operators.cleaning import answer_rows, identified_records, song_codes
 from tunelink.operators.comparison import is_right
+from tunelink.operators.index import SongIndex
 from tunelink.operators.matching import has_song, song_scores, standing
 from tunelink.scaling.joins import attach
 from tunelink.scaling.scratch import materialize
@@ -60,17 +61,17 @@ def accuracy_by_sender(labelled_matches: DataFrame, answers: DataFrame) -> DataF
     )
 
 
-def error_causes(labelled_scored: DataFrame, index: DataFrame, catalogue: DataFrame) -> DataFrame:
+def error_causes(labelled_scored: DataFrame, index: SongIndex, catalogue: DataFrame) -> DataFrame:
     """For each wrong or missed match, the earliest stage at which the right song was lost."""
     contests = labelled_scored.groupBy("record_id", "known_code").agg(
         F.min(standing(trailing=("line_no", "lookup_key"))).alias("winner"),
         F.min(F.when(is_right(), standing())).alias("best_right"),
     )
     codes = song_codes(catalogue).select("song_code", F.lit(False).alias("listed"))
-    listed = index.where(has_song()).select("song_code", F.lit(True).alias("listed"))
+    listed = index.rows.where(has_song()).select("song_code", F.lit(True).alias("listed"))
     reach = (
         codes.union(listed)
-        .groupBy(short_code(F.col("song_code")).alias("known_code"))
+        .groupBy(short_code("song_code").alias("known_code"))
         .agg(F.max("listed").alias("listed"))
     )
     cause = (
@@ -128,17 +129,17 @@ def audit_answers(answers: DataFrame, records: DataFrame, catalogue: DataFrame)
     """Per answered identifier: repeats, conflicts, and codes that name no song or several."""
     songs_per_code = (
         song_codes(catalogue)
-        .groupBy(short_code(F.col("song_code")).alias("known_code"))
+        .groupBy(short_code("song_code").alias("known_code"))
         .agg(F.count("*").alias("songs"))
     )
-    code = empty_as_null(F.col("known_code"))
+    code = empty_as_null("known_code")
     audit = (
         attach(answer_rows(answers), songs_per_code, "known_code")
         .groupBy("record_id")
         .agg(
             F.count("*").alias("answer_rows"),
             F.count_distinct(code).alias("distinct_codes"),
-            F.count_distinct(empty_as_null(F.col("lookup_key_given"))).alias("distinct_keys"),
+            F.count_distinct(empty_as_null("lookup_key_given")).alias("distinct_keys"),
             F.count_distinct(F.when(F.col("songs").isNull(), code)).alias("codes_not_in_catalogue"),
             F.count_distinct(F.when(F.col("songs") > 1, code)).alias("ambiguous_codes"),
         )

@@ -5,58 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunelink.functions.columns import column_function
 from tunelink.functions.titles import title_distance
-from tunelink.functions.writers import (
-    FOUND_CHUNK_SCORE,
-    clean_writers,
-    writer_chunks,
-    writer_similarity,
-)
-from tunelink.operators.cleaning import SONG_COLUMNS, keyed_records, lookup_entries, song_rows
-from tunelink.scaling.joins import salted_join
+from tunelink.functions.writers import FOUND_CHUNK_SCORE, clean_writers, writer_similarity
+from tunelink.operators.cleaning import keyed_records
+from tunelink.operators.index import SongIndex
 from tunelink.scaling.ranking import first_rows
-from tunelink.scaling.scratch import materialize
-from tunelink.scaling.sizing import is_small
 
 OUTCOMES = ("confirmed", "title_only", "missing_song", "unknown_key", "no_title")
 CONFIRMING_SIMILARITY = FOUND_CHUNK_SCORE
 
 
-def song_index(lookup: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The distinct songs that each known key leads to, with their writer ``chunks``.
-
-    A key with an entry that leads to no catalogue row also has one row without a song. Repeated
-    lookup and catalogue rows are dropped here, before they could multiply the candidates.
-    """
-    entries = lookup_entries(lookup).select("lookup_key", F.col("song_code").alias("listed_code"))
-    songs = song_rows(catalogue).distinct()
-    index = (
-        entries.distinct()
-        .join(songs, F.col("listed_code") == F.col("song_code"), "left")
-        .select("lookup_key", *SONG_COLUMNS)
-        .distinct()
-        .withColumns({"chunks": writer_chunks(F.col("song_writers")), "key_known": F.lit(True)})
-    )
-    return index if is_small(index) else materialize(index)
-
-
-def find_candidates(keyed: DataFrame, index: DataFrame) -> DataFrame:
-    """Pair each keyed record with the index rows of its key; a record that has none stays."""
-    if is_small(keyed):
-        return keyed.join(index, "lookup_key", "left")
-    return salted_join(keyed, index, "lookup_key", ["line_no"], SONG_COLUMNS, how="left")
-
-
-def scored_candidates(keyed: DataFrame, index: DataFrame) -> DataFrame:
+def scored_candidates(keyed: DataFrame, index: SongIndex, depth: int | None = None) -> DataFrame:
     """The candidates of keyed records with their writer ``similarity`` and title ``distance``.
 
-    Writers are cleaned before the join, once per record and not once per candidate.
+    A caller that needs only each record's best few songs should give their number as ``depth``; it
+    then gets the index's ``contenders``. Writers are cleaned before the join, once per record and
+    not once per candidate.
     """
-    cleaned = keyed.withColumn("clean_writers", clean_writers(F.col("input_writers")))
-    return find_candidates(cleaned, index).withColumns(
+    cleaned = keyed.withColumn("clean_writers", clean_writers("input_writers"))
+    candidates = index.contenders(cleaned, depth) if depth else index.candidates(cleaned)
+    return candidates.withColumns(
         {
-            "similarity": writer_similarity(F.col("clean_writers"), F.col("chunks")),
-            "distance": title_distance(F.col("input_title"), F.col("song_title")),
+            "similarity": writer_similarity("clean_writers", "chunks"),
+            "distance": title_distance("input_title", "song_title"),
         }
     )
 
@@ -103,15 +75,18 @@ def song_scores(
     )
 
 
+@column_function
 def has_song() -> Column:
     return F.col("song_code").isNotNull()
 
 
+@column_function
 def is_confirmed() -> Column:
     """Whether a candidate is a song that the record's writers bear out."""
     return has_song() & (F.col("similarity") >= CONFIRMING_SIMILARITY)
 
 
+@column_function
 def outcome() -> Column:
     """Which of the ``OUTCOMES`` a winning candidate stands for."""
     return (
@@ -124,17 +99,18 @@ def outcome() -> Column:
 
 
 def match_keyed(
-    keyed: DataFrame, index: DataFrame, per: Sequence[str], precedence: Sequence[Column] = ()
+    keyed: DataFrame, index: SongIndex, per: Sequence[str], precedence: Sequence[Column] = ()
 ) -> DataFrame:
     """The best candidate, with its ``outcome``, among the keyed records that agree in ``per``.
 
     ``precedence`` orders the competing records before any score is looked at.
     """
-    winners = first_rows(scored_candidates(keyed, index), per, [*precedence, *match_order()])
+    scored = scored_candidates(keyed, index, depth=1)
+    winners = first_rows(scored, per, [*precedence, *match_order()])
     return winners.withColumn("outcome", outcome()).drop("chunks", "key_known")
 
 
-def best_matches(records: DataFrame, index: DataFrame) -> DataFrame:
+def best_matches(records: DataFrame, index: SongIndex) -> DataFrame:
     """One row per identifier: the best candidate of all the records that carry it.
 
     The row keeps every column of the winning record, and adds ``record_id``, ``lookup_key``,
@@ -144,6 +120,6 @@ def best_matches(records: DataFrame, index: DataFrame) -> DataFrame:
     return match_keyed(keyed_records(records), index, ["record_id"])
 
 
-def line_matches(records: DataFrame, index: DataFrame) -> DataFrame:
+def line_matches(records: DataFrame, index: SongIndex) -> DataFrame:
     """Like ``best_matches``, but each identified record is matched alone."""
     return match_keyed(keyed_records(records), index, ["line_no"])

@@ -76,7 +76,7 @@ def leftover_characters(records: DataFrame) -> DataFrame:
     return (
         repaired_text(records)
         .unpivot("line_no", ["title", "writers"], "field", "text")
-        .where(~is_ascii(F.col("text")))
+        .where(~is_ascii("text"))
         .select("line_no", "field", F.explode(leftovers).alias("character"))
         .groupBy(F.ascii("character").alias("code_point"))
         .agg(
@@ -142,7 +142,7 @@ def audit_song_codes(lookup: DataFrame, catalogue: DataFrame) -> DataFrame:
     codes = materialize(
         listed.join(registered, "song_code", "full")
         .fillna(0)
-        .withColumn("short_code", short_code(F.col("song_code")))
+        .withColumn("short_code", short_code("song_code"))
     )
     sharing = codes.groupBy("short_code").agg(F.count("*").alias("codes_sharing_short"))
     status = (

@@ -99,7 +99,7 @@ def writer_shares(matches: DataFrame) -> DataFrame:
         matches.where(has_song())
         .groupBy("song_code", "song_writers")
         .agg(F.count("*").alias("uses"))
-        .withColumn("credits", writer_credits(F.col("song_writers")))
+        .withColumn("credits", writer_credits("song_writers"))
         .withColumn("share", F.col("uses") / F.greatest(F.array_size("credits"), F.lit(1)))
         .select("song_code", "uses", "share", F.explode_outer("credits").alias("writer_name"))
         .groupBy("writer_name")
@@ -117,9 +117,9 @@ def credit_gaps(matches: DataFrame) -> DataFrame:
     reports = materialize(
         confirmed.groupBy("song_code", "song_writers", "clean_writers", "sender").count()
     )
-    credited = F.array_remove(F.transform(writer_chunks(F.col("song_writers")), clean_writers), "")
+    credited = F.array_remove(F.transform(writer_chunks("song_writers"), clean_writers), "")
     uncredited = F.filter(
-        writer_names(F.col("clean_writers")),
+        writer_names("clean_writers"),
         lambda name: ~F.exists("credited", lambda chunk: name.contains(chunk)),
     )
     gaps = (

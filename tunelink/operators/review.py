@@ -3,8 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelink.operators.cleaning import SONG_COLUMNS, answer_rows
-from tunelink.operators.matching import has_song, is_confirmed, match_order, song_order, song_scores
+from tunelink.operators.cleaning import SONG_COLUMNS, answer_rows, keyed_records
+from tunelink.operators.index import SongIndex
+from tunelink.operators.matching import (
+    has_song,
+    is_confirmed,
+    match_order,
+    scored_candidates,
+    song_order,
+    song_scores,
+)
 from tunelink.scaling.joins import attach
 from tunelink.scaling.ranking import first_rows, top_rows
 from tunelink.scaling.scratch import materialize
@@ -22,20 +30,23 @@ def tied_songs(scored: DataFrame) -> DataFrame:
     return attach(scores.where(has_song()), ties, *level, how="inner")
 
 
-def shortlists(scored: DataFrame, length: int = 3) -> DataFrame:
+def shortlists(records: DataFrame, index: SongIndex, length: int = 3) -> DataFrame:
     """Each identifier's best distinct songs, numbered from 1 in ``song_rank``."""
+    # One more, because the candidate without a song may be among the best.
+    scored = scored_candidates(keyed_records(records), index, depth=length + 1)
     songs = first_rows(scored.where(has_song()), ["record_id", "song_code"], match_order())
     ranked = top_rows(songs, ["record_id"], song_order(), length, "song_rank")
     return ranked.select("record_id", "song_rank", *SONG_COLUMNS, "similarity", "distance")
 
 
-def triage(scored: DataFrame) -> DataFrame:
+def triage(records: DataFrame, index: SongIndex) -> DataFrame:
     """Give each identifier one of the ``DECISIONS``.
 
     A match is accepted if its writers confirm it and no other song scores as high; ``margin`` is its
     lead over the best other song.
     """
     # The winner, the candidate without a song and the best rival are among the first three.
+    scored = scored_candidates(keyed_records(records), index, depth=3)
     leaders = top_rows(song_scores(scored), ["record_id"], song_order(), 3, "place")
     wins = F.col("place") == 1
     standings = leaders.groupBy("record_id").agg(

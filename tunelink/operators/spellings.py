@@ -20,7 +20,7 @@ def spelling_variants(catalogue: DataFrame) -> DataFrame:
     song with the most credits that it is in. Whether someone is in that song is looked up instead,
     so a code with a huge list of credits is not expanded once for each of them.
     """
-    name = F.explode(writer_credits(F.col("song_writers"))).alias("name")
+    name = F.explode(writer_credits("song_writers")).alias("name")
     credits = materialize(song_rows(catalogue).select("song_code", name).distinct())
     twins = materialize(_near_twins(credits))
     shared = _shared_cowriters(twins, credits).groupBy("name", "twin").agg(F.sum("shared").alias("shared"))

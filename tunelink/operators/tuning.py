@@ -17,6 +17,7 @@ from tunelink.operators.cleaning import (
 )
 from tunelink.operators.comparison import is_right
 from tunelink.operators.evaluation import labelled_records
+from tunelink.operators.index import index_rows
 from tunelink.operators.matching import has_song, standing
 from tunelink.scaling.joins import attach
 from tunelink.scaling.scratch import materialize
@@ -111,7 +112,7 @@ def try_key_lengths(
         .agg(F.sum("count").alias("records"))
         .join(codes.groupBy(*block).agg(F.count("*").alias("codes")), list(block))
     )
-    right_codes = codes.select(*block, short_code(F.col("song_code")).alias("known_code"))
+    right_codes = codes.select(*block, short_code("song_code").alias("known_code"))
     labelled = cut(keyed_records(labelled_records(records, answers)))
     reached = attach(labelled, right_codes, *block, "known_code", how="left_semi")
     evidence = volumes.unionByName(
@@ -132,7 +133,7 @@ def digit_repair_impact(records: DataFrame, lookup: DataFrame) -> DataFrame:
     """For each lookup key that the digit repair changes, the records that it gains and cuts off."""
     changed = (
         lookup.select(F.trim("lookup_key").alias("raw_key"))
-        .withColumn("repaired_key", repair_digits(F.col("raw_key")))
+        .withColumn("repaired_key", repair_digits("raw_key"))
         .where(F.col("raw_key") != F.col("repaired_key"))
         .groupBy("raw_key", "repaired_key")
         .agg(F.count("*").alias("lookup_rows"))
@@ -152,7 +153,7 @@ def digit_repair_impact(records: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def block_sizes(records: DataFrame, lookup: DataFrame, index: DataFrame) -> DataFrame:
+def block_sizes(records: DataFrame, lookup: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The records, titles and candidates under each title key, and its share of the scoring work.
 
     Each side is counted by itself, so the report is cheap even where the match would not be.
@@ -163,7 +164,7 @@ def block_sizes(records: DataFrame, lookup: DataFrame, index: DataFrame) -> Data
         .agg(F.count("*").alias("records"), F.count_distinct("input_title").alias("titles"))
     )
     listed = lookup_entries(lookup).groupBy("lookup_key").agg(F.count("*").alias("lookup_rows"))
-    indexed = index.groupBy("lookup_key").agg(
+    indexed = index_rows(lookup, catalogue).groupBy("lookup_key").agg(
         F.count_distinct("song_code").alias("songs"), F.count("*").alias("candidates")
     )
     blocks = materialize(

@@ -4,3 +4,18 @@ Queries that write take an ``output_dir`` as well. Without one they write to a s
 lasts as long as the application. Beside each module, ``<module>_sql`` states the same results in
 plain DuckDB SQL, with no regard for cost; the tests compare the two.
 """
+
+AREAS = (
+    "matching",
+    "deliveries",
+    "quality",
+    "evaluation",
+    "review",
+    "reports",
+    "rescue",
+    "duplicates",
+    "maintenance",
+    "streams",
+    "estimates",
+    "learning",
+)

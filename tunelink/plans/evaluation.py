@@ -54,4 +54,4 @@ def lookup_repair_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_block_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records, titles and candidates per title key, to find the keys that dominate the work."""
     inputs = Inputs(spark, data_dir)
-    return tuning.block_sizes(inputs.records, inputs.lookup, inputs.index)
+    return tuning.block_sizes(inputs.records, inputs.lookup, inputs.catalogue)

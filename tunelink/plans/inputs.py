@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from tunelink.operators.cleaning import keyed_records
 from tunelink.operators.evaluation import labelled_records
-from tunelink.operators.matching import best_matches, scored_candidates, song_index
+from tunelink.operators.index import SongIndex
+from tunelink.operators.matching import best_matches, scored_candidates
 from tunelink.scaling.sizing import spread
 from tunelink.sources.tables import DataFolder
 
@@ -15,8 +16,8 @@ class Inputs(DataFolder):
     """A data folder seen by one query. Each property is planned once, on first use."""
 
     @cached_property
-    def index(self) -> DataFrame:
-        return song_index(self.lookup, self.catalogue)
+    def index(self) -> SongIndex:
+        return SongIndex.build(self.lookup, self.catalogue)
 
     @cached_property
     def scored(self) -> DataFrame:

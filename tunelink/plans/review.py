@@ -15,12 +15,14 @@ def tied_best_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_triage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Route each match to automatic acceptance, a check by hand or the unmatched pile."""
-    return route_matches(Inputs(spark, data_dir).scored, output_dir or scratch_folder(spark))
+    inputs = Inputs(spark, data_dir)
+    return route_matches(inputs.records, inputs.index, output_dir or scratch_folder(spark))
 
 
 def review_shortlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best distinct songs of every identifier."""
-    return review.shortlists(Inputs(spark, data_dir).scored)
+    inputs = Inputs(spark, data_dir)
+    return review.shortlists(inputs.records, inputs.index)
 
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:

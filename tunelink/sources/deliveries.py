@@ -83,7 +83,7 @@ def parse_files(lines: DataFrame, headers: DataFrame, layout: Layout) -> DataFra
 
 def validate_files(lines: DataFrame) -> DataFrame:
     """For every file, whether it has its required columns and how many of its lines are malformed."""
-    surplus = F.when(_is_data(), F.size(split_cells(F.col("line_text"))) - F.size("header"))
+    surplus = F.when(_is_data(), F.size(split_cells("line_text")) - F.size("header"))
     return (
         attach(lines, file_headers(lines), *FILE)
         .withColumn("surplus", surplus)
@@ -106,7 +106,7 @@ def inference_damage(lines: DataFrame) -> DataFrame:
         _data_lines(lines, file_headers(lines))
         .select(*FILE, headed_cells)
         .where(~F.col("cell").isin("", '""'))
-        .select(*FILE, (F.col("place") + 1).alias("column_no"), cell_value(F.col("cell")).alias("text"))
+        .select(*FILE, (F.col("place") + 1).alias("column_no"), cell_value("cell").alias("text"))
         .withColumn("number", number)
     )
     # All the cells of a column that are no numbers fall into one group before the shuffle.
@@ -129,7 +129,7 @@ def inference_damage(lines: DataFrame) -> DataFrame:
 
 
 def _is_blank() -> Column:
-    return is_blank_line(F.col("line_text"))
+    return is_blank_line("line_text")
 
 
 def _is_data() -> Column:
@@ -139,4 +139,4 @@ def _is_data() -> Column:
 def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The data lines of the files in ``headers``, with their raw ``cells``."""
     headed = attach(lines, headers, *FILE, how="inner")
-    return headed.where(_is_data()).withColumn("cells", split_cells(F.col("line_text")))
+    return headed.where(_is_data()).withColumn("cells", split_cells("line_text"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 def arriving_files(
@@ -55,15 +57,21 @@ def run_stream(
     interrupted comes again under the same name, which lets a ``StoredTable`` take it exactly once.
     """
     spark = stream.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+
+    def handle(rows: DataFrame, number: int) -> None:
+        idle_cores = rows.rdd.getNumPartitions() < cores
+        store_batch(rows.repartition(cores) if idle_cores else rows, f"batch-{number}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
-        stream.writeStream.foreachBatch(lambda rows, number: store_batch(rows, f"batch-{number}"))
+        stream.writeStream.foreachBatch(handle)
         .outputMode(mode)
         .option("checkpointLocation", f"{output_dir}/_progress")
         .trigger(**trigger)
     )
     partitions = {"spark.sql.shuffle.partitions": str(parallelism(spark))}
-    with _settings(spark, {**_STATE_ON_DISK, **partitions}):
+    with _STARTING, _settings(spark, {**_STATE_ON_DISK, **partitions}):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tunelink.operators.changes import latest_changes, newest_change_first
 from tunelink.operators.cleaning import SONG_COLUMNS, known_keys, with_title_key
+from tunelink.operators.index import SongIndex
 from tunelink.operators.matching import best_matches, is_confirmed, line_matches, match_order
 from tunelink.scaling.scratch import materialize
 from tunelink.sources.store import StoredTable
@@ -18,7 +19,7 @@ _MATCH_COLUMNS = ("record_id", "line_no", "lookup_key", *SONG_COLUMNS, "similari
 
 
 def keep_best_matches(
-    records: DataFrame, index: DataFrame, output_dir: str, every: str | None = None
+    records: DataFrame, index: SongIndex, output_dir: str, every: str | None = None
 ) -> DataFrame:
     """Keep each identifier's best match so far; a new record replaces it only by beating it."""
     table = StoredTable(records.sparkSession, f"{output_dir}/matches", ["record_id"], match_order())
@@ -39,7 +40,7 @@ def sync_catalogue(changes: DataFrame, output_dir: str, every: str | None = None
 
 
 def keep_daily_rates(
-    records: DataFrame, index: DataFrame, output_dir: str, every: str | None = None
+    records: DataFrame, index: SongIndex, output_dir: str, every: str | None = None
 ) -> DataFrame:
     """Keep each sender's match rate per day. Every line counts, on its own day however late."""
     table = StoredTable(records.sparkSession, f"{output_dir}/daily_rates")
