@@ -65,7 +65,7 @@ def as_if_large(configure, monkeypatch):
     """Lower every size threshold, so that tiny tables take the paths that are meant for huge ones."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(index, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(index, "MOST_SONGS_OF_PLAIN_KEY", 3)
+    monkeypatch.setattr(index, "MOST_SONGS_OF_ORDINARY_KEY", 3)
     monkeypatch.setattr(joins, "PAIRS_PER_TASK", 2)
     monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(writer_search, "LONGEST_PAIRED_LIST", 3)

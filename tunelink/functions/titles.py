@@ -6,6 +6,7 @@ letters, punctuation and case. A record is only compared with the songs listed u
 
 import operator
 import re
+import string
 from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import Literal, NamedTuple
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tunelink.functions.columns import column_function
 from tunelink.functions.text import repair_text
 
+KEY_ALPHABET = string.ascii_uppercase + string.digits + "&"
 KEY_LENGTH = 25
 UNKNOWN_DISTANCE = 999
 
@@ -68,6 +70,9 @@ _SPACE_AND_CONTROLS = "".join(map(chr, range(ord(" "), -1, -1)))
 # Spelled out because the meaning of \b next to accented letters differs between Java versions.
 _WORD_CHARACTER = r"[\p{L}\p{M}\p{Nd}_]"
 _ASCII_WORD_IN_ING = rf"(?<!{_WORD_CHARACTER})(\w*in)g(?!{_WORD_CHARACTER})"
+# These two list their characters, which Java matches several times faster than ranges.
+_REPEATED_LETTER = rf"([{re.sub('[EIO]', '', string.ascii_uppercase)}])(?=\1)"
+_OUTSIDE_KEY_ALPHABET = f"[^{KEY_ALPHABET}]"
 
 
 def _rewriting(rewrites: Sequence[Rewrite]) -> Callable[..., Column]:
@@ -119,8 +124,8 @@ KEY_STEPS = (
     KeyStep(6, "drop plural endings", _rewriting(ENDINGS)),
     KeyStep(7, "unify spellings", _rewriting(SPELLINGS)),
     KeyStep(8, "upper-case", F.upper),
-    KeyStep(9, "undouble letters", lambda t: F.regexp_replace(t, r"([A-Z&&[^EIO]])\1++", "$1")),
-    KeyStep(10, "keep A-Z, 0-9 and &", lambda t: F.regexp_replace(t, "[^A-Z0-9&]+", "")),
+    KeyStep(9, "undouble letters", lambda t: F.regexp_replace(t, _REPEATED_LETTER, "")),
+    KeyStep(10, "keep A-Z, 0-9 and &", lambda t: F.regexp_replace(t, _OUTSIDE_KEY_ALPHABET, "")),
     KeyStep(11, "cut to the key length", lambda t: F.substring(t, 1, KEY_LENGTH)),
 )
 

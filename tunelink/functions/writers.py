@@ -5,6 +5,8 @@ cleaned differently on purpose: reported writers are upper-cased and lose their
 catalogue chunks keep both. A chunk such as ``O'BREL`` therefore never counts as found.
 """
 
+from string import ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ def _distinct_pieces(text: Column, separator: str) -> Column:
 @column_function
 def clean_writers(reported: Column) -> Column:
     """Reported writers as they are searched: repaired, upper case, only A-Z, spaces and commas."""
-    return F.regexp_replace(F.upper(repair_text(reported)), "[^A-Z ,]+", "")
+    return F.regexp_replace(F.upper(repair_text(reported)), f"[^{ascii_uppercase} ,]", "")
 
 
 @column_function
@@ -79,5 +81,5 @@ def name_words(writers: Column) -> Column:
 
     Both sides are treated alike here, so mixed case and apostrophes do not keep names apart.
     """
-    letters = F.regexp_replace(F.upper(repair_text(writers)), "[^-A-Z ,;/.&]+", "")
+    letters = F.regexp_replace(F.upper(repair_text(writers)), f"[^-{ascii_uppercase} ,;/.&]", "")
     return F.array_distinct(F.regexp_extract_all(letters, F.lit("[A-Z]{3,}"), 0))

@@ -23,8 +23,7 @@ def calibrate_scores(matches: DataFrame, answers: DataFrame) -> DataFrame:
     points, point_count = materialize_counting(
         scored.join(labels(answers), "record_id")
         .groupBy("score")
-        .agg(F.avg(is_right().cast("double")).alias("label"), F.count("*").alias("weight")),
-        F.lit(True),
+        .agg(F.avg(is_right().cast("double")).alias("label"), F.count("*").alias("weight"))
     )
     if not point_count:
         return found.withColumn("probability", F.lit(None).cast("double"))

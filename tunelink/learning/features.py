@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tunelink.functions.codes import usage_number
 from tunelink.functions.writers import clean_writers, name_words
 from tunelink.operators.cleaning import keyed_records, lookup_entries
-from tunelink.operators.index import SongIndex, index_rows
+from tunelink.operators.index import SongIndex, listed_songs
 from tunelink.operators.matching import has_song, scored_candidates, song_scores, standing
 from tunelink.scaling.joins import attach
 from tunelink.scaling.scratch import materialize
@@ -59,7 +59,7 @@ def _annotated_index(lookup: DataFrame, catalogue: DataFrame) -> SongIndex:
             name_words(F.max("lookup_writers")).alias("lookup_names"),
         )
     )
-    named = index_rows(lookup, catalogue).withColumn("catalogue_names", name_words("song_writers"))
+    named = listed_songs(lookup, catalogue).withColumn("catalogue_names", name_words("song_writers"))
     return SongIndex(attach(named, notes, "lookup_key", "song_code"))
 
 

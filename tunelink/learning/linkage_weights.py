@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelink.operators.cleaning import keyed_records
-from tunelink.operators.index import SongIndex, index_rows
+from tunelink.operators.index import SongIndex, listed_songs
 from tunelink.operators.matching import has_song, is_confirmed, scored_candidates
 from tunelink.scaling.joins import attach
 from tunelink.scaling.totals import constant_table
@@ -38,7 +38,7 @@ def linkage_weights(
     records: DataFrame, lookup: DataFrame, catalogue: DataFrame, iterations: int = ITERATIONS
 ) -> DataFrame:
     """Per ``feature``, its chance among matches (``m_rate``) and among non-matches (``u_rate``)."""
-    songs = index_rows(lookup, catalogue).where(has_song())
+    songs = listed_songs(lookup, catalogue).where(has_song())
     sole = songs.groupBy("lookup_key").agg((F.min("song_code") == F.max("song_code")).alias("sole_song"))
     candidates = scored_candidates(keyed_records(records), SongIndex(attach(songs, sole, "lookup_key")))
     agreements = _agreements()

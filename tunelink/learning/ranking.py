@@ -28,7 +28,7 @@ def fit_match_model(features: DataFrame, splits: DataFrame) -> LogisticRegressio
     )
     prior = constant_table(features.sparkSession, **dict.fromkeys(examples.columns, (0.0, 1.0)))
     weighted, distinct_examples = materialize_counting(
-        examples.union(prior).groupBy(*examples.columns).count(), F.lit(True)
+        examples.union(prior).groupBy(*examples.columns).count()
     )
     # Laying the examples out by their values alone makes the fit repeatable.
     arranged = (

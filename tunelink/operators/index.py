@@ -1,169 +1,138 @@
 """The index from title keys to catalogue songs, and the join of records with it.
 
-The join has three forms, chosen by measuring the index. A small index is broadcast. A large one is
-joined by a shuffle in which hot keys are salted. And where a key is crowded with songs, as "INTRO"
-would be, a record is shown only the songs that can come out on top, so that the work does not grow
-with the product of that key's records and songs.
+An ordinary key has one row that holds its few ``songs`` as an array. A record therefore meets all
+its candidates at once and can discard the hopeless ones before they become rows. Keys that are too
+crowded for an array keep one row per song, and ``operators.crowded`` searches among those.
 """
 
+from collections.abc import Sequence
 from functools import cached_property
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelink.functions.text import ngrams
-from tunelink.functions.writers import writer_chunks, writer_similarity
-from tunelink.operators.cleaning import SONG_COLUMNS, lookup_entries, song_rows
+from tunelink.functions.writers import writer_chunks
+from tunelink.operators.cleaning import SONG_COLUMNS, lookup_entries, song_codes, song_rows
+from tunelink.operators.crowded import QUESTION, leading_songs
 from tunelink.scaling.joins import attach, salted_join
-from tunelink.scaling.ranking import first_rows, top_rows
-from tunelink.scaling.scratch import materialize
+from tunelink.scaling.ranking import top_rows
+from tunelink.scaling.scratch import materialize, materialize_measuring
+from tunelink.scaling.sizing import row_bytes
 from tunelink.scaling.totals import total
 
-BROADCAST_BYTES = 64 << 20
-MOST_SONGS_OF_PLAIN_KEY = 200
+BROADCAST_BYTES = 128 << 20
+MOST_SONGS_OF_ORDINARY_KEY = 200
 
-_ROW_OVERHEAD_BYTES = 128
-_CHUNK_OVERHEAD_BYTES = 16
-_LONGEST_PROBE = 8
-_WITH_WRITERS, _WITHOUT_WRITERS = "+", "-"
 
+def listed_songs(lookup: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each known key with the distinct catalogue rows that it leads to.
 
-def index_rows(lookup: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The distinct songs that each known key leads to, with their writer ``chunks``.
-
-    A key with an entry that leads to no catalogue row also has one row without a song. Repeated
-    lookup and catalogue rows are dropped here, before they could multiply the candidates.
+    Each of its codes that the catalogue lacks adds a row without a song. Repeated lookup and
+    catalogue rows are dropped first, before they could multiply each other.
     """
-    entries = lookup_entries(lookup).select("lookup_key", F.col("song_code").alias("listed_code"))
-    return (
-        entries.distinct()
-        .join(song_rows(catalogue).distinct(), F.col("listed_code") == F.col("song_code"), "left")
-        .select("lookup_key", *SONG_COLUMNS)
-        .distinct()
-        .withColumns({"chunks": writer_chunks("song_writers"), "key_known": F.lit(True)})
+    entries = lookup_entries(lookup).select("lookup_key", "song_code").distinct()
+    # Adaptive execution can split a hot code on both sides of an inner join, but not of a left one.
+    found = entries.join(song_rows(catalogue).distinct(), "song_code")
+    orphans = attach(entries, song_codes(catalogue), "song_code", how="left_anti")
+    return found.select("lookup_key", *SONG_COLUMNS).unionByName(
+        orphans.select("lookup_key"), allowMissingColumns=True
     )
 
 
-class _Measures(NamedTuple):
-    size: int
-    most_songs: int
-
-
 class SongIndex:
-    """The rows of ``index_rows``, written once so that any number of batches can be matched.
+    """The rows of ``listed_songs``, written once so that any number of batches can be matched.
 
-    Further columns are passed on to the candidates.
+    Songs get their writer ``chunks`` here, and keep any further columns that they come with.
     """
 
-    def __init__(self, rows: DataFrame, key: str = "lookup_key"):
-        self.rows = materialize(rows)
-        self._key = key
-        self._by_probe: dict[int, SongIndex] = {}
+    def __init__(self, listed: DataFrame):
+        self._listed = listed
+        # One song more than an array may hold shows that a key is crowded. Such a key gets no
+        # array: all of its songs are read again by ``_crowded``.
+        seen = top_rows(listed, ["lookup_key"], ["song_code"], MOST_SONGS_OF_ORDINARY_KEY + 1)
+        seen = _with_chunks(seen)
+        self._fields = seen.drop("lookup_key").columns
+        ordinary = F.count("*") <= MOST_SONGS_OF_ORDINARY_KEY
+        self._keys, (self._bytes, self._crowded_keys) = materialize_measuring(
+            seen.groupBy("lookup_key").agg(
+                F.when(ordinary, F.collect_set(F.struct(*self._fields))).alias("songs"),
+                F.sum(row_bytes(seen)).alias("bytes"),
+            ),
+            total("bytes"),
+            F.count_if(F.col("songs").isNull()),
+        )
 
     @classmethod
     def build(cls, lookup: DataFrame, catalogue: DataFrame) -> "SongIndex":
-        return cls(index_rows(lookup, catalogue))
+        """Index a catalogue under the keys that a lookup gives its songs."""
+        return cls(listed_songs(lookup, catalogue))
 
-    def candidates(self, keyed: DataFrame) -> DataFrame:
-        """Pair each record with all index rows of its key; a record that has none stays."""
-        if self._measures.size <= BROADCAST_BYTES:
-            return keyed.join(F.broadcast(self.rows), self._key, "left")
-        return salted_join(keyed, self.rows, self._key, ["line_no"], SONG_COLUMNS, how="left")
+    @property
+    def rows(self) -> DataFrame:
+        """One row per key and distinct song."""
+        table, _ = self._whole()
+        return table.select("lookup_key", F.inline("songs"))
 
-    def contenders(self, keyed: DataFrame, depth: int) -> DataFrame:
-        """Candidates that include the best row of each record's ``depth`` best songs.
+    def with_songs(self, keyed: DataFrame) -> DataFrame:
+        """Add all ``songs`` of each record's key, or null if the key is unknown.
 
-        The records need their ``clean_writers``. A candidate may appear more than once.
+        A record of a crowded key comes back once per song.
         """
-        if self._measures.most_songs <= MOST_SONGS_OF_PLAIN_KEY:
-            return self.candidates(keyed)
-        if depth not in self._by_probe:
-            marked = attach(self.rows, self._crowded_keys, "lookup_key")
-            self._by_probe[depth] = SongIndex(_rows_by_probe(marked, depth), key="block")
-        probing = (
-            attach(keyed, self._crowded_keys, "lookup_key")
-            .withColumn("block", F.explode(_record_probes()))
-            .withColumn("block", _block(F.col("block")))
-        )
-        found = self._by_probe[depth].candidates(probing)
-        return found.where(F.col("key_known") | F.col("crowded").isNull()).drop("block", "crowded")
-
-    @cached_property
-    def _measures(self) -> _Measures:
-        """The bytes that the rows take in memory, and the most rows that one key has."""
-        row_bytes = F.lit(_ROW_OVERHEAD_BYTES)
-        for name, kind in self.rows.dtypes:
-            if kind in ("string", "array<string>"):
-                text = name if kind == "string" else F.array_join(name, " " * _CHUNK_OVERHEAD_BYTES)
-                row_bytes += F.coalesce(F.octet_length(text), F.lit(0))
-        keys = self.rows.groupBy(self._key).agg(F.sum(row_bytes).alias("size"), F.count("*").alias("songs"))
-        return _Measures(*keys.agg(total("size"), F.coalesce(F.max("songs"), F.lit(0))).first())
-
-    @cached_property
-    def _crowded_keys(self) -> DataFrame:
-        crowded = (F.count("*") > MOST_SONGS_OF_PLAIN_KEY).alias("crowded")
-        return materialize(self.rows.groupBy("lookup_key").agg(crowded).where("crowded"))
+        return _join(keyed, *self._whole())
 
+    def with_contenders(self, keyed: DataFrame, depth: int | None) -> DataFrame:
+        """Like ``with_songs``, but a crowded key gives only each record's ``depth`` best songs.
 
-def _block(probe: Column) -> Column:
-    return F.concat(probe, F.lit(":"), "lookup_key")
+        A ``depth`` of None stands for all songs that tie for the first place. The records need
+        their ``clean_writers``.
+        """
+        met = _join(keyed, self._ordinary(), self._bytes)
+        if not self._crowded_keys:
+            return met
+        songs, _ = self._crowded
+        questions = materialize(self._under_crowded_keys(keyed).select(*QUESTION).distinct())
+        leaders = leading_songs(questions, songs, depth)
+        return (
+            attach(met, leaders.select(*QUESTION, _alone(self._fields).alias("leader")), *QUESTION)
+            .withColumn("songs", F.coalesce("songs", "leader"))
+            .drop("leader")
+        )
 
+    def _ordinary(self) -> DataFrame:
+        return self._keys.where(F.col("songs").isNotNull()).select("lookup_key", "songs")
 
-def _record_probes() -> Column:
-    """Under a crowded key, a record asks for every piece of its writers that could start a chunk."""
+    def _under_crowded_keys(self, rows: DataFrame) -> DataFrame:
+        keys = self._keys.where(F.col("songs").isNull()).select("lookup_key")
+        return attach(rows, keys, "lookup_key", how="left_semi")
 
-    def pieces(word: Column) -> Column:
-        return F.concat(*(ngrams(word, width) for width in range(2, _LONGEST_PROBE + 1)))
+    @cached_property
+    def _crowded(self) -> tuple[DataFrame, int]:
+        """The songs of the crowded keys, and the bytes that they take in memory."""
+        songs = _with_chunks(self._under_crowded_keys(self._listed).distinct())
+        songs, (size,) = materialize_measuring(songs, total(row_bytes(songs)))
+        return songs, size
 
-    all_pieces = F.array_distinct(F.flatten(F.transform(F.split("clean_writers", " "), pieces)))
-    return (
-        F.when(F.col("crowded").isNull(), F.lit([""]))
-        .when(F.col("clean_writers").isNull(), F.lit([_WITHOUT_WRITERS]))
-        .otherwise(F.array_append(all_pieces, _WITH_WRITERS))
-    )
+    def _whole(self) -> tuple[DataFrame, int]:
+        """All keys with their ``songs``, and the bytes that they take in memory."""
+        if not self._crowded_keys:
+            return self._ordinary(), self._bytes
+        songs, size = self._crowded
+        singles = songs.select("lookup_key", _alone(self._fields))
+        return self._ordinary().union(singles), self._bytes + size
 
 
-def _rows_by_probe(marked: DataFrame, depth: int) -> DataFrame:
-    """The index with each row under the probes that must find it.
+def _with_chunks(songs: DataFrame) -> DataFrame:
+    return songs.withColumn("chunks", writer_chunks("song_writers"))
 
-    A song of a crowded key can lead in two ways: a record names one of its writers, or it is among
-    the best when no writer is named. Copies that differ only in their code can never pass the
-    ``depth`` least of them.
-    """
-    same_text = ["lookup_key", "song_title", "song_writers"]
-    songs = top_rows(marked.where("crowded"), same_text, [F.asc_nulls_last("song_code")], depth, "copy")
-    songs = materialize(songs.drop("copy"))
-    starts = F.array_distinct(F.transform("chunks", lambda chunk: F.left(chunk, F.lit(_LONGEST_PROBE))))
-    findable = songs.withColumn("probe", F.explode(starts)).where(~F.col("probe").rlike("[^A-Z,]"))
-    none_found = writer_similarity(F.lit(""), "chunks")
-    return (
-        marked.where(F.col("crowded").isNull())
-        .withColumn("probe", F.lit(""))
-        .unionByName(findable)
-        .unionByName(_leaders(songs, none_found, depth).withColumn("probe", F.lit(_WITH_WRITERS)))
-        .unionByName(_leaders(songs, F.lit(0), depth).withColumn("probe", F.lit(_WITHOUT_WRITERS)))
-        .withColumn("block", _block(F.col("probe")))
-        .drop("lookup_key", "probe", "crowded")
-    )
 
+def _alone(fields: Sequence[str]) -> Column:
+    return F.array(F.struct(*fields))
 
-def _leaders(songs: DataFrame, score: Column, depth: int) -> DataFrame:
-    """The rows that can be among a key's ``depth`` best songs when each scores at least ``score``.
 
-    Title distance decides between equal scores and depends on the record, so every title keeps its
-    own best rows, down to the score of the key's last leading song.
-    """
-    order = [F.desc("score"), *map(F.asc_nulls_last, ("song_code", "song_writers"))]
-    scored = songs.withColumn("score", score)
-
-    def best_songs(*per: str) -> DataFrame:
-        return top_rows(first_rows(scored, [*per, "song_code"], order), per, order, depth, "place")
-
-    bar = best_songs("lookup_key").where(F.col("place") == depth)
-    bar = bar.select("lookup_key", F.col("score").alias("bar"))
-    return (
-        attach(best_songs("lookup_key", "song_title"), bar, "lookup_key")
-        .where(F.col("bar").isNull() | (F.col("score") >= F.col("bar")))
-        .select(*songs.columns)
+def _join(keyed: DataFrame, table: DataFrame, size: int) -> DataFrame:
+    """Broadcast an index that was measured to be small; else shuffle, and salt the hot keys."""
+    if size <= BROADCAST_BYTES:
+        return keyed.join(F.broadcast(table), "lookup_key", "left")
+    return salted_join(
+        keyed, table, "lookup_key", ["line_no"], ["songs"], how="left", weight=F.size("songs")
     )

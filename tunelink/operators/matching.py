@@ -6,8 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelink.functions.columns import column_function
+from tunelink.functions.scores import level_distance, level_similarity, score_level
 from tunelink.functions.titles import title_distance
-from tunelink.functions.writers import FOUND_CHUNK_SCORE, clean_writers, writer_similarity
+from tunelink.functions.writers import (
+    FOUND_CHUNK_SCORE,
+    UNKNOWN_WRITERS_SCORE,
+    clean_writers,
+    writer_similarity,
+)
 from tunelink.operators.cleaning import keyed_records
 from tunelink.operators.index import SongIndex
 from tunelink.scaling.ranking import first_rows
@@ -19,18 +25,48 @@ CONFIRMING_SIMILARITY = FOUND_CHUNK_SCORE
 def scored_candidates(keyed: DataFrame, index: SongIndex, depth: int | None = None) -> DataFrame:
     """The candidates of keyed records with their writer ``similarity`` and title ``distance``.
 
-    A caller that needs only each record's best few songs should give their number as ``depth``; it
-    then gets the index's ``contenders``. Writers are cleaned before the join, once per record and
-    not once per candidate.
+    A record that finds no song keeps one row. A caller that needs only each record's best few songs
+    should give their number as ``depth``, which spares it the other songs of crowded keys.
     """
-    cleaned = keyed.withColumn("clean_writers", clean_writers("input_writers"))
-    candidates = index.contenders(cleaned, depth) if depth else index.candidates(cleaned)
-    return candidates.withColumns(
-        {
-            "similarity": writer_similarity("clean_writers", "chunks"),
-            "distance": title_distance("input_title", "song_title"),
-        }
+    cleaned = _with_clean_writers(keyed)
+    met = index.with_contenders(cleaned, depth) if depth else index.with_songs(cleaned)
+    similarity = writer_similarity("clean_writers", "chunks")
+    return _one_row_per_song(met).withColumn("similarity", similarity)
+
+
+def front_runners(keyed: DataFrame, index: SongIndex, all_ties: bool = False) -> DataFrame:
+    """Those ``scored_candidates`` that can win, and with ``all_ties`` those that can tie as well.
+
+    Only the songs with a record's best writer score become rows, so the costly title distance is
+    worked out about once per record and not once per candidate.
+    """
+    met = index.with_contenders(_with_clean_writers(keyed), depth=None if all_ties else 1)
+    best = (
+        met.withColumn("scores", _song_similarities("clean_writers", "songs"))
+        .withColumn("similarity", F.coalesce(F.array_max("scores"), F.lit(UNKNOWN_WRITERS_SCORE)))
+        .withColumn("songs", _songs_scoring("songs", "scores", "similarity"))
     )
+    return _one_row_per_song(best).drop("scores")
+
+
+def _with_clean_writers(keyed: DataFrame) -> DataFrame:
+    return keyed.withColumn("clean_writers", clean_writers("input_writers"))
+
+
+@column_function
+def _song_similarities(cleaned: Column, songs: Column) -> Column:
+    return F.transform(songs, lambda song: writer_similarity(cleaned, song["chunks"]))
+
+
+@column_function
+def _songs_scoring(songs: Column, scores: Column, score: Column) -> Column:
+    return F.filter(songs, lambda _, place: scores[place] == score)
+
+
+def _one_row_per_song(met: DataFrame) -> DataFrame:
+    known = met.withColumn("key_known", F.col("songs").isNotNull())
+    rows = known.select("*", F.inline_outer("songs")).drop("songs")
+    return rows.withColumn("distance", title_distance("input_title", "song_title"))
 
 
 def song_order() -> list[Column]:
@@ -65,18 +101,17 @@ def song_scores(
 
     The candidates without a song count as one song with a null code.
     """
-    # Both scores in one number let Spark aggregate in a hash table instead of sorting.
-    best = F.max(F.shiftleft(F.col("similarity").cast("long"), 32) - F.col("distance"))
-    distance = F.pmod(-best, F.lit(1 << 32))
+    best = F.min(score_level("similarity", "distance"))
     return scored.groupBy(*per, "song_code").agg(
-        F.shiftright(best + distance, 32).cast("int").alias("similarity"),
-        distance.cast("int").alias("distance"),
+        level_similarity(best).alias("similarity"),
+        level_distance(best).alias("distance"),
         *aggregates,
     )
 
 
 @column_function
 def has_song() -> Column:
+    """Whether a candidate or a match is a catalogue song."""
     return F.col("song_code").isNotNull()
 
 
@@ -105,8 +140,7 @@ def match_keyed(
 
     ``precedence`` orders the competing records before any score is looked at.
     """
-    scored = scored_candidates(keyed, index, depth=1)
-    winners = first_rows(scored, per, [*precedence, *match_order()])
+    winners = first_rows(front_runners(keyed, index), per, [*precedence, *match_order()])
     return winners.withColumn("outcome", outcome()).drop("chunks", "key_known")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tunelink.operators.cleaning import SONG_COLUMNS, answer_rows, keyed_records
 from tunelink.operators.index import SongIndex
 from tunelink.operators.matching import (
+    front_runners,
     has_song,
     is_confirmed,
     match_order,
@@ -20,10 +21,10 @@ from tunelink.scaling.scratch import materialize
 DECISIONS = ("accept", "review", "unmatched")
 
 
-def tied_songs(scored: DataFrame) -> DataFrame:
+def tied_songs(records: DataFrame, index: SongIndex) -> DataFrame:
     """The songs that share an identifier's best scores, where there are at least two."""
     level = ("record_id", "similarity", "distance")
-    scores = materialize(song_scores(scored))
+    scores = materialize(song_scores(front_runners(keyed_records(records), index, all_ties=True)))
     levels = scores.groupBy(*level).agg(F.count("song_code").alias("tied_songs"))
     best = first_rows(levels, ["record_id"], [F.desc("similarity"), "distance"])
     ties = best.where(F.col("tied_songs") >= 2)

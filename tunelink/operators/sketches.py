@@ -103,7 +103,7 @@ def summarize_keys(lookup: DataFrame) -> DataFrame:
     join, and never has to fit into the memory of one machine.
     """
     digests = known_keys(lookup).select(F.xxhash64("lookup_key").alias("digest"))
-    digests, keys = materialize_counting(digests, F.lit(True))
+    digests, keys = materialize_counting(digests)
     words = F.lit(keys // KEYS_PER_WORD + 1).cast("long")
     return (
         digests.groupBy(F.pmod("digest", words).alias("word_no"))

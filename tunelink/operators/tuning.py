@@ -17,7 +17,7 @@ from tunelink.operators.cleaning import (
 )
 from tunelink.operators.comparison import is_right
 from tunelink.operators.evaluation import labelled_records
-from tunelink.operators.index import index_rows
+from tunelink.operators.index import listed_songs
 from tunelink.operators.matching import has_song, standing
 from tunelink.scaling.joins import attach
 from tunelink.scaling.scratch import materialize
@@ -164,8 +164,12 @@ def block_sizes(records: DataFrame, lookup: DataFrame, catalogue: DataFrame) ->
         .agg(F.count("*").alias("records"), F.count_distinct("input_title").alias("titles"))
     )
     listed = lookup_entries(lookup).groupBy("lookup_key").agg(F.count("*").alias("lookup_rows"))
-    indexed = index_rows(lookup, catalogue).groupBy("lookup_key").agg(
-        F.count_distinct("song_code").alias("songs"), F.count("*").alias("candidates")
+    indexed = (
+        listed_songs(lookup, catalogue)
+        .groupBy("lookup_key", "song_code")
+        .agg(F.greatest(F.count("song_code"), F.lit(1)).alias("candidates"))
+        .groupBy("lookup_key")
+        .agg(F.count("song_code").alias("songs"), F.sum("candidates").alias("candidates"))
     )
     blocks = materialize(
         reported.join(listed, "lookup_key", "left")

@@ -10,7 +10,8 @@ from tunelink.scaling.scratch import scratch_folder
 
 def tied_best_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identifiers for which writers and title cannot decide between several songs."""
-    return review.tied_songs(Inputs(spark, data_dir).scored)
+    inputs = Inputs(spark, data_dir)
+    return review.tied_songs(inputs.records, inputs.index)
 
 
 def match_triage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where(one != other).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
     )
-    edges, unsettled = materialize_counting(edges.distinct(), F.lit(True))
+    edges, unsettled = materialize_counting(edges.distinct())
     while unsettled:
         edges, unsettled = materialize_counting(_small_star(_large_star(edges)), F.col("moved"))
     return edges.select("node", F.col("parent").alias("component"))
@@ -65,7 +65,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     """
     pointers = pointers.toDF("node", "end")
     paths = pointers.select("*", F.lit(1).cast("long").alias("hops"), F.lit(False).alias("ended"))
-    paths, arrivals = materialize_counting(paths, F.lit(True))
+    paths, arrivals = materialize_counting(paths)
     while arrivals:
         paths, arrivals = materialize_counting(_double_paths(paths), F.col("arrived"))
     return paths.select("node", _if_ended("end"), _if_ended("hops"))

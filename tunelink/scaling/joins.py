@@ -31,19 +31,21 @@ def salted_join(
     left_row: Sequence[Column | str],
     right_row: Sequence[Column | str],
     how: str = "inner",
+    weight: Column | int = 1,
 ) -> DataFrame:
     """An inner or left join in which a key may have many rows on either side, or on both.
 
-    Adaptive execution judges skew by input bytes, so it overlooks keys whose work lies in the number
-    of pairs that they produce, and it cannot split the right side of a left join. Here each such key
-    becomes a grid of tasks: its left rows are hashed to the grid's rows by ``left_row`` and its right
-    rows to the grid's columns by ``right_row``, so that every pair meets in exactly one cell. The
-    result is that of the plain join.
+    Adaptive execution judges skew by input bytes, so it overlooks keys whose work lies in the
+    number of pairs that they produce, and it cannot split the right side of a left join. Here each
+    such key becomes a grid of tasks: its left rows are hashed to the grid's rows by ``left_row``
+    and its right rows to the grid's columns by ``right_row``, so that every pair meets in exactly
+    one cell. The result is that of the plain join.
 
     To find the hot keys, the right side and a sample of the left are read once more. An empty
-    ``left_row`` says that the left side has one row per key, which saves the sample.
+    ``left_row`` says that the left side has one row per key, which saves the sample. ``weight`` is
+    the number of partners that a right row stands for.
     """
-    hot_keys = _grids(_key_sizes(left, right, key, left_row), key).toArrow()
+    hot_keys = _grids(_key_sizes(left, right, key, left_row, F.lit(weight)), key).toArrow()
     if not hot_keys.num_rows:
         return left.join(right, key, how)
     grids = F.broadcast(left.sparkSession.createDataFrame(hot_keys))
@@ -59,10 +61,14 @@ def salted_join(
 
 
 def _key_sizes(
-    left: DataFrame, right: DataFrame, key: str, left_row: Sequence[Column | str]
+    left: DataFrame, right: DataFrame, key: str, left_row: Sequence[Column | str], weight: Column
 ) -> DataFrame:
-    """The keys of the right side with their exact ``_right`` and estimated ``_left`` row counts."""
-    sizes = right.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_right"))
+    """The right side's keys with their exact ``_right`` and estimated ``_left`` row counts."""
+    sizes = (
+        right.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count("*").alias("_right"), F.sum(weight).alias("_partners"))
+    )
     if not left_row:
         return sizes.withColumn("_left", F.lit(1.0))
     # Unlike ``sample``, a filter is pushed below the work that derives the key.
@@ -76,7 +82,7 @@ def _grids(sizes: DataFrame, key: str) -> DataFrame:
 
     A key that does not make the list has less than ``1 / MOST_HOT_KEYS`` of all pairs.
     """
-    pairs = F.col("_left") * F.col("_right")
+    pairs = F.col("_left") * F.col("_partners")
     cells = F.least(F.ceil(pairs / PAIRS_PER_TASK), F.lit(8 * parallelism(sizes.sparkSession)))
     grid_rows = F.least(F.ceil(F.sqrt(cells * F.col("_left") / F.col("_right"))), cells)
     return (

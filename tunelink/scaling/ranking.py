@@ -11,19 +11,29 @@ from tunelink.scaling.scratch import materialize
 Order = Sequence[Column | str]
 
 
-def top_rows(rows: DataFrame, per: Sequence[str], order: Order, count: int, rank: str) -> DataFrame:
-    """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
+def top_rows(
+    rows: DataFrame, per: Sequence[str], order: Order, count: int, rank: str | None = None
+) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1 in the column ``rank`` if given.
 
     Spark applies a small limit on a row number inside every task before it shuffles, so even a huge
     group sends only ``count`` rows per task.
     """
     position = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
-    return rows.withColumn(rank, position).where(F.col(rank) <= count)
+    top = rows.withColumn("_rank", position).where(F.col("_rank") <= count)
+    return top.withColumnRenamed("_rank", rank) if rank else top.drop("_rank")
 
 
 def first_rows(rows: DataFrame, per: Sequence[str], order: Order) -> DataFrame:
     """The first row of each group."""
-    return top_rows(rows, per, order, 1, "_rank").drop("_rank")
+    return top_rows(rows, per, order, 1)
+
+
+def tied_first_rows(rows: DataFrame, per: Sequence[str], level: Column) -> DataFrame:
+    """All rows of each group that have its least ``level``, however many they are."""
+    levelled = materialize(rows.withColumn("_level", level))
+    least = levelled.groupBy(*per).agg(F.min("_level").alias("_level"))
+    return attach(levelled, least, *per, "_level", how="left_semi").drop("_level")
 
 
 def running_totals(

@@ -54,11 +54,20 @@ def scratch_table(table: DataFrame) -> Iterator[DataFrame]:
         Location(table.sparkSession, folder).remove_temporary()
 
 
-def materialize_counting(table: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """Like ``materialize``, and count in the same pass the rows that meet ``condition``."""
-    counter = Observation()
-    written = materialize(table.observe(counter, F.count_if(condition).alias("rows")))
-    return written, counter.get["rows"]
+def materialize_measuring(table: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """Like ``materialize``, and work out ``aggregates`` over all rows in the same pass."""
+    observation = Observation()
+    names = [f"measure_{number}" for number in range(len(aggregates))]
+    measures = (aggregate.alias(name) for aggregate, name in zip(aggregates, names))
+    written = materialize(table.observe(observation, *measures))
+    values = observation.get
+    return written, [values[name] for name in names]
+
+
+def materialize_counting(table: DataFrame, where: Column | bool = True) -> tuple[DataFrame, int]:
+    """Like ``materialize``, and count in the same pass the rows for which ``where`` holds."""
+    written, (rows,) = materialize_measuring(table, F.count_if(F.lit(where)))
+    return written, rows
 
 
 def _written_to(folder: str, table: DataFrame) -> DataFrame:

@@ -2,13 +2,16 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunelink.filesystem import Location
 
 SMALL_INPUT_BYTES = 8 << 20
 _SPREAD_BYTES_PER_CORE = 32 << 20
 _MOST_FILES_TO_MEASURE = 64
+_ROW_OVERHEAD_BYTES = 128
+_ELEMENT_OVERHEAD_BYTES = 16
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -35,6 +38,16 @@ def spread(table: DataFrame, *columns: str) -> DataFrame:
     return table
 
 
+def row_bytes(table: DataFrame) -> Column:
+    """A generous estimate of the memory that each row of ``table`` takes, going by its text."""
+    size = F.lit(_ROW_OVERHEAD_BYTES)
+    for name, kind in table.dtypes:
+        if kind in ("string", "array<string>"):
+            text = name if kind == "string" else F.array_join(name, " " * _ELEMENT_OVERHEAD_BYTES)
+            size += F.coalesce(F.octet_length(text), F.lit(0))
+    return size
+
+
 def _bytes_in(spark: SparkSession, files: list[str]) -> float:
     """The size of a few files. Many files, or a source that has none, count as boundless."""
     if not 0 < len(files) <= _MOST_FILES_TO_MEASURE:
