@@ -1,9 +1,9 @@
-"""What the column functions of this package have in common."""
+"""General helpers for building column expressions."""
 
 from collections.abc import Callable
 from functools import cache, wraps
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,3 +25,18 @@ def column_function(build: Callable[..., Column]) -> Callable[..., Column]:
         return build(*(F.col(column) if isinstance(column, str) else column for column in columns))
 
     return function
+
+
+def with_column_once(table: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that it is computed once per row.
+
+    The optimizer would copy its expression into each later filter or join on it. It cannot move
+    anything past a generator, so the value is passed through one.
+    """
+    return table.withColumn(name, F.explode(F.array(value)))
+
+
+@column_function
+def single_bit(number: Column) -> Column:
+    """A 64-bit word in which only the bit ``number`` modulo 64 is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, F.lit(64)))

@@ -138,9 +138,9 @@ def title_distance(title: Column, other: Column) -> Column:
 
 @column_function
 def plain_title(title: Column) -> Column:
-    """A title as upper-case words of letters and digits, without what follows an opening bracket.
+    """A title as upper-case words of letters and digits, without bracketed additions.
 
     Unlike the key, this form ignores case, keeps other alphabets and is not cut short.
     """
     unbracketed = F.regexp_replace(repair_text(title), r"(?<=\S) *+[(\[][^)\]]*+[)\]]?", " ")
-    return F.trim(F.regexp_replace(F.upper(unbracketed), r"[^\p{L}\p{Nd} ]+", ""))
+    return F.trim(F.regexp_replace(F.upper(unbracketed), r"[^\p{LD} ]", ""))

@@ -1,9 +1,9 @@
-"""Learn which keys to join records and songs on, so as to reach most right songs with few candidates.
+"""Learn which keys to join records and songs on, to reach most right songs with few candidates.
 
-A blocking rule makes keys from one or two traits, and a record meets the songs with which it shares a
-key. Rules are chosen by greedy weighted set cover, after Bilenko et al., "Adaptive Blocking" (2006).
-No rule's candidates are ever formed for this: its cost is a sum of products of block sizes, and its
-reach is checked only against each labelled record's right songs.
+A blocking rule makes keys from one or two traits, and a record meets the songs with which it shares
+a key. Rules are chosen by greedy weighted set cover, after Bilenko et al., "Adaptive Blocking"
+(2006). No rule's candidates are ever formed for this: its cost is a sum of products of block sizes,
+and its reach is checked only against each labelled record's right songs.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelink.functions.codes import short_code
-from tunelink.functions.text import empty_as_null
+from tunelink.functions.columns import single_bit
 from tunelink.functions.titles import plain_title
 from tunelink.functions.writers import clean_writers, name_words
-from tunelink.operators.cleaning import keyed_records, song_rows
+from tunelink.operators.cleaning import SONG_COLUMNS, keyed_records, song_rows
 from tunelink.operators.index import SongIndex
 from tunelink.operators.matching import has_song, is_confirmed
 from tunelink.scaling.joins import attach, salted_join
@@ -44,27 +44,26 @@ _REPORT_SCHEMA = """step int, rule string, newly_reached bigint, candidate_pairs
 
 
 def record_traits(records: DataFrame) -> DataFrame:
-    """What the keys of each identified record are made from."""
-    described = _traits("input_title", "input_writers", F.col("input_performers"))
-    return keyed_records(records).select("record_id", "line_no", "lookup_key", *described)
+    """A written table of what the keys of each identified record are made from."""
+    traits = _traits("input_title", "input_writers")
+    return materialize(keyed_records(records).select("record_id", "line_no", "lookup_key", *traits))
 
 
 def song_traits(catalogue: DataFrame, index: SongIndex, past_matches: DataFrame) -> DataFrame:
-    """What the keys of each song are made from, in several rows per song.
+    """A written table of what the keys of each song are made from, in several rows per song.
 
     A song has the title keys that the lookup gives it, and the acts of its confirmed past matches.
     """
-    song = ("song_code", "song_title", "song_writers")
+    listed = index.rows.where(has_song()).select("song_code", "song_writers", "lookup_key")
+    performed = past_matches.where(is_confirmed()).select(*SONG_COLUMNS, "input_performers")
     rows = (
         song_rows(spread(catalogue))
-        .unionByName(index.rows.where(has_song()).select(*song, "lookup_key"), allowMissingColumns=True)
-        .unionByName(
-            past_matches.where(is_confirmed()).select(*song, "input_performers").distinct(),
-            allowMissingColumns=True,
-        )
+        .unionByName(listed, allowMissingColumns=True)
+        .unionByName(performed.distinct(), allowMissingColumns=True)
     )
-    described = _traits("song_title", "song_writers", F.col("input_performers"))
-    return rows.select("song_code", "lookup_key", *described)
+    known_code = short_code("song_code").alias("known_code")
+    traits = _traits("song_title", "song_writers")
+    return materialize(rows.select("song_code", known_code, "lookup_key", *traits))
 
 
 def blocked_candidates(records: DataFrame, songs: DataFrame, rules: Sequence[str]) -> DataFrame:
@@ -80,16 +79,18 @@ def learn_rules(
 ) -> DataFrame:
     """Choose rules within a budget of candidates, from the traits of records and songs.
 
-    One row per chosen rule, in the order of choice. ``newly_reached`` counts the "train" identifiers
-    that it adds and ``candidate_pairs`` the pairs that it forms. The other figures are for all rules
-    up to this one; recall is over the identifiers whose right song is in the catalogue.
+    One row per chosen rule, in the order of choice. ``newly_reached`` counts the "train"
+    identifiers that it adds and ``candidate_pairs`` the pairs that it forms. The other figures are
+    for all rules up to this one; recall is over the identifiers whose right song is catalogued.
     """
-    records, songs = materialize(records), materialize(songs)
-    song_keys = materialize(_keys(songs, RULES).select("rule", "block", "song_code").distinct())
+    song_keys = _keys(songs, RULES).select("rule", "block", "song_code", "known_code")
+    song_keys = materialize(song_keys.distinct())
+    catalogued = songs.select("known_code").distinct()
+    findable = materialize(attach(splits, catalogued, "known_code", how="left_semi"))
     costs = dict(_costs(records, song_keys).collect())
     reach = {"train": {}, "test": {}}
-    for split_name, rules, identifiers in _reach(records, songs, song_keys, splits).collect():
-        reach[split_name][frozenset(rules)] = identifiers
+    for split_name, rules, identifiers in _reach(records, song_keys, findable).collect():
+        reach[split_name][rules] = identifiers
     record_count = records.count()
     chosen = _cover(reach["train"], costs, pairs_per_record * record_count)
 
@@ -100,7 +101,7 @@ def learn_rules(
     report = [
         (
             step,
-            rule,
+            RULES[rule],
             _reached(reach["train"], chosen[:step]) - _reached(reach["train"], chosen[: step - 1]),
             costs[rule],
             sum(costs[taken] for taken in chosen[:step]) / record_count,
@@ -112,37 +113,42 @@ def learn_rules(
     return local_table(records.sparkSession, report, _REPORT_SCHEMA)
 
 
-def _traits(title: str, writers: str, performers: Column) -> list[Column]:
+def _traits(title: str, writers: str) -> list[Column]:
     return [
         F.replace(plain_title(title), F.lit(" ")).alias("letters"),
         name_words(writers).alias("names"),
-        F.trim(clean_writers(F.substring_index(performers, ",", 1))).alias("first_act"),
+        F.trim(F.substring_index(clean_writers("input_performers"), ",", 1)).alias("first_act"),
     ]
 
 
 def _keys(described: DataFrame, rules: Sequence[str]) -> DataFrame:
-    """One row for each ``rule`` and hashed ``block`` that a described row falls into."""
-    letters = F.col("letters")
+    """One row for each hashed ``block`` that a row falls into, with the place of its ``rule``."""
     traits = {
         "title_key": F.col("lookup_key"),
-        "whole_title": letters,
-        "title_start": F.left(letters, F.lit(8)),
-        "title_end": F.right(letters, F.lit(8)),
-        "first_letters": F.left(letters, F.lit(3)),
-        "last_letters": F.right(letters, F.lit(3)),
+        "whole_title": F.col("letters"),
+        "title_start": F.left("letters", F.lit(8)),
+        "title_end": F.right("letters", F.lit(8)),
+        "first_letters": F.left("letters", F.lit(3)),
+        "last_letters": F.right("letters", F.lit(3)),
         "act": F.col("first_act"),
     }
 
-    def blocks(rule: str) -> Column:
+    def block(rule: str) -> Column:
         parts = rule.split("+")
-        stem = F.concat(F.lit(rule), *(empty_as_null(traits[part]) for part in parts if part != "writer"))
-        endings = F.col("names") if "writer" in parts else F.array(F.lit(""))
-        keyed = F.transform(
-            endings, lambda end: F.struct(F.lit(rule).alias("rule"), F.xxhash64(stem, end).alias("block"))
-        )
-        return F.when(stem.isNotNull(), keyed)
-
-    return described.select("*", F.inline(F.flatten(F.array_compact(F.array(*map(blocks, rules))))))
+        # A row is repeated for each writer, and once without one for the rules that name none.
+        applies = F.lit(True) if "writer" in parts else F.col("writer").isNull()
+        for part in parts:
+            applies &= F.col(part) != ""
+        return F.when(applies, F.xxhash64(F.lit(rule), *parts))
+
+    writers = F.array_append(F.coalesce("names", F.array()), F.lit(None).cast("string"))
+    blocks = F.posexplode(F.array(*map(block, rules))).alias("rule", "block")
+    return (
+        described.withColumns(traits)
+        .withColumn("writer", F.explode(writers))
+        .select(*described.columns, blocks)
+        .where(F.col("block").isNotNull())
+    )
 
 
 def _costs(records: DataFrame, song_keys: DataFrame) -> DataFrame:
@@ -153,33 +159,32 @@ def _costs(records: DataFrame, song_keys: DataFrame) -> DataFrame:
     return blocks.groupBy("rule").agg(F.sum(F.col("records") * F.col("songs")))
 
 
-def _reach(records: DataFrame, songs: DataFrame, song_keys: DataFrame, splits: DataFrame) -> DataFrame:
-    """Count identifiers by split and by the set of rules that reach a right song.
+def _reach(records: DataFrame, song_keys: DataFrame, findable: DataFrame) -> DataFrame:
+    """Count identifiers by split and by the rules that reach a right song, as one bit per rule.
 
     With n rules there are at most 2**n such sets, however many identifiers there are.
     """
-    known_code = short_code("song_code").alias("known_code")
-    findable = attach(splits, songs.select(known_code).distinct(), "known_code", how="left_semi")
-    labelled = attach(records, materialize(findable), "record_id", how="inner")
-    right_blocks = song_keys.select("block", known_code)
+    labelled = attach(records, findable, "record_id", how="inner")
+    right_blocks = song_keys.select("block", "known_code")
     hits = attach(_keys(labelled, RULES), right_blocks, "block", "known_code", how="left_semi")
     return (
-        hits.select("record_id", "split_name", "rule")
-        .unionByName(findable.select("record_id", "split_name"), allowMissingColumns=True)
+        hits.select("record_id", "split_name", single_bit("rule").alias("rules"))
+        .union(findable.select("record_id", "split_name", F.lit(0)))
         .groupBy("record_id", "split_name")
-        .agg(F.sort_array(F.collect_set("rule")).alias("rules"))
+        .agg(F.bit_or("rules").alias("rules"))
         .groupBy("split_name", "rules")
         .count()
     )
 
 
-def _reached(reach: Mapping[frozenset[str], int], rules: Sequence[str]) -> int:
-    return sum(count for reaching, count in reach.items() if not reaching.isdisjoint(rules))
+def _reached(reach: Mapping[int, int], rules: Sequence[int]) -> int:
+    bits = sum(1 << rule for rule in set(rules))
+    return sum(identifiers for reaching, identifiers in reach.items() if reaching & bits)
 
 
-def _cover(reach: Mapping[frozenset[str], int], costs: Mapping[str, int], budget: float) -> list[str]:
+def _cover(reach: Mapping[int, int], costs: Mapping[int, int], budget: float) -> list[int]:
     """Keep taking the affordable rule that reaches the most new identifiers per candidate pair."""
-    chosen: list[str] = []
+    chosen: list[int] = []
     while True:
         so_far = _reached(reach, chosen)
         yields = {

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelink.functions.codes import usage_number
+from tunelink.functions.scores import score_level
 from tunelink.functions.writers import clean_writers, name_words
 from tunelink.operators.cleaning import keyed_records, lookup_entries
 from tunelink.operators.index import SongIndex, listed_songs
-from tunelink.operators.matching import has_song, scored_candidates, song_scores, standing
+from tunelink.operators.matching import has_song, scored_candidates
 from tunelink.scaling.joins import attach
 from tunelink.scaling.scratch import materialize
 
@@ -31,22 +32,56 @@ FEATURES = (
     "act_standing",
 )
 
+_NAME_SOURCES = ("catalogue_names", "lookup_names")
 # A record vouches for a song under its act if it names at least this share of the song's writers.
 _VOUCHING_OVERLAP = 0.5
 
 
-def candidate_features(records: DataFrame, lookup: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """One row per identifier and candidate song, with the ``FEATURES`` and the ``rule_code``.
-
-    ``rule_code`` is the song that ``best_matches`` gives the identifier.
-    """
+def candidate_evidence(records: DataFrame, lookup: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """A written table of what speaks for each identifier's candidate songs, each taken by itself."""
     performers = F.col("input_performers")
-    act = F.when(performers != "", F.xxhash64(clean_writers(performers)))
+    act = F.when(performers != "", F.xxhash64(clean_writers("input_performers")))
     index = _annotated_index(lookup, catalogue)
-    scored = scored_candidates(keyed_records(records).withColumn("act", act), index)
+    reported = F.regexp_count("input_writers", F.lit("[,;/]")) + 1
+    described = keyed_records(records).withColumns({"act": act, "reported_names": reported})
+    scored = scored_candidates(described, index)
     evidence = (F.max(value).alias(name) for name, value in _direct_evidence().items())
-    pairs = materialize(song_scores(scored, *evidence))
-    return _weighed_against_rivals(materialize(_with_act_votes(pairs)))
+    pairs = (
+        scored.withColumns({f"found_{names}": _names_found(names) for names in _NAME_SOURCES})
+        .groupBy("record_id", "song_code")
+        .agg(F.min(score_level("similarity", "distance")).alias("level"), *evidence)
+    )
+    return materialize(_with_act_votes(materialize(pairs)))
+
+
+def weighed_features(evidence: DataFrame) -> DataFrame:
+    """The ``FEATURES`` of each candidate song, from the evidence for it and for its rivals.
+
+    ``rule_choice`` is 1 for the songs with the best hand-made scores. Identifiers do not affect each
+    other here, so the evidence of only some of them may be given.
+    """
+    fields = evidence.groupBy("record_id").agg(
+        F.min("level").alias("best_level"),
+        F.count("song_code").alias("songs"),
+        # Decimal sums do not depend on the order of the rows, so neither do the features.
+        F.sum(F.col("overlap").cast("decimal(7, 6)")).cast("double").alias("all_overlap"),
+        F.sum(F.col("uses").cast("decimal(19, 0)")).cast("double").alias("all_uses"),
+        F.sum("votes").alias("all_votes"),
+        F.max("overlap").alias("best_overlap"),
+        F.max("votes").alias("most_votes"),
+    )
+    overlap, votes, all_votes = F.col("overlap"), F.col("votes"), F.col("all_votes") + 1
+    relative = {
+        "rule_choice": _flag(F.col("level") == F.col("best_level")),
+        "few_rivals": 1 / F.col("songs"),
+        "overlap_share": _share(overlap, F.col("all_overlap")),
+        "overlap_standing": 1 + overlap - F.col("best_overlap"),
+        "usage_share": _share(F.col("uses"), F.col("all_uses")),
+        "act_share": votes / all_votes,
+        "act_standing": 1 + (votes - F.col("most_votes")) / all_votes,
+    }
+    weighed = attach(evidence.where(has_song()), fields, "record_id").withColumns(relative)
+    return weighed.select("record_id", "song_code", *FEATURES)
 
 
 def _annotated_index(lookup: DataFrame, catalogue: DataFrame) -> SongIndex:
@@ -63,21 +98,23 @@ def _annotated_index(lookup: DataFrame, catalogue: DataFrame) -> SongIndex:
     return SongIndex(attach(named, notes, "lookup_key", "song_code"))
 
 
+def _names_found(names: str) -> Column:
+    return F.array_size(F.filter(names, lambda name: F.contains("clean_writers", name)))
+
+
 def _direct_evidence() -> dict[str, Column]:
     """What one record and one catalogue row say about each other."""
-    writers = F.col("clean_writers")
-    sources = ("catalogue_names", "lookup_names")
-    found = [F.array_size(F.filter(names, lambda name: writers.contains(name))) for names in sources]
-    listed = [F.array_size(names) for names in sources]
-    reported = F.regexp_count("input_writers", F.lit("[,;/]")) + 1
-    contradicted = writers.contains(" ") & (F.greatest(*listed) > 0) & (F.greatest(*found) == 0)
+    found = [F.col(f"found_{names}") for names in _NAME_SOURCES]
+    listed = [F.array_size(names) for names in _NAME_SOURCES]
+    has_full_names = F.col("clean_writers").contains(" ")
+    contradicted = has_full_names & (F.greatest(*listed) > 0) & (F.greatest(*found) == 0)
     return {
         "catalogue_names_found": _share(found[0], listed[0]),
         "lookup_names_found": _share(found[1], listed[1]),
-        "reported_names_explained": _share(F.greatest(*found), reported),
+        "reported_names_explained": _share(F.greatest(*found), F.col("reported_names")),
         "not_contradicted": 1 - _flag(contradicted),
         "title_agrees": _flag(F.upper("input_title").startswith(F.upper("song_title"))),
-        "uses": _flag(has_song()) + F.coalesce("usage_count", F.lit(0)),
+        "uses": has_song().cast("long") + F.coalesce("usage_count", F.lit(0)),
         "act": F.col("act"),
     }
 
@@ -87,36 +124,10 @@ def _with_act_votes(pairs: DataFrame) -> DataFrame:
     pairs = pairs.withColumn("overlap", F.greatest("catalogue_names_found", "lookup_names_found"))
     vouches = (F.col("overlap") >= _VOUCHING_OVERLAP) & F.col("act").isNotNull()
     votes = pairs.where(vouches).groupBy("song_code", "act").agg(F.count("*").alias("votes"))
-    others = F.coalesce("votes", F.lit(0)) - _flag(vouches)
+    others = F.coalesce("votes", F.lit(0)) - vouches.cast("long")
     return attach(pairs, votes, "song_code", "act").withColumn("votes", others).drop("act")
 
 
-def _weighed_against_rivals(pairs: DataFrame) -> DataFrame:
-    fields = pairs.groupBy("record_id").agg(
-        F.min(standing())["song_code"].alias("rule_code"),
-        F.count("song_code").alias("songs"),
-        # Decimal sums do not depend on the order of the rows, so neither do the features.
-        *(
-            F.sum(F.col(name).cast("decimal(28, 6)")).cast("double").alias(f"all_{name}")
-            for name in ("overlap", "uses", "votes")
-        ),
-        F.max("overlap").alias("best_overlap"),
-        F.max("votes").alias("most_votes"),
-    )
-    overlap, votes, all_votes = F.col("overlap"), F.col("votes"), F.col("all_votes") + 1
-    relative = {
-        "rule_choice": _flag(F.col("song_code") == F.col("rule_code")),
-        "few_rivals": 1 / F.col("songs"),
-        "overlap_share": _share(overlap, F.col("all_overlap")),
-        "overlap_standing": 1 + overlap - F.col("best_overlap"),
-        "usage_share": _share(F.col("uses"), F.col("all_uses")),
-        "act_share": votes / all_votes,
-        "act_standing": 1 + (votes - F.col("most_votes")) / all_votes,
-    }
-    weighed = attach(pairs.where(has_song()), fields, "record_id").withColumns(relative)
-    return weighed.select("record_id", "song_code", "rule_code", *FEATURES)
-
-
 def _flag(condition: Column) -> Column:
     return F.when(condition, 1.0).otherwise(0.0)
 

@@ -1,32 +1,35 @@
-"""A model of how likely each candidate song is to be the right one, and the ranking that it gives."""
+"""A model of how likely each candidate song is to be right, and the ranking that it gives."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelink.learning.features import FEATURES
+from tunelink.learning.features import FEATURES, weighed_features
 from tunelink.operators.comparison import is_right
 from tunelink.scaling.joins import attach
-from tunelink.scaling.ranking import first_rows
 from tunelink.scaling.scratch import materialize_counting
 from tunelink.scaling.totals import constant_table
 
+MatchModel = GeneralizedLinearRegressionModel
+
 REGULARIZATION = 0.001
 _EXAMPLES_PER_TASK = 250_000
 
 
-def fit_match_model(features: DataFrame, splits: DataFrame) -> LogisticRegressionModel:
+def fit_match_model(evidence: DataFrame, splits: DataFrame) -> MatchModel:
     """Fit a logistic regression to the candidates of the "train" identifiers.
 
-    Two imagined examples stand for prior belief: a right song with all evidence and a wrong one with
-    none. They keep the fit sensible when there are few labels, or none.
+    Two imagined examples stand for prior belief: a right song with all evidence and a wrong one
+    with none. They keep the fit sensible when there are few labels, or none. With so few features,
+    reweighted least squares needs far fewer passes than gradient descent would.
     """
-    training_labels = splits.where(F.col("split_name") == "train")
-    examples = attach(features, training_labels, "record_id", how="inner").select(
+    labels = splits.where(F.col("split_name") == "train")
+    features = weighed_features(attach(evidence, labels, "record_id", how="left_semi"))
+    examples = attach(features, labels, "record_id").select(
         *FEATURES, is_right().cast("double").alias("label")
     )
-    prior = constant_table(features.sparkSession, **dict.fromkeys(examples.columns, (0.0, 1.0)))
+    prior = constant_table(evidence.sparkSession, **dict.fromkeys(examples.columns, (0.0, 1.0)))
     weighted, distinct_examples = materialize_counting(
         examples.union(prior).groupBy(*examples.columns).count()
     )
@@ -36,19 +39,29 @@ def fit_match_model(features: DataFrame, splits: DataFrame) -> LogisticRegressio
         .sortWithinPartitions(*examples.columns)
         .withColumn("features", array_to_vector(F.array(*FEATURES)))
     )
-    return LogisticRegression(weightCol="count", regParam=REGULARIZATION, tol=1e-4).fit(arranged)
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", regParam=REGULARIZATION, tol=1e-3
+    )
+    return regression.fit(arranged)
 
 
-def with_probability(features: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Add the model's ``probability`` that the candidate is right.
+def probable_songs(evidence: DataFrame, model: MatchModel) -> DataFrame:
+    """Each candidate song with its features and the model's ``probability`` that it is right.
 
     The model is applied as a column expression, which spares building a vector for every row.
     """
     weights = model.coefficients.toArray().tolist()
     margin = sum(weight * F.col(name) for name, weight in zip(FEATURES, weights, strict=True))
-    return features.withColumn("probability", 1 / (1 + F.exp(-(margin + model.intercept))))
+    probability = 1 / (1 + F.exp(-(margin + model.intercept)))
+    return weighed_features(evidence).withColumn("probability", probability)
 
 
 def most_probable(candidates: DataFrame) -> DataFrame:
-    """The candidate with the highest probability of each identifier; ties go to the least code."""
-    return first_rows(candidates, ["record_id"], [F.desc("probability"), "song_code"])
+    """Each identifier's most probable ``song_code``, and the ``rule_code`` that the rules pick.
+
+    Under both, ties go to the least code.
+    """
+    return candidates.groupBy("record_id").agg(
+        F.min(F.struct(-F.col("probability"), "song_code"))["song_code"].alias("song_code"),
+        F.min(F.when(F.col("rule_choice") == 1, F.col("song_code"))).alias("rule_code"),
+    )

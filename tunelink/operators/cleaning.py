@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tunelink import layouts
 from tunelink.functions.codes import repair_digits, usage_number
+from tunelink.functions.columns import with_column_once
 from tunelink.functions.text import repair_text
 from tunelink.functions.titles import KEY_STEPS
 from tunelink.functions.writers import clean_writers, writer_chunks, writer_names
@@ -34,9 +35,7 @@ def with_title_key(
         if skipped_step is not None:
             result = F.when(skipped_step == step.number, F.col(source)).otherwise(result)
         table, source = table.withColumn(key, result), key
-    # The optimizer would copy all the steps into each later filter or join on the key. It cannot
-    # move anything past a generator, so the key is computed once.
-    return table.withColumn(key, F.explode(F.array(key)))
+    return with_column_once(table, key, F.col(key))
 
 
 def trimmed_records(records: DataFrame) -> DataFrame:
@@ -64,15 +63,18 @@ def records_per_key(records: DataFrame) -> DataFrame:
 
 def repaired_text(records: DataFrame) -> DataFrame:
     """Each record's ``title``, ``writers`` and ``performers`` with misread accents repaired."""
-    return records.select(
-        "line_no",
-        *(repair_text(F.trim(name)).alias(name.removeprefix("input_")) for name in REPORTED_COLUMNS),
-    )
+    repaired = (repair_text(name).alias(name.removeprefix("input_")) for name in REPORTED_COLUMNS)
+    return trimmed_records(records).select("line_no", *repaired)
+
+
+def with_clean_writers(records: DataFrame) -> DataFrame:
+    """Add ``clean_writers`` to trimmed records."""
+    return records.withColumn("clean_writers", clean_writers("input_writers"))
 
 
 def cleaned_writers(records: DataFrame) -> DataFrame:
     """Each record's writers as they are searched for chunks, and how many names they hold."""
-    cleaned = records.select("line_no", clean_writers(F.trim("input_writers")).alias("clean_writers"))
+    cleaned = with_clean_writers(trimmed_records(records)).select("line_no", "clean_writers")
     names = F.array_size(writer_names("clean_writers"))
     return cleaned.withColumn("name_count", F.coalesce(names, F.lit(0)))
 

@@ -5,10 +5,9 @@ its candidates at once and can discard the hopeless ones before they become rows
 crowded for an array keep one row per song, and ``operators.crowded`` searches among those.
 """
 
-from collections.abc import Sequence
-from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelink.functions.writers import writer_chunks
@@ -39,6 +38,21 @@ def listed_songs(lookup: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
+class _Measured(NamedTuple):
+    """A written table of keys with their ``songs``, and the bytes that it would take in memory."""
+
+    keys: DataFrame
+    size: int
+
+    def joined_to(self, keyed: DataFrame) -> DataFrame:
+        """Broadcast the table if it is small; else shuffle, and salt the hot keys."""
+        if self.size <= BROADCAST_BYTES:
+            return keyed.join(F.broadcast(self.keys), "lookup_key", "left")
+        return salted_join(
+            keyed, self.keys, "lookup_key", ["line_no"], ["songs"], "left", weight=F.size("songs")
+        )
+
+
 class SongIndex:
     """The rows of ``listed_songs``, written once so that any number of batches can be matched.
 
@@ -46,21 +60,22 @@ class SongIndex:
     """
 
     def __init__(self, listed: DataFrame):
-        self._listed = listed
         # One song more than an array may hold shows that a key is crowded. Such a key gets no
-        # array: all of its songs are read again by ``_crowded``.
+        # array, and all of its songs are then written to a table of their own.
         seen = top_rows(listed, ["lookup_key"], ["song_code"], MOST_SONGS_OF_ORDINARY_KEY + 1)
         seen = _with_chunks(seen)
-        self._fields = seen.drop("lookup_key").columns
-        ordinary = F.count("*") <= MOST_SONGS_OF_ORDINARY_KEY
-        self._keys, (self._bytes, self._crowded_keys) = materialize_measuring(
-            seen.groupBy("lookup_key").agg(
-                F.when(ordinary, F.collect_set(F.struct(*self._fields))).alias("songs"),
-                F.sum(row_bytes(seen)).alias("bytes"),
-            ),
-            total("bytes"),
-            F.count_if(F.col("songs").isNull()),
+        self._song = F.struct(*seen.drop("lookup_key").columns)
+        songs = F.when(F.count("*") <= MOST_SONGS_OF_ORDINARY_KEY, F.collect_set(self._song))
+        keys = seen.groupBy("lookup_key").agg(
+            songs.alias("songs"), F.sum(row_bytes(seen)).alias("bytes")
         )
+        is_crowded = F.col("songs").isNull()
+        keys, (size, crowded) = materialize_measuring(keys, total("bytes"), F.count_if(is_crowded))
+        self._ordinary = self._whole = _Measured(keys.where(~is_crowded).drop("bytes"), size)
+        self._crowded_keys = keys.where(is_crowded).select("lookup_key")
+        self._crowded_songs = None
+        if crowded:
+            self._add_crowded_songs(_with_chunks(self._under_crowded_keys(listed).distinct()))
 
     @classmethod
     def build(cls, lookup: DataFrame, catalogue: DataFrame) -> "SongIndex":
@@ -70,15 +85,14 @@ class SongIndex:
     @property
     def rows(self) -> DataFrame:
         """One row per key and distinct song."""
-        table, _ = self._whole()
-        return table.select("lookup_key", F.inline("songs"))
+        return self._whole.keys.select("lookup_key", F.inline("songs"))
 
     def with_songs(self, keyed: DataFrame) -> DataFrame:
         """Add all ``songs`` of each record's key, or null if the key is unknown.
 
         A record of a crowded key comes back once per song.
         """
-        return _join(keyed, *self._whole())
+        return self._whole.joined_to(keyed)
 
     def with_contenders(self, keyed: DataFrame, depth: int | None) -> DataFrame:
         """Like ``with_songs``, but a crowded key gives only each record's ``depth`` best songs.
@@ -86,53 +100,25 @@ class SongIndex:
         A ``depth`` of None stands for all songs that tie for the first place. The records need
         their ``clean_writers``.
         """
-        met = _join(keyed, self._ordinary(), self._bytes)
-        if not self._crowded_keys:
+        met = self._ordinary.joined_to(keyed)
+        if self._crowded_songs is None:
             return met
-        songs, _ = self._crowded
         questions = materialize(self._under_crowded_keys(keyed).select(*QUESTION).distinct())
-        leaders = leading_songs(questions, songs, depth)
+        leaders = leading_songs(questions, self._crowded_songs, depth)
         return (
-            attach(met, leaders.select(*QUESTION, _alone(self._fields).alias("leader")), *QUESTION)
+            attach(met, leaders.select(*QUESTION, F.array(self._song).alias("leader")), *QUESTION)
             .withColumn("songs", F.coalesce("songs", "leader"))
             .drop("leader")
         )
 
-    def _ordinary(self) -> DataFrame:
-        return self._keys.where(F.col("songs").isNotNull()).select("lookup_key", "songs")
-
     def _under_crowded_keys(self, rows: DataFrame) -> DataFrame:
-        keys = self._keys.where(F.col("songs").isNull()).select("lookup_key")
-        return attach(rows, keys, "lookup_key", how="left_semi")
+        return attach(rows, self._crowded_keys, "lookup_key", how="left_semi")
 
-    @cached_property
-    def _crowded(self) -> tuple[DataFrame, int]:
-        """The songs of the crowded keys, and the bytes that they take in memory."""
-        songs = _with_chunks(self._under_crowded_keys(self._listed).distinct())
-        songs, (size,) = materialize_measuring(songs, total(row_bytes(songs)))
-        return songs, size
-
-    def _whole(self) -> tuple[DataFrame, int]:
-        """All keys with their ``songs``, and the bytes that they take in memory."""
-        if not self._crowded_keys:
-            return self._ordinary(), self._bytes
-        songs, size = self._crowded
-        singles = songs.select("lookup_key", _alone(self._fields))
-        return self._ordinary().union(singles), self._bytes + size
+    def _add_crowded_songs(self, songs: DataFrame) -> None:
+        self._crowded_songs, (size,) = materialize_measuring(songs, total(row_bytes(songs)))
+        singles = self._crowded_songs.select("lookup_key", F.array(self._song))
+        self._whole = _Measured(self._ordinary.keys.union(singles), self._ordinary.size + size)
 
 
 def _with_chunks(songs: DataFrame) -> DataFrame:
     return songs.withColumn("chunks", writer_chunks("song_writers"))
-
-
-def _alone(fields: Sequence[str]) -> Column:
-    return F.array(F.struct(*fields))
-
-
-def _join(keyed: DataFrame, table: DataFrame, size: int) -> DataFrame:
-    """Broadcast an index that was measured to be small; else shuffle, and salt the hot keys."""
-    if size <= BROADCAST_BYTES:
-        return keyed.join(F.broadcast(table), "lookup_key", "left")
-    return salted_join(
-        keyed, table, "lookup_key", ["line_no"], ["songs"], how="left", weight=F.size("songs")
-    )

@@ -8,13 +8,8 @@ from pyspark.sql import functions as F
 from tunelink.functions.columns import column_function
 from tunelink.functions.scores import level_distance, level_similarity, score_level
 from tunelink.functions.titles import title_distance
-from tunelink.functions.writers import (
-    FOUND_CHUNK_SCORE,
-    UNKNOWN_WRITERS_SCORE,
-    clean_writers,
-    writer_similarity,
-)
-from tunelink.operators.cleaning import keyed_records
+from tunelink.functions.writers import FOUND_CHUNK_SCORE, UNKNOWN_WRITERS_SCORE, writer_similarity
+from tunelink.operators.cleaning import keyed_records, with_clean_writers
 from tunelink.operators.index import SongIndex
 from tunelink.scaling.ranking import first_rows
 
@@ -28,7 +23,7 @@ def scored_candidates(keyed: DataFrame, index: SongIndex, depth: int | None = No
     A record that finds no song keeps one row. A caller that needs only each record's best few songs
     should give their number as ``depth``, which spares it the other songs of crowded keys.
     """
-    cleaned = _with_clean_writers(keyed)
+    cleaned = with_clean_writers(keyed)
     met = index.with_contenders(cleaned, depth) if depth else index.with_songs(cleaned)
     similarity = writer_similarity("clean_writers", "chunks")
     return _one_row_per_song(met).withColumn("similarity", similarity)
@@ -40,7 +35,7 @@ def front_runners(keyed: DataFrame, index: SongIndex, all_ties: bool = False) ->
     Only the songs with a record's best writer score become rows, so the costly title distance is
     worked out about once per record and not once per candidate.
     """
-    met = index.with_contenders(_with_clean_writers(keyed), depth=None if all_ties else 1)
+    met = index.with_contenders(with_clean_writers(keyed), depth=None if all_ties else 1)
     best = (
         met.withColumn("scores", _song_similarities("clean_writers", "songs"))
         .withColumn("similarity", F.coalesce(F.array_max("scores"), F.lit(UNKNOWN_WRITERS_SCORE)))
@@ -49,10 +44,6 @@ def front_runners(keyed: DataFrame, index: SongIndex, all_ties: bool = False) ->
     return _one_row_per_song(best).drop("scores")
 
 
-def _with_clean_writers(keyed: DataFrame) -> DataFrame:
-    return keyed.withColumn("clean_writers", clean_writers("input_writers"))
-
-
 @column_function
 def _song_similarities(cleaned: Column, songs: Column) -> Column:
     return F.transform(songs, lambda song: writer_similarity(cleaned, song["chunks"]))
@@ -82,7 +73,7 @@ def match_order() -> list[Column]:
 def standing(*leading: Column, trailing: Sequence[str] = ()) -> Column:
     """A struct whose minimum is the best candidate, for picking several winners in one aggregation.
 
-    It orders by the ``leading`` columns, then as ``song_order`` does, then by the ``trailing`` ones.
+    It orders by the ``leading`` columns, then by ``song_order``, then by the ``trailing`` ones.
     """
     return F.struct(
         *leading,

@@ -2,10 +2,12 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunelink.functions.columns import single_bit
 from tunelink.operators.cleaning import known_keys, trimmed_records, with_title_key
 from tunelink.operators.matching import has_song
 from tunelink.scaling.joins import attach
@@ -68,6 +70,7 @@ def hot_keys(records: DataFrame, share: float = 0.002) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(lookup_key, {tracked})").alias("sketch"),
             F.count("*").alias("rows"),
         )
+        # A constant group, unlike a global aggregate, gives no row at all for an empty input.
         .groupBy(F.col("rows") > 0)
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
@@ -124,8 +127,5 @@ def screen_keys(keys: DataFrame, summary: DataFrame) -> DataFrame:
 
 
 def _key_bits(digest: Column) -> Column:
-    bits = F.lit(0).cast("long")
-    for seed in range(BITS_PER_KEY):
-        place = F.pmod(F.hash(digest, F.lit(seed)), F.lit(64))
-        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-    return bits
+    bits = (single_bit(F.hash(digest, F.lit(seed))) for seed in range(BITS_PER_KEY))
+    return reduce(lambda word, bit: word.bitwiseOR(bit), bits)

@@ -1,13 +1,15 @@
-"""The tables of a data folder together with the intermediate results that most queries start from."""
+"""The tables of a data folder, with the intermediate results that most queries start from."""
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from tunelink.learning.splits import split_labels
 from tunelink.operators.cleaning import keyed_records
 from tunelink.operators.evaluation import labelled_records
 from tunelink.operators.index import SongIndex
 from tunelink.operators.matching import best_matches, scored_candidates
+from tunelink.scaling.scratch import materialize
 from tunelink.scaling.sizing import spread
 from tunelink.sources.tables import DataFolder
 
@@ -29,7 +31,7 @@ class Inputs(DataFolder):
 
     @cached_property
     def labelled(self) -> DataFrame:
-        return spread(labelled_records(self.read("input_records"), self.answers), "line_no")
+        return spread(labelled_records(self.stored_records, self.answers), "line_no")
 
     @cached_property
     def labelled_scored(self) -> DataFrame:
@@ -38,3 +40,7 @@ class Inputs(DataFolder):
     @cached_property
     def labelled_matches(self) -> DataFrame:
         return best_matches(self.labelled, self.index)
+
+    @cached_property
+    def splits(self) -> DataFrame:
+        return materialize(split_labels(self.stored_records, self.answers))

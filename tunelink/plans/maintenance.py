@@ -14,7 +14,7 @@ def lookup_usage_merge(
     """Merge the records' confirmed matches, as one batch, into the lookup's usage counts."""
     inputs = Inputs(spark, data_dir)
     path = f"{output_dir or scratch_folder(spark)}/lookup_usage"
-    batch = maintenance.batch_name(inputs.read("input_records"))
+    batch = maintenance.batch_name(inputs.stored_records)
     return maintenance.merge_usage(inputs.lookup, inputs.matches, batch, path)
 
 

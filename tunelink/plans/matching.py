@@ -57,7 +57,7 @@ def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def matches_in_input_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches numbered in input order, so that they can be laid beside the delivered lines."""
     inputs = Inputs(spark, data_dir)
-    return reports.number_in_input_order(inputs.matches, inputs.records)
+    return reports.number_in_input_order(inputs.matches, inputs.stored_records)
 
 
 def match_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,4 +45,4 @@ def song_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def known_answer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known answers that repeat, conflict, lack a record or name a song outside the catalogue."""
     inputs = Inputs(spark, data_dir)
-    return evaluation.audit_answers(inputs.answers, inputs.read("input_records"), inputs.catalogue)
+    return evaluation.audit_answers(inputs.answers, inputs.stored_records, inputs.catalogue)

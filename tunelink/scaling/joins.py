@@ -9,11 +9,15 @@ from tunelink.scaling.sizing import parallelism
 
 PAIRS_PER_TASK = 200_000
 MOST_HOT_KEYS = 10_000
-_PROBE_FRACTION = 0.02
+
+_CELLS_PER_TASK = 8
+_SAMPLE_EVERY = 50
+
+RowIdentity = Sequence[Column | str]
 
 
 def attach(rows: DataFrame, facts: DataFrame, *key: str, how: str = "left") -> DataFrame:
-    """Join ``facts``, which have one row per key, to ``rows``, which may have any number.
+    """Join ``facts``, which have one or few rows per key, to ``rows``, which may have any number.
 
     Null is a key like any other. The null-safe comparison has a second purpose: it makes both sides
     shuffle directly before the join, even if ``facts`` was just grouped by the same key. Only then
@@ -24,12 +28,20 @@ def attach(rows: DataFrame, facts: DataFrame, *key: str, how: str = "left") -> D
     return rows.join(facts.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Have the next join of ``table`` shuffle both sides.
+
+    Spark takes exploded rows for as small as they were before, and might broadcast them.
+    """
+    return table.hint("merge")
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
     key: str,
-    left_row: Sequence[Column | str],
-    right_row: Sequence[Column | str],
+    left_row: RowIdentity,
+    right_row: RowIdentity,
     how: str = "inner",
     weight: Column | int = 1,
 ) -> DataFrame:
@@ -45,59 +57,66 @@ def salted_join(
     ``left_row`` says that the left side has one row per key, which saves the sample. ``weight`` is
     the number of partners that a right row stands for.
     """
+    spark = left.sparkSession
     hot_keys = _grids(_key_sizes(left, right, key, left_row, F.lit(weight)), key).toArrow()
     if not hot_keys.num_rows:
-        return left.join(right, key, how)
-    grids = F.broadcast(left.sparkSession.createDataFrame(hot_keys))
-    left_cells = _place(left.join(grids, key, "left"), [key, *left_row], "_row", "_column")
-    right_cells = _place(right.join(grids, key, "left"), [key, *right_row], "_column", "_row")
+        return left.join(never_broadcast(right), key, how)
+    grids = F.broadcast(spark.createDataFrame(hot_keys))  # at most MOST_HOT_KEYS rows
+    cell = [key, "_row", "_column"]
+
+    def placed(side: DataFrame, row: RowIdentity, one: str, every: str) -> DataFrame:
+        in_cells = _place(attach(side, grids, key), [key, *row], one, every)
+        # A stated number of partitions keeps the cells apart even where they have few bytes.
+        return in_cells.repartition(parallelism(spark), *cell)
+
+    left_cells = placed(left, left_row, "_row", "_column")
+    right_cells = placed(right, right_row, "_column", "_row")
     right_cells = right_cells.drop("_rows", "_columns").withColumn("_met", F.lit(True))
-    # A hot key has partners, so an empty cell of its grid must not add an unmatched row.
+    # A key with several columns has partners, so its empty cells must not add unmatched rows.
     return (
-        left_cells.join(right_cells, [key, "_row", "_column"], how)
-        .where(F.col("_met") | F.col("_rows").isNull())
+        left_cells.join(never_broadcast(right_cells), cell, how)
+        .where(F.col("_met") | (F.col("_columns") == 1))
         .drop("_row", "_rows", "_column", "_columns", "_met")
     )
 
 
 def _key_sizes(
-    left: DataFrame, right: DataFrame, key: str, left_row: Sequence[Column | str], weight: Column
+    left: DataFrame, right: DataFrame, key: str, left_row: RowIdentity, weight: Column
 ) -> DataFrame:
-    """The right side's keys with their exact ``_right`` and estimated ``_left`` row counts."""
-    sizes = (
-        right.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count("*").alias("_right"), F.sum(weight).alias("_partners"))
-    )
-    if not left_row:
-        return sizes.withColumn("_left", F.lit(1.0))
-    # Unlike ``sample``, a filter is pushed below the work that derives the key.
-    probe = left.where(F.hash(F.xxhash64(*left_row)).between(0, int(_PROBE_FRACTION * 2**32)))
-    estimates = probe.groupBy(key).agg((F.count("*") / _PROBE_FRACTION).alias("_left"))
-    return sizes.join(estimates, key, "left").fillna({"_left": 1.0})
+    """Per key, its estimated ``_left`` rows and its exact ``_right`` rows and ``_partners``."""
+    sizes = ("_left", "_right", "_partners")
+    seen = right.where(F.col(key).isNotNull()).select(key, F.lit(0), F.lit(1), weight)
+    if left_row:
+        # Unlike ``sample``, a filter is pushed below the work that derives the key.
+        drawn = left.where(F.hash(F.xxhash64(*left_row)).between(0, 2**32 // _SAMPLE_EVERY))
+        seen = seen.union(drawn.select(key, F.lit(_SAMPLE_EVERY), F.lit(0), F.lit(0)))
+    at_least_one = (F.greatest(F.sum(name), F.lit(1)).cast("double").alias(name) for name in sizes)
+    return seen.toDF(key, *sizes).groupBy(key).agg(*at_least_one)
 
 
 def _grids(sizes: DataFrame, key: str) -> DataFrame:
     """The keys with the most pairs, each with the grid shape that copies the fewest rows.
 
-    A key that does not make the list has less than ``1 / MOST_HOT_KEYS`` of all pairs.
+    A key that does not make the list has less than ``1 / MOST_HOT_KEYS`` of all pairs, and is
+    joined in one piece.
     """
     pairs = F.col("_left") * F.col("_partners")
-    cells = F.least(F.ceil(pairs / PAIRS_PER_TASK), F.lit(8 * parallelism(sizes.sparkSession)))
+    most_cells = _CELLS_PER_TASK * parallelism(sizes.sparkSession)
+    cells = F.least(F.ceil(pairs / PAIRS_PER_TASK), F.lit(most_cells))
     grid_rows = F.least(F.ceil(F.sqrt(cells * F.col("_left") / F.col("_right"))), cells)
+    grid_columns = F.ceil(F.least(cells / grid_rows, "_right"))
     return (
         sizes.where(pairs > PAIRS_PER_TASK)
         .orderBy(pairs.desc())
         .limit(MOST_HOT_KEYS)
-        .select(key, grid_rows.alias("_rows"), F.ceil(cells / grid_rows).alias("_columns"))
+        .select(key, grid_rows.alias("_rows"), grid_columns.alias("_columns"))
     )
 
 
-def _place(side: DataFrame, hashed: Sequence[Column | str], one: str, every: str) -> DataFrame:
+def _place(side: DataFrame, hashed: RowIdentity, one: str, every: str) -> DataFrame:
     """Give each row one position along its grid's ``one`` axis and all along the ``every`` axis."""
-    choices, copies = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (one, every))
-    return side.select(
+    return side.fillna(1, ["_rows", "_columns"]).select(
         "*",
-        F.pmod(F.xxhash64(*hashed), choices).alias(one),
-        F.explode(F.sequence(F.lit(0), copies - 1)).alias(every),
+        F.pmod(F.xxhash64(*hashed), f"{one}s").alias(one),
+        F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)).alias(every),
     )

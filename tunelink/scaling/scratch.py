@@ -2,7 +2,8 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,6 +13,8 @@ from tunelink.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -29,29 +32,38 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder inside the shared folder that lasts as long as the application."""
+    """A new, empty folder inside the shared folder.
+
+    It lasts as long as the application, or as the ``scratch_scope`` in which it was made.
+    """
     path = f"{shared_folder(spark).rstrip('/')}/tunelink-{uuid4().hex}"
-    Location(spark, path).create_temporary()
+    folder = Location(spark, path)
+    folder.create_temporary()
+    if scope := _SCOPE.get():
+        scope.callback(folder.remove_temporary)
     return path
 
 
-def materialize(table: DataFrame) -> DataFrame:
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that were made in a block when it ends, for long-running jobs."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
+def materialize(table: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``table`` now, write it to a scratch folder and return the written table.
 
     Use it for results that are read more than once and to cut the lineage in loops. Unlike a cache,
     the table survives lost executors, and the planner knows its true size when it picks a join.
+    The result belongs to the session ``reader``, by default to the table's own.
     """
-    return _written_to(scratch_folder(table.sparkSession), table)
-
-
-@contextmanager
-def scratch_table(table: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, for long-running jobs: the copy is removed when the block ends."""
-    folder = scratch_folder(table.sparkSession)
-    try:
-        yield _written_to(folder, table)
-    finally:
-        Location(table.sparkSession, folder).remove_temporary()
+    spark = reader or table.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    # Dictionaries would cost time, and make a table look smaller than it is when it is broadcast.
+    table.write.option("parquet.enable.dictionary", False).parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def materialize_measuring(table: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
@@ -68,8 +80,3 @@ def materialize_counting(table: DataFrame, where: Column | bool = True) -> tuple
     """Like ``materialize``, and count in the same pass the rows for which ``where`` holds."""
     written, (rows,) = materialize_measuring(table, F.count_if(F.lit(where)))
     return written, rows
-
-
-def _written_to(folder: str, table: DataFrame) -> DataFrame:
-    table.write.parquet(f"{folder}/rows")
-    return table.sparkSession.read.schema(table.schema).parquet(f"{folder}/rows")

@@ -8,20 +8,25 @@ from pyspark.sql import functions as F
 from tunelink.filesystem import Location
 
 SMALL_INPUT_BYTES = 8 << 20
+
 _SPREAD_BYTES_PER_CORE = 32 << 20
 _MOST_FILES_TO_MEASURE = 64
 _ROW_OVERHEAD_BYTES = 128
 _ELEMENT_OVERHEAD_BYTES = 16
+_PARTITION_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The number of tasks that keeps the cluster busy: its cores, or more if the session says so."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1)
-    return max(configured, spark.sparkContext.defaultParallelism)
+    """The number of tasks that keeps the cluster busy: its cores, or what the session asks for."""
+    configured = (int(spark.conf.get(name, None) or 1) for name in _PARTITION_SETTINGS)
+    return max(*configured, spark.sparkContext.defaultParallelism)
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether ``table`` comes from so little data that guarding against skew costs more than skew."""
+    """Whether ``table`` comes from so little data that a guard against skew would not pay."""
     return _bytes_in(table.sparkSession, table.inputFiles()) < SMALL_INPUT_BYTES
 
 

@@ -25,9 +25,14 @@ class DataFolder:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path_of(table))
 
+    @cached_property
+    def stored_records(self) -> DataFrame:
+        return self.read("input_records")
+
     @cached_property
     def records(self) -> DataFrame:
-        return spread(self.read("input_records"), "line_no")
+        """The records, dealt out to all cores for costly work on their text."""
+        return spread(self.stored_records, "line_no")
 
     @cached_property
     def lookup(self) -> DataFrame:

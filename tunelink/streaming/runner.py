@@ -7,6 +7,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelink.filesystem import Location
+from tunelink.scaling.scratch import scratch_scope
 from tunelink.scaling.sizing import parallelism
 
 RECORD_SCHEMA = """line_no bigint, unique_input_record_identifier string, input_title string,
@@ -19,11 +20,12 @@ CHANGE_SCHEMA = """change_no bigint, changed_at timestamp_ntz, change_type strin
     merged_into_code string"""
 
 # No row is ever too late for these jobs, so their state has no time limit and belongs on disk.
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 _STARTING = Lock()
 
@@ -61,7 +63,8 @@ def run_stream(
 
     def handle(rows: DataFrame, number: int) -> None:
         idle_cores = rows.rdd.getNumPartitions() < cores
-        store_batch(rows.repartition(cores) if idle_cores else rows, f"batch-{number}")
+        with scratch_scope():
+            store_batch(rows.repartition(cores) if idle_cores else rows, f"batch-{number}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
@@ -70,9 +73,12 @@ def run_stream(
         .option("checkpointLocation", f"{output_dir}/_progress")
         .trigger(**trigger)
     )
-    partitions = {"spark.sql.shuffle.partitions": str(parallelism(spark))}
-    with _STARTING, _settings(spark, {**_STATE_ON_DISK, **partitions}):
-        query = writer.start()
+    settings = {"spark.sql.shuffle.partitions": str(parallelism(spark))}
+    with _STARTING:
+        if spark.conf.get(_STATE_PROVIDER, None) is None:
+            settings.update(_STATE_ON_DISK)
+        with _settings(spark, settings):
+            query = writer.start()
     try:
         query.awaitTermination()
     finally:
