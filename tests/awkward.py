@@ -50,18 +50,21 @@ class _Maker(random.Random):
         return self.cell(self.choice(listed if self.random() < 0.65 else UNLISTED_TITLES))
 
     def people(self):
-        return [(self.choice(FIRST_NAMES), self.choice(SURNAMES)) for _ in range(self.randint(1, 3))]
+        count = self.randint(1, 3)
+        return [(self.choice(FIRST_NAMES), self.choice(SURNAMES)) for _ in range(count)]
 
     def reported_writers(self):
         separator = self.choice([",", ",", " , ", ";"])
-        return self.cell(separator.join(f"{first.title()}  {last}" for first, last in self.people()))
+        names = (f"{first.title()}  {last}" for first, last in self.people())
+        return self.cell(separator.join(names))
 
     def credited_writers(self):
         separator = self.choice(["/", "/", " / ", "-"])
         return self.cell(separator.join(f"{last} {first}" for first, last in self.people()))
 
     def identifier(self):
-        return self.cell("hot" if self.random() < 0.1 else f"{self.choice('rR0')}{self.randrange(90)}")
+        is_hot = self.random() < 0.1
+        return self.cell("hot" if is_hot else f"{self.choice('rR0')}{self.randrange(90)}")
 
     def code(self):
         return self.cell(self.choice(CODES))
@@ -125,7 +128,8 @@ def awkward_tables(seed):
     make = _Maker(seed)
     records = make.with_copies([make.record() for _ in range(400)])
     line_numbers = make.sample(range(-20, 2000), len(records))
-    senders, times = ["radio", "radio ", "video", "", None], [None, *(make.time() for _ in range(20))]
+    senders = ["radio", "radio ", "video", "", None]
+    times = [None, *(make.time() for _ in range(20))]
     row_makers = (make.record, make.lookup_row, make.song, make.answer)
     files = {
         (layout.kind, f"file{number}"): make.file(layout.columns, make_row)

@@ -1,17 +1,26 @@
 import os
+from itertools import count
 
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import Stop, write_lines, write_tables
+from tunelink import layouts
 from tunelink.operators import index, writer_search
 from tunelink.scaling import joins, sizing
 from tunelink.session import session_builder
+from tunelink.sources.store import StoredTable
 
 
 @pytest.fixture(scope="session")
-def spark():
+def shared_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("shared")
+
+
+@pytest.fixture(scope="session")
+def spark(shared_dir):
     settings = {
+        "spark.checkpoint.dir": str(shared_dir),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
@@ -43,6 +52,46 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def delivered_files(tmp_path):
+    """The paths of four small tab-separated inputs: records, lookup, catalogue and answers."""
+    lines = {
+        "records": [
+            "009\t Dancing Days \tAnn Lee\tThe Elks",
+            '002\t"Tab\tTitle"\t\t',
+            "\tDancing Days\tAnn Lee\t",
+            "005\tDancing Days\tJo Vosk\t",
+        ],
+        "lookup": ["DA04INDAY\t0017\tLEE\t3", "DA04INDAY\t0018\tVOSK\tn/a"],
+        "catalogue": ["0017\tDANCING DAYS\tLEE A", "0018\tDANCING DAYS\tVOSK J"],
+        "answers": ["009\tDancing Days\tDANCINGDAY\tAnn Lee\tThe Elks\t17\tDANCING DAYS\tLEE A"],
+    }
+
+    def header(layout):
+        return "\t".join("" if name in layout.positions else name for name in layout.columns)
+
+    return [
+        write_lines(tmp_path / f"{kind}.tsv", header(layout), *lines[kind])
+        for kind, layout in layouts.LAYOUTS.items()
+    ]
+
+
+@pytest.fixture
+def stop_after_commit(monkeypatch):
+    """Stop the running job once, right after its n-th commit to any stored table."""
+    commit, numbers = StoredTable._commit, count(1)
+
+    def arm(last_number):
+        def commit_and_stop(*arguments):
+            commit(*arguments)
+            if next(numbers) == last_number:
+                raise Stop("stopped by the test")
+
+        monkeypatch.setattr(StoredTable, "_commit", commit_and_stop)
+
+    return arm
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings until the end of the test."""
@@ -62,7 +111,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure, monkeypatch):
-    """Lower every size threshold, so that tiny tables take the paths that are meant for huge ones."""
+    """Lower every size threshold, so that tiny tables take the paths meant for huge ones."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(index, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(index, "MOST_SONGS_OF_ORDINARY_KEY", 3)

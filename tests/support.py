@@ -1,13 +1,16 @@
 """Helpers for building small tables and comparing results."""
 
+from functools import cache
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tunelink import layouts
+from tunelink.scaling.totals import local_table
 
 _NOT_TEXT = {
     "line_no": pa.int64(),
@@ -32,12 +35,37 @@ COLUMNS = {
 }
 
 
+class Stop(Exception):
+    """Stands for whatever ends a job before its time."""
+
+
 def arrow_table(name, rows):
     """One of the input tables, from tuples that may leave out trailing nulls."""
     schema = pa.schema((column, _NOT_TEXT.get(column, pa.string())) for column in COLUMNS[name])
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
+def input_table(spark, name, rows):
+    """Like ``arrow_table``, as a DataFrame."""
+    table = arrow_table(name, rows)
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
+
+
+def table_of(spark, schema, rows):
+    return local_table(spark, rows, schema)
+
+
+def write_lines(path, *lines):
+    path.parent.mkdir(exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path)
+
+
+def written_lines(folder):
+    """The lines of each tab-separated file that Spark wrote to a folder, in the files' order."""
+    return [file.read_text("utf-8").splitlines() for file in sorted(folder.glob("part-*"))]
+
+
 def write_tables(folder, **rows):
     """Write a data folder; the tables that are not given are empty."""
     Path(folder).mkdir(exist_ok=True)
@@ -82,6 +110,15 @@ def evaluate(spark, function, *columns):
     return [value for (value,) in rows]
 
 
+@cache
+def edit_distance(one, other):
+    """Levenshtein distance straight from its definition, for short texts."""
+    if not one or not other:
+        return len(one + other)
+    replaced = edit_distance(one[1:], other[1:]) + (one[0] != other[0])
+    return min(replaced, edit_distance(one[1:], other) + 1, edit_distance(one, other[1:]) + 1)
+
+
 def final_plan(table):
     """The physical plan that ``table`` ends up with after adaptive execution."""
     table.collect()

@@ -42,6 +42,7 @@ class Location:
         return f"{other.uri}/".startswith(f"{self.uri.rstrip('/')}/")
 
     def rename_to(self, target: "Location") -> None:
+        """Rename this location to ``target``, which must not exist."""
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.uri} to {target.uri}")
 
@@ -52,6 +53,6 @@ class Location:
         self._files.deleteOnExit(self._path)
 
     def remove_temporary(self) -> None:
-        """Remove this folder early, but only if this application made it by ``create_temporary``."""
+        """Remove this folder early, if this application made it by ``create_temporary``."""
         if self._files.cancelDeleteOnExit(self._path):
             self._files.delete(self._path, True)

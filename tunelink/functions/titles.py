@@ -67,9 +67,10 @@ SPELLINGS = (Rewrite(" Part ", "PT"), Rewrite("lize", "lise"))
 
 _BRACKETED_SPANS = (r"\([^)]*+\)", r"\[[^\]]*+\]")
 _SPACE_AND_CONTROLS = "".join(map(chr, range(ord(" "), -1, -1)))
-# Spelled out because the meaning of \b next to accented letters differs between Java versions.
-_WORD_CHARACTER = r"[\p{L}\p{M}\p{Nd}_]"
-_ASCII_WORD_IN_ING = rf"(?<!{_WORD_CHARACTER})(\w*in)g(?!{_WORD_CHARACTER})"
+# The start of a word is spelled out: what \b makes of accented letters differs between Java
+# versions, and a look-behind would see only half of a letter beyond U+FFFF.
+_WORD_CHARACTERS = r"\p{L}\p{M}\p{Nd}_"
+_ASCII_WORD_IN_ING = rf"((?:\A|[^{_WORD_CHARACTERS}])\w*in)g(?![{_WORD_CHARACTERS}])"
 # These two list their characters, which Java matches several times faster than ranges.
 _REPEATED_LETTER = rf"([{re.sub('[EIO]', '', string.ascii_uppercase)}])(?=\1)"
 _OUTSIDE_KEY_ALPHABET = f"[^{KEY_ALPHABET}]"

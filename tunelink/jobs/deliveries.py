@@ -17,6 +17,8 @@ from tunelink.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
 
+_MATCH_COLUMNS = ("record_id", "file_name", "line_id", "lookup_key", "song_code", "outcome")
+
 
 def load_files(lines: DataFrame, layout: layouts.Layout, output_dir: str) -> DataFrame:
     """Load all delivered files of one kind, in place of an earlier load, and return the rows.
@@ -34,8 +36,8 @@ def load_files(lines: DataFrame, layout: layouts.Layout, output_dir: str) -> Dat
 def match_new_files(lines: DataFrame, index: SongIndex, output_dir: str) -> DataFrame:
     """Match the record files that are not finished yet, and return the standing match table.
 
-    For each identifier the file with the greatest name decides, whichever run it came in. The tables
-    under ``output_dir`` are ``matches``, ``rejected_files``, ``unidentified_lines`` and
+    For each identifier the file with the greatest name decides, whichever run it came in. The
+    tables under ``output_dir`` are ``matches``, ``rejected_files``, ``unidentified_lines`` and
     ``finished_files``. All are keyed and the last is written last, so a run that stopped midway is
     simply repeated by the next.
     """
@@ -57,7 +59,7 @@ def match_new_files(lines: DataFrame, index: SongIndex, output_dir: str) -> Data
     rows = materialize(parse_files(lines, headers, layouts.RECORDS))
     records = keyed_records(spread(rows).withColumn("line_no", F.col("line_id")))
     winners = match_keyed(records, index, ["record_id"], precedence=latest_file)
-    matches.add(winners.select("record_id", "file_name", "line_id", "lookup_key", "song_code", "outcome"))
+    matches.add(winners.select(*_MATCH_COLUMNS))
     table("rejected_files", ["file_name"]).add(rejected_files(headers))
     unidentified = rows.where(F.col(layouts.IDENTIFIER).isNull())
     table("unidentified_lines", ["file_name", "line_id"]).add(unidentified)

@@ -1,14 +1,14 @@
 """Keep stored copies of the lookup and the catalogue up to date.
 
-Each job starts its table from the given export if nothing is stored at ``path`` yet. From then on it
-works from the stored table alone.
+Each job starts its table from the given export if nothing is stored at ``path`` yet. From then on
+it works from the stored table alone.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelink import layouts
 from tunelink.functions.codes import short_code
-from tunelink.layouts import IDENTIFIER
 from tunelink.operators.changes import exported_state, live_songs, merge_changes
 from tunelink.operators.cleaning import (
     keyed_records,
@@ -27,7 +27,8 @@ PAIR = ["lookup_key", "song_code"]
 
 def batch_name(records: DataFrame) -> str:
     """A name for a batch of records that depends on its lines alone, not on how they are stored."""
-    rows, digest = records.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("line_no", IDENTIFIER)))).first()
+    line_digest = F.xxhash64("line_no", *layouts.RECORDS.columns)
+    rows, digest = records.agg(F.count("*"), F.hex(F.bit_xor(line_digest))).first()
     return f"lines-{rows}-{digest}"
 
 
@@ -55,8 +56,8 @@ def upsert_aliases(
 ) -> DataFrame:
     """List the title keys of labelled records under their right songs, and return the whole table.
 
-    A label that fits several catalogue codes proposes nothing. ``votes`` counts the identifiers that
-    propose a pair. Only new pairs and changed votes are written.
+    A label that fits several catalogue codes proposes nothing. ``votes`` counts the identifiers
+    that propose a pair. Only new pairs and changed votes are written.
     """
     table = StoredTable(lookup.sparkSession, path, key=PAIR)
     if not table.exists():
@@ -86,8 +87,8 @@ def upsert_aliases(
 def backfill_lookup(lookup: DataFrame, catalogue: DataFrame, path: str) -> DataFrame:
     """Append the keys of the catalogue's own titles where the lookup lacks them.
 
-    Returns all rows appended so far, in this run or earlier. Their ``reason`` is "unreachable" if the
-    song had no key at all, else "extra_key".
+    Returns all rows appended so far, in this run or earlier. Their ``reason`` is "unreachable" if
+    the song had no key at all, else "extra_key".
     """
     table = StoredTable(lookup.sparkSession, path)
     if not table.exists():

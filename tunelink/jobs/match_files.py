@@ -19,11 +19,11 @@ def match_files(
     single_file: bool = False,
     infer_types: bool = False,
 ) -> DataFrame:
-    """Read four tab-separated inputs, run ``match_and_compare`` and write the result in input order.
+    """Read four tab-separated inputs, run ``match_and_compare`` and write its rows in their order.
 
-    The output is a folder of tab-separated files with a header, or of one file if ``single_file`` is
-    set, and replaces any earlier output. An input that lacks a required column stops the job before
-    anything is written. Returns the rows that the output holds.
+    The output is a folder of tab-separated files with a header, or of one file if ``single_file``
+    is set, and replaces any earlier output. An input that lacks a required column stops the job
+    before anything is written. Returns the rows that the output holds.
     """
     output = Location(spark, output_path)
     for path in (records_path, lookup_path, catalogue_path, answers_path):

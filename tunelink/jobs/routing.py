@@ -10,7 +10,7 @@ from tunelink.sources.tables import write_split
 
 
 def quarantine_records(records: DataFrame, output_dir: str) -> DataFrame:
-    """Write the records, whole, to ``status=valid`` or ``status=quarantined``; return the latter."""
+    """Write whole records to ``status=valid`` or ``status=quarantined``; return the latter."""
     status = F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
     checked = with_fault(records).withColumn("status", status)
     written = write_split(checked, "status", ("valid", "quarantined"), f"{output_dir}/records")

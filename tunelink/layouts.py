@@ -41,6 +41,7 @@ class Layout:
 
     @property
     def required_headers(self) -> list[str]:
+        """The names that a file's header must hold."""
         return [name for name in self.columns if name not in self.positions]
 
     def as_loaded(self, table: DataFrame) -> DataFrame:

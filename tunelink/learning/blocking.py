@@ -67,7 +67,9 @@ def song_traits(catalogue: DataFrame, index: SongIndex, past_matches: DataFrame)
 
 
 def blocked_candidates(records: DataFrame, songs: DataFrame, rules: Sequence[str]) -> DataFrame:
-    """The distinct pairs of ``record_id`` and ``song_code`` that any of ``rules`` brings together."""
+    """The distinct pairs of ``record_id`` and ``song_code`` that meet under any of ``rules``."""
+    if not rules:
+        return local_table(records.sparkSession, [], "record_id string, song_code string")
     asked = _keys(records, rules).select("record_id", "line_no", "block")
     offered = materialize(_keys(songs, rules).select("song_code", "block").distinct())
     met = salted_join(asked, offered, "block", ["line_no"], ["song_code"])
@@ -94,7 +96,7 @@ def learn_rules(
     record_count = records.count()
     chosen = _cover(reach["train"], costs, pairs_per_record * record_count)
 
-    def recall(split_name: str, rules: Sequence[str]) -> float | None:
+    def recall(split_name: str, rules: Sequence[int]) -> float | None:
         everyone = sum(reach[split_name].values())
         return _reached(reach[split_name], rules) / everyone if everyone else None
 

@@ -1,5 +1,7 @@
 """Turn writer scores into probabilities of being right."""
 
+from math import inf
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
@@ -29,6 +31,6 @@ def calibrate_scores(matches: DataFrame, answers: DataFrame) -> DataFrame:
         return found.withColumn("probability", F.lit(None).cast("double"))
     fit = IsotonicRegression(featuresCol="score", weightCol="weight").fit(points)
     boundaries, levels = fit.boundaries.toArray().tolist(), fit.predictions.toArray().tolist()
-    steps = Bucketizer(splits=[float("-inf"), *boundaries, float("inf")], inputCol="score", outputCol="step")
+    steps = Bucketizer(splits=[-inf, *boundaries, inf], inputCol="score", outputCol="step")
     probability = F.get(F.lit([levels[0], *levels]), F.col("step").cast("int"))
     return steps.transform(scored).select(*found.columns, probability.alias("probability"))

@@ -38,7 +38,7 @@ _VOUCHING_OVERLAP = 0.5
 
 
 def candidate_evidence(records: DataFrame, lookup: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """A written table of what speaks for each identifier's candidate songs, each taken by itself."""
+    """A written table of what speaks for each candidate song of each identifier."""
     performers = F.col("input_performers")
     act = F.when(performers != "", F.xxhash64(clean_writers("input_performers")))
     index = _annotated_index(lookup, catalogue)
@@ -57,8 +57,8 @@ def candidate_evidence(records: DataFrame, lookup: DataFrame, catalogue: DataFra
 def weighed_features(evidence: DataFrame) -> DataFrame:
     """The ``FEATURES`` of each candidate song, from the evidence for it and for its rivals.
 
-    ``rule_choice`` is 1 for the songs with the best hand-made scores. Identifiers do not affect each
-    other here, so the evidence of only some of them may be given.
+    ``rule_choice`` is 1 for the songs with the best hand-made scores. Identifiers do not affect
+    each other here, so the evidence of only some of them may be given.
     """
     fields = evidence.groupBy("record_id").agg(
         F.min("level").alias("best_level"),
@@ -94,7 +94,8 @@ def _annotated_index(lookup: DataFrame, catalogue: DataFrame) -> SongIndex:
             name_words(F.max("lookup_writers")).alias("lookup_names"),
         )
     )
-    named = listed_songs(lookup, catalogue).withColumn("catalogue_names", name_words("song_writers"))
+    listed = listed_songs(lookup, catalogue)
+    named = listed.withColumn("catalogue_names", name_words("song_writers"))
     return SongIndex(attach(named, notes, "lookup_key", "song_code"))
 
 

@@ -45,4 +45,4 @@ def missing_rewrites(answers: DataFrame) -> DataFrame:
 
 def _common_prefix_length(one: Column, other: Column) -> Column:
     lengths = F.sequence(F.lit(0), F.least(F.length(one), F.length(other)))
-    return F.array_max(F.filter(lengths, lambda n: F.substring(one, 1, n) == F.substring(other, 1, n)))
+    return F.array_max(F.filter(lengths, lambda n: other.startswith(F.substring(one, 1, n))))

@@ -39,8 +39,9 @@ def linkage_weights(
 ) -> DataFrame:
     """Per ``feature``, its chance among matches (``m_rate``) and among non-matches (``u_rate``)."""
     songs = listed_songs(lookup, catalogue).where(has_song())
-    sole = songs.groupBy("lookup_key").agg((F.min("song_code") == F.max("song_code")).alias("sole_song"))
-    candidates = scored_candidates(keyed_records(records), SongIndex(attach(songs, sole, "lookup_key")))
+    sole_song = (F.min("song_code") == F.max("song_code")).alias("sole_song")
+    index = SongIndex(attach(songs, songs.groupBy("lookup_key").agg(sole_song), "lookup_key"))
+    candidates = scored_candidates(keyed_records(records), index)
     agreements = _agreements()
     pattern = (F.coalesce(agrees, F.lit(False)) for agrees in agreements.values())
     histogram = candidates.where(has_song()).groupBy(*pattern).count().collect()

@@ -1,4 +1,4 @@
-"""The division of the labels into those that models learn from and those that they are tested on."""
+"""The division of the labels into those that models learn from and those that test them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

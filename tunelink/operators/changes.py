@@ -22,6 +22,7 @@ CHANGE_TYPES = ("upsert", "delete", "merge")
 
 
 def newest_change_first() -> list[Column]:
+    """The order in which changes outrank each other: by effect time, then by log number."""
     return [F.desc("changed_at"), F.desc("change_no")]
 
 
@@ -51,10 +52,11 @@ def exported_state(catalogue: DataFrame) -> DataFrame:
 
 def merge_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
     """The state after ``changes``. Changes may come in any order and any number of times."""
+    changed_at = F.col("changed_at").cast("timestamp_ntz").alias("changed_at")
     latest = latest_changes(changes).select(
         *SONG_COLUMNS,
         (F.col("change_type") != "upsert").alias("removed"),
-        F.struct(F.col("changed_at").cast("timestamp_ntz").alias("changed_at"), "change_no").alias("offered"),
+        F.struct(changed_at, "change_no").alias("offered"),
     )
     supersedes = F.col("offered").isNotNull() & (
         F.col("version").isNull() | (F.col("offered") > F.col("version"))
@@ -87,7 +89,7 @@ def changed_catalogue(catalogue: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def resolve_merged_codes(catalogue: DataFrame, changes: DataFrame) -> DataFrame:
-    """Follow each merged code to the ``final_code`` that took over, and say whether that is alive."""
+    """Follow each merged code to the ``final_code`` that took over, and say if that is alive."""
     merges = latest_changes(changes).select("song_code", "merged_into_code").dropna()
     ends = follow_pointers(merges).toDF("song_code", "final_code", "hops")
     live = changed_catalogue(catalogue, changes).select(
@@ -99,6 +101,15 @@ def resolve_merged_codes(catalogue: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def redirect_matches(matches: DataFrame, catalogue: DataFrame, changes: DataFrame) -> DataFrame:
+    """The matches whose song was merged away, with the ``final_code`` to book them under.
+
+    Unless the ``status`` is "live", no song has taken over and the record must be matched anew.
+    """
+    resolved = resolve_merged_codes(catalogue, changes).drop("hops")
+    return attach(matches.select("record_id", "song_code"), resolved, "song_code", how="inner")
+
+
 def changed_matches(
     records: DataFrame, lookup: DataFrame, old_catalogue: DataFrame, new_catalogue: DataFrame
 ) -> DataFrame:
@@ -109,14 +120,14 @@ def changed_matches(
     old, new = (SongIndex.build(lookup, edition) for edition in (old_catalogue, new_catalogue))
     editions = old.rows.union(new.rows).groupBy("lookup_key", *SONG_COLUMNS).count()
     touched_keys = editions.where(F.col("count") == 1).select("lookup_key").distinct()
-    keyed = keyed_records(records)
-    keyed = materialize(keyed.select("record_id", "line_no", "lookup_key", "input_title", "input_writers"))
-    touched = attach(keyed, touched_keys, "lookup_key", how="left_semi").select("record_id").distinct()
-    affected = spread(materialize(attach(keyed, touched, "record_id", how="left_semi")))
+    affected = spread(materialize(_records_of_identifiers_under(touched_keys, records)))
 
     def winners(index: SongIndex, edition: str) -> DataFrame:
-        matches = match_keyed(affected, index, ["record_id"]).select("record_id", "song_code", "similarity")
-        return matches.toDF("record_id", f"{edition}_code", f"{edition}_similarity")
+        return match_keyed(affected, index, ["record_id"]).select(
+            "record_id",
+            F.col("song_code").alias(f"{edition}_code"),
+            F.col("similarity").alias(f"{edition}_similarity"),
+        )
 
     old_code, new_code = F.col("old_code"), F.col("new_code")
     effect = F.when(old_code.isNull(), "gained").when(new_code.isNull(), "lost").otherwise("moved")
@@ -124,5 +135,14 @@ def changed_matches(
         winners(old, "old")
         .join(winners(new, "new"), "record_id")
         .where(~old_code.eqNullSafe(new_code))
-        .select("record_id", old_code, new_code, "old_similarity", "new_similarity", effect.alias("effect"))
+        .select("record_id", old_code, new_code, "old_similarity", "new_similarity")
+        .withColumn("effect", effect)
     )
+
+
+def _records_of_identifiers_under(keys: DataFrame, records: DataFrame) -> DataFrame:
+    """All keyed records of the identifiers that have a record under one of ``keys``."""
+    needed = ("record_id", "line_no", "lookup_key", "input_title", "input_writers")
+    keyed = materialize(keyed_records(records).select(*needed))
+    identifiers = attach(keyed, keys, "lookup_key", how="left_semi").select("record_id").distinct()
+    return attach(keyed, identifiers, "record_id", how="left_semi")

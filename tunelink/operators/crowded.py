@@ -44,7 +44,7 @@ def leading_songs(questions: DataFrame, songs: DataFrame, depth: int | None) ->
 
 
 def _with_named_songs(questions: DataFrame, songs: DataFrame) -> DataFrame:
-    """Pair questions with the songs that have a chunk whose first letters occur in their writers."""
+    """Pair each question with the songs that have a chunk whose start occurs in its writers."""
 
     def pieces(word: Column) -> Column:
         return F.concat(*(ngrams(word, width) for width in range(2, _LONGEST_PROBE + 1)))

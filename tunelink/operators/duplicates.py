@@ -1,4 +1,4 @@
-"""Songs that the catalogue seems to hold under several codes, and songs that it does not hold yet."""
+"""Songs that the catalogue seems to hold under several codes, and songs that it still lacks."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from tunelink.scaling.totals import most_frequent
 
 
 def duplicate_pairs(lookup: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The pairs of songs that share a key and at least half of the writer chunks that either has."""
+    """The pairs of songs that share a key and at least half the writer chunks that either has."""
     chunks = materialize(song_chunks(catalogue))
     return _similar_songs(materialize(_listings(lookup, chunks)), chunks)
 
@@ -36,9 +36,9 @@ def duplicate_clusters(lookup: DataFrame, catalogue: DataFrame) -> DataFrame:
     chunks = materialize(song_chunks(catalogue))
     listings = materialize(_listings(lookup, chunks))
     sameness = ("lookup_key", "size", "fingerprint", "second_fingerprint")
-    originals = listings.groupBy(*sameness).agg(F.min("song_code").alias("original"))
+    originals = materialize(listings.groupBy(*sameness).agg(F.min("song_code").alias("original")))
     copies = attach(listings, originals, *sameness).select("song_code", "original")
-    similar = _similar_songs(materialize(originals.withColumnRenamed("original", "song_code")), chunks)
+    similar = _similar_songs(originals.withColumnRenamed("original", "song_code"), chunks)
     links = copies.union(similar.select("code_a", "code_b"))
     clustered = _with_component(song_codes(catalogue), "song_code", links, "cluster_code")
     sizes = clustered.groupBy("cluster_code").agg(F.count("*").alias("cluster_size"))
@@ -55,7 +55,8 @@ def propose_new_songs(matches: DataFrame) -> DataFrame:
     unknown = matches.where((F.col("outcome") == "unknown_key") & (F.col("lookup_key") != ""))
     unknown = materialize(unknown.select("record_id", "lookup_key", "input_title", "clean_writers"))
     mentions = unknown.withColumn("name", F.explode(writer_names("clean_writers")))
-    anchors = materialize(mentions.groupBy("lookup_key", "name").agg(F.min("record_id").alias("anchor")))
+    anchor = F.min("record_id").alias("anchor")
+    anchors = materialize(mentions.groupBy("lookup_key", "name").agg(anchor))
     comparable = spread(anchors.where(F.length("lookup_key") >= SHORTEST_INEXACT_KEY))
     others = comparable.toDF("other_key", "name", "other_anchor")
     near = one_edit_pairs(comparable, "lookup_key", others, "other_key", within=["name"])
@@ -63,7 +64,9 @@ def propose_new_songs(matches: DataFrame) -> DataFrame:
     links = links.union(near.select("anchor", "other_anchor"))
     proposed = _with_component(unknown.drop("clean_writers"), "record_id", links, "proposal_id")
     titles = most_frequent(proposed, ["proposal_id"], "input_title").select(
-        "proposal_id", F.col("rows").alias("proposal_size"), F.col("input_title").alias("proposed_title")
+        "proposal_id",
+        F.col("rows").alias("proposal_size"),
+        F.col("input_title").alias("proposed_title"),
     )
     return attach(proposed.drop("input_title"), titles, "proposal_id")
 
@@ -82,18 +85,20 @@ def _listings(lookup: DataFrame, chunks: DataFrame) -> DataFrame:
         F.bit_xor(F.xxhash64(F.lit(1), "chunk")).alias("second_fingerprint"),
     )
     entries = lookup_entries(lookup).where(has_song() & (F.col("lookup_key") != ""))
-    return attach(entries.select("lookup_key", "song_code").distinct(), chunk_sets, "song_code", how="inner")
+    pairs = entries.select("lookup_key", "song_code").distinct()
+    return attach(pairs, chunk_sets, "song_code", how="inner")
 
 
 def _similar_songs(listings: DataFrame, chunks: DataFrame) -> DataFrame:
     """Count what each of the ``_likely_pairs`` shares, and keep those that share enough."""
     traits = chunks.select("song_code", F.col("chunk").alias("trait"), F.lit(False).alias("is_key"))
     traits = traits.union(listings.select("song_code", "lookup_key", F.lit(True)))
+    other_traits = traits.withColumnRenamed("song_code", "other_code")
     shared_chunks = F.count_if(~F.col("is_key"))
     return (
         _likely_pairs(listings, chunks)
         .join(traits, "song_code")
-        .join(traits.withColumnRenamed("song_code", "other_code"), ["other_code", "trait", "is_key"])
+        .join(other_traits, other_traits.columns)
         .groupBy(
             F.least("song_code", "other_code").alias("code_a"),
             F.greatest("song_code", "other_code").alias("code_b"),
@@ -122,7 +127,8 @@ def _likely_pairs(listings: DataFrame, chunks: DataFrame) -> DataFrame:
     )
     # A song needs a partner of at least half its size, which rules out most keys at once.
     key_sizes = listings.groupBy("lookup_key").agg(F.sum("size").alias("key_size"))
-    rivalled = attach(listings, key_sizes, "lookup_key").where(2 * F.col("key_size") >= 3 * F.col("size"))
+    has_room = 2 * F.col("key_size") >= 3 * F.col("size")
+    rivalled = attach(listings, key_sizes, "lookup_key").where(has_room)
     prefixes = materialize(
         rivalled.join(ranked.where(F.col("songs_with_chunk") > 1), "song_code")
         .where(F.col("rank") <= F.col("size") / 2 + 1)
@@ -134,6 +140,7 @@ def _likely_pairs(listings: DataFrame, chunks: DataFrame) -> DataFrame:
         salted_join(smaller, larger, "block", ["song_code"], ["other_code"])
         .where(F.struct("size", "song_code") < F.struct("other_size", "other_code"))
         .where(F.col("other_size") <= 2 * F.col("size"))
-        .select("song_code", "other_code", (F.col("size") + F.col("other_size")).alias("both_sizes"))
+        .withColumn("both_sizes", F.col("size") + F.col("other_size"))
+        .select("song_code", "other_code", "both_sizes")
         .distinct()
     )

@@ -35,7 +35,7 @@ def labelled_records(records: DataFrame, answers: DataFrame) -> DataFrame:
 
 
 def accuracy_by_sender(labelled_matches: DataFrame, answers: DataFrame) -> DataFrame:
-    """Precision and recall of the matches per sender, and how many of their keys are the given ones."""
+    """Precision and recall per sender, and how many computed keys are the given ones."""
     given_keys = (
         answer_rows(answers)
         .where(F.col("lookup_key_given").isNotNull())
@@ -109,8 +109,8 @@ def threshold_curve(labelled_matches: DataFrame) -> DataFrame:
 def right_song_ranks(labelled_scored: DataFrame) -> DataFrame:
     """How many identifiers have their right song at each rank, and the recall of lists that long.
 
-    Rank 0 stands for a right song that is no candidate. A rank is found by counting the songs ahead,
-    which needs no sorting of an identifier's songs in one task.
+    Rank 0 stands for a right song that is no candidate. A rank is found by counting the songs
+    ahead, which needs no sorting of an identifier's songs in one task.
     """
     scores = materialize(song_scores(labelled_scored, per=("record_id", "known_code")))
     best_right = scores.where(is_right()).groupBy("record_id").agg(F.min(standing()).alias("right"))
@@ -121,8 +121,11 @@ def right_song_ranks(labelled_scored: DataFrame) -> DataFrame:
         .groupBy("song_rank")
         .agg(F.count("*").alias("records"))
     )
-    reached = F.sum(F.when(F.col("song_rank") > 0, F.col("records"))).over(Window.orderBy("song_rank"))
-    return histogram.withColumn("recall_at_rank", reached / F.sum("records").over(Window.partitionBy()))
+    # The windows run over the histogram, which has a row per rank and not per identifier.
+    ranked = F.when(F.col("song_rank") > 0, F.col("records"))
+    reached = F.sum(ranked).over(Window.orderBy("song_rank"))
+    everyone = F.sum("records").over(Window.partitionBy())
+    return histogram.withColumn("recall_at_rank", reached / everyone)
 
 
 def audit_answers(answers: DataFrame, records: DataFrame, catalogue: DataFrame) -> DataFrame:

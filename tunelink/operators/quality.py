@@ -91,11 +91,13 @@ def leftover_characters(records: DataFrame) -> DataFrame:
 def repeated_identifiers(records: DataFrame) -> DataFrame:
     """The identifiers that several records share, and whether those agree.
 
-    The ``verdict`` is "resent" for mere copies, "variant" for differing records under one title key,
-    and "conflict" where the keys differ, so that matching drops what is probably another song.
+    The ``verdict`` is "resent" for mere copies, "variant" for differing records under one title
+    key, and "conflict" where the keys differ, so that matching drops what is probably another song.
     """
+    identified = identified_records(records)
+    repeated = identified.groupBy("record_id").count().where(F.col("count") >= 2)
     versions = (
-        identified_records(records)
+        attach(identified, repeated, "record_id", how="left_semi")
         .groupBy("record_id", *REPORTED_COLUMNS)
         .agg(
             F.count("*").alias("copies"),
@@ -118,7 +120,6 @@ def repeated_identifiers(records: DataFrame) -> DataFrame:
             F.min("first_line_no").alias("first_line_no"),
             F.max("last_line_no").alias("last_line_no"),
         )
-        .where(F.col("record_rows") >= 2)
         .withColumn("verdict", verdict)
     )
 

@@ -41,11 +41,12 @@ def outcome_report(matches: DataFrame) -> DataFrame:
 
 
 def unknown_key_backlog(matches: DataFrame) -> DataFrame:
-    """Rank the keys that the lookup lacks by the number of records that adding them would resolve."""
+    """Rank the keys that the lookup lacks by the records that adding them would resolve."""
     unknown = matches.where(F.col("outcome") == "unknown_key")
     unknown = materialize(unknown.select("lookup_key", "sender", "input_title"))
     senders = unknown.groupBy("lookup_key").agg(F.count_distinct("sender").alias("senders"))
-    keys = materialize(most_frequent(unknown, ["lookup_key"], "input_title").join(senders, "lookup_key"))
+    titles = most_frequent(unknown, ["lookup_key"], "input_title")
+    keys = materialize(titles.join(senders, "lookup_key"))
     ranked = running_totals(
         keys,
         order=[F.desc("rows"), "lookup_key"],
@@ -62,7 +63,7 @@ def unknown_key_backlog(matches: DataFrame) -> DataFrame:
 
 
 def number_in_input_order(matches: DataFrame, records: DataFrame) -> DataFrame:
-    """Give each match its winning record's place in the input and its own place among the matches."""
+    """Give each match its winning record's place in the input, and its own among the matches."""
     winners = matches.select("record_id", "line_no", "song_code", F.lit(1).alias("is_match"))
     lines = records.select("line_no", F.lit(0).alias("is_match"))
     numbered = running_totals(
@@ -86,7 +87,8 @@ def song_usage(matches: DataFrame) -> DataFrame:
     )
     # Ranking the distinct counts, of which n uses allow at most sqrt(2n), ranks all the songs.
     songs = F.count("*")
-    at_least_as_used = F.sum(songs).over(Window.partitionBy("report_month").orderBy(F.desc("records")))
+    most_used_first = Window.partitionBy("report_month").orderBy(F.desc("records"))
+    at_least_as_used = F.sum(songs).over(most_used_first)
     ranks = usage.groupBy("report_month", "records").agg(
         (at_least_as_used - songs + 1).alias("month_rank")
     )
@@ -94,7 +96,7 @@ def song_usage(matches: DataFrame) -> DataFrame:
 
 
 def writer_shares(matches: DataFrame) -> DataFrame:
-    """Split every use equally among the song's credited writers; uncredited uses go to a null name."""
+    """Split every use equally among the song's writers; uncredited uses go to a null name."""
     return (
         matches.where(has_song())
         .groupBy("song_code", "song_writers")

@@ -43,8 +43,8 @@ def shortlists(records: DataFrame, index: SongIndex, length: int = 3) -> DataFra
 def triage(records: DataFrame, index: SongIndex) -> DataFrame:
     """Give each identifier one of the ``DECISIONS``.
 
-    A match is accepted if its writers confirm it and no other song scores as high; ``margin`` is its
-    lead over the best other song.
+    A match is accepted if its writers confirm it and no other song scores as high; ``margin`` is
+    its lead over the best other song.
     """
     # The winner, the candidate without a song and the best rival are among the first three.
     scored = scored_candidates(keyed_records(records), index, depth=3)
@@ -77,6 +77,6 @@ def stratified_sample(matches: DataFrame, answers: DataFrame, size: int = 10) ->
     narrow = matches.select("record_id", *stratum, "song_code")
     open_matches = materialize(attach(narrow, answered, "record_id", how="left_anti"))
     sizes = open_matches.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
-    drawn = top_rows(open_matches, stratum, [F.sha2("record_id", 256)], size, "draw").drop("draw")
+    drawn = top_rows(open_matches, stratum, [F.sha2("record_id", 256)], size)
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
     return attach(drawn, sizes, *stratum).withColumn("weight", weight)

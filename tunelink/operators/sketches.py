@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches, which shuffle a few kilobytes per task in place of the rows."""
+"""Estimates from mergeable sketches, which are shuffled in place of the rows that they sum up."""
 
 import math
 from collections.abc import Sequence
@@ -57,8 +57,8 @@ def distinct_counts(records: DataFrame) -> DataFrame:
 def hot_keys(records: DataFrame, share: float = 0.002) -> DataFrame:
     """Every title key with at least ``share`` of the titled records, and none with under half that.
 
-    One pass fills a frequent-items sketch per task. The sketches are merged in two steps, so that no
-    task receives them all. A count is too high by at most a tenth of ``share``, and never too low.
+    One pass fills a frequent-items sketch per task. The sketches are merged in two steps, so that
+    no task receives them all. A count is never too low, nor too high by over a tenth of ``share``.
     """
     tracked, listed = math.ceil(40 / share), math.ceil(2 / share)
     keyed = with_title_key(records.where(F.col("input_title").isNotNull()), key="lookup_key")
@@ -83,16 +83,17 @@ def hot_keys(records: DataFrame, share: float = 0.002) -> DataFrame:
 
 
 def score_percentiles(scored: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Estimate percentiles of the writer score and the title distance of each sender's candidates."""
+    """Estimate percentiles of writer score and title distance among each sender's candidates."""
     fractions = [percent / 100 for percent in percentiles]
     estimates = (
         F.percentile_approx(column, fractions, PERCENTILE_ACCURACY)
         for column in ("similarity", "distance")
     )
+    points = F.arrays_zip(F.lit(list(percentiles)), *estimates)
     return (
         scored.where(has_song())
         .groupBy("sender")
-        .agg(F.count("*").alias("rows"), F.arrays_zip(F.lit(list(percentiles)), *estimates).alias("points"))
+        .agg(F.count("*").alias("rows"), points.alias("points"))
         .select("sender", "rows", F.inline("points"))
         .toDF("sender", "candidates", "pct", "similarity", "distance")
         .select("sender", "pct", "candidates", "similarity", "distance")
@@ -102,8 +103,8 @@ def score_percentiles(scored: DataFrame, percentiles: Sequence[int] = PERCENTILE
 def summarize_keys(lookup: DataFrame) -> DataFrame:
     """A blocked Bloom filter of the known keys, as a table of 64-bit words: 3.2 bytes per key.
 
-    Each key sets its bits in a single word, so the filter is built by an aggregation and probed by a
-    join, and never has to fit into the memory of one machine.
+    Each key sets its bits in a single word, so the filter is built by an aggregation and probed by
+    a join, and never has to fit into the memory of one machine.
     """
     digests = known_keys(lookup).select(F.xxhash64("lookup_key").alias("digest"))
     digests, keys = materialize_counting(digests)

@@ -23,14 +23,13 @@ def spelling_variants(catalogue: DataFrame) -> DataFrame:
     name = F.explode(writer_credits("song_writers")).alias("name")
     credits = materialize(song_rows(catalogue).select("song_code", name).distinct())
     twins = materialize(_near_twins(credits))
-    shared = _shared_cowriters(twins, credits).groupBy("name", "twin").agg(F.sum("shared").alias("shared"))
-    one, other = F.struct("name", "songs"), F.struct(F.col("twin").alias("name"), F.col("twin_songs").alias("songs"))
-    return twins.join(shared.where(F.col("shared") > 0), ["name", "twin"]).select(
-        F.least(one, other)["name"].alias("name_a"),
-        F.greatest(one, other)["name"].alias("name_b"),
-        F.least(one, other)["songs"].alias("songs_a"),
-        F.greatest(one, other)["songs"].alias("songs_b"),
-        F.col("shared").alias("shared_cowriters"),
+    in_order = F.col("name") < F.col("twin")
+    return twins.join(_shared_cowriters(twins, credits), ["name", "twin"]).select(
+        F.least("name", "twin").alias("name_a"),
+        F.greatest("name", "twin").alias("name_b"),
+        F.when(in_order, F.col("songs")).otherwise(F.col("twin_songs")).alias("songs_a"),
+        F.when(in_order, F.col("twin_songs")).otherwise(F.col("songs")).alias("songs_b"),
+        "shared_cowriters",
     )
 
 
@@ -56,16 +55,7 @@ def _near_twins(credits: DataFrame) -> DataFrame:
 
 
 def _shared_cowriters(twins: DataFrame, credits: DataFrame) -> DataFrame:
-    """Rows of ``name``, ``twin`` and ``shared`` that add up to each pair's common co-writers."""
-    cowriters = credits.withColumnRenamed("name", "cowriter")
-    homes = twins.select("name", "home").union(twins.select("twin", "twin_home")).distinct()
-    away = materialize(
-        attach(credits, homes, "name", how="inner")
-        .where(F.col("song_code") != F.col("home.song_code"))
-        .join(cowriters, "song_code")
-        .select("name", "cowriter")
-        .distinct()
-    )
+    """The pairs of ``name`` and ``twin`` that have any, with their number of shared co-writers."""
     pairs = twins.select(
         "name",
         "twin",
@@ -73,15 +63,39 @@ def _shared_cowriters(twins: DataFrame, credits: DataFrame) -> DataFrame:
         F.col("twin_home.song_code").alias("twin_code"),
         (F.col("home") == F.col("twin_home")).alias("same_home"),
     )
-    offered = pairs.join(away, "name").unionByName(
-        pairs.where(~F.col("same_home")).join(cowriters, "song_code")
-    )
-    offered = offered.where(~F.col("cowriter").isin(F.col("name"), F.col("twin")))
+    away = materialize(_cowriters_away_from_home(twins, credits))
+    at_home = pairs.where(~F.col("same_home")).join(_as_cowriters(credits), "song_code")
+    of_name = pairs.join(away, "name").unionByName(at_home)
+    of_name = of_name.where(~F.col("cowriter").isin(F.col("name"), F.col("twin")))
+
     twin_away = away.toDF("twin", "cowriter").withColumn("met_away", F.lit(True))
-    twin_home = cowriters.toDF("twin_code", "cowriter").withColumn("met_at_home", F.lit(True))
-    checked = attach(attach(offered, twin_away, "twin", "cowriter"), twin_home, "twin_code", "cowriter")
+    twin_home = credits.toDF("twin_code", "cowriter").withColumn("met_at_home", F.lit(True))
+    checked = attach(of_name, twin_away, "twin", "cowriter")
+    checked = attach(checked, twin_home, "twin_code", "cowriter")
+
     # Everyone else in a common home is counted at once, and so must not be counted one by one.
-    at_common_home = pairs.where("same_home").select("name", "twin", (F.col("size") - 2).alias("shared"))
+    at_once = pairs.where("same_home").select("name", "twin", (F.col("size") - 2).alias("shared"))
     counts = F.when(F.col("met_at_home"), ~F.col("same_home")).otherwise(F.col("met_away"))
     one_by_one = checked.where(counts).groupBy("name", "twin").agg(F.count_distinct("cowriter"))
-    return at_common_home.union(one_by_one)
+    return (
+        at_once.union(one_by_one)
+        .groupBy("name", "twin")
+        .agg(F.sum("shared").alias("shared_cowriters"))
+        .where(F.col("shared_cowriters") > 0)
+    )
+
+
+def _cowriters_away_from_home(twins: DataFrame, credits: DataFrame) -> DataFrame:
+    """Each name of ``twins`` with everyone who is credited in one of its songs but its home."""
+    homes = twins.select("name", "home").union(twins.select("twin", "twin_home")).distinct()
+    return (
+        attach(credits, homes, "name", how="inner")
+        .where(F.col("song_code") != F.col("home.song_code"))
+        .join(_as_cowriters(credits), "song_code")
+        .select("name", "cowriter")
+        .distinct()
+    )
+
+
+def _as_cowriters(credits: DataFrame) -> DataFrame:
+    return credits.withColumnRenamed("name", "cowriter")

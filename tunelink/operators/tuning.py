@@ -41,7 +41,7 @@ def _ranking_policies() -> dict[str, Column]:
 
 
 def compare_rankings(labelled_scored: DataFrame, lookup: DataFrame) -> DataFrame:
-    """How many labelled identifiers each ranking policy gets right, and how many picks it changes."""
+    """How many labelled identifiers each policy gets right, and how many picks it changes."""
     policies = _ranking_policies()
     picks = (
         attach(labelled_scored, lookup_pairs(lookup), "lookup_key", "song_code")
@@ -62,7 +62,7 @@ def compare_rankings(labelled_scored: DataFrame, lookup: DataFrame) -> DataFrame
 
 
 def given_keys(answers: DataFrame) -> DataFrame:
-    """The distinct pairs of ``input_title`` and ``given_key`` in the answers, with ``computed_key``."""
+    """The answers' distinct pairs of ``input_title`` and ``given_key``, with ``computed_key``."""
     pairs = layouts.ANSWERS.as_delivered(answers).select(
         F.trim("input_title").alias("input_title"), F.trim("lookup_key").alias("given_key")
     )

@@ -50,7 +50,7 @@ def delivery_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_inference_damage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered columns that type inference would read as integers, and the harm it would do."""
+    """The delivered columns that type inference would read as integers, and the harm done."""
     return inference_damage(Inputs(spark, data_dir).delivery_lines)
 
 

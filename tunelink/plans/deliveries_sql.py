@@ -26,7 +26,7 @@ def _loaded(layout: layouts.Layout) -> str:
             return f"cells[{layout.positions[name] + 1}]"
         return f"cells[list_position(header, '{name}')]"
 
-    cells = ", ".join(f"{cell(name)} AS {layout.renamed.get(name, name)}" for name in layout.columns)
+    cells = ", ".join(f"{cell(it)} AS {layout.renamed.get(it, it)}" for it in layout.columns)
     return f"""
     SELECT line_id, file_name, {cells} FROM ({PARSED_LINES})
     WHERE file_kind = '{layout.kind}' AND is_data

@@ -19,28 +19,35 @@ class Inputs(DataFolder):
 
     @cached_property
     def index(self) -> SongIndex:
+        """The catalogue under the lookup's keys."""
         return SongIndex.build(self.lookup, self.catalogue)
 
     @cached_property
     def scored(self) -> DataFrame:
+        """All candidates of all identified records."""
         return scored_candidates(keyed_records(self.records), self.index)
 
     @cached_property
     def matches(self) -> DataFrame:
+        """The best match of each identifier."""
         return best_matches(self.records, self.index)
 
     @cached_property
     def labelled(self) -> DataFrame:
+        """The records whose answers name exactly one song, with that ``known_code``."""
         return spread(labelled_records(self.stored_records, self.answers), "line_no")
 
     @cached_property
     def labelled_scored(self) -> DataFrame:
+        """All candidates of the labelled records."""
         return scored_candidates(keyed_records(self.labelled), self.index)
 
     @cached_property
     def labelled_matches(self) -> DataFrame:
+        """The best match of each labelled identifier."""
         return best_matches(self.labelled, self.index)
 
     @cached_property
     def splits(self) -> DataFrame:
+        """The labels, divided into those to learn from and those to test on."""
         return materialize(split_labels(self.stored_records, self.answers))

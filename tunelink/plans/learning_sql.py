@@ -1,7 +1,26 @@
-"""The results of ``plans.learning`` that SQL can state, in DuckDB SQL."""
+"""In DuckDB SQL, the exact results of ``plans.learning`` and what its models are judged by."""
 
+from tunelink.plans import text_sql as text
 from tunelink.plans.evaluation_sql import GIVEN_KEYS, IS_RIGHT, LABELS
-from tunelink.plans.matching_sql import WINNERS
+from tunelink.plans.matching_sql import SCORED, TRIMMED_RECORDS, TRIMMED_SONGS, WINNERS
+
+HELD_OUT = f"""
+SELECT record_id, known_code FROM ({LABELS}) JOIN ({TRIMMED_RECORDS}) USING (record_id)
+GROUP BY ALL HAVING min(line_no) % 5 = 0"""
+
+RIGHT_HELD_OUT_SONGS = f"""
+SELECT DISTINCT record_id, song_code
+FROM ({HELD_OUT}) JOIN ({TRIMMED_SONGS}) ON {text.short_code("song_code")} = known_code"""
+
+CANDIDATE_SONGS = f"SELECT DISTINCT record_id, song_code FROM ({SCORED}) WHERE song_code NOT NULL"
+
+RULE_CODES = f"SELECT record_id, song_code FROM ({WINNERS})"
+
+AGREEMENTS = f"""
+SELECT similarity >= 10000, {text.upper("input_title")} = {text.upper("song_title")},
+       len(string_split(input_writers, ',')) = len(string_split(song_writers, '/')),
+       count(DISTINCT song_code) OVER (PARTITION BY line_no) = 1
+FROM ({SCORED}) WHERE song_code IS NOT NULL"""
 
 # The isotonic fit at a score is the greatest, over starts up to it, of the least mean of the
 # examples from that start to any end from it on.

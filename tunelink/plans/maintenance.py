@@ -54,3 +54,9 @@ def merged_code_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code that survives each chain of merges, so that old matches can be redirected."""
     inputs = Inputs(spark, data_dir)
     return changes.resolve_merged_codes(inputs.catalogue, inputs.changes)
+
+
+def redirected_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matches whose song has since been merged, each with the code that took over."""
+    inputs = Inputs(spark, data_dir)
+    return changes.redirect_matches(inputs.matches, inputs.catalogue, inputs.changes)

@@ -77,3 +77,7 @@ SELECT song_code, final_code, hops,
             WHEN final_code IN (SELECT song_code FROM ({CATALOGUE_UPSERT})) THEN 'live'
             ELSE 'dead_end' END AS status
 FROM retired LEFT JOIN ending USING (song_code)"""
+
+REDIRECTED_MATCHES = f"""
+WITH winners AS MATERIALIZED ({WINNERS}), merged AS MATERIALIZED ({MERGED_CODE_RESOLUTION})
+SELECT record_id, song_code, final_code, status FROM winners JOIN merged USING (song_code)"""

@@ -1,4 +1,4 @@
-"""The results of ``plans.matching`` in DuckDB SQL, and the pieces that other statements build on."""
+"""The results of ``plans.matching`` in DuckDB SQL, and pieces that other statements build on."""
 
 from tunelink.plans import text_sql as text
 from tunelink.plans.text_sql import trimmed

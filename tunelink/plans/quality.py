@@ -16,7 +16,8 @@ def record_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Quarantine the records that cannot be matched soundly, and list them with the reason."""
-    failed = quarantine_records(Inputs(spark, data_dir).records, output_dir or scratch_folder(spark))
+    records = Inputs(spark, data_dir).records
+    failed = quarantine_records(records, output_dir or scratch_folder(spark))
     return trimmed_records(failed).select("line_no", "record_id", "input_title", "reason")
 
 
@@ -33,7 +34,7 @@ def unrepaired_characters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_identifier_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identifiers that several records share; matching keeps only one record of each."""
-    return quality.repeated_identifiers(Inputs(spark, data_dir).read("input_records"))
+    return quality.repeated_identifiers(Inputs(spark, data_dir).stored_records)
 
 
 def song_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:

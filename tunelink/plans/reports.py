@@ -12,7 +12,7 @@ def match_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unknown_key_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The title keys that the lookup lacks, ranked by the records that adding them would resolve."""
+    """The title keys that the lookup lacks, ranked by the records that they would resolve."""
     return reports.unknown_key_backlog(Inputs(spark, data_dir).matches)
 
 

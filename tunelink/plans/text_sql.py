@@ -105,7 +105,7 @@ def edit_distance(one: str, other: str) -> str:
 
 
 def one_edit_apart(one: str, other: str) -> str:
-    """For texts of five or more characters, where one edit leaves two of them at either end alone."""
+    """For texts of five or more characters, where one edit spares the first or the last two."""
     return f"""CASE WHEN left({one}, 2) = left({other}, 2) OR right({one}, 2) = right({other}, 2)
         THEN {edit_distance(one, other)} = 1 ELSE false END"""
 

@@ -72,7 +72,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
 
 
 def _double_paths(paths: DataFrame) -> DataFrame:
-    onward = paths.select(F.col("node").alias("end"), F.struct("end", "hops", "ended").alias("next"))
+    onward = paths.select("node", F.struct("end", "hops", "ended")).toDF("end", "next")
     ended = F.coalesce("next.ended", F.lit(True))
     return attach(paths, onward, "end").select(
         "node",

@@ -33,8 +33,8 @@ def is_small(table: DataFrame) -> bool:
 def spread(table: DataFrame, *columns: str) -> DataFrame:
     """Deal a table of a few small files out to all cores before costly work on its rows.
 
-    Spark sizes tasks by bytes, so a table that is small on disk but expensive per row would keep one
-    core busy. Larger tables have splits for every core already and are returned as they are.
+    Spark sizes tasks by bytes, so a table that is small on disk but expensive per row would keep
+    one core busy. Larger tables have splits for every core already and are returned as they are.
     """
     spark, files = table.sparkSession, table.inputFiles()
     cores = spark.sparkContext.defaultParallelism

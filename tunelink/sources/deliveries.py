@@ -1,7 +1,7 @@
 """Deliveries: many tab-separated files, each with its own header, held as a table of raw lines.
 
-The lines table has ``file_kind``, ``file_name``, ``line_id`` and ``line_text``. Headers are found by
-an aggregation and joined back, so a file is never gathered in one task, however large it is.
+The lines table has ``file_kind``, ``file_name``, ``line_id`` and ``line_text``. Headers are found
+by an aggregation and joined back, so a file is never gathered in one task, however large it is.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,8 +32,8 @@ def read_lines(spark: SparkSession, folder: str, kind: str) -> DataFrame:
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: its lower-case ``header``, the ``missing`` columns, and ``accepted``.
 
-    The header is the first line that is not blank; ``header_line`` is its id. The rows are written to
-    a table, so that Spark knows whether they are few enough to spare the lines a shuffle.
+    The header is the first line that is not blank; ``header_line`` is its id. The rows are written
+    to a table, so that Spark knows whether they are few enough to spare the lines a shuffle.
     """
     first = F.min(F.when(~_is_blank(), F.struct("line_id", "line_text")))
     cells = split_cells(F.regexp_replace("first.line_text", r"\A\x{FEFF}", ""))
@@ -82,7 +82,7 @@ def parse_files(lines: DataFrame, headers: DataFrame, layout: Layout) -> DataFra
 
 
 def validate_files(lines: DataFrame) -> DataFrame:
-    """For every file, whether it has its required columns and how many of its lines are malformed."""
+    """For every file, whether it has its required columns and how many lines are malformed."""
     surplus = F.when(_is_data(), F.size(split_cells("line_text")) - F.size("header"))
     return (
         attach(lines, file_headers(lines), *FILE)
@@ -98,7 +98,7 @@ def validate_files(lines: DataFrame) -> DataFrame:
 
 
 def inference_damage(lines: DataFrame) -> DataFrame:
-    """The columns that type inference would read as integers, and how many cells that would alter."""
+    """The columns that type inference would read as integers, and the cells it would alter."""
     text = F.col("text")
     number = F.when(text.rlike(r"\A[+-]?[0-9]{1,18}\z"), text.try_cast("bigint"))
     headed_cells = F.posexplode(F.slice("cells", 1, F.size("header"))).alias("place", "cell")

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tunelink.layouts import Layout, require_columns
+from tunelink.scaling.totals import local_table
 
 _FORMAT = {"sep": "\t", "header": True}
 # Spark's writer strips whitespace from the ends of values unless it is told not to.
@@ -15,7 +15,11 @@ _KEEP_WHITESPACE = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace"
 
 
 def read_tsv(
-    spark: SparkSession, path: str, layout: Layout, infer_types: bool = False, numbered: bool = False
+    spark: SparkSession,
+    path: str,
+    layout: Layout,
+    infer_types: bool = False,
+    numbered: bool = False,
 ) -> DataFrame:
     """Read a file, or a folder of files with one header, as the trimmed text columns of ``layout``.
 
@@ -25,7 +29,7 @@ def read_tsv(
     ``infer_types`` passes the cells through Spark's type inference first. That takes an extra pass
     and strips the zeros from all-digit codes, so it is only for agreeing with systems that do so.
 
-    ``numbered`` adds a ``line_no`` that sorts rows by file name and then by their place in the file.
+    ``numbered`` adds a ``line_no`` that sorts rows by file name and then by place in the file.
     """
     reader = spark.read.options(**_FORMAT, inferSchema=infer_types)
     table = reader.csv(path)
@@ -79,4 +83,4 @@ def _as_in_header(schema: StructType) -> StructType:
 
 def _file_numbers(table: DataFrame) -> DataFrame:
     files = sorted(table.inputFiles())
-    return table.sparkSession.createDataFrame(pa.table({"file": files, "file_no": range(len(files))}))
+    return local_table(table.sparkSession, list(enumerate(files)), "file_no int, file string")

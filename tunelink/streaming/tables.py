@@ -15,7 +15,8 @@ from tunelink.scaling.scratch import materialize
 from tunelink.sources.store import StoredTable
 from tunelink.streaming.runner import run_stream
 
-_MATCH_COLUMNS = ("record_id", "line_no", "lookup_key", *SONG_COLUMNS, "similarity", "distance", "outcome")
+_SCORES = ("similarity", "distance")
+_MATCH_COLUMNS = ("record_id", "line_no", "lookup_key", *SONG_COLUMNS, *_SCORES, "outcome")
 
 
 def keep_best_matches(
@@ -35,7 +36,11 @@ def sync_catalogue(changes: DataFrame, output_dir: str, every: str | None = None
     """Keep the latest change of every song. Removed songs stay, to outrank late older changes."""
     path = f"{output_dir}/songs"
     table = StoredTable(changes.sparkSession, path, ["song_code"], newest_change_first())
-    run_stream(changes, lambda rows, batch: table.add(latest_changes(rows), batch), output_dir, every)
+
+    def upsert(rows: DataFrame, batch: str) -> None:
+        table.add(latest_changes(rows), batch)
+
+    run_stream(changes, upsert, output_dir, every)
     return table.read()
 
 
@@ -72,32 +77,33 @@ def keep_unknown_key_alerts(
 ) -> DataFrame:
     """Keep an alert for each window of ``days`` in which an unknown key is reported repeatedly.
 
-    The state is one count per unknown key and day, not one per sliding window, and a batch works out
-    the windows again only for the keys that it holds.
+    The state is one count per unknown key and day, not one per sliding window, and a batch works
+    out the windows again only for the keys that it holds.
     """
     spark = records.sparkSession
     sightings = StoredTable(spark, f"{output_dir}/sightings")
     alerts = StoredTable(spark, f"{output_dir}/alerts", key=["window_start", "lookup_key"])
     known = materialize(known_keys(lookup))
     window_starts = F.sequence(F.date_sub("report_day", days - 1), "report_day")
+    key_and_day, summed = ("lookup_key", "report_day"), F.sum("records").alias("records")
 
     def refresh(rows: DataFrame, batch: str) -> None:
-        sightings.add(
+        new = materialize(
             with_title_key(_dated(rows), key="lookup_key")
             .where(F.col("lookup_key") != "")
-            .groupBy("lookup_key", "report_day")
-            .count()
+            .groupBy(*key_and_day)
+            .agg(F.count("*").alias("records"))
             .join(known, "lookup_key", "left_anti")
-            .withColumn("batch", F.lit(batch)),
-            batch,
         )
-        seen = sightings.read()
-        touched = seen.where(F.col("batch") == batch).select("lookup_key").distinct()
+        sightings.add(new, batch)
+        if sightings.is_due_for_compaction():
+            sightings.replace(sightings.read().groupBy(*key_and_day).agg(summed))
         alerts.add(
-            seen.join(touched, "lookup_key", "left_semi")
+            sightings.read()
+            .join(new, "lookup_key", "left_semi")
             .withColumn("window_start", F.explode(window_starts))
             .groupBy("window_start", "lookup_key")
-            .agg(F.sum("count").alias("records"))
+            .agg(summed)
             .where(F.col("records") >= least_records),
             batch,
         )
