@@ -4,6 +4,7 @@ from itertools import count
 import pytest
 
 from tests.awkward import awkward_tables
+from tests.learnable import learnable_tables
 from tests.support import Stop, write_lines, write_tables
 from tunelink import layouts
 from tunelink.operators import index, writer_search
@@ -47,6 +48,11 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("learnable"), **learnable_tables(seed=1))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

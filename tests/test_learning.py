@@ -22,6 +22,11 @@ from tunelink.plans.learning_sql import (
 from tunelink.sources.tables import DataFolder
 
 
+@pytest.fixture(params=["learnable_dir", "medium_dir"])
+def labelled_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def exact(statement, data_dir):
     return run_sql(statement, data_dir)[1]
 
@@ -31,8 +36,8 @@ def recall(pairs, right_pairs):
     return len(dict(set(pairs) & set(right_pairs))) / len(dict(right_pairs))
 
 
-def test_probabilities_beat_the_base_rate_by_far(spark, medium_dir):
-    rows = learning.learned_match_probability(spark, medium_dir).collect()
+def test_probabilities_beat_the_base_rate_by_far(spark, labelled_dir):
+    rows = learning.learned_match_probability(spark, labelled_dir).collect()
     base_rate = mean(row.is_right for row in rows if row.split_name == "train")
     held_out = [row for row in rows if row.split_name == "test"]
     assert len(held_out) >= 200
@@ -40,9 +45,9 @@ def test_probabilities_beat_the_base_rate_by_far(spark, medium_dir):
     assert model_error <= mean((base_rate - row.is_right) ** 2 for row in held_out) / 4
 
 
-def test_learned_ranking_beats_the_rules(spark, medium_dir):
-    right = set(exact(RIGHT_HELD_OUT_SONGS, medium_dir))
-    rows = learning.learned_best_matches(spark, medium_dir).collect()
+def test_learned_ranking_beats_the_rules(spark, labelled_dir):
+    right = set(exact(RIGHT_HELD_OUT_SONGS, labelled_dir))
+    rows = learning.learned_best_matches(spark, labelled_dir).collect()
     learned = sum((row.record_id, row.song_code) in right for row in rows)
     assert learned > sum((row.record_id, row.rule_code) in right for row in rows) > 0
 
@@ -78,10 +83,10 @@ def test_model_ignores_held_out_labels_and_can_be_loaded_again(spark, awkward_di
     assert probabilities(probable_songs(evidence, model)) == fitted
 
 
-def test_retrieval_suggests_the_right_song_for_most_unmatched_records(spark, medium_dir):
-    unmatched = {record_id for record_id, code in exact(RULE_CODES, medium_dir) if code is None}
-    right = [pair for pair in exact(RIGHT_HELD_OUT_SONGS, medium_dir) if pair[0] in unmatched]
-    rows = sorted(learning.learned_song_retrieval(spark, medium_dir).collect())
+def test_retrieval_suggests_the_right_song_for_most_unmatched_records(spark, labelled_dir):
+    unmatched = {record_id for record_id, code in exact(RULE_CODES, labelled_dir) if code is None}
+    right = [pair for pair in exact(RIGHT_HELD_OUT_SONGS, labelled_dir) if pair[0] in unmatched]
+    rows = sorted(learning.learned_song_retrieval(spark, labelled_dir).collect())
     assert len(dict(right)) >= 20
     assert recall([(row.record_id, row.song_code) for row in rows], right) >= 0.8
 
@@ -109,11 +114,11 @@ def test_retrieval_copes_with_missing_cells_and_with_common_terms(spark):
     ]
 
 
-def test_blocking_rules_reach_more_than_the_lookup_within_their_budget(spark, medium_dir):
-    right = exact(RIGHT_HELD_OUT_SONGS, medium_dir)
-    last_step = max(learning.learned_blocking_rules(spark, medium_dir).collect())
+def test_blocking_rules_reach_more_than_the_lookup_within_their_budget(spark, labelled_dir):
+    right = exact(RIGHT_HELD_OUT_SONGS, labelled_dir)
+    last_step = max(learning.learned_blocking_rules(spark, labelled_dir).collect())
     assert last_step.pairs_per_record <= 10
-    assert last_step.test_recall >= recall(exact(CANDIDATE_SONGS, medium_dir), right) + 0.1
+    assert last_step.test_recall >= recall(exact(CANDIDATE_SONGS, labelled_dir), right) + 0.1
 
 
 def test_blocking_report_describes_the_candidates_that_the_rules_give(spark, awkward_dir):

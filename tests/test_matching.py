@@ -122,6 +122,19 @@ def test_winners_do_not_depend_on_row_order_or_copies(spark):
     assert_same_rows(winners(lambda table: table[::-1] * 2, 7), winners(list, 1))
 
 
+def test_single_pass_picks_what_filtering_by_each_score_in_turn_leaves(spark, awkward_dir):
+    def keep_best(rows, best, score):
+        tops = rows.groupBy("record_id").agg(best(score).alias(score))
+        return rows.join(tops, ["record_id", score])
+
+    scored = matching.candidate_scores(spark, awkward_dir)
+    remaining = keep_best(keep_best(scored, F.max, "similarity"), F.min, "distance")
+    remaining = set(remaining.select(scored.columns).collect())
+    winners = matching.best_matches(spark, awkward_dir).select(scored.columns).collect()
+    assert set(winners) <= remaining
+    assert sorted(row.record_id for row in winners) == sorted({row.record_id for row in remaining})
+
+
 def test_work_under_a_crowded_key_does_not_grow_with_its_songs(spark):
     def name(number):
         return "Q" + "".join(chr(ord("A") + int(digit)) for digit in f"{number:03}")

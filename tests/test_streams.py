@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_same_rows, input_table, rows_of, run_sql
+from tests.support import Stop, arrow_table, assert_same_rows, input_table, rows_of, run_sql
 from tunelink.plans import streams, streams_sql
 from tunelink.scaling.scratch import materialize
 from tunelink.sources import store
@@ -86,3 +86,19 @@ def test_batches_are_named_and_leave_no_scratch_tables_or_settings(spark, tmp_pa
     assert list(scratch_files) == ["batch-0", "batch-1"]
     assert not any(file.exists() for file in scratch_files.values())
     assert spark.conf.getAll == settings
+
+
+def test_stream_with_an_interval_waits_for_further_files(spark, tmp_path):
+    deliver(tmp_path, "input_records", "first", [(1, "r1")])
+    line_numbers = []
+
+    def deliver_more_then_stop(rows, _batch):
+        line_numbers.extend(row.line_no for row in rows.collect())
+        if len(line_numbers) > 1:
+            raise Stop("stopped by the test")
+        deliver(tmp_path, "input_records", "second", [(2, "r2")])
+
+    records = arriving_files(spark, f"{tmp_path}/input_records.parquet", RECORD_SCHEMA)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        run_stream(records, deliver_more_then_stop, f"{tmp_path}/output", every="1 second")
+    assert line_numbers == [1, 2]

@@ -20,8 +20,8 @@ MATCHED_LINES = [
 
 
 def test_columns_are_found_by_name_and_cells_stay_trimmed_text(spark, tmp_path):
-    header = "DATABASE_SONG_WRITERS\tnote\tdatabase_song_code\tdatabase_song_title"
-    path = write_lines(tmp_path / "songs", "\ufeff" + header, " LEE A \tx\t007\t  ", " \t", "\t\t12")
+    header = "\ufeffDATABASE_SONG_WRITERS\tnote\tdatabase_song_code\tdatabase_song_title"
+    path = write_lines(tmp_path / "songs", header, " LEE A \tx\t007\t  ", " \t", "\t\t12")
     songs = read_tsv(spark, path, layouts.CATALOGUE)
     assert songs.columns == list(layouts.CATALOGUE.columns)
     assert rows_of(songs) == [("007", "", "LEE A"), ("12", None, None)]

@@ -6,6 +6,7 @@ from tunelink.operators.cleaning import repair_lookup, with_title_key
 from tunelink.operators.comparison import match_and_compare
 from tunelink.operators.index import SongIndex
 from tunelink.operators.matching import best_matches
+from tunelink.sources.tsv import read_tsv, write_tsv
 
 __all__ = [
     "MissingColumnsError",
@@ -13,6 +14,8 @@ __all__ = [
     "best_matches",
     "match_and_compare",
     "match_files",
+    "read_tsv",
     "repair_lookup",
     "with_title_key",
+    "write_tsv",
 ]

@@ -1,8 +1,9 @@
 """General helpers for building column expressions."""
 
 from collections.abc import Callable
-from functools import cache, wraps
+from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,18 +11,19 @@ from pyspark.sql import functions as F
 def column_function(build: Callable[..., Column]) -> Callable[..., Column]:
     """Let a function of columns take column names as well, as PySpark's own functions do.
 
-    An expression over names is built only once. That is safe because expressions are immutable and
-    belong to no table, and it pays because a large one takes hundreds of calls into the JVM.
+    An expression over names is built once per application. That is safe because expressions are
+    immutable and belong to no table, and it pays because a large one takes hundreds of calls into
+    the JVM.
     """
 
-    @cache
-    def over_names(*names: str) -> Column:
+    @lru_cache
+    def over_names(_context: SparkContext, *names: str) -> Column:
         return build(*map(F.col, names))
 
     @wraps(build)
     def function(*columns: Column | str) -> Column:
         if all(isinstance(column, str) for column in columns):
-            return over_names(*columns)
+            return over_names(SparkContext.getOrCreate(), *columns)
         return build(*(F.col(column) if isinstance(column, str) else column for column in columns))
 
     return function

@@ -18,7 +18,7 @@ from tunelink.functions.writers import clean_writers, name_words
 from tunelink.operators.cleaning import SONG_COLUMNS, keyed_records, song_rows
 from tunelink.operators.index import SongIndex
 from tunelink.operators.matching import has_song, is_confirmed
-from tunelink.scaling.joins import attach, salted_join
+from tunelink.scaling.joins import attach, never_broadcast, salted_join
 from tunelink.scaling.scratch import materialize
 from tunelink.scaling.sizing import spread
 from tunelink.scaling.totals import local_table
@@ -157,7 +157,7 @@ def _costs(records: DataFrame, song_keys: DataFrame) -> DataFrame:
     """Each rule with the number of record-song pairs that its join would form."""
     record_blocks = _keys(records, RULES).groupBy("block").agg(F.count("*").alias("records"))
     song_blocks = song_keys.groupBy("rule", "block").agg(F.count("*").alias("songs"))
-    blocks = song_blocks.join(record_blocks, "block")
+    blocks = song_blocks.join(never_broadcast(record_blocks), "block")
     return blocks.groupBy("rule").agg(F.sum(F.col("records") * F.col("songs")))
 
 

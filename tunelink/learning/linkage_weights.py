@@ -14,13 +14,15 @@ from tunelink.operators.cleaning import keyed_records
 from tunelink.operators.index import SongIndex, listed_songs
 from tunelink.operators.matching import has_song, is_confirmed, scored_candidates
 from tunelink.scaling.joins import attach
-from tunelink.scaling.totals import constant_table
+from tunelink.scaling.totals import local_table
 
 ITERATIONS = 20
 START_MATCH_SHARE = 0.5
 START_M_RATE = 0.9
 START_U_RATE = 0.1
 
+_SCHEMA = "feature string, m_rate double, u_rate double, match_share double"
+
 
 def _agreements() -> dict[str, Column]:
     def occurrences(column: str, character: str) -> Column:
@@ -47,10 +49,8 @@ def linkage_weights(
     histogram = candidates.where(has_song()).groupBy(*pattern).count().collect()
     table = np.array(histogram, dtype=float).reshape(-1, len(agreements) + 1)
     m_rates, u_rates, share = _fit_mixture(table[:, :-1], table[:, -1], iterations)
-    weights = constant_table(
-        records.sparkSession, feature=agreements, m_rate=m_rates.tolist(), u_rate=u_rates.tolist()
-    )
-    return weights.withColumn("match_share", F.lit(float(share)))
+    weights = [(*rates, share) for rates in zip(agreements, m_rates, u_rates)]
+    return local_table(records.sparkSession, weights, _SCHEMA)
 
 
 def _fit_mixture(

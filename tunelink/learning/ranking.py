@@ -9,7 +9,7 @@ from tunelink.learning.features import FEATURES, weighed_features
 from tunelink.operators.comparison import is_right
 from tunelink.scaling.joins import attach
 from tunelink.scaling.scratch import materialize_counting
-from tunelink.scaling.totals import constant_table
+from tunelink.scaling.totals import local_table
 
 MatchModel = GeneralizedLinearRegressionModel
 
@@ -29,7 +29,8 @@ def fit_match_model(evidence: DataFrame, splits: DataFrame) -> MatchModel:
     examples = attach(features, labels, "record_id").select(
         *FEATURES, is_right().cast("double").alias("label")
     )
-    prior = constant_table(evidence.sparkSession, **dict.fromkeys(examples.columns, (0.0, 1.0)))
+    imagined = [(value,) * len(examples.columns) for value in (0.0, 1.0)]
+    prior = local_table(evidence.sparkSession, imagined, examples.schema)
     weighted, distinct_examples = materialize_counting(
         examples.union(prior).groupBy(*examples.columns).count()
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelink.layouts import CATALOGUE_COLUMNS
-from tunelink.operators.cleaning import SONG_COLUMNS, keyed_records, song_rows
+from tunelink.operators.cleaning import SONG_COLUMNS, keyed_records, song_codes, song_rows
 from tunelink.operators.index import SongIndex
 from tunelink.operators.matching import match_keyed
 from tunelink.scaling.graphs import follow_pointers
@@ -90,15 +90,18 @@ def changed_catalogue(catalogue: DataFrame, changes: DataFrame) -> DataFrame:
 
 def resolve_merged_codes(catalogue: DataFrame, changes: DataFrame) -> DataFrame:
     """Follow each merged code to the ``final_code`` that took over, and say if that is alive."""
-    merges = latest_changes(changes).select("song_code", "merged_into_code").dropna()
+    latest = materialize(latest_changes(changes).drop("song_title", "song_writers"))
+    merges = latest.select("song_code", "merged_into_code").dropna()
     ends = follow_pointers(merges).toDF("song_code", "final_code", "hops")
-    live = changed_catalogue(catalogue, changes).select(
-        F.col("database_song_code").alias("final_code"), F.lit("live").alias("status")
-    )
-    otherwise = F.when(F.col("final_code").isNull(), "cycle").otherwise("dead_end")
-    return attach(ends, live.distinct(), "final_code").withColumns(
-        {"hops": F.col("hops").cast("int"), "status": F.coalesce("status", otherwise)}
+    is_live = F.col("change_type").isNull() | (F.col("change_type") == "upsert")
+    codes = song_codes(catalogue).join(latest, "song_code", "full").select("song_code", is_live)
+    ends = attach(ends, codes.toDF("final_code", "is_live"), "final_code")
+    status = (
+        F.when(F.col("final_code").isNull(), "cycle")
+        .when(F.col("is_live"), "live")
+        .otherwise("dead_end")
     )
+    return ends.select("song_code", "final_code", F.col("hops").cast("int"), status.alias("status"))
 
 
 def redirect_matches(matches: DataFrame, catalogue: DataFrame, changes: DataFrame) -> DataFrame:

@@ -1,20 +1,14 @@
 """Songs that the catalogue seems to hold under several codes, and songs that it still lacks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelink.functions.writers import writer_names
-from tunelink.operators.cleaning import (
-    lookup_entries,
-    song_chunks,
-    song_codes,
-    with_chunk_frequency,
-)
+from tunelink.operators.cleaning import lookup_entries, song_chunks, song_codes
 from tunelink.operators.matching import has_song
 from tunelink.operators.rescue import SHORTEST_INEXACT_KEY
 from tunelink.scaling.graphs import connected_components
 from tunelink.scaling.joins import attach, salted_join
-from tunelink.scaling.ranking import running_totals
 from tunelink.scaling.scratch import materialize
 from tunelink.scaling.similarity import one_edit_pairs
 from tunelink.scaling.sizing import spread
@@ -115,22 +109,16 @@ def _similar_songs(listings: DataFrame, chunks: DataFrame) -> DataFrame:
 def _likely_pairs(listings: DataFrame, chunks: DataFrame) -> DataFrame:
     """A superset of the duplicate pairs, by prefix filtering (Xiao et al., WWW 2008).
 
-    Order every song's chunks from rare to common. If two songs overlap by half, they share a chunk
-    among the first third of the smaller song and the first half of the larger, each plus one. So
-    songs do not meet merely for a common title and a common name such as TRADITIONAL.
+    Within each key, order every song's chunks from rare to common. If two songs overlap by half,
+    they share a chunk among the first third of the smaller song and the first half of the larger,
+    each plus one. So songs do not meet merely for a common title and a name such as TRADITIONAL.
     """
-    ranked = running_totals(
-        with_chunk_frequency(chunks),
-        per=["song_code"],
-        order=["songs_with_chunk", "chunk"],
-        amounts={"rank": F.lit(1)},
-    )
-    # A song needs a partner of at least half its size, which rules out most keys at once.
-    key_sizes = listings.groupBy("lookup_key").agg(F.sum("size").alias("key_size"))
-    has_room = 2 * F.col("key_size") >= 3 * F.col("size")
-    rivalled = attach(listings, key_sizes, "lookup_key").where(has_room)
+    # Only shared chunks need ranking. They are a song's most common ones, so count from its end.
+    listing = Window.partitionBy("lookup_key", "song_code")
+    from_end = F.row_number().over(listing.orderBy(F.desc("songs"), "chunk"))
     prefixes = materialize(
-        rivalled.join(ranked.where(F.col("songs_with_chunk") > 1), "song_code")
+        _chunks_shared_within_keys(listings, chunks)
+        .withColumn("rank", F.col("size") + 1 - from_end)
         .where(F.col("rank") <= F.col("size") / 2 + 1)
         .select(F.xxhash64("lookup_key", "chunk").alias("block"), "song_code", "size", "rank")
     )
@@ -144,3 +132,18 @@ def _likely_pairs(listings: DataFrame, chunks: DataFrame) -> DataFrame:
         .select("song_code", "other_code", "both_sizes")
         .distinct()
     )
+
+
+def _chunks_shared_within_keys(listings: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Each listing with those of its chunks that several ``songs`` of its key have."""
+    # A song needs a partner of at least half its size, which rules out most keys at once.
+    key_sizes = listings.groupBy("lookup_key").agg(F.sum("size").alias("key_size"))
+    has_room = 2 * F.col("key_size") >= 3 * F.col("size")
+    rivalled = materialize(
+        attach(listings, key_sizes, "lookup_key")
+        .where(has_room)
+        .join(chunks, "song_code")
+        .select("lookup_key", "song_code", "size", "chunk")
+    )
+    holders = rivalled.groupBy("lookup_key", "chunk").agg(F.count("*").alias("songs"))
+    return attach(rivalled, holders.where(F.col("songs") > 1), "lookup_key", "chunk", how="inner")

@@ -65,7 +65,8 @@ FROM earlier JOIN later USING (record_id)
 WHERE old_code IS DISTINCT FROM new_code"""
 
 MERGED_CODE_RESOLUTION = f"""
-WITH RECURSIVE retired AS MATERIALIZED (
+WITH RECURSIVE live AS MATERIALIZED ({CATALOGUE_UPSERT}),
+retired AS MATERIALIZED (
     SELECT song_code, merged_into_code FROM ({LATEST_CHANGES}) WHERE merged_into_code IS NOT NULL),
 ending(song_code, final_code, hops) AS (
     SELECT *, 1 FROM retired WHERE merged_into_code NOT IN (SELECT song_code FROM retired)
@@ -74,7 +75,7 @@ ending(song_code, final_code, hops) AS (
     FROM retired JOIN ending ON merged_into_code = ending.song_code)
 SELECT song_code, final_code, hops,
        CASE WHEN final_code IS NULL THEN 'cycle'
-            WHEN final_code IN (SELECT song_code FROM ({CATALOGUE_UPSERT})) THEN 'live'
+            WHEN final_code IN (SELECT song_code FROM live) THEN 'live'
             ELSE 'dead_end' END AS status
 FROM retired LEFT JOIN ending USING (song_code)"""
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tunelink.scaling.joins import attach
 from tunelink.scaling.scratch import materialize
+from tunelink.scaling.sizing import parallelism
 
-Order = Sequence[Column | str]
+Columns = Sequence[Column | str]
 
 
 def top_rows(
-    rows: DataFrame, per: Sequence[str], order: Order, count: int, rank: str | None = None
+    rows: DataFrame, per: Columns, order: Columns, count: int, rank: str | None = None
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``rank`` if given.
 
@@ -24,9 +25,10 @@ def top_rows(
     return top.withColumnRenamed("_rank", rank) if rank else top.drop("_rank")
 
 
-def first_rows(rows: DataFrame, per: Sequence[str], order: Order) -> DataFrame:
+def first_rows(rows: DataFrame, per: Sequence[str], order: Columns) -> DataFrame:
     """The first row of each group."""
-    return top_rows(rows, per, order, 1)
+    # Rows sort faster by a hash than by texts that all begin alike, as identifiers do.
+    return top_rows(rows, [F.xxhash64(*per), *per], order, 1)
 
 
 def tied_first_rows(rows: DataFrame, per: Sequence[str], level: Column) -> DataFrame:
@@ -37,7 +39,7 @@ def tied_first_rows(rows: DataFrame, per: Sequence[str], level: Column) -> DataF
 
 
 def running_totals(
-    rows: DataFrame, order: Order, amounts: Mapping[str, Column], per: Sequence[str] = ()
+    rows: DataFrame, order: Columns, amounts: Mapping[str, Column], per: Sequence[str] = ()
 ) -> DataFrame:
     """Add, for each named amount, its sum over all rows up to and including the current one.
 
@@ -46,8 +48,9 @@ def running_totals(
     through a window over the whole table or group. The slices are written first, so that subtotals
     and rows agree on their boundaries even if tasks are repeated.
     """
+    slices = parallelism(rows.sparkSession)
     sliced = materialize(
-        rows.repartitionByRange(*per, *order).withColumns(
+        rows.repartitionByRange(slices, *per, *order).withColumns(
             {"_slice": F.spark_partition_id(), **amounts}
         )
     )
@@ -56,13 +59,15 @@ def running_totals(
         *(F.sum(F.sum(name)).over(earlier).alias(f"_carried_{name}") for name in amounts)
     )
     if not per:
-        carried = F.broadcast(carried)  # one row per shuffle partition
+        carried = F.broadcast(carried)  # one row per slice
     so_far = (
         Window.partitionBy(*per, "_slice")
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    summed = sliced.withColumns({name: F.sum(name).over(so_far) for name in amounts})
+    summed = sliced.repartitionById(slices, "_slice").withColumns(
+        {name: F.sum(name).over(so_far) for name in amounts}
+    )
     return attach(summed, carried, *per, "_slice").select(
         *rows.columns,
         *((F.col(name) + F.coalesce(f"_carried_{name}", F.lit(0))).alias(name) for name in amounts),

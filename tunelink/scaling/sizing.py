@@ -27,7 +27,7 @@ def parallelism(spark: SparkSession) -> int:
 
 def is_small(table: DataFrame) -> bool:
     """Whether ``table`` comes from so little data that a guard against skew would not pay."""
-    return _bytes_in(table.sparkSession, table.inputFiles()) < SMALL_INPUT_BYTES
+    return _input_bytes(table, _MOST_FILES_TO_MEASURE) < SMALL_INPUT_BYTES
 
 
 def spread(table: DataFrame, *columns: str) -> DataFrame:
@@ -36,9 +36,9 @@ def spread(table: DataFrame, *columns: str) -> DataFrame:
     Spark sizes tasks by bytes, so a table that is small on disk but expensive per row would keep
     one core busy. Larger tables have splits for every core already and are returned as they are.
     """
-    spark, files = table.sparkSession, table.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if len(files) < cores and _bytes_in(spark, files) < cores * _SPREAD_BYTES_PER_CORE:
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    too_few_files = min(cores - 1, _MOST_FILES_TO_MEASURE)
+    if _input_bytes(table, too_few_files) < cores * _SPREAD_BYTES_PER_CORE:
         return table.repartition(cores, *columns)
     return table
 
@@ -53,8 +53,10 @@ def row_bytes(table: DataFrame) -> Column:
     return size
 
 
-def _bytes_in(spark: SparkSession, files: list[str]) -> float:
-    """The size of a few files. Many files, or a source that has none, count as boundless."""
-    if not 0 < len(files) <= _MOST_FILES_TO_MEASURE:
+def _input_bytes(table: DataFrame, most_files: int) -> float:
+    """The size of a table's few files. More files, or a source without any, count as boundless."""
+    # Counted in the JVM, since fetching the names of a huge table's files would take minutes.
+    files = table._jdf.inputFiles()
+    if not 0 < len(files) <= most_files:
         return math.inf
-    return sum(Location.of_uri(spark, file).size() for file in files)
+    return sum(Location.of_uri(table.sparkSession, file).size() for file in files)

@@ -1,6 +1,6 @@
 """Small pieces that reports share: grand totals and rows that must appear even without data."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,22 +19,17 @@ def total(column: Column | str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0))
 
 
-def constant_table(spark: SparkSession, **columns: Sequence) -> DataFrame:
-    """A table of a few literal values, given column by column."""
-    zipped = F.arrays_zip(*(F.lit(list(values)) for values in columns.values()))
-    return spark.tvf.inline(zipped).toDF(*columns)
-
-
-def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+def local_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
     """A table of a few rows. They are handed over as Arrow data, which needs no Python workers."""
-    columns = StructType.fromDDL(schema)
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(columns.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
-def with_empty_groups(rows: DataFrame, **groups: Sequence) -> DataFrame:
+def with_empty_groups(rows: DataFrame, **groups: Iterable) -> DataFrame:
     """Add one otherwise null row per listed group, so that a later aggregation reports them all."""
-    return rows.unionByName(constant_table(rows.sparkSession, **groups), allowMissingColumns=True)
+    listed = local_table(rows.sparkSession, zip(*groups.values()), rows.select(*groups).schema)
+    return rows.unionByName(listed, allowMissingColumns=True)
 
 
 def most_frequent(rows: DataFrame, per: Sequence[str], column: str) -> DataFrame:

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting a Python call site for every column costs more than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Unattended runs should open no web server; the event log holds the same figures.
+    "spark.ui.enabled": "false",
 }
 
 

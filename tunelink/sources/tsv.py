@@ -34,7 +34,8 @@ def read_tsv(
     reader = spark.read.options(**_FORMAT, inferSchema=infer_types)
     table = reader.csv(path)
     require_columns(table, layout.required_headers, path)
-    if len(table.inputFiles()) > 1:
+    files = sorted(table.inputFiles())
+    if len(files) > 1:
         # Spark binds every file to the header of one of them; have it fail where another differs.
         table = reader.schema(_as_in_header(table.schema)).csv(path, enforceSchema=False)
     cells = [
@@ -50,7 +51,8 @@ def read_tsv(
         F.monotonically_increasing_id().alias("row"),
     )
     line_no = F.struct("file_no", "split", "row").alias("line_no")
-    rows = placed.join(_file_numbers(table), "file", "left").select(line_no, *layout.columns)
+    file_numbers = local_table(spark, enumerate(files), "file_no int, file string")
+    rows = placed.join(file_numbers, "file", "left").select(line_no, *layout.columns)
     return layout.as_loaded(rows)
 
 
@@ -79,8 +81,3 @@ def _as_in_header(schema: StructType) -> StructType:
             for place, field in enumerate(schema)
         ]
     )
-
-
-def _file_numbers(table: DataFrame) -> DataFrame:
-    files = sorted(table.inputFiles())
-    return local_table(table.sparkSession, list(enumerate(files)), "file_no int, file string")
