@@ -26,11 +26,13 @@ QUESTION = ("lookup_key", "input_title", "clean_writers")
 _LONGEST_PROBE = 8
 
 
-def leading_songs(questions: DataFrame, songs: DataFrame, depth: int | None) -> DataFrame:
-    """The best row of each question's ``depth`` best songs; for None, all rows that tie for first.
+def leading_songs(records: DataFrame, songs: DataFrame, depth: int | None) -> DataFrame:
+    """For each ``QUESTION`` of ``records``, the best row of each of its ``depth`` best songs.
 
-    ``songs`` has ``lookup_key``, the ``SONG_COLUMNS`` and ``chunks``.
+    A ``depth`` of None stands for all rows that tie for the first place. ``songs`` has
+    ``lookup_key``, the ``SONG_COLUMNS`` and ``chunks``.
     """
+    questions = materialize(records.select(*QUESTION).distinct())
     if depth:
         # Copies that differ only in their code can never pass the least few of them.
         same_text = ("lookup_key", "song_title", "song_writers")

@@ -85,6 +85,7 @@ def _listings(lookup: DataFrame, chunks: DataFrame) -> DataFrame:
 
 def _similar_songs(listings: DataFrame, chunks: DataFrame) -> DataFrame:
     """Count what each of the ``_likely_pairs`` shares, and keep those that share enough."""
+    # Chunks and keys are both traits of a song, so one join counts the shared ones of each kind.
     traits = chunks.select("song_code", F.col("chunk").alias("trait"), F.lit(False).alias("is_key"))
     traits = traits.union(listings.select("song_code", "lookup_key", F.lit(True)))
     other_traits = traits.withColumnRenamed("song_code", "other_code")

@@ -7,7 +7,7 @@ crowded for an array keep one row per song, and ``operators.crowded`` searches a
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelink.functions.writers import writer_chunks
@@ -20,7 +20,8 @@ from tunelink.scaling.sizing import row_bytes
 from tunelink.scaling.totals import total
 
 BROADCAST_BYTES = 128 << 20
-MOST_SONGS_OF_ORDINARY_KEY = 200
+# Up to about this many songs, scoring them all is cheaper than searching among them.
+MOST_SONGS_OF_ORDINARY_KEY = 500
 
 
 def listed_songs(lookup: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -60,22 +61,14 @@ class SongIndex:
     """
 
     def __init__(self, listed: DataFrame):
-        # One song more than an array may hold shows that a key is crowded. Such a key gets no
-        # array, and all of its songs are then written to a table of their own.
-        seen = top_rows(listed, ["lookup_key"], ["song_code"], MOST_SONGS_OF_ORDINARY_KEY + 1)
-        seen = _with_chunks(seen)
-        self._song = F.struct(*seen.drop("lookup_key").columns)
-        songs = F.when(F.count("*") <= MOST_SONGS_OF_ORDINARY_KEY, F.collect_set(self._song))
-        keys = seen.groupBy("lookup_key").agg(
-            songs.alias("songs"), F.sum(row_bytes(seen)).alias("bytes")
-        )
         is_crowded = F.col("songs").isNull()
-        keys, (size, crowded) = materialize_measuring(keys, total("bytes"), F.count_if(is_crowded))
+        keys, (size, crowded_keys) = materialize_measuring(
+            _gathered_by_key(listed), total("bytes"), F.count_if(is_crowded)
+        )
         self._ordinary = self._whole = _Measured(keys.where(~is_crowded).drop("bytes"), size)
-        self._crowded_keys = keys.where(is_crowded).select("lookup_key")
-        self._crowded_songs = None
-        if crowded:
-            self._add_crowded_songs(_with_chunks(self._under_crowded_keys(listed).distinct()))
+        self._crowded_keys = self._crowded_songs = None
+        if crowded_keys:
+            self._add_crowded_keys(keys.where(is_crowded).select("lookup_key"), listed)
 
     @classmethod
     def build(cls, lookup: DataFrame, catalogue: DataFrame) -> "SongIndex":
@@ -100,25 +93,41 @@ class SongIndex:
         A ``depth`` of None stands for all songs that tie for the first place. The records need
         their ``clean_writers``.
         """
-        met = self._ordinary.joined_to(keyed)
-        if self._crowded_songs is None:
-            return met
-        questions = materialize(self._under_crowded_keys(keyed).select(*QUESTION).distinct())
-        leaders = leading_songs(questions, self._crowded_songs, depth)
-        return (
-            attach(met, leaders.select(*QUESTION, F.array(self._song).alias("leader")), *QUESTION)
-            .withColumn("songs", F.coalesce("songs", "leader"))
-            .drop("leader")
-        )
-
-    def _under_crowded_keys(self, rows: DataFrame) -> DataFrame:
-        return attach(rows, self._crowded_keys, "lookup_key", how="left_semi")
-
-    def _add_crowded_songs(self, songs: DataFrame) -> None:
+        if self._crowded_keys is None:
+            return self._ordinary.joined_to(keyed)
+        ordinary = attach(keyed, self._crowded_keys, "lookup_key", how="left_anti")
+        crowded = materialize(attach(keyed, self._crowded_keys, "lookup_key", how="left_semi"))
+        leaders = leading_songs(crowded, self._crowded_songs, depth)
+        leaders = leaders.select(*QUESTION, F.array(_song(self._crowded_songs)).alias("songs"))
+        answered = attach(crowded, materialize(leaders), *QUESTION)
+        return self._ordinary.joined_to(ordinary).unionByName(answered)
+
+    def _add_crowded_keys(self, keys: DataFrame, listed: DataFrame) -> None:
+        self._crowded_keys = materialize(keys)
+        songs = attach(listed, self._crowded_keys, "lookup_key", how="left_semi")
+        songs = _with_chunks(songs.distinct())
         self._crowded_songs, (size,) = materialize_measuring(songs, total(row_bytes(songs)))
-        singles = self._crowded_songs.select("lookup_key", F.array(self._song))
+        singles = self._crowded_songs.select("lookup_key", F.array(_song(songs)))
         self._whole = _Measured(self._ordinary.keys.union(singles), self._ordinary.size + size)
 
 
+def _gathered_by_key(listed: DataFrame) -> DataFrame:
+    """One row per key with all its ``songs`` and their ``bytes``; a crowded key has null songs.
+
+    One song more than an array may hold shows that a key is crowded, so no more are shuffled here.
+    """
+    seen = top_rows(listed, ["lookup_key"], ["song_code"], MOST_SONGS_OF_ORDINARY_KEY + 1)
+    seen = _with_chunks(seen)
+    is_ordinary = F.count("*") <= MOST_SONGS_OF_ORDINARY_KEY
+    return seen.groupBy("lookup_key").agg(
+        F.when(is_ordinary, F.collect_set(_song(seen))).alias("songs"),
+        F.sum(row_bytes(seen)).alias("bytes"),
+    )
+
+
 def _with_chunks(songs: DataFrame) -> DataFrame:
     return songs.withColumn("chunks", writer_chunks("song_writers"))
+
+
+def _song(songs: DataFrame) -> Column:
+    return F.struct(*(name for name in songs.columns if name != "lookup_key"))
