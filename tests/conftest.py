@@ -34,13 +34,20 @@ def spark(shared_dir):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder that holds sf0.001 and sf0.01")
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_dir(data_root):
+    return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(data_root):
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -122,5 +129,6 @@ def as_if_large(configure, monkeypatch):
     monkeypatch.setattr(index, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(index, "MOST_SONGS_OF_ORDINARY_KEY", 3)
     monkeypatch.setattr(joins, "PAIRS_PER_TASK", 2)
+    monkeypatch.setattr(joins, "SMALL_SIDE_BYTES", 0)
     monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(writer_search, "LONGEST_PAIRED_LIST", 3)

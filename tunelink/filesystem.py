@@ -41,6 +41,14 @@ class Location:
         """Whether ``other`` is this location or lies below it."""
         return f"{other.uri}/".startswith(f"{self.uri.rstrip('/')}/")
 
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small file, which must be new."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def rename_to(self, target: "Location") -> None:
         """Rename this location to ``target``, which must not exist."""
         if target.exists() or not self._files.rename(self._path, target._path):

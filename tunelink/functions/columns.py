@@ -38,6 +38,11 @@ def with_column_once(table: DataFrame, name: str, value: Column) -> DataFrame:
     return table.withColumn(name, F.explode(F.array(value)))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once even if the body uses it inside a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 @column_function
 def single_bit(number: Column) -> Column:
     """A 64-bit word in which only the bit ``number`` modulo 64 is set."""

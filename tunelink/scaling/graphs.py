@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelink.scaling.joins import attach
-from tunelink.scaling.scratch import materialize_counting
+from tunelink.scaling.scratch import materialize_counting, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,7 +23,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     edges, unsettled = materialize_counting(edges.distinct())
     while unsettled:
-        edges, unsettled = materialize_counting(_small_star(_large_star(edges)), F.col("moved"))
+        before = edges
+        edges, unsettled = materialize_counting(_small_star(_large_star(before)), F.col("moved"))
+        release(before)
     return edges.select("node", F.col("parent").alias("component"))
 
 
@@ -67,7 +69,9 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     paths = pointers.select("*", F.lit(1).cast("long").alias("hops"), F.lit(False).alias("ended"))
     paths, arrivals = materialize_counting(paths)
     while arrivals:
-        paths, arrivals = materialize_counting(_double_paths(paths), F.col("arrived"))
+        before = paths
+        paths, arrivals = materialize_counting(_double_paths(before), F.col("arrived"))
+        release(before)
     return paths.select("node", _if_ended("end"), _if_ended("hops"))
 
 

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelink.scaling.sizing import parallelism
+from tunelink.scaling.scratch import materialize_measuring
+from tunelink.scaling.sizing import parallelism, row_bytes
 
+SMALL_SIDE_BYTES = 64 << 20
 PAIRS_PER_TASK = 200_000
 MOST_HOT_KEYS = 10_000
 
@@ -36,6 +38,12 @@ def never_broadcast(table: DataFrame) -> DataFrame:
     return table.hint("merge")
 
 
+def measured_side(table: DataFrame) -> DataFrame:
+    """Write one side of a join, and have it broadcast only if it turns out to be small."""
+    written, (size,) = materialize_measuring(table, F.sum(row_bytes(table)))
+    return F.broadcast(written) if (size or 0) < SMALL_SIDE_BYTES else never_broadcast(written)
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,

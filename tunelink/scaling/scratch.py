@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +14,15 @@ from tunelink.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then uses the machine's temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -27,19 +30,19 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tunelink-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
+def scratch_folder(spark: SparkSession, lasting: bool = False) -> str:
     """A new, empty folder inside the shared folder.
 
-    It lasts as long as the application, or as the ``scratch_scope`` in which it was made.
+    It is removed when the application ends or, unless it is ``lasting``, at the end of the
+    ``scratch_scope`` in which it was made.
     """
     path = f"{shared_folder(spark).rstrip('/')}/tunelink-{uuid4().hex}"
     folder = Location(spark, path)
     folder.create_temporary()
-    if scope := _SCOPE.get():
+    if not lasting and (scope := _SCOPE.get()):
         scope.callback(folder.remove_temporary)
     return path
 
@@ -60,10 +63,34 @@ def materialize(table: DataFrame, reader: SparkSession | None = None) -> DataFra
     The result belongs to the session ``reader``, by default to the table's own.
     """
     spark = reader or table.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    # Dictionaries would cost time, and make a table look smaller than it is when it is broadcast.
-    table.write.option("parquet.enable.dictionary", False).parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    folder = scratch_folder(spark)
+    with discarding_shuffles(table.sparkSession):
+        # Dictionaries would cost time, and make a table look smaller than it is in a broadcast.
+        table.write.option("parquet.enable.dictionary", False).parquet(f"{folder}/rows")
+    written = spark.read.schema(table.schema).parquet(f"{folder}/rows")
+    _FOLDERS[written] = folder
+    return written
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        Location(table.sparkSession, _FOLDERS.pop(table)).remove_temporary()
+
+
+@contextmanager
+def discarding_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each query in a block as soon as that query has ended.
+
+    Otherwise they fill the executors' disks until the next garbage collection, although the written
+    table has taken their place.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 def materialize_measuring(table: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
