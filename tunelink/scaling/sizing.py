@@ -44,12 +44,14 @@ def spread(table: DataFrame, *columns: str) -> DataFrame:
 
 
 def row_bytes(table: DataFrame) -> Column:
-    """A generous estimate of the memory that each row of ``table`` takes, going by its text."""
+    """A generous estimate of the memory that each row takes, going by its texts and lists."""
     size = F.lit(_ROW_OVERHEAD_BYTES)
     for name, kind in table.dtypes:
         if kind in ("string", "array<string>"):
             text = name if kind == "string" else F.array_join(name, " " * _ELEMENT_OVERHEAD_BYTES)
             size += F.coalesce(F.octet_length(text), F.lit(0))
+        elif kind.startswith("array"):
+            size += F.coalesce(F.array_size(name), F.lit(0)) * _ELEMENT_OVERHEAD_BYTES
     return size
 
 
