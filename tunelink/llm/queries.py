@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelink.llm.decontamination import find_contamination
+from tunelink.llm.jaccard import similarity_components
+from tunelink.llm.katz import KatzModel
 from tunelink.llm.language import LanguageIdentifier
 from tunelink.llm.quality import QualityModel
 from tunelink.llm.toxicity import ToxicityModel
 from tunelink.llm.training import held_out
+from tunelink.llm.vector_search import is_finite_vector, top_inner_products
 from tunelink.scaling.sizing import spread
 from tunelink.sources.tables import DataFolder
 
@@ -50,5 +54,40 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("doc_id", is_held_out.alias("held_out"), "lang_pred", "score", "spans")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by four fifths of their five-word shingles."""
+    return similarity_components(_texts(DataFolder(spark, data_dir).read("documents")))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the documents that hold four fifths of a benchmark item, with that item."""
+    data = DataFolder(spark, data_dir)
+    return find_contamination(_texts(data.read("documents")), data.read("benchmark"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the five greatest inner products of every fiftieth embedding, in steps of 1/256."""
+    embeddings = DataFolder(spark, data_dir).read("embeddings").where(is_finite_vector("embedding"))
+    steps = F.transform("embedding", lambda value: F.floor(256 * value.cast("double")))
+    rows = embeddings.select("vec_id", steps.alias("embedding"))
+    return top_inner_products(rows.where(F.col("vec_id") % 50 == 0), rows, k=5)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document under a Katz bigram model of six sevenths of the documents."""
+    docs, is_held_out = _texts(DataFolder(spark, data_dir).read("documents")), held_out(7, 2)
+    model = KatzModel.fit(docs.where(~is_held_out))
+    return model.score(docs).select(
+        "doc_id",
+        is_held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.smoothing.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        F.pow(F.lit(10), -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+    )
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return spread(docs.select("doc_id", "text"))

@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from importlib import resources
 from importlib.resources.abc import Traversable
 from weakref import WeakSet
@@ -26,7 +26,8 @@ _ROW_BYTES = 64
 _PACKAGE = __name__.partition(".")[0]
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
 
-Columns = Iterable[np.ndarray | pa.Array | list]
+Values = np.ndarray | pa.Array | pa.ChunkedArray | Sequence
+Columns = Iterable[Values]
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -72,11 +73,13 @@ def arrow_schema(fields: str) -> pa.Schema:
 
 def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     """Columns of any kind, converted to the types of ``schema``."""
-    typed = [
-        column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
-        for column, field in zip(columns, schema, strict=True)
-    ]
-    return pa.RecordBatch.from_arrays(typed, schema=schema)
+
+    def typed(column: Values, kind: pa.DataType) -> pa.Array:
+        whole = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+        return whole.cast(kind) if isinstance(whole, pa.Array) else pa.array(whole, kind)
+
+    arrays = [typed(column, field.type) for column, field in zip(columns, schema, strict=True)]
+    return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
 def with_text_columns(

@@ -1,15 +1,25 @@
 """Cutting a chunk of texts into words and word shingles, all at once and as 64-bit hashes."""
 
 import unicodedata
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
 
-from tunelink.llm.arrays import GOLDEN_RATIO, mix, offsets_of, owners_of, ranges, row_sums
+from tunelink.llm.arrays import (
+    GOLDEN_RATIO,
+    mix,
+    offsets_of,
+    owners_of,
+    ranges,
+    row_sums,
+    slices_of_size,
+)
 
 SEPARATOR = 0
 
+_SLICE_CHARACTERS = 256 << 10
+
 Folding = Callable[[str], int]
 
 
@@ -61,7 +71,8 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        return self._hash(self.folded[self.folded != SEPARATOR], self.lengths)
+        placed = ranges(0, self.lengths) << 32 | self.folded[self.folded != SEPARATOR]
+        return mix(row_sums(mix(placed), self.lengths))
 
     def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The text and the stem's hash of every word that has at least ``length`` characters."""
@@ -93,6 +104,8 @@ class Words:
             hashes += padded[place : place + len(hashes)]
         return mix(hashes[ranges(origins[:-1], counts)]), counts
 
-    @staticmethod
-    def _hash(characters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        return mix(row_sums(mix(ranges(0, lengths) << 32 | characters), lengths))
+
+def words_in_slices(texts: Sequence[str], folding: Folding) -> Iterator[Words]:
+    """The words of a large chunk, so few texts at a time that the work stays in the CPU's cache."""
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    return (Words(texts[rows], folding) for rows in slices_of_size(lengths, _SLICE_CHARACTERS))
