@@ -55,7 +55,9 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(table: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    table: DataFrame, reader: SparkSession | None = None, lasting: bool = False
+) -> DataFrame:
     """Compute ``table`` now, write it to a scratch folder and return the written table.
 
     Use it for results that are read more than once and to cut the lineage in loops. Unlike a cache,
@@ -63,7 +65,7 @@ def materialize(table: DataFrame, reader: SparkSession | None = None) -> DataFra
     The result belongs to the session ``reader``, by default to the table's own.
     """
     spark = reader or table.sparkSession
-    folder = scratch_folder(spark)
+    folder = scratch_folder(spark, lasting)
     with discarding_shuffles(table.sparkSession):
         # Dictionaries would cost time, and make a table look smaller than it is in a broadcast.
         table.write.option("parquet.enable.dictionary", False).parquet(f"{folder}/rows")
