@@ -205,6 +205,10 @@ class QualityModel:
             optimiser.step({name: slopes[name] + _WEIGHT_DECAY * weights[name] for name in weights})
         return cls(weights, centre, spread)
 
+    @property
+    def is_fitted(self) -> bool:
+        return bool(self.weights["output"].any())
+
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``score`` (0 to 1, higher is better), ``n_passages`` and the ``focus`` of each text.
 

@@ -7,10 +7,14 @@ from tunelink.llm.decontamination import find_contamination
 from tunelink.llm.jaccard import similarity_components
 from tunelink.llm.katz import KatzModel
 from tunelink.llm.language import LanguageIdentifier
+from tunelink.llm.lattice import Vocabulary
+from tunelink.llm.licenses import LicenseScanner
 from tunelink.llm.quality import QualityModel
+from tunelink.llm.segmentation import sample_segmentations
 from tunelink.llm.toxicity import ToxicityModel
 from tunelink.llm.training import held_out
 from tunelink.llm.vector_search import is_finite_vector, top_inner_products
+from tunelink.llm.wrappers import extract_main_text
 from tunelink.scaling.sizing import spread
 from tunelink.sources.tables import DataFolder
 
@@ -89,5 +93,23 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page, with wrappers induced from its host's pages."""
+    pages = spread(DataFolder(spark, data_dir).read("pages"))
+    return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def sampled_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Encode every document in two different, randomly drawn SentencePiece segmentations."""
+    docs = _texts(DataFolder(spark, data_dir).read("documents"))
+    return sample_segmentations(docs, Vocabulary.load(model_file))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the licence notices in every document."""
+    docs = _texts(DataFolder(spark, data_dir).read("documents"))
+    return LicenseScanner().scan(docs).select("doc_id", "licenses", "notices")
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return spread(docs.select("doc_id", "text"))

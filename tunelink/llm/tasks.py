@@ -122,7 +122,9 @@ def map_texts(
             for chunk in text_chunks(*batch.columns, chunk_bytes=chunk_bytes):
                 yield compute(*chunk)
 
-    return map_batches(table.select(text_bytes(text), *others), over_batches, fields)
+    arguments = table.select(text_bytes(text), *others)
+    names = (f"argument_{number}" for number in range(len(arguments.columns)))
+    return map_batches(arguments.toDF(*names), over_batches, fields)
 
 
 def map_batches(
