@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from functools import cache
+from string import digits
 from typing import NamedTuple
 
 # Elements by their role in HTML.
@@ -47,7 +48,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME = re.compile("[a-z]+")
+_NAME = re.compile("[a-z][a-z0-9]*")
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 # Beyond these sizes an element shares a node with its parent or a sibling. Its text is still kept.
 _MOST_DEPTH, _MOST_CHILDREN = 64, 64
@@ -159,7 +160,7 @@ class Page:
         _, node, depth = self._open[-1]
         declared = (
             tag in _FURNITURE_TAGS
-            or not _FURNITURE_WORDS.isdisjoint(names)
+            or not _FURNITURE_WORDS.isdisjoint(name.rstrip(digits) for name in names)
             or (tag == "header" and not self._open_at["article"] and not self._open_at["main"])
         )
         if (tag in _BLOCKS and depth < _MOST_DEPTH) or (declared and depth <= _MOST_DEPTH):

@@ -159,7 +159,8 @@ def _content_weights(page: Page, slots: Sequence[dict | None]) -> dict[int, floa
 def _article_nodes(tree: Tree, weights: dict[int, float]) -> set[int]:
     """The content around the headline, or else around the heaviest slot.
 
-    That is the enclosing ``article`` element, or the smallest container with much of the weight.
+    That is the enclosing ``article`` element, or the smallest container that has much of the weight
+    and is not just one in a row of like parts.
     """
     if not weights:
         return set()
@@ -170,7 +171,13 @@ def _article_nodes(tree: Tree, weights: dict[int, float]) -> set[int]:
             below[above] += weights[node]
     enough = below[ROOT] * (_SHARE_WITH_HEADLINE if headlines else _SHARE_WITHOUT_HEADLINE)
     line = tree.ancestry(max(headlines or weights, key=weights.get))
-    containers = [node for node in line if below[node] >= enough and tree.tag(node) not in RUNNING_TEXT]
+
+    def stands_alone(node: int) -> bool:
+        siblings = (other for other in tree.children[tree.parents[node]] if other != node)
+        in_row = any(below[other] and tree.labels[other] == tree.labels[node] for other in siblings)
+        return not in_row and tree.tag(node) not in RUNNING_TEXT
+
+    containers = [node for node in line if below[node] >= enough and stands_alone(node)]
     articles = [node for node in line if tree.tag(node) == "article" and below[node]]
     region = (articles or containers)[0]
     return {node for node in weights if region in tree.ancestry(node)}
