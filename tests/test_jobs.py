@@ -39,6 +39,7 @@ def test_each_new_batch_adds_to_the_usage_counts(spark, tmp_path):
     for batch in ("monday", "tuesday", "monday"):
         table = merge_usage(lookup, matches, batch, str(tmp_path))
     assert sorted(rows_of(table)) == [("KIS", "1", 9, 2, 11), ("KIS", "2", 0, 0, 0)]
+    assert spark.read.parquet(f"{tmp_path}/commit=*.tuesday").count() == 1
 
 
 def test_batch_name_follows_the_content_and_not_the_row_order(spark):

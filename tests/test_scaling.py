@@ -116,5 +116,5 @@ def test_cluster_without_a_shared_folder_is_refused():
 def test_folder_that_the_library_did_not_make_is_never_removed(spark, tmp_path):
     with pytest.raises(OSError):
         Location(spark, str(tmp_path)).create_temporary()
-    Location(spark, str(tmp_path)).remove_temporary()
+    assert not Location(spark, str(tmp_path)).remove_if_own()
     assert tmp_path.exists()

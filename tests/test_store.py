@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of, table_of
+from tunelink.filesystem import Location
 from tunelink.sources import store
 from tunelink.sources.store import StoredTable
 from tunelink.sources.tables import write_split
@@ -38,8 +39,35 @@ def test_best_row_of_a_key_stands_through_compaction(spark, plays, tmp_path, mon
     for count in (2, 9, 4, 3):
         table.add(plays(("a", count)), f"batch-{count}")
     assert rows_of(table.read()) == [("a", 9)]
-    assert len(table.superseded()) == 3
-    assert table.has_batch("batch-2")
+    reopened = StoredTable(spark, tmp_path)
+    assert reopened.batches == ["batch-2", "batch-9", "batch-4", "batch-3"]
+    assert len(list(tmp_path.glob("commit=*"))) == 2
+
+
+@pytest.mark.parametrize("key", [["id"], []])
+def test_twenty_batches_leave_a_small_multiple_of_the_live_table(spark, tmp_path, key):
+    table = StoredTable(spark, tmp_path / "table", key)
+    for number in range(20):
+        rows = spark.range(3000, numPartitions=1).withColumn(
+            "noise", F.xxhash64("id", F.lit(number))
+        )
+        table.add(rows.where((F.col("id") % 5 == number % 5) | (number == 0)), f"batch-{number}")
+    table.read().coalesce(1).write.parquet(f"{tmp_path}/live")
+    stored, live = (Location(spark, f"{tmp_path}/{name}").size() for name in ("table", "live"))
+    assert stored < 3 * live
+    assert table.read().count() == (3000 if key else 3000 + 19 * 600)
+    assert len(StoredTable(spark, tmp_path / "table").batches) == 20
+
+
+def test_commits_of_other_runs_are_listed_but_never_removed(spark, plays, tmp_path):
+    earlier = f"{tmp_path}/commit=00000001.whole.monday"
+    plays(("a", 1)).write.parquet(earlier)
+    table = StoredTable(spark, tmp_path)
+    for count in (2, 3, 4):
+        table.replace(plays(("a", count)))
+    reopened = StoredTable(spark, tmp_path)
+    assert reopened.superseded() == [earlier, f"{tmp_path}/commit=00000003.whole.-"]
+    assert reopened.has_batch("monday") and rows_of(reopened.read()) == [("a", 4)]
 
 
 def test_failed_write_leaves_the_table_as_it_was(spark, plays, tmp_path):

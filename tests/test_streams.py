@@ -68,7 +68,7 @@ def test_alerts_are_the_same_after_their_state_was_compacted(
     alerts = keep_unknown_key_alerts(records, lookup, f"{tmp_path}/output")
     _, expected = run_sql(streams_sql.STREAM_UNKNOWN_KEY_ALERTS, awkward_dir)
     assert_same_rows(rows_of(alerts), expected)
-    assert store.StoredTable(spark, f"{tmp_path}/output/sightings").superseded()
+    assert any(tmp_path.glob("output/sightings/commit=*.whole.*"))
 
 
 def test_batches_are_named_and_leave_no_scratch_tables_or_settings(spark, tmp_path):

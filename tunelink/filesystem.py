@@ -4,6 +4,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# The folders that this run has made. No others are ever removed.
+_OWN_FOLDERS: set[str] = set()
+
 
 class Location:
     """A file or folder, seen through Hadoop's file system API."""
@@ -41,6 +44,14 @@ class Location:
         """Whether ``other`` is this location or lies below it."""
         return f"{other.uri}/".startswith(f"{self.uri.rstrip('/')}/")
 
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write_bytes(self, content: bytes) -> None:
         """Write a small file, which must be new."""
         stream = self._files.create(self._path, False)
@@ -53,14 +64,26 @@ class Location:
         """Rename this location to ``target``, which must not exist."""
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.uri} to {target.uri}")
+        if self.uri in _OWN_FOLDERS:
+            _OWN_FOLDERS.remove(self.uri)
+            _OWN_FOLDERS.add(target.uri)
 
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
+    def create(self) -> None:
+        """Create this folder, which must be new."""
         if self.exists() or not self._files.mkdirs(self._path):
             raise OSError(f"cannot create {self.uri} as a new folder")
+        _OWN_FOLDERS.add(self.uri)
+
+    def create_temporary(self) -> None:
+        """Create this folder, which must be new, and have it removed when the application ends."""
+        self.create()
         self._files.deleteOnExit(self._path)
 
-    def remove_temporary(self) -> None:
-        """Remove this folder early, if this application made it by ``create_temporary``."""
-        if self._files.cancelDeleteOnExit(self._path):
-            self._files.delete(self._path, True)
+    def remove_if_own(self) -> bool:
+        """Remove this folder if this run has created it, and tell whether it has."""
+        if self.uri not in _OWN_FOLDERS:
+            return False
+        _OWN_FOLDERS.remove(self.uri)
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)
+        return True

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tunelink import layouts
 from tunelink.functions.codes import short_code
-from tunelink.operators.changes import exported_state, live_songs, merge_changes
+from tunelink.operators.changes import latest_changes, live_songs, newest_change_first
 from tunelink.operators.cleaning import (
     keyed_records,
     lookup_pairs,
@@ -36,19 +36,21 @@ def merge_usage(lookup: DataFrame, matches: DataFrame, batch: str, path: str) ->
     """Add a batch's confirmed matches to the usage counts, and return the whole table.
 
     ``old_count`` and ``added`` show the effect of the latest batch. The counts and the batch's name
-    are committed together, so a batch is counted once however often it is run.
+    are committed together, so a batch is counted once however often it is run. Only the pairs that
+    it uses are written.
     """
-    table = StoredTable(lookup.sparkSession, path)
-    before = table.read() if table.exists() else lookup_pairs(lookup)
-    uses = matches.where(is_confirmed()).groupBy(*PAIR).agg(F.count("*").alias("added"))
-    merged = (
-        before.select(*PAIR, F.col("usage_count").alias("old_count"))
-        .join(uses, PAIR, "full")
-        .fillna(0)
-        .withColumn("usage_count", F.col("old_count") + F.col("added"))
-    )
-    table.replace(merged, batch)
-    return table.read()
+    table = StoredTable(lookup.sparkSession, path, key=PAIR)
+    if not table.exists():
+        start = {"added": F.lit(0).cast("long"), "batch": F.lit("")}
+        table.replace(lookup_pairs(lookup).withColumns(start))
+    if not table.has_batch(batch):
+        uses = matches.where(is_confirmed()).groupBy(*PAIR).agg(F.count("*").alias("added"))
+        counted = uses.join(table.read().select(*PAIR, "usage_count"), PAIR, "left").fillna(0)
+        usage_count = (F.col("usage_count") + F.col("added")).alias("usage_count")
+        table.add(counted.select(*PAIR, usage_count, "added", F.lit(batch).alias("batch")), batch)
+    added = F.when(F.col("batch") == table.batches[-1], F.col("added")).otherwise(0)
+    old_count = (F.col("usage_count") - added).alias("old_count")
+    return table.read().select(*PAIR, old_count, added.alias("added"), "usage_count")
 
 
 def upsert_aliases(
@@ -109,8 +111,15 @@ def backfill_lookup(lookup: DataFrame, catalogue: DataFrame, path: str) -> DataF
 
 
 def upsert_catalogue(catalogue: DataFrame, changes: DataFrame, path: str) -> DataFrame:
-    """Merge changes into the stored catalogue, in any order and any number of times; return it."""
-    table = StoredTable(catalogue.sparkSession, path)
-    state = table.read() if table.exists() else exported_state(catalogue)
-    table.replace(merge_changes(state, changes))
-    return live_songs(table.read())
+    """Merge changes into the stored catalogue, in any order and any number of times; return it.
+
+    The export is written once, and beside it the latest change of each code, so a batch writes only
+    its own codes. Removed codes keep their change, to outrank older ones that arrive late.
+    """
+    spark = catalogue.sparkSession
+    exported = StoredTable(spark, f"{path}/exported")
+    changed = StoredTable(spark, f"{path}/changed", ["song_code"], newest_change_first())
+    if not exported.exists():
+        exported.replace(song_rows(catalogue).distinct())
+    changed.add(latest_changes(changes))
+    return live_songs(exported.read(), changed.read())

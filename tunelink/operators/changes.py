@@ -1,9 +1,4 @@
-"""The catalogue's change log: applying it, following merged codes, and its effect on matches.
-
-A catalogue state is the catalogue plus, for every changed code, the ``version`` and type of the
-change that decided it. Removed codes keep a row, so that an older change which arrives late cannot
-bring them back.
-"""
+"""The catalogue's change log: applying it, following merged codes, and its effect on matches."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,48 +38,19 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def exported_state(catalogue: DataFrame) -> DataFrame:
-    """The state of a catalogue that no change has touched yet."""
-    version = F.lit(None).cast("struct<changed_at: timestamp_ntz, change_no: bigint>")
-    untouched = {"exported": F.lit(True), "removed": F.lit(False), "version": version}
-    return song_rows(catalogue).distinct().withColumns(untouched)
-
-
-def merge_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """The state after ``changes``. Changes may come in any order and any number of times."""
-    changed_at = F.col("changed_at").cast("timestamp_ntz").alias("changed_at")
-    latest = latest_changes(changes).select(
-        *SONG_COLUMNS,
-        (F.col("change_type") != "upsert").alias("removed"),
-        F.struct(changed_at, "change_no").alias("offered"),
-    )
-    supersedes = F.col("offered").isNotNull() & (
-        F.col("version").isNull() | (F.col("offered") > F.col("version"))
-    )
-    staying = attach(state, latest.select("song_code", "offered"), "song_code").where(~supersedes)
-    known = state.select("song_code", "exported", "version").distinct()
-    arriving = (
-        latest.join(known, "song_code", "left")
-        .where(supersedes)
-        .withColumn("version", F.col("offered"))
-        .fillna({"exported": False})
-    )
-    return staying.unionByName(arriving).drop("offered")
-
-
-def live_songs(state: DataFrame) -> DataFrame:
-    """The catalogue that a state stands for, with each row's ``status``."""
-    status = (
-        F.when(F.col("version").isNull(), "kept")
-        .when(F.col("exported"), "updated")
-        .otherwise("inserted")
+def live_songs(exported: DataFrame, latest: DataFrame) -> DataFrame:
+    """The distinct ``exported`` rows after the ``latest_changes``, with each row's ``status``."""
+    kept = attach(exported, latest.select("song_code"), "song_code", how="left_anti")
+    known = exported.select("song_code", F.lit("updated").alias("status")).distinct()
+    upserted = latest.where(F.col("change_type") == "upsert").join(known, "song_code", "left")
+    return kept.withColumn("status", F.lit("kept")).union(
+        upserted.select(*SONG_COLUMNS, F.coalesce("status", F.lit("inserted")))
     )
-    return state.where(~F.col("removed")).select(*SONG_COLUMNS, status.alias("status"))
 
 
 def changed_catalogue(catalogue: DataFrame, changes: DataFrame) -> DataFrame:
     """The catalogue after ``changes``, under its original column names."""
-    songs = live_songs(merge_changes(exported_state(catalogue), changes))
+    songs = live_songs(song_rows(catalogue).distinct(), latest_changes(changes))
     return songs.select(*SONG_COLUMNS).toDF(*CATALOGUE_COLUMNS)
 
 

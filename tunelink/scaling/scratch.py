@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tunelink.filesystem import Location
+from tunelink.session import default_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Once a table is written, its shuffle files would only fill the disks until a garbage collection.
+_DISCARD_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -43,7 +45,7 @@ def scratch_folder(spark: SparkSession, lasting: bool = False) -> str:
     folder = Location(spark, path)
     folder.create_temporary()
     if not lasting and (scope := _SCOPE.get()):
-        scope.callback(folder.remove_temporary)
+        scope.callback(folder.remove_if_own)
     return path
 
 
@@ -66,7 +68,7 @@ def materialize(
     """
     spark = reader or table.sparkSession
     folder = scratch_folder(spark, lasting)
-    with discarding_shuffles(table.sparkSession):
+    with default_settings(table.sparkSession, _DISCARD_SHUFFLES):
         # Dictionaries would cost time, and make a table look smaller than it is in a broadcast.
         table.write.option("parquet.enable.dictionary", False).parquet(f"{folder}/rows")
     written = spark.read.schema(table.schema).parquet(f"{folder}/rows")
@@ -77,22 +79,7 @@ def materialize(
 def release(*tables: DataFrame) -> None:
     """Remove tables that ``materialize`` returned, once nothing will read them again."""
     for table in tables:
-        Location(table.sparkSession, _FOLDERS.pop(table)).remove_temporary()
-
-
-@contextmanager
-def discarding_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each query in a block as soon as that query has ended.
-
-    Otherwise they fill the executors' disks until the next garbage collection, although the written
-    table has taken their place.
-    """
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        Location(table.sparkSession, _FOLDERS.pop(table)).remove_if_own()
 
 
 def materialize_measuring(table: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:

@@ -1,7 +1,6 @@
 """Streams of arriving Parquet files, and the way in which all streaming jobs are started."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tunelink.filesystem import Location
 from tunelink.scaling.scratch import scratch_scope
 from tunelink.scaling.sizing import parallelism
+from tunelink.session import default_settings
+
+BATCH_BYTES_PER_TASK = 128 << 20
 
 RECORD_SCHEMA = """line_no bigint, unique_input_record_identifier string, input_title string,
     input_writers string, input_performers string, sender string, reported_at timestamp_ntz"""
@@ -33,7 +35,10 @@ _STARTING = Lock()
 def arriving_files(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files that arrive in a folder, or of one single file."""
+    """A stream of the Parquet files that arrive in a folder, or of one single file.
+
+    A backlog is worked off in batches of bounded size, so that a stop repeats only one of them.
+    """
     if Location(spark, path).is_file():
         # Spark streams only from folders and patterns, so name the file by a pattern.
         folder, _, name = Location(spark, path).uri.rpartition("/")
@@ -41,6 +46,8 @@ def arriving_files(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * parallelism(spark))
     # By default a file is ignored if it is dated a week before the newest one.
     return reader.option("maxFileAge", "36500d").parquet(path)
 
@@ -77,22 +84,10 @@ def run_stream(
     with _STARTING:
         if spark.conf.get(_STATE_PROVIDER, None) is None:
             settings.update(_STATE_ON_DISK)
-        with _settings(spark, settings):
+        # A starting query takes its own copy of the settings.
+        with default_settings(spark, settings):
             query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A starting query takes its own copy."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

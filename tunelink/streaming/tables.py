@@ -4,19 +4,22 @@ Every batch is reduced by the batch operators, with their handling of skew, befo
 merges commute, so arrival order and batch boundaries do not matter.
 """
 
-from pyspark.sql import DataFrame
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelink.operators.changes import latest_changes, newest_change_first
 from tunelink.operators.cleaning import SONG_COLUMNS, known_keys, with_title_key
 from tunelink.operators.index import SongIndex
 from tunelink.operators.matching import best_matches, is_confirmed, line_matches, match_order
-from tunelink.scaling.scratch import materialize
+from tunelink.scaling.scratch import materialize, materialize_measuring
 from tunelink.sources.store import StoredTable
 from tunelink.streaming.runner import run_stream
 
 _SCORES = ("similarity", "distance")
 _MATCH_COLUMNS = ("record_id", "line_no", "lookup_key", *SONG_COLUMNS, *_SCORES, "outcome")
+_MOST_SKIPPED_GAPS = 16
 
 
 def keep_best_matches(
@@ -77,34 +80,43 @@ def keep_unknown_key_alerts(
 ) -> DataFrame:
     """Keep an alert for each window of ``days`` in which an unknown key is reported repeatedly.
 
-    The state is one count per unknown key and day, not one per sliding window, and a batch works
-    out the windows again only for the keys that it holds.
+    The state is one count per unknown key and day, not one per sliding window, and its files are
+    laid out by day. A batch reads only the days near its own, and works out again only the windows
+    that it has added to.
     """
     spark = records.sparkSession
     sightings = StoredTable(spark, f"{output_dir}/sightings")
-    alerts = StoredTable(spark, f"{output_dir}/alerts", key=["window_start", "lookup_key"])
+    window, key_and_day = ["window_start", "lookup_key"], ["report_day", "lookup_key"]
+    alerts = StoredTable(spark, f"{output_dir}/alerts", key=window)
     known = materialize(known_keys(lookup))
-    window_starts = F.sequence(F.date_sub("report_day", days - 1), "report_day")
-    key_and_day, summed = ("lookup_key", "report_day"), F.sum("records").alias("records")
+    summed = F.sum("records").alias("records")
+
+    def in_windows(counts: DataFrame) -> DataFrame:
+        starts = F.sequence(F.date_sub("report_day", days - 1), "report_day")
+        return counts.withColumn("window_start", F.explode(starts))
+
+    def by_day(counts: DataFrame) -> DataFrame:
+        return counts.repartitionByRange(*key_and_day).sortWithinPartitions(*key_and_day)
 
     def refresh(rows: DataFrame, batch: str) -> None:
-        new = materialize(
+        new, (own_days,) = materialize_measuring(
             with_title_key(_dated(rows), key="lookup_key")
             .where(F.col("lookup_key") != "")
             .groupBy(*key_and_day)
             .agg(F.count("*").alias("records"))
-            .join(known, "lookup_key", "left_anti")
+            .join(known, "lookup_key", "left_anti"),
+            F.collect_set(F.unix_date("report_day")),
         )
-        sightings.add(new, batch)
+        sightings.add(by_day(new), batch, compact=False)
         if sightings.is_due_for_compaction():
-            sightings.replace(sightings.read().groupBy(*key_and_day).agg(summed))
+            sightings.replace(by_day(sightings.read().groupBy(*key_and_day).agg(summed)))
+        near = sightings.read().where(_is_near(own_days, days - 1))
         alerts.add(
-            sightings.read()
-            .join(new, "lookup_key", "left_semi")
-            .withColumn("window_start", F.explode(window_starts))
-            .groupBy("window_start", "lookup_key")
+            in_windows(near.join(new, "lookup_key", "left_semi"))
+            .groupBy(*window)
             .agg(summed)
-            .where(F.col("records") >= least_records),
+            .where(F.col("records") >= least_records)
+            .join(in_windows(new), window, "left_semi"),
             batch,
         )
 
@@ -112,6 +124,22 @@ def keep_unknown_key_alerts(
     return alerts.read()
 
 
+def _is_near(day_numbers: list[int], reach: int) -> Column:
+    """Keep all days within ``reach`` of these, by a filter with which Parquet can skip files."""
+    if not day_numbers:
+        return F.lit(False)
+
+    def date(number: int) -> Column:
+        return F.date_from_unix_date(F.lit(number))
+
+    day, numbers = F.col("report_day"), sorted(day_numbers)
+    near = day.between(date(numbers[0] - reach), date(numbers[-1] + reach))
+    gaps = [(start, end) for start, end in pairwise(numbers) if end - start > 2 * reach]
+    for start, end in sorted(gaps, key=lambda gap: gap[0] - gap[1])[:_MOST_SKIPPED_GAPS]:
+        near &= (day <= date(start + reach)) | (day >= date(end - reach))
+    return near
+
+
 def _dated(records: DataFrame) -> DataFrame:
     dated = records.where(F.col("reported_at").isNotNull())
     return dated.withColumn("report_day", F.col("reported_at").cast("date"))
