@@ -5,13 +5,14 @@ from tunelink.layouts import MissingColumnsError
 from tunelink.operators.cleaning import repair_lookup, with_title_key
 from tunelink.operators.comparison import match_and_compare
 from tunelink.operators.index import SongIndex
-from tunelink.operators.matching import best_matches
+from tunelink.operators.matching import best_matches, best_of_candidates
 from tunelink.sources.tsv import read_tsv, write_tsv
 
 __all__ = [
     "MissingColumnsError",
     "SongIndex",
     "best_matches",
+    "best_of_candidates",
     "match_and_compare",
     "match_files",
     "read_tsv",

@@ -2,8 +2,9 @@
 
 Comparing every record of such a key with every song would take the product of two large numbers.
 Instead, records that ask the same ``QUESTION`` are answered once, and a question meets only the
-songs that can lead. There are two kinds: songs with a writer chunk that the question contains, and
-the songs that would lead if it contained none. The latter depend on the title alone.
+songs that can lead. First come the named songs, which have a writer chunk that the question
+contains. Only a question that these leave open also meets the songs that would lead if it named
+none, and those depend on its title alone.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tunelink.functions.scores import score_level
 from tunelink.functions.text import ngrams
 from tunelink.functions.titles import title_distance
-from tunelink.functions.writers import writer_similarity
+from tunelink.functions.writers import BASE_SCORE, writer_similarity
 from tunelink.operators.cleaning import SONG_COLUMNS
 from tunelink.scaling.joins import attach, salted_join
 from tunelink.scaling.ranking import first_rows, tied_first_rows, top_rows
@@ -23,36 +24,41 @@ from tunelink.scaling.sizing import spread
 
 QUESTION = ("lookup_key", "input_title", "clean_writers")
 
+_TITLE = ("contest", "input_title")
 _LONGEST_PROBE = 8
 
 
-def leading_songs(records: DataFrame, songs: DataFrame, depth: int | None) -> DataFrame:
-    """For each ``QUESTION`` of ``records``, the best row of each of its ``depth`` best songs.
+def leading_songs(questions: DataFrame, songs: DataFrame, depth: int | None) -> DataFrame:
+    """For each of the distinct ``questions``, the best row of each of its ``depth`` best songs.
 
     A ``depth`` of None stands for all rows that tie for the first place. ``songs`` has
     ``lookup_key``, the ``SONG_COLUMNS`` and ``chunks``.
     """
-    questions = materialize(records.select(*QUESTION).distinct())
     if depth:
         # Copies that differ only in their code can never pass the least few of them.
         same_text = ("lookup_key", "song_title", "song_writers")
         songs = materialize(top_rows(songs, same_text, [F.asc_nulls_last("song_code")], depth))
-    questions, songs = spread(questions), spread(songs)
-    pairs = _with_named_songs(questions, songs).unionByName(
-        _with_unnamed_leaders(questions, songs, depth)
-    )
-    scored = pairs.withColumn("similarity", writer_similarity("clean_writers", "chunks"))
-    return _closest(scored, QUESTION, depth).select(*pairs.columns)
+    named = materialize(_closest(with_similarity(named_songs(questions, songs)), QUESTION, depth))
+    unnamed = title_leaders(open_questions(questions, named, depth), contestants(songs), depth)
+    contenders = named.unionByName(with_similarity(unnamed))
+    return _closest(contenders, QUESTION, depth).drop("similarity")
+
+
+def with_similarity(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("similarity", writer_similarity("clean_writers", "chunks"))
 
 
-def _with_named_songs(questions: DataFrame, songs: DataFrame) -> DataFrame:
-    """Pair each question with the songs that have a chunk whose start occurs in its writers."""
+def named_songs(questions: DataFrame, songs: DataFrame) -> DataFrame:
+    """Pair each question with the songs that have a chunk whose start occurs in its writers.
+
+    These include all songs that score more than ``BASE_SCORE``. A pair may come several times.
+    """
 
     def pieces(word: Column) -> Column:
         return F.concat(*(ngrams(word, width) for width in range(2, _LONGEST_PROBE + 1)))
 
     def probing(rows: DataFrame, texts: Column) -> DataFrame:
-        probes = rows.withColumn("probe", F.explode(F.array_distinct(texts)))
+        probes = spread(rows).withColumn("probe", F.explode(F.array_distinct(texts)))
         return probes.withColumn("probe", F.concat_ws(" ", "probe", "lookup_key"))
 
     asked = probing(questions, F.flatten(F.transform(F.split("clean_writers", " "), pieces)))
@@ -61,36 +67,72 @@ def _with_named_songs(questions: DataFrame, songs: DataFrame) -> DataFrame:
     return met.drop("probe")
 
 
-def _with_unnamed_leaders(questions: DataFrame, songs: DataFrame, depth: int | None) -> DataFrame:
-    """Pair questions with the songs that lead for their title as long as no chunk is found.
+def open_questions(questions: DataFrame, named: DataFrame, depth: int | None) -> DataFrame:
+    """The questions for which the scored ``named`` songs leave room for one that is not named."""
+    clear = named.where(F.col("similarity") > BASE_SCORE).groupBy(*QUESTION).count()
+    settled = clear.where(F.col("count") >= (depth or 1))
+    return attach(questions, settled, *QUESTION, how="left_anti")
 
-    Finding a chunk only ever raises a score, so no other song can lead without being named. There
-    are two contests per key, since a record without writers gives all songs the same score.
+
+def contestants(songs: DataFrame) -> DataFrame:
+    """The songs with the ``similarity`` that they have in each ``contest`` if no chunk is found.
+
+    There are two contests per key, since a record without writers gives all songs the same score.
+    """
+    entered = spread(songs).withColumn("clean_writers", F.explode(F.array(F.lit(""), F.lit(None))))
+    return with_similarity(_with_contest(entered)).drop("lookup_key", "clean_writers")
+
+
+def title_leaders(questions: DataFrame, standings: DataFrame, depth: int | None) -> DataFrame:
+    """Pair questions with those ``contestants`` that lead for their title.
+
+    Finding a chunk only ever raises a score, so no other song can lead without being named. A title
+    first meets the songs with that very title and the front of its contest. That sets the level
+    which any other song must reach, and often none can.
     """
-    contest = F.concat_ws(" ", F.col("clean_writers").isNull(), "lookup_key")
-    standings = (
-        songs.withColumn("clean_writers", F.explode(F.array(F.lit(""), F.lit(None))))
-        .withColumn("contest", contest)
-        .withColumn("similarity", writer_similarity("clean_writers", "chunks"))
-        .drop("lookup_key", "clean_writers")
-    )
     hopefuls = materialize(_best(standings, ["contest", "song_title"], depth))
-    bars = (
-        _best(hopefuls, ["contest"], depth or 1)
-        .groupBy("contest")
-        .agg(F.min("similarity").alias("bar"))
+    front = materialize(_best(hopefuls, ["contest"], depth or 1))
+    bars = front.groupBy("contest").agg(F.min("similarity"), F.max("similarity"))
+    bars = bars.toDF("contest", "bar", "top")
+    hopefuls = attach(hopefuls, bars, "contest").where("similarity >= bar").drop("bar", "top")
+
+    entered = materialize(_with_contest(questions))
+    titles = entered.select(*_TITLE).distinct()
+    namesakes = hopefuls.withColumn("input_title", F.col("song_title")).join(titles, list(_TITLE))
+    first_met = materialize(attach(titles, front, "contest", how="inner").unionByName(namesakes))
+    to_reach = (
+        _closest(first_met, _TITLE, depth or 1)
+        .groupBy(*_TITLE)
+        .agg(F.max(score_level("similarity", _distance())).alias("to_reach"))
     )
-    hopefuls = attach(hopefuls, bars, "contest").where(F.col("similarity") >= F.col("bar"))
-    entered = questions.withColumn("contest", contest)
-    title = ("contest", "input_title")
-    titles = spread(materialize(entered.select(*title).distinct()))
-    met = salted_join(titles, materialize(hopefuls), "contest", ["input_title"], SONG_COLUMNS)
-    leaders = _closest(met, title, depth).drop("similarity", "bar")
-    return attach(entered, leaders, *title, how="inner").drop("contest")
+    unsettled = attach(to_reach, bars, "contest").where(_reaches("top", F.lit(1)))
+    further = _other_titles(materialize(unsettled.drop("bar", "top")), materialize(hopefuls))
+    leaders = _closest(first_met.unionByName(further), _TITLE, depth).drop("similarity")
+    return attach(entered, leaders, *_TITLE, how="inner").drop("contest")
+
+
+def _other_titles(titles: DataFrame, hopefuls: DataFrame) -> DataFrame:
+    """The hopefuls that reach each title's level. Length alone rules out many of the others."""
+    met = salted_join(spread(titles), hopefuls, "contest", ["input_title"], SONG_COLUMNS)
+    least_distance = F.greatest(F.abs(F.length("input_title") - F.length("song_title")), F.lit(1))
+    in_reach = F.when(_reaches("similarity", least_distance), _reaches("similarity", _distance()))
+    return met.where(in_reach).drop("to_reach")
+
+
+def _reaches(similarity: str, distance: Column) -> Column:
+    return score_level(similarity, distance) <= F.col("to_reach")
+
+
+def _with_contest(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("contest", F.concat_ws(" ", F.isnull("clean_writers"), "lookup_key"))
+
+
+def _distance() -> Column:
+    return title_distance("input_title", "song_title")
 
 
 def _closest(scored: DataFrame, per: Sequence[str], depth: int | None) -> DataFrame:
-    return _best(scored, per, depth, title_distance("input_title", "song_title"))
+    return _best(scored, per, depth, _distance())
 
 
 def _best(

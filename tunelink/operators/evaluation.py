@@ -4,17 +4,27 @@ An identifier is labelled if its answers name exactly one song. Labels are attac
 so that only the labelled records are keyed and scored.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelink.functions.codes import short_code
 from tunelink.functions.text import empty_as_null
-from tunelink.operators.cleaning import answer_rows, identified_records, song_codes
+from tunelink.functions.writers import BASE_SCORE
+from tunelink.operators.cleaning import SONG_COLUMNS, answer_rows, identified_records, song_codes
 from tunelink.operators.comparison import is_right
+from tunelink.operators.crowded import named_songs
 from tunelink.operators.index import SongIndex
-from tunelink.operators.matching import has_song, song_scores, standing
-from tunelink.scaling.joins import attach
+from tunelink.operators.matching import (
+    front_runners,
+    has_song,
+    scored_candidates,
+    scored_contenders,
+    standing,
+    with_scores,
+)
+from tunelink.scaling.joins import attach, salted_join
 from tunelink.scaling.scratch import materialize
+from tunelink.scaling.sizing import spread
 
 
 def labels(answers: DataFrame) -> DataFrame:
@@ -61,11 +71,25 @@ def accuracy_by_sender(labelled_matches: DataFrame, answers: DataFrame) -> DataF
     )
 
 
-def error_causes(labelled_scored: DataFrame, index: SongIndex, catalogue: DataFrame) -> DataFrame:
+def _best_right_candidates(labelled_keyed: DataFrame, index: SongIndex) -> DataFrame:
+    """Each identifier's best ``standing`` among its right candidates. No others are formed."""
+
+    def with_address(rows: DataFrame, code: Column) -> DataFrame:
+        return rows.withColumn("address", F.struct("lookup_key", code.alias("code")))
+
+    asked = with_address(labelled_keyed, F.col("known_code"))
+    offered = with_address(index.rows.where(has_song()), short_code("song_code"))
+    met = salted_join(asked, offered.drop("lookup_key"), "address", ["line_no"], SONG_COLUMNS)
+    return with_scores(met).groupBy("record_id").agg(F.min(standing()).alias("best_right"))
+
+
+def error_causes(labelled_keyed: DataFrame, index: SongIndex, catalogue: DataFrame) -> DataFrame:
     """For each wrong or missed match, the earliest stage at which the right song was lost."""
-    contests = labelled_scored.groupBy("record_id", "known_code").agg(
-        F.min(standing(trailing=("line_no", "lookup_key"))).alias("winner"),
-        F.min(F.when(is_right(), standing())).alias("best_right"),
+    contests = (
+        front_runners(labelled_keyed, index)
+        .groupBy("record_id", "known_code")
+        .agg(F.min(standing(trailing=("line_no", "lookup_key"))).alias("winner"))
+        .join(_best_right_candidates(labelled_keyed, index), "record_id", "left")
     )
     codes = song_codes(catalogue).select("song_code", F.lit(False).alias("listed"))
     listed = index.rows.where(has_song()).select("song_code", F.lit(True).alias("listed"))
@@ -106,18 +130,24 @@ def threshold_curve(labelled_matches: DataFrame) -> DataFrame:
     ).where(F.col("threshold").isNotNull())
 
 
-def right_song_ranks(labelled_scored: DataFrame) -> DataFrame:
+def right_song_ranks(labelled_keyed: DataFrame, index: SongIndex) -> DataFrame:
     """How many identifiers have their right song at each rank, and the recall of lists that long.
 
     Rank 0 stands for a right song that is no candidate. A rank is found by counting the songs
-    ahead, which needs no sorting of an identifier's songs in one task.
+    ahead, which needs no sorting of an identifier's songs in one task. Where the record names a
+    writer of the right song, only other named songs can be ahead, and no others are scored.
     """
-    scores = materialize(song_scores(labelled_scored, per=("record_id", "known_code")))
-    best_right = scores.where(is_right()).groupBy("record_id").agg(F.min(standing()).alias("right"))
+    best_right = _best_right_candidates(labelled_keyed, index)
+    ranked_lines = spread(materialize(attach(labelled_keyed, best_right, "record_id", how="inner")))
+    is_named = -F.col("best_right.shortfall") > BASE_SCORE
+    rivals = scored_contenders(ranked_lines.where(is_named), index, named_songs).unionByName(
+        scored_candidates(ranked_lines.where(~is_named), index)
+    )
     histogram = (
-        attach(scores, best_right, "record_id")
+        rivals.where(standing() <= F.col("best_right"))
+        .unionByName(labelled_keyed.select("record_id"), allowMissingColumns=True)
         .groupBy("record_id")
-        .agg(F.count_if(has_song() & (standing() <= F.col("right"))).cast("int").alias("song_rank"))
+        .agg(F.count_distinct("song_code").cast("int").alias("song_rank"))
         .groupBy("song_rank")
         .agg(F.count("*").alias("records"))
     )

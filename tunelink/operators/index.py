@@ -5,14 +5,15 @@ its candidates at once and can discard the hopeless ones before they become rows
 crowded for an array keep one row per song, and ``operators.crowded`` searches among those.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelink.functions.writers import writer_chunks
-from tunelink.operators.cleaning import SONG_COLUMNS, lookup_entries, song_codes, song_rows
-from tunelink.operators.crowded import QUESTION, leading_songs
+from tunelink.operators.cleaning import SONG_COLUMNS, lookup_entries, song_rows
+from tunelink.operators.crowded import QUESTION
 from tunelink.scaling.joins import attach, salted_join
 from tunelink.scaling.ranking import top_rows
 from tunelink.scaling.scratch import materialize, materialize_measuring
@@ -23,6 +24,9 @@ BROADCAST_BYTES = 128 << 20
 # Up to about this many songs, scoring them all is cheaper than searching among them.
 MOST_SONGS_OF_ORDINARY_KEY = 500
 
+# From the distinct questions and the songs of crowded keys, the pairs that are worth scoring.
+Search = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def listed_songs(lookup: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each known key with the distinct catalogue rows that it leads to.
@@ -31,12 +35,9 @@ def listed_songs(lookup: DataFrame, catalogue: DataFrame) -> DataFrame:
     catalogue rows are dropped first, before they could multiply each other.
     """
     entries = lookup_entries(lookup).select("lookup_key", "song_code").distinct()
-    # Adaptive execution can split a hot code on both sides of an inner join, but not of a left one.
-    found = entries.join(song_rows(catalogue).distinct(), "song_code")
-    orphans = attach(entries, song_codes(catalogue), "song_code", how="left_anti")
-    return found.select("lookup_key", *SONG_COLUMNS).unionByName(
-        orphans.select("lookup_key"), allowMissingColumns=True
-    )
+    songs = song_rows(catalogue).distinct().withColumn("found_code", F.col("song_code"))
+    listed = salted_join(entries, songs, "song_code", ["lookup_key"], SONG_COLUMNS, "left")
+    return listed.withColumn("song_code", F.col("found_code")).select("lookup_key", *SONG_COLUMNS)
 
 
 class _Measured(NamedTuple):
@@ -87,17 +88,16 @@ class SongIndex:
         """
         return self._whole.joined_to(keyed)
 
-    def with_contenders(self, keyed: DataFrame, depth: int | None) -> DataFrame:
-        """Like ``with_songs``, but a crowded key gives only each record's ``depth`` best songs.
+    def with_contenders(self, keyed: DataFrame, search: Search) -> DataFrame:
+        """Like ``with_songs``, but a crowded key gives only the songs that ``search`` finds.
 
-        A ``depth`` of None stands for all songs that tie for the first place. The records need
-        their ``clean_writers``.
+        The records need their ``clean_writers``.
         """
         if self._crowded_keys is None:
             return self._ordinary.joined_to(keyed)
         ordinary = attach(keyed, self._crowded_keys, "lookup_key", how="left_anti")
         crowded = materialize(attach(keyed, self._crowded_keys, "lookup_key", how="left_semi"))
-        leaders = leading_songs(crowded, self._crowded_songs, depth)
+        leaders = search(materialize(crowded.select(*QUESTION).distinct()), self._crowded_songs)
         leaders = leaders.select(*QUESTION, F.array(_song(self._crowded_songs)).alias("songs"))
         answered = attach(crowded, materialize(leaders), *QUESTION)
         return self._ordinary.joined_to(ordinary).unionByName(answered)

@@ -1,6 +1,7 @@
 """Link records to catalogue songs: find candidates by title key, score them and keep the best."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +9,24 @@ from pyspark.sql import functions as F
 from tunelink.functions.columns import column_function
 from tunelink.functions.scores import level_distance, level_similarity, score_level
 from tunelink.functions.titles import title_distance
-from tunelink.functions.writers import FOUND_CHUNK_SCORE, UNKNOWN_WRITERS_SCORE, writer_similarity
-from tunelink.operators.cleaning import keyed_records, with_clean_writers
-from tunelink.operators.index import SongIndex
+from tunelink.functions.writers import (
+    FOUND_CHUNK_SCORE,
+    UNKNOWN_WRITERS_SCORE,
+    writer_chunks,
+    writer_similarity,
+)
+from tunelink.operators.cleaning import (
+    SONG_COLUMNS,
+    identified_records,
+    keyed_records,
+    song_rows,
+    with_clean_writers,
+)
+from tunelink.operators.crowded import leading_songs, with_similarity
+from tunelink.operators.index import Search, SongIndex
+from tunelink.scaling.joins import salted_join
 from tunelink.scaling.ranking import first_rows
+from tunelink.scaling.scratch import materialize
 
 OUTCOMES = ("confirmed", "title_only", "missing_song", "unknown_key", "no_title")
 CONFIRMING_SIMILARITY = FOUND_CHUNK_SCORE
@@ -23,10 +38,21 @@ def scored_candidates(keyed: DataFrame, index: SongIndex, depth: int | None = No
     A record that finds no song keeps one row. A caller that needs only each record's best few songs
     should give their number as ``depth``, which spares it the other songs of crowded keys.
     """
-    cleaned = with_clean_writers(keyed)
-    met = index.with_contenders(cleaned, depth) if depth else index.with_songs(cleaned)
-    similarity = writer_similarity("clean_writers", "chunks")
-    return _one_row_per_song(met).withColumn("similarity", similarity)
+    if depth:
+        return scored_contenders(keyed, index, partial(leading_songs, depth=depth))
+    return with_similarity(_one_row_per_song(index.with_songs(with_clean_writers(keyed))))
+
+
+def scored_contenders(keyed: DataFrame, index: SongIndex, search: Search) -> DataFrame:
+    """Like ``scored_candidates``, but under a crowded key only those that ``search`` finds."""
+    met = index.with_contenders(with_clean_writers(keyed), search)
+    return with_similarity(_one_row_per_song(met))
+
+
+def with_scores(pairs: DataFrame) -> DataFrame:
+    """Add ``similarity`` and ``distance`` to trimmed records, each paired with a song row."""
+    chunked = with_clean_writers(pairs).withColumn("chunks", writer_chunks("song_writers"))
+    return _with_distance(with_similarity(chunked)).drop("chunks")
 
 
 def front_runners(keyed: DataFrame, index: SongIndex, all_ties: bool = False) -> DataFrame:
@@ -35,7 +61,8 @@ def front_runners(keyed: DataFrame, index: SongIndex, all_ties: bool = False) ->
     Only the songs with a record's best writer score become rows, so the costly title distance is
     worked out about once per record and not once per candidate.
     """
-    met = index.with_contenders(with_clean_writers(keyed), depth=None if all_ties else 1)
+    search = partial(leading_songs, depth=None if all_ties else 1)
+    met = index.with_contenders(with_clean_writers(keyed), search)
     best = (
         met.withColumn("scores", _song_similarities("clean_writers", "songs"))
         .withColumn("similarity", F.coalesce(F.array_max("scores"), F.lit(UNKNOWN_WRITERS_SCORE)))
@@ -56,8 +83,11 @@ def _songs_scoring(songs: Column, scores: Column, score: Column) -> Column:
 
 def _one_row_per_song(met: DataFrame) -> DataFrame:
     known = met.withColumn("key_known", F.col("songs").isNotNull())
-    rows = known.select("*", F.inline_outer("songs")).drop("songs")
-    return rows.withColumn("distance", title_distance("input_title", "song_title"))
+    return _with_distance(known.select("*", F.inline_outer("songs")).drop("songs"))
+
+
+def _with_distance(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("distance", title_distance("input_title", "song_title"))
 
 
 def song_order() -> list[Column]:
@@ -148,3 +178,18 @@ def best_matches(records: DataFrame, index: SongIndex) -> DataFrame:
 def line_matches(records: DataFrame, index: SongIndex) -> DataFrame:
     """Like ``best_matches``, but each identified record is matched alone."""
     return match_keyed(keyed_records(records), index, ["line_no"])
+
+
+def best_of_candidates(
+    records: DataFrame, candidates: DataFrame, catalogue: DataFrame
+) -> DataFrame:
+    """Like ``best_matches``, among the caller's own pairs of ``record_id`` and ``song_code``.
+
+    No title key or lookup is involved. An identifier without a catalogued candidate has no song.
+    """
+    pairs = materialize(candidates.select("record_id", "song_code").distinct())
+    songs = song_rows(catalogue).distinct()
+    offered = materialize(salted_join(pairs, songs, "song_code", ["record_id"], SONG_COLUMNS))
+    lines = identified_records(records)
+    met = salted_join(lines, offered, "record_id", ["line_no"], SONG_COLUMNS, "left")
+    return first_rows(with_scores(met), ["record_id"], match_order())

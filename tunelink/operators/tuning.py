@@ -1,6 +1,7 @@
 """What-if studies of the matching rules: other rankings, fewer key steps, shorter keys."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tunelink import layouts
 from tunelink.functions.codes import repair_digits, short_code
 from tunelink.functions.titles import title_distance
+from tunelink.operators import crowded
 from tunelink.operators.cleaning import (
     keyed_records,
     lookup_entries,
@@ -17,9 +19,10 @@ from tunelink.operators.cleaning import (
 )
 from tunelink.operators.comparison import is_right
 from tunelink.operators.evaluation import labelled_records
-from tunelink.operators.index import listed_songs
-from tunelink.operators.matching import has_song, standing
+from tunelink.operators.index import SongIndex, listed_songs
+from tunelink.operators.matching import has_song, scored_contenders, standing
 from tunelink.scaling.joins import attach
+from tunelink.scaling.ranking import first_rows, tied_first_rows
 from tunelink.scaling.scratch import materialize
 from tunelink.scaling.totals import grand_total, total, with_empty_groups
 
@@ -40,11 +43,60 @@ def _ranking_policies() -> dict[str, Column]:
     }
 
 
-def compare_rankings(labelled_scored: DataFrame, lookup: DataFrame) -> DataFrame:
+def _policy_leaders(usage: DataFrame, questions: DataFrame, songs: DataFrame) -> DataFrame:
+    """The songs of crowded keys that lead for a question under any of the policies.
+
+    No policy holds a higher writer score against a song. So a leader is either named, or it wins
+    that policy's contest among the songs as they score when none is named.
+    """
+    columns = [name for name in songs.columns if name != "lookup_key"]
+    songs = materialize(attach(songs, usage, "lookup_key", "song_code").fillna({"usage_count": 0}))
+
+    def leaders(pairs: DataFrame) -> DataFrame:
+        scored = crowded.with_similarity(pairs).withColumn(
+            "distance", title_distance("input_title", "song_title")
+        )
+        song = F.struct(*columns, "usage_count", "similarity")
+        picks = F.array(*(F.min_by(song, order) for order in _ranking_policies().values()))
+        picked = scored.groupBy(*crowded.QUESTION).agg(F.array_distinct(picks).alias("picks"))
+        return picked.select(*crowded.QUESTION, F.inline("picks"))
+
+    named = materialize(leaders(crowded.named_songs(questions, songs)))
+    still_open, standings = crowded.open_questions(questions, named, 1), crowded.contestants(songs)
+    by_usage = F.array(-F.col("similarity"), -F.col("usage_count"))
+    most_used = tied_first_rows(standings, ["contest"], by_usage)
+    contenders = (
+        named.drop("similarity")
+        .unionByName(crowded.title_leaders(still_open, standings, 1))
+        .unionByName(crowded.title_leaders(still_open, most_used, 1))
+        .unionByName(_nearest_titles(still_open, standings, F.upper, F.col("similarity")))
+        .unionByName(_nearest_titles(questions, standings, F.col, F.lit(0)))
+    )
+    return leaders(contenders)
+
+
+def _nearest_titles(
+    questions: DataFrame, standings: DataFrame, form: Callable[[str], Column], first: Column
+) -> DataFrame:
+    """The best song of each title that ties on ``first`` and then on distance in some ``form``."""
+    order = [F.desc("similarity"), F.asc_nulls_last("song_code")]
+    per_title = first_rows(standings, ["contest", "song_title"], order)
+
+    def recast(rows: DataFrame, title: str) -> DataFrame:
+        return rows.withColumns({f"true_{title}": F.col(title), title: form(title)})
+
+    entered = recast(per_title, "song_title").withColumn("similarity", first)
+    nearest = crowded.title_leaders(recast(questions, "input_title"), entered, None)
+    titles = ("input_title", "song_title")
+    return nearest.drop(*titles).withColumnsRenamed({f"true_{title}": title for title in titles})
+
+
+def compare_rankings(labelled_keyed: DataFrame, index: SongIndex, lookup: DataFrame) -> DataFrame:
     """How many labelled identifiers each policy gets right, and how many picks it changes."""
-    policies = _ranking_policies()
+    policies, usage = _ranking_policies(), lookup_pairs(lookup)
+    scored = scored_contenders(labelled_keyed, index, partial(_policy_leaders, usage))
     picks = (
-        attach(labelled_scored, lookup_pairs(lookup), "lookup_key", "song_code")
+        attach(scored, usage, "lookup_key", "song_code")
         .groupBy("record_id", "known_code")
         .agg(*(F.min(order)["song_code"].alias(name) for name, order in policies.items()))
         .withColumn("standard_code", F.col("standard"))

@@ -15,7 +15,7 @@ def match_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_error_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wrong or missed match with the stage at which the right song was lost."""
     inputs = Inputs(spark, data_dir)
-    return evaluation.error_causes(inputs.labelled_scored, inputs.index, inputs.catalogue)
+    return evaluation.error_causes(inputs.labelled_keyed, inputs.index, inputs.catalogue)
 
 
 def similarity_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,13 +25,14 @@ def similarity_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def right_song_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far down its candidates the right song stands: the recall of every shortlist length."""
-    return evaluation.right_song_ranks(Inputs(spark, data_dir).labelled_scored)
+    inputs = Inputs(spark, data_dir)
+    return evaluation.right_song_ranks(inputs.labelled_keyed, inputs.index)
 
 
 def ranking_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard ranking against title-first, caseless and usage-based ones."""
     inputs = Inputs(spark, data_dir)
-    return tuning.compare_rankings(inputs.labelled_scored, inputs.lookup)
+    return tuning.compare_rankings(inputs.labelled_keyed, inputs.index, inputs.lookup)
 
 
 def key_rule_ablation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tunelink.learning.splits import split_labels
 from tunelink.operators.cleaning import keyed_records
@@ -38,9 +39,11 @@ class Inputs(DataFolder):
         return spread(labelled_records(self.stored_records, self.answers), "line_no")
 
     @cached_property
-    def labelled_scored(self) -> DataFrame:
-        """All candidates of the labelled records."""
-        return scored_candidates(keyed_records(self.labelled), self.index)
+    def labelled_keyed(self) -> DataFrame:
+        """The first of each set of equal labelled records, with its title key."""
+        asked = ("record_id", "known_code", "lookup_key", "input_title", "input_writers")
+        lines = keyed_records(self.labelled).groupBy(*asked).agg(F.min("line_no").alias("line_no"))
+        return spread(materialize(lines))
 
     @cached_property
     def labelled_matches(self) -> DataFrame:
