@@ -12,7 +12,7 @@ from tunelink.scaling.joins import attach, salted_join
 from tunelink.scaling.scratch import materialize
 from tunelink.scaling.similarity import one_edit_pairs
 from tunelink.scaling.sizing import spread
-from tunelink.scaling.totals import most_frequent
+from tunelink.scaling.totals import SET_DIGEST, most_frequent, set_digest
 
 
 def duplicate_pairs(lookup: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def duplicate_clusters(lookup: DataFrame, catalogue: DataFrame) -> DataFrame:
     """
     chunks = materialize(song_chunks(catalogue))
     listings = materialize(_listings(lookup, chunks))
-    sameness = ("lookup_key", "size", "fingerprint", "second_fingerprint")
+    sameness = ("lookup_key", *SET_DIGEST)
     originals = materialize(listings.groupBy(*sameness).agg(F.min("song_code").alias("original")))
     copies = attach(listings, originals, *sameness).select("song_code", "original")
     similar = _similar_songs(originals.withColumnRenamed("original", "song_code"), chunks)
@@ -73,11 +73,7 @@ def _with_component(rows: DataFrame, node: str, links: DataFrame, component: str
 
 def _listings(lookup: DataFrame, chunks: DataFrame) -> DataFrame:
     """Each song under each of its keys, with the ``size`` and a 128-bit digest of its chunk set."""
-    chunk_sets = chunks.groupBy("song_code").agg(
-        F.count("*").alias("size"),
-        F.bit_xor(F.xxhash64("chunk")).alias("fingerprint"),
-        F.bit_xor(F.xxhash64(F.lit(1), "chunk")).alias("second_fingerprint"),
-    )
+    chunk_sets = chunks.groupBy("song_code").agg(*set_digest("chunk"))
     entries = lookup_entries(lookup).where(has_song() & (F.col("lookup_key") != ""))
     pairs = entries.select("lookup_key", "song_code").distinct()
     return attach(pairs, chunk_sets, "song_code", how="inner")
@@ -90,9 +86,9 @@ def _similar_songs(listings: DataFrame, chunks: DataFrame) -> DataFrame:
     traits = traits.union(listings.select("song_code", "lookup_key", F.lit(True)))
     other_traits = traits.withColumnRenamed("song_code", "other_code")
     shared_chunks = F.count_if(~F.col("is_key"))
+    likely = materialize(_likely_pairs(listings, chunks))
     return (
-        _likely_pairs(listings, chunks)
-        .join(traits, "song_code")
+        salted_join(likely, traits, "song_code", ["other_code"], ["trait"])
         .join(other_traits, other_traits.columns)
         .groupBy(
             F.least("song_code", "other_code").alias("code_a"),
@@ -140,11 +136,8 @@ def _chunks_shared_within_keys(listings: DataFrame, chunks: DataFrame) -> DataFr
     # A song needs a partner of at least half its size, which rules out most keys at once.
     key_sizes = listings.groupBy("lookup_key").agg(F.sum("size").alias("key_size"))
     has_room = 2 * F.col("key_size") >= 3 * F.col("size")
-    rivalled = materialize(
-        attach(listings, key_sizes, "lookup_key")
-        .where(has_room)
-        .join(chunks, "song_code")
-        .select("lookup_key", "song_code", "size", "chunk")
-    )
+    roomy = attach(listings, key_sizes, "lookup_key").where(has_room)
+    listed = roomy.select("lookup_key", "song_code", "size")
+    rivalled = materialize(salted_join(listed, chunks, "song_code", ["lookup_key"], ["chunk"]))
     holders = rivalled.groupBy("lookup_key", "chunk").agg(F.count("*").alias("songs"))
     return attach(rivalled, holders.where(F.col("songs") > 1), "lookup_key", "chunk", how="inner")

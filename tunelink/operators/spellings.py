@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tunelink.functions.writers import writer_credits
 from tunelink.operators.cleaning import song_rows
-from tunelink.scaling.joins import attach
+from tunelink.scaling.joins import attach, salted_join
 from tunelink.scaling.scratch import materialize
 from tunelink.scaling.similarity import one_edit_pairs
 from tunelink.scaling.sizing import spread
+from tunelink.scaling.totals import SET_DIGEST, set_digest
 
 SHORTEST_COMPARED_NAME = 6
 
@@ -21,8 +22,9 @@ def spelling_variants(catalogue: DataFrame) -> DataFrame:
     so a code with a huge list of credits is not expanded once for each of them.
     """
     name = F.explode(writer_credits("song_writers")).alias("name")
-    credits = materialize(song_rows(catalogue).select("song_code", name).distinct())
-    twins = materialize(_near_twins(credits))
+    all_credits = materialize(song_rows(catalogue).select("song_code", name).distinct())
+    counted = _without_copies(all_credits)
+    twins, credits = materialize(_near_twins(counted)), counted.select("song_code", "name")
     in_order = F.col("name") < F.col("twin")
     return twins.join(_shared_cowriters(twins, credits), ["name", "twin"]).select(
         F.least("name", "twin").alias("name_a"),
@@ -33,14 +35,25 @@ def spelling_variants(catalogue: DataFrame) -> DataFrame:
     )
 
 
+def _without_copies(credits: DataFrame) -> DataFrame:
+    """The credits of one code per set of credits, with that set's ``size`` and its ``copies``."""
+    originals = (
+        credits.groupBy("song_code")
+        .agg(*set_digest("name"))
+        .groupBy(*SET_DIGEST)
+        .agg(F.min("song_code").alias("song_code"), F.count("*").alias("copies"))
+        .select("song_code", "size", "copies")
+    )
+    return materialize(attach(credits, originals, "song_code", how="inner"))
+
+
 def _near_twins(credits: DataFrame) -> DataFrame:
     """Each pair of near names once, with the one that has fewer co-writers to list as ``name``."""
-    sizes = credits.groupBy("song_code").agg(F.count("*").alias("size"))
     names = materialize(
-        attach(credits.where(F.length("name") >= SHORTEST_COMPARED_NAME), sizes, "song_code")
+        credits.where(F.length("name") >= SHORTEST_COMPARED_NAME)
         .groupBy("name")
         .agg(
-            F.count("*").alias("songs"),
+            F.sum("copies").alias("songs"),
             F.sum("size").alias("reach"),
             F.max(F.struct("size", "song_code")).alias("home"),
         )
@@ -64,8 +77,8 @@ def _shared_cowriters(twins: DataFrame, credits: DataFrame) -> DataFrame:
         (F.col("home") == F.col("twin_home")).alias("same_home"),
     )
     away = materialize(_cowriters_away_from_home(twins, credits))
-    at_home = pairs.where(~F.col("same_home")).join(_as_cowriters(credits), "song_code")
-    of_name = pairs.join(away, "name").unionByName(at_home)
+    at_home = _with_cowriters(pairs.where(~F.col("same_home")), credits, "name", "twin")
+    of_name = salted_join(pairs, away, "name", ["twin"], ["cowriter"]).unionByName(at_home)
     of_name = of_name.where(~F.col("cowriter").isin(F.col("name"), F.col("twin")))
 
     twin_away = away.toDF("twin", "cowriter").withColumn("met_away", F.lit(True))
@@ -88,14 +101,11 @@ def _shared_cowriters(twins: DataFrame, credits: DataFrame) -> DataFrame:
 def _cowriters_away_from_home(twins: DataFrame, credits: DataFrame) -> DataFrame:
     """Each name of ``twins`` with everyone who is credited in one of its songs but its home."""
     homes = twins.select("name", "home").union(twins.select("twin", "twin_home")).distinct()
-    return (
-        attach(credits, homes, "name", how="inner")
-        .where(F.col("song_code") != F.col("home.song_code"))
-        .join(_as_cowriters(credits), "song_code")
-        .select("name", "cowriter")
-        .distinct()
-    )
+    listed = attach(credits, homes, "name", how="inner")
+    away = materialize(listed.where(F.col("song_code") != F.col("home.song_code")).drop("home"))
+    return _with_cowriters(away, credits, "name").select("name", "cowriter").distinct()
 
 
-def _as_cowriters(credits: DataFrame) -> DataFrame:
-    return credits.withColumnRenamed("name", "cowriter")
+def _with_cowriters(rows: DataFrame, credits: DataFrame, *identity: str) -> DataFrame:
+    cowriters = credits.withColumnRenamed("name", "cowriter")
+    return salted_join(rows, cowriters, "song_code", identity, ["cowriter"])

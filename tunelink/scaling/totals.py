@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+SET_DIGEST = ("size", "fingerprint", "second_fingerprint")
+
 
 def grand_total(table: DataFrame, column: str) -> Column:
     """The sum of a column over a whole table, as a scalar subquery."""
@@ -19,6 +21,12 @@ def total(column: Column | str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0))
 
 
+def set_digest(column: str) -> list[Column]:
+    """The aggregates ``SET_DIGEST``, which tell groups of distinct values apart by 128 bits."""
+    digest = F.count("*"), F.bit_xor(F.xxhash64(column)), F.bit_xor(F.xxhash64(F.lit(1), column))
+    return [part.alias(name) for part, name in zip(digest, SET_DIGEST)]
+
+
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
     """A table of a few rows. They are handed over as Arrow data, which needs no Python workers."""
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
