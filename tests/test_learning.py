@@ -1,16 +1,19 @@
 """Learned queries, judged on labels that they have not seen."""
 
-from collections import defaultdict
-from math import prod
+import random
+from collections import Counter, defaultdict
+from math import ceil, log1p, prod, sqrt
 from statistics import mean
 
 import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, input_table, rows_of, run_sql, table_of, write_tables
+from tunelink import SongIndex, best_matches, best_of_candidates
+from tunelink.learning import blocking
 from tunelink.learning.features import candidate_evidence
 from tunelink.learning.ranking import MatchModel, probable_songs
-from tunelink.learning.retrieval import MOST_SONGS_OF_DISTINCTIVE_TERM, suggest_songs
+from tunelink.learning.retrieval import suggest_songs, with_terms
 from tunelink.plans import learning
 from tunelink.plans.learning_sql import (
     AGREEMENTS,
@@ -21,6 +24,8 @@ from tunelink.plans.learning_sql import (
 )
 from tunelink.sources.tables import DataFolder
 
+ASKED = "record_id string, input_title string, input_writers string"
+
 
 @pytest.fixture(params=["learnable_dir", "medium_dir"])
 def labelled_dir(request):
@@ -100,11 +105,11 @@ def test_retrieval_suggests_the_right_song_for_most_unmatched_records(spark, lab
 
 
 def test_retrieval_copes_with_missing_cells_and_with_common_terms(spark):
-    crowd = range(100, 100 + 2 * MOST_SONGS_OF_DISTINCTIVE_TERM)
+    crowd = range(100, 140)
     songs = [(f"{code}", f"INTRO {code} THEME", None) for code in crowd]
     songs += [("1", "NIGHT RAIN", None), ("1", "NIGHT RAIN", None), ("2", None, "VOSK J"), (None,)]
     asked = [("a", "Night Ruin", None), ("b", None, "Jo Vosk"), ("c", "Theme", ""), ("d", "", "")]
-    records = table_of(spark, "record_id string, input_title string, input_writers string", asked)
+    records = table_of(spark, ASKED, asked)
     found = suggest_songs(records, input_table(spark, "song_catalogue", songs), count=2)
     assert sorted(row[:3] for row in found.collect()) == [
         ("a", 1, "1"),
@@ -114,6 +119,101 @@ def test_retrieval_copes_with_missing_cells_and_with_common_terms(spark):
     ]
 
 
+@pytest.mark.parametrize("songs_per_surname", [20, 21, 2000])
+def test_song_by_both_writers_ranks_first_however_common_they_are(spark, songs_per_surname):
+    songs = [
+        (f"{surname}{number}", "NIGHT RAIN", f"{surname} {number}")
+        for surname in ("SMITH", "JONES")
+        for number in range(songs_per_surname)
+    ]
+    catalogue = input_table(
+        spark, "song_catalogue", [*songs, ("Z", "NIGHT RAIN", "SMITH J/JONES A")]
+    )
+    asked = table_of(spark, ASKED, [("r", "Night Rain", "John Smith,Ann Jones")])
+    assert min(suggest_songs(asked, catalogue).collect()).song_code == "Z"
+
+
+def test_retrieval_equals_scoring_every_song(spark, as_if_large):
+    chance, words = random.Random(1), [letter * 3 + "O" for letter in "ABCDEFGHIJKLMN"]
+
+    def text():
+        return " ".join(chance.choices(words, range(len(words), 0, -1), k=chance.randint(0, 3)))
+
+    songs = [(f"{chance.randrange(350)}", text(), text()) for _ in range(500)]
+    asked = [(f"{number}", text(), text()) for number in range(120)]
+
+    def term_sets(rows):
+        described = with_terms(
+            table_of(spark, ASKED, rows), "input_title", "input_writers", "terms"
+        )
+        return {row[1:3]: set(row.terms) for row in described.collect()}
+
+    song_terms, asked_terms, expected = term_sets(songs), term_sets(asked), []
+    holders = Counter(term for terms in song_terms.values() for term in terms)
+    weight = {term: ceil(log1p(len(song_terms) / n) ** 2 * 10_000) for term, n in holders.items()}
+    for record_id, *texts in asked:
+        scores = Counter()
+        for code, title, writers in songs:
+            if shared := asked_terms[*texts] & (own := song_terms[title, writers]):
+                scores[code] = max(scores[code], sum(map(weight.get, shared)) / sqrt(len(own)))
+        best = sorted(scores, key=lambda code: (-scores[code], code))[:5]
+        expected += [(record_id, rank, code, scores[code]) for rank, code in enumerate(best, 1)]
+    found = suggest_songs(
+        table_of(spark, ASKED, asked), input_table(spark, "song_catalogue", songs)
+    )
+    assert_same_rows(rows_of(found), expected)
+
+
+@pytest.fixture
+def performed(spark):
+    """Three records that name a song's writer, and five that name only acts."""
+    acts = ["U2", "Кино", "Elks,Owls", "U96", "Ария", "КИНО", "Bats, Owls", None]
+    records = [(n, f"{n}", "Kiss", "Ann Lee" if n < 3 else None, act) for n, act in enumerate(acts)]
+    return (
+        input_table(spark, "input_records", records),
+        input_table(spark, "lookup_keys", [("KIS", "1", "LEE"), ("KIS", "1", "VOSK")]),
+        input_table(spark, "song_catalogue", [("1", "KISS", "LEE A")]),
+    )
+
+
+def test_evidence_uses_every_act_and_lookup_row_and_keeps_acts_apart(performed):
+    rows = sorted(candidate_evidence(*performed).collect())
+    assert [row.votes for row in rows] == [0, 0, 0, 0, 0, 1, 1, 0]
+    assert rows[0].lookup_names_found == 0.5
+
+
+def test_blocking_uses_every_act_and_keeps_acts_apart(performed):
+    records, lookup, catalogue = performed
+    index = SongIndex.build(lookup, catalogue)
+    songs = blocking.song_traits(catalogue, index, best_matches(records, index))
+    pairs = blocking.blocked_candidates(blocking.record_traits(records), songs, ["act"])
+    assert sorted(rows_of(pairs)) == [(record_id, "1") for record_id in "01256"]
+
+
+def test_best_song_is_picked_among_the_callers_own_candidates(spark):
+    records = [
+        (1, "a", "Kiss", "X Y"),
+        (2, " a", "Other", "Jo Vosk"),
+        (3, "b", "Kiss"),
+        (4, "c", "Kiss"),
+    ]
+    songs = [("1", "Kiss", "LEE A"), ("2", "Kiss", "VOSK J"), ("3", "Other", "VOSK J")]
+    pairs = [("a", "1"), ("a", "2"), ("a", "2"), ("b", "2"), ("b", "1"), ("c", "9"), ("d", "1")]
+    matches = best_of_candidates(
+        input_table(spark, "input_records", records),
+        table_of(spark, "record_id string, song_code string", pairs),
+        input_table(spark, "song_catalogue", songs),
+    )
+    found = sorted(rows_of(matches.select("record_id", "line_no", "song_code", "similarity")))
+    assert found == [("a", 2, "2", 10499), ("b", 3, "1", 0), ("c", 4, None, 0)]
+
+
+def test_matching_over_learned_candidates_beats_the_lookup(spark, medium_dir):
+    right = exact(RIGHT_HELD_OUT_SONGS, medium_dir)
+    matches = learning.learned_blocking_matches(spark, medium_dir).select("record_id", "song_code")
+    assert recall(rows_of(matches), right) > recall(exact(RULE_CODES, medium_dir), right)
+
+
 def test_blocking_rules_reach_more_than_the_lookup_within_their_budget(spark, labelled_dir):
     right = exact(RIGHT_HELD_OUT_SONGS, labelled_dir)
     last_step = max(learning.learned_blocking_rules(spark, labelled_dir).collect())

@@ -83,3 +83,9 @@ def name_words(writers: Column) -> Column:
     """
     letters = F.regexp_replace(F.upper(repair_text(writers)), f"[^-{ascii_uppercase} ,;/.&]", "")
     return F.array_distinct(F.regexp_extract_all(letters, F.lit("[A-Z]{3,}"), 0))
+
+
+@column_function
+def performing_acts(performers: Column) -> Column:
+    """The distinct comma-separated acts, in upper case. Digits and all alphabets are kept."""
+    return _distinct_pieces(F.trim(F.upper(repair_text(performers))), " *, *")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tunelink.functions.codes import short_code
 from tunelink.functions.columns import single_bit
 from tunelink.functions.titles import plain_title
-from tunelink.functions.writers import clean_writers, name_words
+from tunelink.functions.writers import name_words, performing_acts
 from tunelink.operators.cleaning import SONG_COLUMNS, keyed_records, song_rows
 from tunelink.operators.index import SongIndex
 from tunelink.operators.matching import has_song, is_confirmed
@@ -23,7 +23,7 @@ from tunelink.scaling.scratch import materialize
 from tunelink.scaling.sizing import spread
 from tunelink.scaling.totals import local_table
 
-# The rules to choose from. "writer" stands for any one word of the writers' names.
+# The rules to choose from. "writer" is any one word of the writers' names, "act" any one act.
 RULES = (
     "title_key",
     "whole_title",
@@ -119,7 +119,7 @@ def _traits(title: str, writers: str) -> list[Column]:
     return [
         F.replace(plain_title(title), F.lit(" ")).alias("letters"),
         name_words(writers).alias("names"),
-        F.trim(F.substring_index(clean_writers("input_performers"), ",", 1)).alias("first_act"),
+        performing_acts("input_performers").alias("acts"),
     ]
 
 
@@ -132,22 +132,26 @@ def _keys(described: DataFrame, rules: Sequence[str]) -> DataFrame:
         "title_end": F.right("letters", F.lit(8)),
         "first_letters": F.left("letters", F.lit(3)),
         "last_letters": F.right("letters", F.lit(3)),
-        "act": F.col("first_act"),
     }
 
     def block(rule: str) -> Column:
         parts = rule.split("+")
-        # A row is repeated for each writer, and once without one for the rules that name none.
-        applies = F.lit(True) if "writer" in parts else F.col("writer").isNull()
+        # A row is repeated for each writer and act, and without one for the rules that name none.
+        applies = F.lit(True)
+        for unused in sorted({"writer", "act"}.difference(parts)):
+            applies &= F.col(unused).isNull()
         for part in parts:
             applies &= F.col(part) != ""
         return F.when(applies, F.xxhash64(F.lit(rule), *parts))
 
-    writers = F.array_append(F.coalesce("names", F.array()), F.lit(None).cast("string"))
+    def each_and_none(values: str) -> Column:
+        return F.explode(F.array_append(F.coalesce(values, F.array()), F.lit(None).cast("string")))
+
     blocks = F.posexplode(F.array(*map(block, rules))).alias("rule", "block")
     return (
         described.withColumns(traits)
-        .withColumn("writer", F.explode(writers))
+        .withColumn("writer", each_and_none("names"))
+        .withColumn("act", each_and_none("acts"))
         .select(*described.columns, blocks)
         .where(F.col("block").isNotNull())
     )

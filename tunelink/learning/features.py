@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tunelink.functions.codes import usage_number
 from tunelink.functions.scores import score_level
-from tunelink.functions.writers import clean_writers, name_words
+from tunelink.functions.writers import name_words, performing_acts
 from tunelink.operators.cleaning import keyed_records, lookup_entries
 from tunelink.operators.index import SongIndex, listed_songs
 from tunelink.operators.matching import has_song, scored_candidates
@@ -39,19 +39,21 @@ _VOUCHING_OVERLAP = 0.5
 
 def candidate_evidence(records: DataFrame, lookup: DataFrame, catalogue: DataFrame) -> DataFrame:
     """A written table of what speaks for each candidate song of each identifier."""
-    performers = F.col("input_performers")
-    act = F.when(performers != "", F.xxhash64(clean_writers("input_performers")))
     index = _annotated_index(lookup, catalogue)
     reported = F.regexp_count("input_writers", F.lit("[,;/]")) + 1
-    described = keyed_records(records).withColumns({"act": act, "reported_names": reported})
+    acts = performing_acts("input_performers")
+    described = keyed_records(records).withColumns({"acts": acts, "reported_names": reported})
     scored = scored_candidates(described, index)
     evidence = (F.max(value).alias(name) for name, value in _direct_evidence().items())
     pairs = (
         scored.withColumns({f"found_{names}": _names_found(names) for names in _NAME_SOURCES})
-        .groupBy("record_id", "song_code")
+        .withColumn("act", F.explode_outer("acts"))
+        .groupBy("record_id", "song_code", "act")
         .agg(F.min(score_level("similarity", "distance")).alias("level"), *evidence)
     )
-    return materialize(_with_act_votes(materialize(pairs)))
+    strongest = (F.max(name).alias(name) for name in (*_direct_evidence(), "overlap", "votes"))
+    over_acts = _with_act_votes(materialize(pairs)).groupBy("record_id", "song_code")
+    return materialize(over_acts.agg(F.min("level").alias("level"), *strongest))
 
 
 def weighed_features(evidence: DataFrame) -> DataFrame:
@@ -88,10 +90,11 @@ def _annotated_index(lookup: DataFrame, catalogue: DataFrame) -> SongIndex:
     notes = (
         lookup_entries(lookup)
         .where(has_song())
+        .withColumn("name", F.explode_outer(name_words("lookup_writers")))
         .groupBy("lookup_key", "song_code")
         .agg(
             F.max(usage_number("usage_count")).alias("usage_count"),
-            name_words(F.max("lookup_writers")).alias("lookup_names"),
+            F.sort_array(F.collect_set("name")).alias("lookup_names"),
         )
     )
     listed = listed_songs(lookup, catalogue)
@@ -116,12 +119,11 @@ def _direct_evidence() -> dict[str, Column]:
         "not_contradicted": 1 - _flag(contradicted),
         "title_agrees": _flag(F.upper("input_title").startswith(F.upper("song_title"))),
         "uses": has_song().cast("long") + F.coalesce("usage_count", F.lit(0)),
-        "act": F.col("act"),
     }
 
 
 def _with_act_votes(pairs: DataFrame) -> DataFrame:
-    """Add how many other identifiers with the same performers vouch for the song."""
+    """Add how many other identifiers with the same act vouch for the song."""
     pairs = pairs.withColumn("overlap", F.greatest("catalogue_names_found", "lookup_names_found"))
     vouches = (F.col("overlap") >= _VOUCHING_OVERLAP) & F.col("act").isNotNull()
     votes = pairs.where(vouches).groupBy("song_code", "act").agg(F.count("*").alias("votes"))
