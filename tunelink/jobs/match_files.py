@@ -18,12 +18,14 @@ def match_files(
     output_path: str,
     single_file: bool = False,
     infer_types: bool = False,
+    flags: bool = False,
 ) -> DataFrame:
     """Read four tab-separated inputs, run ``match_and_compare`` and write its rows in their order.
 
     The output is a folder of tab-separated files with a header, or of one file if ``single_file``
     is set, and replaces any earlier output. An input that lacks a required column stops the job
-    before anything is written. Returns the rows that the output holds.
+    before anything is written. ``flags`` adds two columns that hold "1" where the key, and where
+    the song, agrees with the known answer. Returns the rows that the output holds.
     """
     output = Location(spark, output_path)
     for path in (records_path, lookup_path, catalogue_path, answers_path):
@@ -34,5 +36,6 @@ def match_files(
         read_tsv(spark, lookup_path, layouts.LOOKUP, infer_types),
         read_tsv(spark, catalogue_path, layouts.CATALOGUE, infer_types),
         read_tsv(spark, answers_path, layouts.ANSWERS, infer_types),
+        flags,
     )
     return write_tsv(result, output_path, order_by=["line_no"], single_file=single_file)

@@ -31,13 +31,16 @@ def approx_similar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_key_prefilter(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, saved_dir: str | None = None
 ) -> DataFrame:
     """Screen the title keys against a compact summary of the lookup that rejects no known key.
 
-    The summary is saved as ``key_summary``; pass it to ``screen_keys`` for later deliveries.
+    The summary is saved as ``key_summary``. With ``saved_dir``, the one saved there is used.
     """
     inputs = Inputs(spark, data_dir)
-    path = f"{output_dir or scratch_folder(spark)}/key_summary"
-    summary = replace_table(sketches.summarize_keys(inputs.lookup), path)
+    if saved_dir:
+        summary = spark.read.parquet(f"{saved_dir}/key_summary")
+    else:
+        path = f"{output_dir or scratch_folder(spark)}/key_summary"
+        summary = replace_table(sketches.summarize_keys(inputs.lookup), path)
     return sketches.screen_keys(records_per_key(inputs.records), summary)

@@ -50,10 +50,13 @@ def read_tsv(
         F.input_file_block_start().alias("split"),
         F.monotonically_increasing_id().alias("row"),
     )
+    if len(files) > 1:
+        file_numbers = local_table(spark, enumerate(files), "file_no int, file string")
+        placed = placed.join(file_numbers, "file", "left")
+    else:
+        placed = placed.withColumn("file_no", F.lit(0))
     line_no = F.struct("file_no", "split", "row").alias("line_no")
-    file_numbers = local_table(spark, enumerate(files), "file_no int, file string")
-    rows = placed.join(file_numbers, "file", "left").select(line_no, *layout.columns)
-    return layout.as_loaded(rows)
+    return layout.as_loaded(placed.select(line_no, *layout.columns))
 
 
 def write_tsv(
