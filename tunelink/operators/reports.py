@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunelink.functions.columns import single_bit
 from tunelink.functions.writers import clean_writers, writer_chunks, writer_credits, writer_names
 from tunelink.operators.matching import OUTCOMES, has_song, is_confirmed
 from tunelink.scaling.joins import attach
@@ -63,15 +64,27 @@ def unknown_key_backlog(matches: DataFrame) -> DataFrame:
 
 
 def number_in_input_order(matches: DataFrame, records: DataFrame) -> DataFrame:
-    """Give each match its winning record's place in the input, and its own among the matches."""
-    winners = matches.select("record_id", "line_no", "song_code", F.lit(1).alias("is_match"))
-    lines = records.select("line_no", F.lit(0).alias("is_match"))
-    numbered = running_totals(
-        winners.unionByName(lines, allowMissingColumns=True),
-        order=["line_no", "is_match"],
-        amounts={"input_position": 1 - F.col("is_match"), "output_position": F.col("is_match")},
+    """Give each match its winning record's place in the input, and its own among the matches.
+
+    Lines are carried as bits, one word for 64 line numbers, and only those words are summed up.
+    """
+    winners = materialize(matches.select("record_id", "line_no", "song_code"))
+    stretch, bit = F.shiftright("line_no", 6).alias("stretch"), single_bit("line_no")
+    sides = ("input", "output")
+    words = materialize(
+        records.select(stretch, bit.alias("input"), F.lit(0).alias("output"))
+        .union(winners.select(stretch, F.lit(0), bit))
+        .groupBy("stretch")
+        .agg(*(F.bit_or(side).alias(side) for side in sides))
     )
-    return numbered.where(F.col("is_match") == 1).drop("is_match")
+    through = running_totals(words, ["stretch"], {f"{it}_total": F.bit_count(it) for it in sides})
+
+    def position(side: str) -> Column:
+        own_and_later = F.call_function("shiftrightunsigned", F.col(side), F.pmod("line_no", 64))
+        return (F.col(f"{side}_total") - F.bit_count(own_and_later) + 1).alias(f"{side}_position")
+
+    placed = winners.select("*", stretch).join(through, "stretch")
+    return placed.select(*winners.columns, *map(position, sides))
 
 
 def song_usage(matches: DataFrame) -> DataFrame:
