@@ -34,7 +34,9 @@ CLASHING_NAMES = (
 
 def words(seed, count, language="aa"):
     chance = random.Random(seed)
-    return ["".join(chance.choices(SYLLABLES[language], k=chance.randint(1, 4))) for _ in range(count)]
+    return [
+        "".join(chance.choices(SYLLABLES[language], k=chance.randint(1, 4))) for _ in range(count)
+    ]
 
 
 def prose(seed, count, language="aa"):
@@ -54,7 +56,14 @@ def with_clashing_columns(table):
 
 def odd_documents(spark):
     """Null, empty and blank texts, a very long one, a repeated row, a null id and extra columns."""
-    rows = [(0, None), (1, ""), (2, " \n\t"), (3, prose(0, 150_000)), (4, "kari to"), (4, "kari to")]
+    rows = [
+        (0, None),
+        (1, ""),
+        (2, " \n\t"),
+        (3, prose(0, 150_000)),
+        (4, "kari to"),
+        (4, "kari to"),
+    ]
     return with_clashing_columns(documents(spark, [*rows, (None, "sen \x00 😀 naki")]))
 
 

@@ -57,7 +57,9 @@ def test_sets_at_the_threshold_share_as_many_signatures_as_promised(similarity):
         differing = int(common / similarity) - common
         own = chance.choice([0, differing // 2, chance.randint(0, differing)])
         elements = [f"{trial}-{number}" for number in range(common + differing)]
-        (sets,) = scheme.shingle_sets([" ".join(elements[: own + common]), " ".join(elements[own:])])
+        (sets,) = scheme.shingle_sets(
+            [" ".join(elements[: own + common]), " ".join(elements[own:])]
+        )
         signed = scheme.sign(sets)
         lists = np.split(signed.signatures, np.cumsum(signed.signatures_per_entry)[:-1])
         entries, first = list(zip(map(set, lists), signed.needed)), signed.entries_per_set[0]
@@ -68,7 +70,9 @@ def test_sets_at_the_threshold_share_as_many_signatures_as_promised(similarity):
         )
 
 
-def test_components_equal_brute_force_when_blocks_are_tiny(spark, tangled, as_if_large, monkeypatch):
+def test_components_equal_brute_force_when_blocks_are_tiny(
+    spark, tangled, as_if_large, monkeypatch
+):
     monkeypatch.setattr(linking, "BLOCK_SETS", 8)
     found = similarity_components(documents(spark, tangled).coalesce(2))
     assert sorted(rows_of(found)) == [row[:3] for row in brute_force(tangled)]

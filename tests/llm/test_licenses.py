@@ -26,7 +26,10 @@ def test_bands_guarantee_a_collision_for_every_template(scanner):
 
 
 def test_every_notice_is_told_from_its_relatives_wherever_it_stands(scanner):
-    texts = [f"{prose(n, 3 * n)}\n# {text.upper()}\n{prose(n, n % 5)}" for n, (_, text) in enumerate(NOTICES)]
+    texts = [
+        f"{prose(n, 3 * n)}\n# {text.upper()}\n{prose(n, n % 5)}"
+        for n, (_, text) in enumerate(NOTICES)
+    ]
     licenses, _ = scanner.scan_texts(texts)
     assert licenses == [[name] for name, _ in NOTICES]
 
@@ -46,7 +49,9 @@ def test_matches_equal_brute_force_around_the_threshold():
     for number in range(300):
         quoted = chance.choice(templates)[1].split()
         quoted = [word if chance.random() > 0.06 else "changed" for word in quoted]
-        texts.append(" ".join([*words(number, chance.randrange(200)), *quoted, *words(0, number % 7)]))
+        texts.append(
+            " ".join([*words(number, chance.randrange(200)), *quoted, *words(0, number % 7)])
+        )
 
     def holds(text, template, level):
         own, wanted = shingles(text), set(shingles(template))
@@ -54,7 +59,11 @@ def test_matches_equal_brute_force_around_the_threshold():
         return any(5 * len(wanted.intersection(window)) >= 4 * len(wanted) for window in windows)
 
     expected = [
-        [name for (name, wording), level in zip(templates, scanner.levels) if holds(text, wording, level)]
+        [
+            name
+            for (name, wording), level in zip(templates, scanner.levels)
+            if holds(text, wording, level)
+        ]
         for text in texts
     ]
     assert 100 < sum(map(bool, expected)) < 270

@@ -2,6 +2,8 @@
 
 import html
 import re
+import zlib
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import write_corpus
 from tests.support import rows_of
 from tunelink.llm import queries
+from tunelink.llm.__main__ import main
 
 CLASSIFIED = "doc_id bigint, held_out boolean, score double, predicted int"
 LEADING_COLUMNS = {
@@ -60,7 +63,9 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(
     for name in ("documents", "labels"):
         blinded = spark.read.parquet(f"{medium_dir}/{name}.parquet")
         if name == table:
-            blinded = blinded.withColumn(label, F.when(~F.col("doc_id").isin(*held_out), F.col(label)))
+            blinded = blinded.withColumn(
+                label, F.when(~F.col("doc_id").isin(*held_out), F.col(label))
+            )
         blinded.write.parquet(f"{tmp_path}/{name}.parquet")
     again = sorted(query(spark, str(tmp_path)).collect())
     assert [row.score for row in again] == pytest.approx([row.score for row in rows])
@@ -71,7 +76,9 @@ def test_page_texts_are_the_articles(spark, small_dir):
         page_id: re.search("(?s)<article>(.*)</article>", markup)[1]
         for page_id, markup in column_of(small_dir, "pages", "html").items()
     }
-    expected = {n: " ".join(html.unescape(re.sub("<.*?>", " ", a)).split()) for n, a in articles.items()}
+    expected = {
+        n: " ".join(html.unescape(re.sub("<.*?>", " ", a)).split()) for n, a in articles.items()
+    }
     assert dict(rows_of(queries.page_texts(spark, small_dir).select("page_id", "text"))) == expected
 
 
@@ -80,3 +87,21 @@ def test_licensed_documents_are_those_with_a_notice(spark, medium_dir):
     expected = {n for n, text in texts.items() if re.search("(?i)sed under|rights reserved", text)}
     found = queries.document_licenses(spark, medium_dir).where(F.size("licenses") > 0)
     assert {row.doc_id for row in found.collect()} == expected != set()
+
+
+def test_language_model_counts_only_the_training_documents(spark, small_dir):
+    texts = column_of(small_dir, "documents", "text")
+    tokens = {doc_id: [*text.encode().lower().split(), "end"] for doc_id, text in texts.items()}
+    held_out = {doc_id for doc_id in texts if zlib.crc32(b"%d" % doc_id) % 7 == 2}
+    counts = Counter(token for doc_id in texts.keys() - held_out for token in tokens[doc_id])
+    expected = [
+        (doc_id, doc_id in held_out, len(own), sum(map(counts.__contains__, own)), counts.total())
+        for doc_id, own in sorted(tokens.items())
+    ]
+    rows = sorted(rows_of(queries.language_model_scores(spark, small_dir)))
+    assert [row[:5] for row in rows] == expected
+
+
+def test_command_line_writes_the_result(spark, small_dir, tmp_path):
+    main(["benchmark_contamination", small_dir, "--output", f"{tmp_path}/out"])
+    assert pq.read_table(tmp_path / "out").column_names == ["doc_id", "item_id", "containment"]

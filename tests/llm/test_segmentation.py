@@ -1,4 +1,4 @@
-"""Sampled segmentations follow the distribution that listing all of them gives, and decode again."""
+"""Sampled segmentations follow the exact distribution, and decode to their texts."""
 
 import math
 import os
@@ -21,7 +21,9 @@ ALPHA = 0.1
 
 @pytest.fixture(scope="module")
 def processor(tokenizer_dir):
-    return sentencepiece.SentencePieceProcessor(model_file=os.path.join(tokenizer_dir, DEFAULT_MODEL))
+    return sentencepiece.SentencePieceProcessor(
+        model_file=os.path.join(tokenizer_dir, DEFAULT_MODEL)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +35,9 @@ def draw(vocabulary, texts, samples):
     """For each text, its samples as pieces, log probability and log inclusion probability."""
     keys = pa.array(np.random.default_rng(0).integers(-(2**63), 2**63, len(texts)))
     numbers = pa.array(range(len(texts)))
-    of_text, _, pieces, _, *scores, _ = sample_texts(vocabulary, samples, ALPHA, texts, keys, numbers)
+    of_text, _, pieces, _, *scores, _ = sample_texts(
+        vocabulary, samples, ALPHA, texts, keys, numbers
+    )
     drawn = defaultdict(list)
     for text, *sample in zip(of_text.to_pylist(), map(tuple, pieces.to_pylist()), *scores):
         drawn[text].append(sample)

@@ -8,7 +8,7 @@ is tuned for each pair of partitions from their bounds.
 Suppose a document holds the share t of an item's shingles, and take the least hash among those.
 It lies within the first (1 - t) * size + 1 hashes of the item for certain. It lies outside the
 first share f of the document's hashes with a probability of at most (1 - f) ** (t * size), and f is
-chosen to keep that below ``miss_rate``. Every candidate is then verified on the shingles themselves.
+chosen to keep that below ``miss_rate``. Every candidate is then verified on the actual shingles.
 """
 
 from fractions import Fraction
@@ -56,7 +56,7 @@ def drop_contaminated(
     id_column: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, in which ``find_contamination`` finds nothing."""
+    """The rows, with all their columns, in which ``find_contamination`` finds nothing."""
     found = _verified(docs, items, containment, width, miss_rate, id_column, text)
     tainted = measured_side(found.select("id", "text_key").distinct())
     return matching_rows(docs, tainted, id_column, text, "left_anti")

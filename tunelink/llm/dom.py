@@ -195,7 +195,7 @@ class Page:
         tree, furniture = self.tree, set(self._declared)
         for node in range(len(tree.labels)):
             if tree.tag(node) in ("h1", "main"):
-                furniture -= {above for above in tree.ancestry(node) if tree.tag(above) in _WRAPPERS}
+                furniture -= {it for it in tree.ancestry(node) if tree.tag(it) in _WRAPPERS}
         for node, parent in enumerate(tree.parents):
             if parent in furniture:
                 furniture.add(node)

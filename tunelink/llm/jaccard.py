@@ -192,7 +192,8 @@ def _deal_signatures(scheme: PartEnum, shards: int, texts: Sequence[str]) -> Col
     first, lengths = runs(signatures)
     common = lengths >= 2 * CROWD
     surplus = ranges(first[common] + CROWD, lengths[common] - CROWD)
-    numbers, keys, values = deal(np.delete(signatures, surplus), np.delete(entries, surplus), shards)
+    staying = np.delete(signatures, surplus), np.delete(entries, surplus)
+    numbers, keys, values = deal(*staying, shards)
     _, more_keys, more_values = deal(signatures[surplus], entries[surplus], 1)
     elsewhere = [int(entries.sum()) % shards] * len(more_keys)
     return numbers + elsewhere, keys + more_keys, values + more_values

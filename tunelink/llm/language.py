@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelink.llm.arrays import list_array, offsets_of, owners_of, ranges, row_sums, runs
-from tunelink.llm.tasks import Columns, map_texts, with_text_columns
+from tunelink.llm.tasks import COUNTING_BYTES, Columns, map_texts, with_text_columns
 from tunelink.llm.training import SampleBound, labelled_sample
 from tunelink.llm.words import SEPARATOR, Words, letters, map_characters
 
@@ -156,7 +156,7 @@ class LanguageIdentifier:
         examples = labelled_sample(docs, docs, label, sample)
         fields = "language string, cell int, n long"
         counted = (
-            map_texts(examples, _count_cells, fields, "text", "label", chunk_bytes=2 << 20)
+            map_texts(examples, _count_cells, fields, "text", "label", chunk_bytes=COUNTING_BYTES)
             .groupBy("language", "cell")
             .agg(F.sum("n").alias("n"))
             .toArrow()

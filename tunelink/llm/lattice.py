@@ -20,6 +20,8 @@ _FALLBACK_PENALTY = 10.0
 # The first bytes from which UTF-8 characters have two, three and four bytes.
 _LEAD_BYTES = (0xC0, 0xE0, 0xF0)
 
+Matches = list[tuple[int, np.ndarray, np.ndarray]]
+
 
 def _binary_array(data: np.ndarray | pa.Buffer, offsets: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
@@ -98,9 +100,10 @@ class Vocabulary:
         """The texts of rows of pieces. Control pieces add nothing, and broken UTF-8 is replaced."""
         spelled = self.surfaces.take(pieces)
         rows = _binary_array(spelled.buffers()[2], _offsets(spelled)[offsets_of(counts)])
-        return [row.decode("utf-8", "replace").removeprefix(self.prefix) for row in rows.to_pylist()]
+        texts = (row.decode("utf-8", "replace") for row in rows.to_pylist())
+        return [text.removeprefix(self.prefix) for text in texts]
 
-    def matches(self, data: np.ndarray, room: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    def matches(self, data: np.ndarray, room: np.ndarray) -> Matches:
         """The length, start and id of every piece that fits in the ``room`` left at its start.
 
         A character without a piece of its own is spelled in bytes.
@@ -148,12 +151,13 @@ class Lattice:
         self._connect(vocabulary.matches(different, room), room)
         self._weigh(alpha * vocabulary.log_probabilities[self.piece], room)
 
-    def _connect(self, matches: list[tuple[int, np.ndarray, np.ndarray]], room: np.ndarray) -> None:
+    def _connect(self, matches: Matches, room: np.ndarray) -> None:
         """Store the edges by the room that is left at their node, then by node, longest first."""
         self._degree = np.zeros(len(room), np.int32)
         for _, starts, _ in matches:
             self._degree[starts] += 1
-        self._by_room = np.argsort(room.astype(np.min_scalar_type(room.max(initial=0))), stable=True)
+        narrowest = np.min_scalar_type(room.max(initial=0))
+        self._by_room = np.argsort(room.astype(narrowest), stable=True)
         self._first = np.empty(len(room), np.int64)
         self._first[self._by_room] = np.cumsum(self._degree[self._by_room])
         self.piece, self.length, self._target = np.empty((3, self._degree.sum()), np.int32)

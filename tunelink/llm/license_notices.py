@@ -59,7 +59,7 @@ _GNU_HEADER = (
 
 NOTICES = (
     *_HEADERS.items(),
-    *((spdx, _GNU_HEADER.format(*name.split(","))) for spdx, name in _NAMES.items() if "GPL" in spdx),
+    *((spdx, _GNU_HEADER.format(*_NAMES[spdx].split(","))) for spdx in _NAMES if "GPL" in spdx),
     *((spdx, f"Licensed under {name}.") for spdx, name in _NAMES.items()),
     *((spdx, f"Released under {name}.") for spdx, name in _NAMES.items()),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in sorted({*_HEADERS, *_NAMES})),

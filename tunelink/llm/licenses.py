@@ -61,6 +61,23 @@ class Banding:
         return keys
 
 
+class BandTable:
+    """The templates under their band keys, of which ``keys`` has a row for each template."""
+
+    def __init__(self, keys: np.ndarray, templates: np.ndarray):
+        order = np.argsort(keys, axis=None)
+        self._keys, self._templates = keys.ravel()[order], templates[order // keys.shape[1]]
+
+    def collisions(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a row of ``keys`` and a template that have a key in common."""
+        screen = np.zeros(1 << _SCREEN_BITS, bool)
+        screen[self._keys >> 32 - _SCREEN_BITS] = True
+        cells = np.flatnonzero(screen.take(keys >> 32 - _SCREEN_BITS))
+        low, high = (self._keys.searchsorted(keys.flat[cells], side) for side in ("left", "right"))
+        rows = np.repeat(cells // keys.shape[1], high - low)
+        return rows, self._templates[ranges(low, high - low)]
+
+
 def _permuted(shingles: np.ndarray, group: int) -> np.ndarray:
     """The shingles under one group of permutations, as a row for each shingle."""
     seeds = mix(np.arange(_GROUP) + group * _GROUP)
@@ -119,7 +136,7 @@ class LicenseScanner:
             raise ValueError(f"there must be templates, each of at least {width} words")
         self._names, self._width = [name for name, _ in templates], width
         shingles, lengths = words.shingles(width)
-        owners = owners_of(lengths)
+        owners, starts = owners_of(lengths), offsets_of(lengths)[:-1]
         self._members, once = np.unique(combine(shingles, owners), return_index=True)
         self._sizes = np.bincount(owners[once])
         self._needed = np.ceil(np.round(self._sizes * containment, 9))
@@ -129,16 +146,14 @@ class LicenseScanner:
         unions = (_STRIDES_PER_WINDOW << self.levels) + self._sizes - self._needed
         self.least_similarities = self._needed / unions
         self.bandings: dict[int, Banding] = {}
-        self._index = {}
+        self._index: dict[tuple[int, int], BandTable] = {}
         for level in np.unique(self.levels).tolist():
             own = np.flatnonzero(self.levels == level)
             banding = Banding.for_similarity(self.least_similarities[own].min(), miss_rate)
             self.bandings[level] = banding
             for group in range(banding.groups):
-                min_hashes = np.minimum.reduceat(_permuted(shingles, group), offsets_of(lengths)[:-1])
-                keys = banding.keys(min_hashes[own])
-                order = np.argsort(keys, axis=None)
-                self._index[level, group] = keys.ravel()[order], own[order // keys.shape[1]]
+                min_hashes = np.minimum.reduceat(_permuted(shingles, group), starts)
+                self._index[level, group] = BandTable(banding.keys(min_hashes[own]), own)
 
     def scan(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add the sorted ``licenses`` of each whole text, and its ``notices`` in text order.
@@ -161,9 +176,10 @@ class LicenseScanner:
         windows, matches = Windows(counts, max(self.bandings)), set()
         for level, pairs in self._collisions(shingles, windows).items():
             window, template = np.divmod(distinct(np.concatenate(pairs)), len(self._names))
-            template, shared, first, last = self._verify(shingles, template, *windows.extent(level, window))
+            extents = windows.extent(level, window)
+            template, containment, first, last = self._verify(shingles, template, *extents)
             spans = words.span(first_words[first], first_words[last] + self._width - 1)
-            found = (words.texts[first_words[first]], template, shared / self._sizes[template], *spans)
+            found = (words.texts[first_words[first]], template, containment, *spans)
             matches.update(zip(*(column.tolist() for column in found)))
         notices = [[] for _ in texts]
         for text, own in groupby(sorted(matches), key=lambda match: match[0]):
@@ -175,27 +191,25 @@ class LicenseScanner:
         pairs = defaultdict(list)
         for group in range(max(banding.groups for banding in self.bandings.values())):
             levels = [level for level, banding in self.bandings.items() if group < banding.groups]
-            for level, hashes in zip(levels, windows.min_hashes(_permuted(shingles, group), levels)):
-                (known, templates), keys = self._index[level, group], self.bandings[level].keys(hashes)
-                screen = np.zeros(1 << _SCREEN_BITS, bool)
-                screen[known >> 32 - _SCREEN_BITS] = True
-                cells = np.flatnonzero(screen.take(keys >> 32 - _SCREEN_BITS))
-                low, high = (known.searchsorted(keys.flat[cells], side) for side in ("left", "right"))
-                window = np.repeat(cells // keys.shape[1], high - low)
-                pairs[level].append(window * len(self._names) + templates[ranges(low, high - low)])
+            min_hashes = windows.min_hashes(_permuted(shingles, group), levels)
+            for level, hashes in zip(levels, min_hashes):
+                keys = self.bandings[level].keys(hashes)
+                window, template = self._index[level, group].collisions(keys)
+                pairs[level].append(window * len(self._names) + template)
         return pairs
 
     def _verify(
         self, shingles: np.ndarray, templates: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     ) -> tuple[np.ndarray, ...]:
-        """For the pairs that match: the template, the shingles shared, the first and last of them."""
+        """For the pairs that match: the template, its containment, its first and last hit."""
         pair, positions = owners_of(lengths), ranges(starts, lengths)
         held, members = find(self._members, combine(shingles[positions], templates[pair]))
         pair, positions = pair[held], positions[held]
         shared = np.bincount(distinct(pair << 32 | members) >> 32, minlength=len(templates))
         good = np.flatnonzero(shared >= self._needed[templates])
         first, last = pair.searchsorted(good), pair.searchsorted(good, "right") - 1
-        return templates[good], shared[good], positions[first], positions[last]
+        containment = shared[good] / self._sizes[templates[good]]
+        return templates[good], containment, positions[first], positions[last]
 
     def _without_overlaps(self, matches: list[tuple], text_length: int) -> list[tuple]:
         def preference(match: tuple) -> tuple:

@@ -88,7 +88,8 @@ class PartEnum:
         # Empty signatures would join unrelated sets. They are left out wherever it takes more
         # differences to spoil all the others than a similar set can have.
         to_spoil = row_sums(np.minimum((contents != 0).sum(axis=0), 2), partitions)
-        needed = to_spoil - self._most_differences(sizes + np.minimum(tops, largest_partner[of_set]))
+        partner_sizes = np.minimum(tops, largest_partner[of_set])
+        needed = to_spoil - self._most_differences(sizes + partner_sizes)
         all_signatures = partitions * len(_SUBSETS)
         kept = (projections != 0) | np.repeat(needed < 1, all_signatures)
         return Signed(

@@ -11,6 +11,6 @@ def text_key(text: Column | str) -> Column:
 def matching_rows(
     docs: DataFrame, keys: DataFrame, id_column: str, text: str, how: str
 ) -> DataFrame:
-    """A semi or anti join of ``docs`` with ``keys`` of ``id`` and ``text_key``. It adds no column."""
+    """A semi or anti join of ``docs`` with ``keys`` of ``id`` and ``text_key``."""
     same_id = docs[id_column].eqNullSafe(keys["id"])
     return docs.join(keys, same_id & (text_key(docs[text]) == keys["text_key"]), how)

@@ -51,7 +51,8 @@ def sample_segmentations(
         f"id {docs.schema[id_column].dataType.simpleString()}, sample int, piece_ids array<int>,"
         " n_pieces long, log_probability double, log_inclusion double, round_trip boolean"
     )
-    draw, row_key = partial(sample_texts, vocabulary, samples, alpha), F.xxhash64(id_column, F.lit(seed))
+    draw = partial(sample_texts, vocabulary, samples, alpha)
+    row_key = F.xxhash64(id_column, F.lit(seed))
     drawn = map_texts(docs, draw, fields, text, row_key, id_column, chunk_bytes=CHUNK_BYTES)
     return drawn.withColumnRenamed("id", id_column)
 
@@ -183,6 +184,7 @@ def sample_texts(
             rows.append((text, number, edges, score, log_inclusion(score, threshold)))
     of_text, numbers, edges, scores, inclusions = zip(*rows)
     pieces, counts = lattice.piece[np.concatenate(edges)], np.array([len(row) for row in edges])
-    restored = [texts[text] == back for text, back in zip(of_text, vocabulary.decode(pieces, counts))]
+    decoded = vocabulary.decode(pieces, counts)
+    restored = [texts[text] == again for text, again in zip(of_text, decoded)]
     lists = list_array(pieces, counts)
     return ids.take(list(of_text)), numbers, lists, counts, scores, inclusions, restored

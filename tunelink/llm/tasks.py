@@ -21,6 +21,8 @@ from tunelink.llm.arrays import slices_of_size
 from tunelink.scaling.scratch import scratch_folder
 
 CHUNK_BYTES = 512 << 10
+# Where a chunk's counts are added up before a shuffle, a larger one sends fewer rows.
+COUNTING_BYTES = 2 << 20
 
 _ROW_BYTES = 64
 _PACKAGE = __name__.partition(".")[0]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelink.llm.arrays import distinct, flatten, list_array, offsets_of, ranges, row_sums, runs
-from tunelink.llm.tasks import Columns, map_texts, with_text_columns
+from tunelink.llm.tasks import COUNTING_BYTES, Columns, map_texts, with_text_columns
 from tunelink.llm.training import Adam, SampleBound, Weights, labelled_sample, minibatches, sigmoid
 from tunelink.llm.words import Words, letters_and_digits
 from tunelink.scaling.scratch import materialize_measuring, release
@@ -25,7 +25,6 @@ STEM_LENGTHS = (3, 4, 5, 6, 7)
 
 _TERM_MASK = (1 << HASH_BITS) - 1
 _SCREEN_MASK = (1 << 16) - 1
-_COUNTING_CHUNK_BYTES = 2 << 20
 _BATCH_DOCUMENTS = 512
 _WEIGHT_PENALTY, _FACTOR_PENALTY = 0.5, 4.0
 
@@ -144,11 +143,8 @@ class ToxicityModel:
 def _telling_terms(examples: DataFrame, rows: int, toxic_rows: int, count: int) -> np.ndarray:
     """The sorted terms, of at least two texts, that leave the least entropy in the label."""
     fields = "term long, texts long, toxic long"
-    counts = (
-        map_texts(examples, _count_terms, fields, "text", "label", chunk_bytes=_COUNTING_CHUNK_BYTES)
-        .groupBy("term")
-        .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    )
+    seen = map_texts(examples, _count_terms, fields, "text", "label", chunk_bytes=COUNTING_BYTES)
+    counts = seen.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     texts, toxic = F.col("texts"), F.col("toxic")
     left = _entropy(toxic, texts) + _entropy(toxic_rows - toxic, rows - texts)
     best = counts.where(texts > 1).orderBy(left, "term").limit(count)

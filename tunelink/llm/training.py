@@ -26,7 +26,7 @@ class SampleBound:
 
 
 def held_out(folds: int, fold: int, id_column: str = "doc_id") -> Column:
-    """Whether the CRC-32 of a row's id, as text, leaves ``fold`` modulo ``folds``. Null does not."""
+    """Whether the CRC-32 of an id, as text, leaves ``fold`` modulo ``folds``. Null does not."""
     return (F.crc32(F.col(id_column).cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 

@@ -131,7 +131,8 @@ class SegmentSearch:
             query, row, scores = map(np.concatenate, zip(best, found))
             order = np.lexsort((row, -scores, query))
             first, lengths = runs(query[order])
-            best = [column[order[ranges(first, lengths.clip(0, k))]] for column in (query, row, scores)]
+            kept = order[ranges(first, np.minimum(lengths, k))]
+            best = [query[kept], row[kept], scores[kept]]
             last = order[first[lengths >= k] + k - 1]
             floors[query[last]] = scores[last]
             done += len(batch)

@@ -25,14 +25,18 @@ TEMPLATE_SHAPES = 32
 LEAST_PAGES = 3
 CONSTANT_SHARE = 0.9
 
+_HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
+_OUTLINE_FIELDS = """host string, shape string,
+    texts array<struct<node:int, value:long, size:int, prose:int>>"""
+_TEMPLATE_FIELDS = "host string, template string"
+_ALIGNMENT_FIELDS = "host string, shape string, slots array<int>"
 _MENU_LINK_SHARE = 0.8
 _SHARE_WITH_HEADLINE, _SHARE_WITHOUT_HEADLINE = 1 / 3, 2 / 3
 
 
 def host_of(url: Column | str) -> Column:
     """The host of a URL in lower case; the empty text if it has none."""
-    host = F.regexp_extract(F.lower(url), r"^\s*(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#:]*)", 1)
-    return F.coalesce(host, F.lit(""))
+    return F.coalesce(F.regexp_extract(F.lower(url), _HOST, 1), F.lit(""))
 
 
 def induce_wrappers(pages: DataFrame, url: str = "url", markup: str = "html") -> DataFrame:
@@ -42,21 +46,19 @@ def induce_wrappers(pages: DataFrame, url: str = "url", markup: str = "html") ->
     same text. Its ``size`` is the fresh text that it has on an average page, and ``prose`` the part
     of that outside links. All pages are counted, copies of a page once, and never in one task.
     """
-    fields = "host string, shape string, texts array<struct<node:int, value:long, size:int, prose:int>>"
-    outlines = materialize(map_texts(pages, _outline, fields, markup, host_of(url)).distinct())
+    outlines = map_texts(pages, _outline, _OUTLINE_FIELDS, markup, host_of(url))
+    outlines = materialize(outlines.distinct())
     shapes = materialize(outlines.groupBy("host", "shape").count())
     commonest = top_rows(shapes, ["host"], [F.desc("count"), "shape"], TEMPLATE_SHAPES, "rank")
-    templates = materialize(map_groups(commonest, ["host"], _template, "host string, template string"))
-    alignments = map_batches(
-        attach(shapes, templates, "host"), _alignments, "host string, shape string, slots array<int>"
-    )
+    templates = materialize(map_groups(commonest, ["host"], _template, _TEMPLATE_FIELDS))
+    alignments = map_batches(attach(shapes, templates, "host"), _alignments, _ALIGNMENT_FIELDS)
     values = (
         attach(outlines, alignments, "host", "shape")
         .select("host", "slots", F.inline("texts"))
         .withColumn("slot", F.get("slots", F.col("node")))
         .where(F.col("slot").isNotNull())
         .groupBy("host", "slot", "value")
-        .agg(F.count("*").alias("pages"), F.max("size").alias("size"), F.max("prose").alias("prose"))
+        .agg(F.count("*").alias("pages"), *(F.max(name).alias(name) for name in ("size", "prose")))
     )
     filled = F.sum("pages")
     slots = values.groupBy("host", "slot").agg(
