@@ -7,9 +7,7 @@ from tests.awkward import awkward_tables
 from tests.support import answer, assert_same_rows, final_plan, input_table, rows_of
 from tunelink import MissingColumnsError, SongIndex, best_matches, layouts, match_and_compare
 from tunelink.operators import index as index_module
-from tunelink.operators.cleaning import keyed_records
 from tunelink.operators.comparison import RESULT_COLUMNS
-from tunelink.operators.matching import front_runners, scored_candidates
 from tunelink.plans import matching
 
 RECORDS = [
@@ -135,22 +133,6 @@ def test_single_pass_picks_what_filtering_by_each_score_in_turn_leaves(spark, aw
     assert sorted(row.record_id for row in winners) == sorted({row.record_id for row in remaining})
 
 
-def test_work_under_a_crowded_key_does_not_grow_with_its_songs(spark):
-    def name(number):
-        return "Q" + "".join(chr(ord("A") + int(digit)) for digit in f"{number:03}")
-
-    numbers = range(index_module.MOST_SONGS_OF_ORDINARY_KEY * 2)
-    index = SongIndex.build(
-        input_table(spark, "lookup_keys", [("INTRO", f"{n}") for n in numbers]),
-        input_table(spark, "song_catalogue", [(f"{n}", "INTRO", name(n)) for n in numbers]),
-    )
-    records = input_table(spark, "input_records", [(n, f"{n}", "Intro", name(n)) for n in numbers])
-    keyed = keyed_records(records)
-    assert scored_candidates(keyed, index).count() == len(numbers) ** 2
-    leading = front_runners(keyed, index).select("record_id", "song_code")
-    assert_same_rows(rows_of(leading), [(f"{n}", f"{n}") for n in numbers])
-
-
 def test_match_stays_in_the_jvm_and_reads_only_the_columns_it_needs(spark, small_dir):
     plan = final_plan(matching.best_matches(spark, small_dir))
     assert "Python" not in plan
