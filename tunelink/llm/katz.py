@@ -11,7 +11,7 @@ the recursion when the answers are back. However common an n-gram is, a chunk na
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -37,6 +37,8 @@ from tunelink.llm.words import between_spaces, words_in_slices
 from tunelink.scaling.scratch import materialize, materialize_measuring, release
 
 CHUNK_BYTES = 6 << 20
+# Large corpora are looked up in waves, so that only one wave's questions are on disk at a time.
+MOST_WAVES = 4
 
 _START, _END = np.uint64(1), np.uint64(2)
 # Part n of the tables holds the count of each n-gram. Part -n holds, for the context of each
@@ -138,8 +140,7 @@ class KatzModel:
         orders = range(1, order + 1)
         dealt = map_batches(chunks, partial(_deal_counts, orders, shards), _PART_FIELDS)
         fields = f"{_PART_FIELDS}, spectrum array<long>"
-        add_up = partial(_add_counts, most_discounted)
-        counts = materialize(map_groups(dealt, ["part", "shard"], add_up, fields))
+        counts = _per_shard(dealt, partial(_add_counts, most_discounted), fields)
         model = cls(1, counts.drop("spectrum"), shards, _smoothing(counts, orders, tokens))
         while model.order < order:
             model = model._with_next_order(chunks, tokens)
@@ -160,7 +161,10 @@ class KatzModel:
             " n_tokens long, n_known long, base_score double, score double"
         )
         evaluate = partial(_score_chunk, self.smoothing, self.order)
-        scores = self._with_answers(*_chunks(texts), self._parts(), evaluate, fields)
+        chunks, tokens = _chunks(texts)
+        waves = self._in_waves(chunks, tokens, self._parts(), evaluate, fields)
+        scores = reduce(DataFrame.union, map(materialize, waves))
+        release(chunks)
         return scores.withColumnRenamed("id", id_column)
 
     def _parts(self) -> list[int]:
@@ -169,40 +173,59 @@ class KatzModel:
     def _with_next_order(self, chunks: DataFrame, tokens: int) -> "KatzModel":
         order = self.order + 1
         sums = partial(_deal_context_sums, self.smoothing, order, self.shards)
-        dealt = self._with_answers(chunks, tokens, [*self._parts(), order], sums, _PART_FIELDS)
-        weights = materialize(map_groups(dealt, ["part", "shard"], _backoff_weights, _PART_FIELDS))
+        waves = self._in_waves(chunks, tokens, [*self._parts(), order], sums, _PART_FIELDS)
+        subtotals = [_per_shard(dealt, _add_sums) for dealt in waves]
+        weights = _per_shard(reduce(DataFrame.union, subtotals), _backoff_weights)
+        release(*subtotals)
         return replace(self, order=order, tables=self.tables.union(weights))
 
-    def _with_answers(
+    def _in_waves(
         self,
         chunks: DataFrame,
         tokens: int,
         parts: list[int],
         compute: Callable[[Chunk], Columns],
         fields: str,
-    ) -> DataFrame:
+    ) -> Iterator[DataFrame]:
         """Look up the keys of every chunk in ``parts`` of the tables, then ``compute`` on it."""
+
+        def over_chunk(rows: pa.Table) -> Columns:
+            (texts,) = rows.filter(pc.field("part").is_null()).to_pylist()
+            return compute(Chunk(texts, rows))
+
+        spark = chunks.sparkSession
+        loads = shard_count(spark, tokens)
+        waves = min(MOST_WAVES, loads // spark.sparkContext.defaultParallelism)
         # Where the texts outweigh the model, copies of each shard divide the questions.
-        lanes = -(-shard_count(chunks.sparkSession, tokens) // (2 * self.shards))
+        lanes = -(-loads // (waves * self.shards))
+        for wave in range(waves):
+            own = chunks.where(F.pmod(F.hash("chunk"), F.lit(waves)) == wave)
+            answered = self._answers(own, parts, lanes).unionByName(own, allowMissingColumns=True)
+            yield map_groups(answered, ["chunk"], over_chunk, fields)
+
+    def _answers(self, chunks: DataFrame, parts: list[int], lanes: int) -> DataFrame:
         questions = map_batches(
             chunks, partial(_ask, parts, self.shards), f"chunk long, {_PART_FIELDS}"
         ).withColumn("lane", F.pmod(F.xxhash64("chunk"), F.lit(lanes)))
         tables = self.tables.where(F.col("part").isin(parts)).withColumn(
             "lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
         )
-        answers = map_groups(
+        return map_groups(
             questions.unionByName(tables, allowMissingColumns=True),
             ["part", "shard", "lane"],
             _answer,
             "chunk long, part int, shard int, values binary",
         )
 
-        def over_chunk(rows: pa.Table) -> Columns:
-            (texts,) = rows.filter(pc.field("part").is_null()).to_pylist()
-            return compute(Chunk(texts, rows))
 
-        answered = answers.unionByName(chunks, allowMissingColumns=True)
-        return map_groups(answered, ["chunk"], over_chunk, fields)
+def _per_shard(
+    dealt: DataFrame, compute: Callable[[pa.Table], Columns], fields: str = _PART_FIELDS
+) -> DataFrame:
+    return materialize(map_groups(dealt, ["part", "shard"], compute, fields))
+
+
+def _shard_row(rows: pa.Table, keys: np.ndarray, values: np.ndarray) -> Columns:
+    return rows["part"][:1], rows["shard"][:1], [pack_keys(keys)], [pack(values)]
 
 
 def _chunks(texts: DataFrame) -> tuple[DataFrame, int]:
@@ -238,7 +261,9 @@ def _labelled(dealt: Sequence[list], *labels: int) -> Columns:
     return *([label] * len(dealt[0]) for label in labels), *dealt
 
 
-def _deal_counts(orders: range, shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+def _deal_counts(
+    orders: range, shards: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[Columns]:
     for _, chunk in _each_chunk(batches):
         for order in orders:
             keys = np.sort(chunk.keys(order))
@@ -251,7 +276,7 @@ def _add_counts(most_discounted: int, rows: pa.Table) -> Columns:
     keys, counts = sum_by_key(*gather(rows, np.float64))
     kinds = most_discounted + 2
     spectrum = np.bincount(np.minimum(counts[:, 0], kinds).astype(int) - 1, minlength=kinds)
-    return rows["part"][:1], rows["shard"][:1], [pack_keys(keys)], [pack(counts)], [spectrum]
+    return *_shard_row(rows, keys, counts), [spectrum]
 
 
 def _smoothing(counts: DataFrame, orders: range, tokens: int) -> Smoothing:
@@ -301,14 +326,17 @@ def _deal_context_sums(smoothing: Smoothing, order: int, shards: int, chunk: Chu
     return _labelled(deal(keys, sums, shards), -order)
 
 
+def _add_sums(rows: pa.Table) -> Columns:
+    return _shard_row(rows, *sum_by_key(*gather(rows, np.float64)))
+
+
 def _backoff_weights(rows: pa.Table) -> Columns:
     keys, sums = sum_by_key(*gather(rows, np.float64))
     counts, freed, below = sums.T
     reserve = freed == 0
     totals = counts + reserve
     weights = (freed + reserve) / totals / (1 - below)
-    values = pack(np.column_stack([totals, weights]))
-    return rows["part"][:1], rows["shard"][:1], [pack_keys(keys)], [values]
+    return _shard_row(rows, keys, np.column_stack([totals, weights]))
 
 
 def _score_chunk(smoothing: Smoothing, order: int, chunk: Chunk) -> Columns:
