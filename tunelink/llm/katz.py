@@ -40,10 +40,12 @@ CHUNK_BYTES = 6 << 20
 # Large corpora are looked up in waves, so that only one wave's questions are on disk at a time.
 MOST_WAVES = 4
 
-_START, _END = np.uint64(1), np.uint64(2)
+# As a token this ends a text, and in a context it stands for what lies before the text.
+_BOUNDARY = np.uint64(1)
 # Part n of the tables holds the count of each n-gram. Part -n holds, for the context of each
 # n-gram, its total and its backoff weight.
 _PART_FIELDS = f"part int, {SHARD_FIELDS}"
+_SINGLE_TOKEN_PARTS = (1, -2)
 
 
 def good_turing_discounts(spectrum: Sequence[int]) -> np.ndarray:
@@ -67,23 +69,38 @@ class Chunk:
 
     def __init__(self, row: dict, answers: pa.Table | None = None):
         self.ids, self.counts = row["ids"], unpack(row["counts"], np.int64)
-        self._tokens = unpack(row["vocabulary"], np.uint64)[unpack(row["tokens"], np.int64)]
-        self._answers, self._found = answers, {}
+        self._vocabulary = unpack(row["vocabulary"], np.uint64)
+        self._tokens = unpack(row["tokens"], np.int64)
+        self._answers, self._found, self._ranked = answers, {}, {}
 
     def keys(self, part: int) -> np.ndarray:
         """For each token, the key of the n-gram that ends in it, or of that n-gram's context."""
-        keys = self._tokens if part > 0 else np.zeros_like(self._tokens)
-        for back in range(1, abs(part)):
+        tokens, nearest = self._vocabulary.take(self._tokens), int(part < 0)
+        keys = np.roll(tokens, nearest)
+        for back in range(nearest + 1, abs(part)):
             inside = ranges(0, self.counts) >= back
-            keys = combine(keys, np.where(inside, np.roll(self._tokens, back), _START))
+            keys = combine(keys, np.where(inside, np.roll(tokens, back), _BOUNDARY))
         return keys
 
+    def different_keys(self, part: int) -> np.ndarray:
+        return distinct(self._vocabulary if part in _SINGLE_TOKEN_PARTS else self.keys(part))
+
+    def ranked_keys(self, part: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``different_keys``, and for each token the position of its key among them."""
+        if part not in self._ranked:
+            if part in _SINGLE_TOKEN_PARTS:
+                keys, ranks = np.unique(self._vocabulary, return_inverse=True)
+                self._ranked[part] = keys, np.roll(ranks.take(self._tokens), int(part < 0))
+            else:
+                self._ranked[part] = np.unique(self.keys(part), return_inverse=True)
+        return self._ranked[part]
+
     def found(self, part: int) -> np.ndarray:
         """The columns that a part of the tables holds for each token; zeros where it has none."""
         if part not in self._found:
             answers = self._answers.filter(pc.field("part") == part).sort_by("shard")["values"]
             values = np.concatenate([unpack(packed.as_py(), np.float64) for packed in answers])
-            ranks, asked = pd.factorize(self.keys(part), sort=True)
+            asked, ranks = self.ranked_keys(part)
             self._found[part] = values.reshape(len(asked), -1).take(ranks, axis=0).T
         return self._found[part]
 
@@ -242,7 +259,7 @@ def _chunks(texts: DataFrame) -> tuple[DataFrame, int]:
 
 def _encode(texts: Sequence[str], ids: pa.Array) -> Columns:
     ended = (
-        (np.insert(words.hashes, np.cumsum(words.counts), _END), words.counts + 1)
+        (np.insert(words.hashes, np.cumsum(words.counts), _BOUNDARY), words.counts + 1)
         for words in words_in_slices(texts, between_spaces)
     )
     tokens, counts = map(np.concatenate, zip(*ended))
@@ -294,7 +311,7 @@ def _smoothing(counts: DataFrame, orders: range, tokens: int) -> Smoothing:
 def _ask(parts: list[int], shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     for number, chunk in _each_chunk(batches):
         for part in parts:
-            yield _labelled(deal(distinct(chunk.keys(part)), None, shards), number, part)
+            yield _labelled(deal(chunk.different_keys(part), None, shards), number, part)
 
 
 def _answer(rows: pa.Table) -> Columns:
@@ -321,7 +338,7 @@ def _deal_context_sums(smoothing: Smoothing, order: int, shards: int, chunk: Chu
     (counts,) = chunk.found(order)
     freed = 1 - smoothing.discount(order, counts)
     below = smoothing.probabilities(chunk, order - 1) / counts
-    contexts, keys = pd.factorize(chunk.keys(-order), sort=True)
+    keys, contexts = chunk.ranked_keys(-order)
     sums = np.column_stack([np.bincount(contexts, shares) for shares in (None, freed, below)])
     return _labelled(deal(keys, sums, shards), -order)
 

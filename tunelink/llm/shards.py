@@ -25,7 +25,7 @@ def shard_count(spark: SparkSession, records: int) -> int:
 def pack(values: np.ndarray) -> bytes:
     """Compress 8-byte values. All but hashes are laid out byte by byte, which lines up zeros."""
     cells = np.ascontiguousarray(values).reshape(-1).view(np.uint8).reshape(-1, 8)
-    return zstandard.compress((cells if values.dtype == np.uint64 else cells.T).tobytes(), 1)
+    return zstandard.compress((cells if values.dtype == np.uint64 else cells.T).ravel(), 1)
 
 
 def unpack(packed: bytes, dtype: type) -> np.ndarray:
