@@ -7,13 +7,22 @@ so that the sum of the scores, less a penalty for every switch, is greatest.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelink.llm.arrays import list_array, offsets_of, owners_of, ranges, row_sums, runs
+from tunelink.llm.arrays import (
+    list_array,
+    offsets_of,
+    owners_of,
+    ranges,
+    row_sums,
+    run_starts,
+    runs,
+)
 from tunelink.llm.tasks import COUNTING_BYTES, Columns, map_texts, with_text_columns
 from tunelink.llm.training import SampleBound, labelled_sample
 from tunelink.llm.words import SEPARATOR, Words, letters, map_characters
@@ -55,6 +64,7 @@ _BACKGROUND_SHARE = 0.02
 # Scores are whole numbers of these units, so that sums are exact and ties are true ties.
 _UNITS_PER_NAT = 64
 _BLOCK_WORDS = 48
+_SIDE_BY_SIDE_SWEEPS = 4
 
 
 def script_of(character: str) -> int:
@@ -111,25 +121,32 @@ def _deficits(scores: np.ndarray, counts: np.ndarray, penalty: int) -> np.ndarra
 
     The texts are cut into blocks that advance side by side, so that a long text costs no more
     steps than a short one. A block is run again until it has started from the state in which the
-    block before it ended. That gives the sequential result, and as a state is soon forgotten, it
-    usually takes two sweeps.
+    block before it ended, which gives the sequential result. A state is usually forgotten within a
+    block or two; a text in which it lingers is finished one block after the other.
     """
     blocks = -(-counts // _BLOCK_WORDS)
     cells = ranges(offsets_of(blocks)[:-1] * _BLOCK_WORDS, counts)
     padded = np.zeros((blocks.sum() * _BLOCK_WORDS, scores.shape[1]), np.int64)
     padded[cells] = scores
-    steps = padded.reshape(-1, _BLOCK_WORDS, scores.shape[1]).transpose(1, 2, 0)
-    deficits, entry = np.empty(steps.shape, np.int64), np.zeros(steps.shape[1:], np.int64)
-    continues, stale = ranges(0, blocks) > 0, np.arange(blocks.sum())
-    while len(stale):
-        state, sweep = entry[:, stale], steps.take(stale, axis=2)
+    steps = padded.reshape(-1, _BLOCK_WORDS, scores.shape[1]).transpose(1, 2, 0).copy()
+    deficits, entry = np.empty_like(steps), np.zeros_like(steps[0])
+    text, stale = np.append(owners_of(blocks), -1), np.ones(blocks.sum(), bool)
+    for sweeps in count():
+        due = np.flatnonzero(stale)
+        if not len(due):
+            break
+        if sweeps >= _SIDE_BY_SIDE_SWEEPS:
+            due = due[run_starts(text[due])]
+        state, sweep = entry[:, due], steps.take(due, axis=2)
         for step in sweep:
-            step += np.maximum(state, -penalty)
+            step += state
             step -= step.max(axis=0)
-            state = step
-        deficits[:, :, stale] = sweep
-        handed_on = np.roll(np.maximum(deficits[-1], -penalty), 1, axis=1) * continues
-        stale, entry = np.flatnonzero((handed_on != entry).any(axis=0)), handed_on
+            state = np.maximum(step, -penalty)
+        deficits[:, :, due], stale[due] = sweep, False
+        continued = text[due + 1] == text[due]
+        following, handed_on = due[continued] + 1, state[:, continued]
+        stale[following] |= (entry[:, following] != handed_on).any(axis=0)
+        entry[:, following] = handed_on
     return deficits.transpose(2, 0, 1).reshape(padded.shape).take(cells, axis=0)
 
 
