@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpora import documents, odd_documents, prose, with_clashing_columns, words
 from tests.support import assert_same_rows, rows_of
-from tunelink.llm import linking
+from tunelink.llm import linking, shards
 from tunelink.llm.jaccard import drop_near_duplicates, similarity_components
 from tunelink.llm.partenum import PartEnum
 
@@ -74,6 +74,8 @@ def test_components_equal_brute_force_when_blocks_are_tiny(
     spark, tangled, as_if_large, monkeypatch
 ):
     monkeypatch.setattr(linking, "BLOCK_SETS", 8)
+    monkeypatch.setattr(shards, "SHARD_RECORDS", 2000)
+    monkeypatch.setattr(shards, "FAN_OUT", 3)
     found = similarity_components(documents(spark, tangled).coalesce(2))
     assert sorted(rows_of(found)) == [row[:3] for row in brute_force(tangled)]
 

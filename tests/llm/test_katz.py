@@ -66,12 +66,13 @@ class TextbookModel:
 def test_discounts_of_a_worked_example():
     # With k = 2, Good-Turing gives the ratios 0.6 and 0.75, and 3 * n3 / n1 is 0.45.
     assert good_turing_discounts([100, 30, 15]) == pytest.approx([1, 0.15 / 0.55, 0.3 / 0.55, 1])
-    assert good_turing_discounts([100, 30, 15, 0]).tolist() == pytest.approx([1, 3 / 11, 6 / 11, 1])
-    assert good_turing_discounts([1, 5, 9]).tolist() == good_turing_discounts([]).tolist() == [1]
+    assert good_turing_discounts([100, 30, 15, 0]) == pytest.approx([1, 3 / 11, 6 / 11, 1])
+    assert good_turing_discounts([1, 5, 9]) == good_turing_discounts([]) == [1]
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
-def test_scores_equal_the_textbook_model(spark, order, monkeypatch):
+@pytest.mark.parametrize("order, fan_out, hops", [(1, 3, 3), (2, 5, 2), (3, 100, 1)])
+def test_scores_equal_the_textbook_model(spark, monkeypatch, order, fan_out, hops):
+    monkeypatch.setattr(shards, "FAN_OUT", fan_out)
     monkeypatch.setattr(katz, "CHUNK_BYTES", 40_000)
     monkeypatch.setattr(katz, "MOST_WAVES", 2)
     monkeypatch.setattr(shards, "SHARD_RECORDS", 1000)
@@ -80,6 +81,7 @@ def test_scores_equal_the_textbook_model(spark, order, monkeypatch):
     textbook = TextbookModel(training, order)
     assert all(len(factors) > 2 for factors in textbook.discounts)
     model = KatzModel.fit(documents(spark, training), order=order)
+    assert len(model.sharding.hops) >= hops
     expected = [textbook.row(*numbered) for numbered in enumerate(texts)]
     assert_same_rows(rows_of(model.score(documents(spark, texts))), expected)
 
@@ -91,11 +93,13 @@ def test_textbook_probabilities_add_up_to_one_after_any_context():
         assert sum(textbook.probability(context, word) for word in words) == pytest.approx(1)
 
 
-def test_odd_rows_are_counted_and_scored_whole(spark):
+def test_odd_rows_are_counted_and_scored_whole_by_a_saved_model(spark, tmp_path):
     docs = odd_documents(spark)
     rows = rows_of(docs.select("doc_id", "text"))
     textbook = TextbookModel([text for _, text in rows], 2)
-    assert_same_rows(rows_of(KatzModel.fit(docs).score(docs)), [textbook.row(*row) for row in rows])
+    KatzModel.fit(docs).save(f"{tmp_path}/model")
+    model = KatzModel.load(spark, f"{tmp_path}/model")
+    assert_same_rows(rows_of(model.score(docs)), [textbook.row(*row) for row in rows])
 
 
 def test_model_of_no_documents_knows_nothing(spark):

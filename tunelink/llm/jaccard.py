@@ -20,8 +20,8 @@ from tunelink.llm.arrays import find, list_array, mix, ranges, row_sums, run_sta
 from tunelink.llm.linking import link_sets
 from tunelink.llm.partenum import PartEnum
 from tunelink.llm.rows import matching_rows, text_key
-from tunelink.llm.shards import SHARD_FIELDS, deal, gather, shard_count
-from tunelink.llm.tasks import Columns, map_groups, map_texts
+from tunelink.llm.shards import SHARD_FIELDS, Sharding, deal, keys_of, values_of
+from tunelink.llm.tasks import Columns, map_texts
 from tunelink.scaling.joins import attach, measured_side
 from tunelink.scaling.ranking import first_rows
 from tunelink.scaling.scratch import materialize, materialize_measuring, release
@@ -147,13 +147,14 @@ def _rare_buckets(
     This is a prefix filter: of the ``needed`` signatures that an entry shares with its partner, the
     rarest cannot be among the ``needed - 1`` commonest of either.
     """
-    shards = shard_count(texts.sparkSession, signatures)
+    sharding = Sharding.for_records(texts.sparkSession, signatures)
     # In a fixed order, a task that is run again cuts the same chunks and deals them the same way.
     ordered = texts.sortWithinPartitions("text_key")
-    sign = partial(_deal_signatures, scheme, shards)
+    sign = partial(_sign, scheme, sharding.first)
     dealt = map_texts(ordered, sign, SHARD_FIELDS, "text", chunk_bytes=SIGNING_CHUNK_BYTES)
+    fields = "bucket long, entry long, weight long"
     shared = materialize(
-        map_groups(dealt, ["shard"], _shared_signatures, "bucket long, entry long, weight long")
+        sharding.map_shards(dealt, _shared_signatures, fields, _relay)
         .groupBy("bucket", "entry")
         .agg(F.sum("weight").alias("weight"))
     )
@@ -176,27 +177,33 @@ def _rare_buckets(
     return buckets
 
 
-def _deal_signatures(scheme: PartEnum, shards: int, texts: Sequence[str]) -> Columns:
-    """Send each signature, with its entry, to its shard.
-
-    Of a signature that is common in this chunk, only ``CROWD`` entries go there. The others, at
-    least as many, go together to some other shard, so that no shard gets all of a hot signature.
-    """
+def _sign(scheme: PartEnum, cuts: int, texts: Sequence[str]) -> Columns:
     signed = [scheme.sign(sets) for sets in scheme.shingle_sets(texts)]
     _, entries, _, counts, signatures = map(np.concatenate, zip(*signed))
     _, once = np.unique(entries, return_index=True)
     signatures = signatures[ranges(np.cumsum(counts)[once] - counts[once], counts[once])]
     order = np.argsort(signatures)
-    signatures, entries = signatures[order], np.repeat(entries[once], counts[once])[order]
+    return _deal_signatures(signatures[order], np.repeat(entries[once], counts[once])[order], cuts)
+
+
+def _relay(cuts: int, rows: pa.Table) -> Columns:
+    signatures, entries, _ = _counted_pairs(keys_of(rows), values_of(rows, np.uint64))
+    return _deal_signatures(signatures, entries, cuts)
 
+
+def _deal_signatures(signatures: np.ndarray, entries: np.ndarray, cuts: int) -> Columns:
+    """Send sorted signatures, each with its entry, towards their shards.
+
+    Of a signature that is common here, only ``CROWD`` entries go there. The others, at least as
+    many, go together to some other range, so that no shard gets all of a hot signature.
+    """
     first, lengths = runs(signatures)
     common = lengths >= 2 * CROWD
     surplus = ranges(first[common] + CROWD, lengths[common] - CROWD)
-    staying = np.delete(signatures, surplus), np.delete(entries, surplus)
-    numbers, keys, values = deal(*staying, shards)
-    _, more_keys, more_values = deal(signatures[surplus], entries[surplus], 1)
-    elsewhere = [int(entries.sum()) % shards] * len(more_keys)
-    return numbers + elsewhere, keys + more_keys, values + more_values
+    homeward = deal(np.delete(signatures, surplus), np.delete(entries, surplus), cuts, 0)
+    part, _, keys, values = deal(signatures[surplus], entries[surplus], 1, 0)
+    elsewhere = [part, [int(entries.sum()) % cuts] * len(part), keys, values]
+    return [rows + more for rows, more in zip(homeward, elsewhere)]
 
 
 def _shared_signatures(rows: pa.Table) -> Columns:
@@ -205,10 +212,10 @@ def _shared_signatures(rows: pa.Table) -> Columns:
     A signature with fewer than ``CROWD`` entries is complete here. Its bucket is named after those
     entries, so that the hundreds of signatures of a pair of near copies become one bucket.
     """
-    signatures, entries = gather(rows, np.uint64)
+    signatures, entries = keys_of(rows), values_of(rows, np.uint64)
     ordered = np.sort(signatures)
     repeated, _ = find(ordered[~run_starts(ordered)], signatures)
-    signatures, entries, _ = _counted_pairs(signatures[repeated], entries[repeated, 0])
+    signatures, entries, _ = _counted_pairs(signatures[repeated], entries[repeated])
     first, lengths = runs(signatures)
     names = np.where(lengths < CROWD, row_sums(mix(entries), lengths), signatures[first])
     shared = np.repeat(lengths > 1, lengths)

@@ -9,28 +9,30 @@ Machine Translation" (2007): a chunk of texts asks each shard for its different
 the recursion when the answers are back. However common an n-gram is, a chunk names it only once.
 """
 
+import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelink.llm.arrays import combine, distinct, find, list_array, ranges, row_sums, runs
+from tunelink.filesystem import Location
+from tunelink.llm.arrays import combine, distinct, list_array, ranges, row_sums, runs
 from tunelink.llm.shards import (
+    QUESTION_FIELDS,
     SHARD_FIELDS,
+    Sharding,
     deal,
-    gather,
+    deal_sums,
     pack,
-    pack_keys,
-    shard_count,
-    sum_by_key,
+    sums_of,
     unpack,
-    unpack_keys,
+    values_of,
 )
 from tunelink.llm.tasks import Columns, map_batches, map_groups, map_texts
 from tunelink.llm.words import between_spaces, words_in_slices
@@ -43,12 +45,13 @@ MOST_WAVES = 4
 # As a token this ends a text, and in a context it stands for what lies before the text.
 _BOUNDARY = np.uint64(1)
 # Part n of the tables holds the count of each n-gram. Part -n holds, for the context of each
-# n-gram, its total and its backoff weight.
-_PART_FIELDS = f"part int, {SHARD_FIELDS}"
+# n-gram, its total and its backoff weight. In these two, the keys are the tokens themselves:
 _SINGLE_TOKEN_PARTS = (1, -2)
+_COUNT_FIELDS = f"{SHARD_FIELDS}, spectrum array<long>"
+_NUMBERS_FILE = "_model.json"
 
 
-def good_turing_discounts(spectrum: Sequence[int]) -> np.ndarray:
+def good_turing_discounts(spectrum: Sequence[int]) -> list[float]:
     """Katz's factors for the counts 0, 1, 2 and so on; the last one, 1, holds for all higher.
 
     ``spectrum`` has the number of n-grams that were seen once, twice and so on. Where it is too
@@ -60,8 +63,8 @@ def good_turing_discounts(spectrum: Sequence[int]) -> np.ndarray:
             trusted = mass[-1] / mass[0]
             factors = (mass[1:] / mass[:-1] - trusted) / (1 - trusted)
             if ((factors > 0) & (factors <= 1)).all():
-                return np.concatenate([[1], factors, [1]])
-    return np.ones(1)
+                return [1.0, *factors.tolist(), 1.0]
+    return [1.0]
 
 
 class Chunk:
@@ -98,8 +101,7 @@ class Chunk:
     def found(self, part: int) -> np.ndarray:
         """The columns that a part of the tables holds for each token; zeros where it has none."""
         if part not in self._found:
-            answers = self._answers.filter(pc.field("part") == part).sort_by("shard")["values"]
-            values = np.concatenate([unpack(packed.as_py(), np.float64) for packed in answers])
+            values = values_of(self._answers.filter(pc.field("part") == part).sort_by("shard"))
             asked, ranks = self.ranked_keys(part)
             self._found[part] = values.reshape(len(asked), -1).take(ranks, axis=0).T
         return self._found[part]
@@ -112,14 +114,14 @@ class Smoothing:
     ``unknown`` is the part of the unigrams' ``total`` that is left for all unseen words as one.
     """
 
-    discounts: tuple[np.ndarray, ...]
+    discounts: list[list[float]]
     tokens: int
     vocabulary: int
     total: float
     unknown: float
 
     def discount(self, order: int, counts: np.ndarray) -> np.ndarray:
-        return self.discounts[order - 1].take(counts.astype(np.int64), mode="clip")
+        return np.take(self.discounts[order - 1], counts.astype(np.int64), mode="clip")
 
     def probabilities(self, chunk: Chunk, order: int) -> np.ndarray:
         """The probability of each token after the ``order - 1`` tokens before it."""
@@ -134,11 +136,11 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """Tables in the shared folder, each cut into ``shards`` ranges of 64-bit n-gram hashes."""
+    """Written tables, each cut into shards by the 64-bit hashes of its n-grams."""
 
     order: int
     tables: DataFrame
-    shards: int
+    sharding: Sharding
     smoothing: Smoothing
 
     @classmethod
@@ -153,17 +155,28 @@ class KatzModel:
         weights make the probabilities after every context add up to exactly 1.
         """
         chunks, tokens = _chunks(docs.select(F.lit(0).alias("id"), F.col(text).alias("text")))
-        shards = shard_count(docs.sparkSession, tokens)
-        orders = range(1, order + 1)
-        dealt = map_batches(chunks, partial(_deal_counts, orders, shards), _PART_FIELDS)
-        fields = f"{_PART_FIELDS}, spectrum array<long>"
-        counts = _per_shard(dealt, partial(_add_counts, most_discounted), fields)
-        model = cls(1, counts.drop("spectrum"), shards, _smoothing(counts, orders, tokens))
+        sharding, orders = Sharding.for_records(docs.sparkSession, tokens), range(1, order + 1)
+        dealt = map_batches(chunks, partial(_deal_counts, orders, sharding.first), SHARD_FIELDS)
+        add_up = partial(_add_counts, sharding.shards, most_discounted)
+        counts = materialize(sharding.map_shards(dealt, add_up, _COUNT_FIELDS))
+        model = cls(1, counts.drop("spectrum"), sharding, _smoothing(counts, orders, tokens))
         while model.order < order:
             model = model._with_next_order(chunks, tokens)
         release(chunks)
         return model
 
+    def save(self, path: str) -> None:
+        """Write the model to a new folder; otherwise it lasts only as long as the application."""
+        self.tables.write.partitionBy("part").parquet(path)
+        numbers = json.dumps([self.order, self.sharding.hops, asdict(self.smoothing)])
+        Location(self.tables.sparkSession, f"{path}/{_NUMBERS_FILE}").write_bytes(numbers.encode())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "KatzModel":
+        order, hops, smoothing = json.loads(Location(spark, f"{path}/{_NUMBERS_FILE}").read_bytes())
+        tables = spark.read.schema(SHARD_FIELDS).parquet(path)
+        return cls(order, tables, Sharding(tuple(hops)), Smoothing(**smoothing))
+
     def score(self, docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
         """One row per row of ``docs``, with its id and none of its other columns.
 
@@ -188,11 +201,15 @@ class KatzModel:
         return [*range(1, self.order + 1), *range(-self.order, -1)]
 
     def _with_next_order(self, chunks: DataFrame, tokens: int) -> "KatzModel":
-        order = self.order + 1
-        sums = partial(_deal_context_sums, self.smoothing, order, self.shards)
-        waves = self._in_waves(chunks, tokens, [*self._parts(), order], sums, _PART_FIELDS)
-        subtotals = [_per_shard(dealt, _add_sums) for dealt in waves]
-        weights = _per_shard(reduce(DataFrame.union, subtotals), _backoff_weights)
+        order, sharding = self.order + 1, self.sharding
+        sums = partial(_deal_context_sums, self.smoothing, order, sharding.first)
+        subtotals = [
+            materialize(sharding.map_shards(dealt, partial(deal_sums, sharding.shards)))
+            for dealt in self._in_waves(chunks, tokens, [*self._parts(), order], sums, SHARD_FIELDS)
+        ]
+        totals = reduce(DataFrame.union, subtotals)
+        finish = partial(_backoff_weights, sharding.shards)
+        weights = materialize(map_groups(totals, ["shard"], finish, SHARD_FIELDS))
         release(*subtotals)
         return replace(self, order=order, tables=self.tables.union(weights))
 
@@ -210,49 +227,27 @@ class KatzModel:
             (texts,) = rows.filter(pc.field("part").is_null()).to_pylist()
             return compute(Chunk(texts, rows))
 
-        spark = chunks.sparkSession
-        loads = shard_count(spark, tokens)
+        spark, widths = chunks.sparkSession, {part: 1 if part > 0 else 2 for part in parts}
+        tables = self.tables.where(F.col("part").isin(parts))
+        loads = Sharding.for_records(spark, tokens).shards
         waves = min(MOST_WAVES, loads // spark.sparkContext.defaultParallelism)
-        # Where the texts outweigh the model, copies of each shard divide the questions.
-        lanes = -(-loads // (waves * self.shards))
+        copies = -(-loads // (waves * self.sharding.shards))
         for wave in range(waves):
-            own = chunks.where(F.pmod(F.hash("chunk"), F.lit(waves)) == wave)
-            answered = self._answers(own, parts, lanes).unionByName(own, allowMissingColumns=True)
-            yield map_groups(answered, ["chunk"], over_chunk, fields)
-
-    def _answers(self, chunks: DataFrame, parts: list[int], lanes: int) -> DataFrame:
-        questions = map_batches(
-            chunks, partial(_ask, parts, self.shards), f"chunk long, {_PART_FIELDS}"
-        ).withColumn("lane", F.pmod(F.xxhash64("chunk"), F.lit(lanes)))
-        tables = self.tables.where(F.col("part").isin(parts)).withColumn(
-            "lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
-        )
-        return map_groups(
-            questions.unionByName(tables, allowMissingColumns=True),
-            ["part", "shard", "lane"],
-            _answer,
-            "chunk long, part int, shard int, values binary",
-        )
-
-
-def _per_shard(
-    dealt: DataFrame, compute: Callable[[pa.Table], Columns], fields: str = _PART_FIELDS
-) -> DataFrame:
-    return materialize(map_groups(dealt, ["part", "shard"], compute, fields))
-
-
-def _shard_row(rows: pa.Table, keys: np.ndarray, values: np.ndarray) -> Columns:
-    return rows["part"][:1], rows["shard"][:1], [pack_keys(keys)], [pack(values)]
+            own = chunks.where(F.pmod(F.hash("asker"), F.lit(waves)) == wave)
+            questions = map_batches(own, partial(_ask, parts, self.sharding.first), QUESTION_FIELDS)
+            answers = self.sharding.look_up(questions, tables, widths, copies)
+            answered = answers.unionByName(own, allowMissingColumns=True)
+            yield map_groups(answered, ["asker"], over_chunk, fields)
 
 
 def _chunks(texts: DataFrame) -> tuple[DataFrame, int]:
-    """Write ``id`` and ``text`` as numbered chunks of tokens, and count the tokens."""
+    """Write ``id`` and ``text`` as chunks of tokens, numbered by ``asker``, and count them."""
     fields = (
         f"ids array<{texts.schema['id'].dataType.simpleString()}>,"
         " counts binary, vocabulary binary, tokens binary, size long"
     )
     chunks = map_texts(texts, _encode, fields, "text", "id", chunk_bytes=CHUNK_BYTES)
-    numbered = chunks.withColumn("chunk", F.monotonically_increasing_id())
+    numbered = chunks.withColumn("asker", F.monotonically_increasing_id())
     written, (tokens,) = materialize_measuring(numbered, F.sum("size"))
     return written, tokens or 0
 
@@ -271,36 +266,29 @@ def _encode(texts: Sequence[str], ids: pa.Array) -> Columns:
 def _each_chunk(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Chunk]]:
     for batch in batches:
         for row in batch.to_struct_array():
-            yield row["chunk"].as_py(), Chunk(row.as_py())
-
+            yield row["asker"].as_py(), Chunk(row.as_py())
 
-def _labelled(dealt: Sequence[list], *labels: int) -> Columns:
-    return *([label] * len(dealt[0]) for label in labels), *dealt
 
-
-def _deal_counts(
-    orders: range, shards: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[Columns]:
+def _deal_counts(orders: range, cuts: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     for _, chunk in _each_chunk(batches):
         for order in orders:
             keys = np.sort(chunk.keys(order))
             first, counts = runs(keys)
-            yield _labelled(deal(keys[first], counts.astype(float), shards), order)
+            yield deal(keys[first], counts.astype(float), cuts, order)
 
 
-def _add_counts(most_discounted: int, rows: pa.Table) -> Columns:
+def _add_counts(shards: int, most_discounted: int, rows: pa.Table) -> Columns:
     """A shard of counts, with how many are 1, 2, ... ``most_discounted + 1``, and greater."""
-    keys, counts = sum_by_key(*gather(rows, np.float64))
-    kinds = most_discounted + 2
+    (keys, counts), kinds = sums_of(rows), most_discounted + 2
     spectrum = np.bincount(np.minimum(counts[:, 0], kinds).astype(int) - 1, minlength=kinds)
-    return *_shard_row(rows, keys, counts), [spectrum]
+    return *deal(keys, counts, shards, rows["part"][0].as_py()), [spectrum]
 
 
 def _smoothing(counts: DataFrame, orders: range, tokens: int) -> Smoothing:
     cells = counts.select("part", F.posexplode("spectrum")).groupBy("part", "pos").sum("col")
     cells = sorted(cells.collect())  # a handful per order
     spectra = [[number for part, _, number in cells if part == order] for order in orders]
-    discounts = tuple(good_turing_discounts(spectrum[:-1]) for spectrum in spectra)
+    discounts = [good_turing_discounts(spectrum[:-1]) for spectrum in spectra]
     freed = sum(
         (1 - factor) * count * words
         for count, (factor, words) in enumerate(zip(discounts[0][1:], spectra[0]), 1)
@@ -308,29 +296,13 @@ def _smoothing(counts: DataFrame, orders: range, tokens: int) -> Smoothing:
     return Smoothing(discounts, tokens, sum(spectra[0]), tokens + (freed == 0), freed or 1.0)
 
 
-def _ask(parts: list[int], shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-    for number, chunk in _each_chunk(batches):
+def _ask(parts: list[int], cuts: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    for asker, chunk in _each_chunk(batches):
         for part in parts:
-            yield _labelled(deal(chunk.different_keys(part), None, shards), number, part)
-
-
-def _answer(rows: pa.Table) -> Columns:
-    """The values for each chunk's keys, in their order. The keys need not be sent back."""
-    is_stored = pc.field("chunk").is_null()
-    stored, questions = rows.filter(is_stored), rows.filter(~is_stored)
-    keys, values = np.zeros(0, np.uint64), np.zeros((0, 1 if rows["part"][0].as_py() > 0 else 2))
-    if stored.num_rows:
-        keys, values = gather(stored, np.float64)
-    answers = []
-    for packed in questions["keys"]:
-        known, positions = find(keys, unpack_keys(packed.as_py()))
-        answer = np.zeros((len(known), values.shape[1]))
-        answer[known] = values.take(positions, axis=0)
-        answers.append(pack(answer))
-    return questions["chunk"], questions["part"], questions["shard"], answers
-
-
-def _deal_context_sums(smoothing: Smoothing, order: int, shards: int, chunk: Chunk) -> Columns:
+            yield deal(chunk.different_keys(part), None, cuts, asker, part)
+
+
+def _deal_context_sums(smoothing: Smoothing, order: int, cuts: int, chunk: Chunk) -> Columns:
     """Per context: its count, what discounting frees, and what the order below gives its words.
 
     Each of an n-gram's occurrences adds its share, so the sums count every n-gram once.
@@ -340,20 +312,16 @@ def _deal_context_sums(smoothing: Smoothing, order: int, shards: int, chunk: Chu
     below = smoothing.probabilities(chunk, order - 1) / counts
     keys, contexts = chunk.ranked_keys(-order)
     sums = np.column_stack([np.bincount(contexts, shares) for shares in (None, freed, below)])
-    return _labelled(deal(keys, sums, shards), -order)
-
-
-def _add_sums(rows: pa.Table) -> Columns:
-    return _shard_row(rows, *sum_by_key(*gather(rows, np.float64)))
+    return deal(keys, sums, cuts, -order)
 
 
-def _backoff_weights(rows: pa.Table) -> Columns:
-    keys, sums = sum_by_key(*gather(rows, np.float64))
+def _backoff_weights(shards: int, rows: pa.Table) -> Columns:
+    keys, sums = sums_of(rows)
     counts, freed, below = sums.T
     reserve = freed == 0
     totals = counts + reserve
     weights = (freed + reserve) / totals / (1 - below)
-    return _shard_row(rows, keys, np.column_stack([totals, weights]))
+    return deal(keys, np.column_stack([totals, weights]), shards, rows["part"][0].as_py())
 
 
 def _score_chunk(smoothing: Smoothing, order: int, chunk: Chunk) -> Columns:

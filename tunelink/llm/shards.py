@@ -3,28 +3,41 @@
 A row of its own for each n-gram or signature would cost several times the corpus in shuffle. So a
 task sorts its records by their 64-bit keys and sends each range, a shard, as compressed arrays.
 The number of shards grows with the data, which keeps the size of a shard constant.
+
+Dealt to millions of shards at once, a chunk would crumble into single records again. It is
+therefore cut into at most ``FAN_OUT`` ranges. Where there are more shards, relays gather a shard's
+worth of such rows and cut them finer, so the number of rows stays proportional to the data.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tunelink.llm.arrays import row_sums, runs
+from tunelink.llm.arrays import distinct, find, row_sums, runs
+from tunelink.llm.tasks import Columns, map_groups
 
 SHARD_RECORDS = 1_000_000
-SHARD_FIELDS = "shard int, keys binary, values binary"
-
+FAN_OUT = 2048
+# Several tables can share a shuffle. They are told apart by their ``part``.
+SHARD_FIELDS = "part int, shard int, keys binary, values binary"
+QUESTION_FIELDS = f"asker long, {SHARD_FIELDS}"
 
-def shard_count(spark: SparkSession, records: int) -> int:
-    return max(-(-records // SHARD_RECORDS), spark.sparkContext.defaultParallelism)
+_ANSWER_FIELDS = "asker long, part int, shard int, values binary"
+_SHARD, _LANE = ["part", "shard"], ["part", "shard", "lane"]
 
 
 def pack(values: np.ndarray) -> bytes:
     """Compress 8-byte values. All but hashes are laid out byte by byte, which lines up zeros."""
-    cells = np.ascontiguousarray(values).reshape(-1).view(np.uint8).reshape(-1, 8)
+    cells = values.ravel().view(np.uint8).reshape(-1, 8)
     return zstandard.compress((cells if values.dtype == np.uint64 else cells.T).ravel(), 1)
 
 
@@ -42,28 +55,127 @@ def unpack_keys(packed: bytes) -> np.ndarray:
     return np.cumsum(unpack(packed, np.int64).view(np.uint64))
 
 
-def deal(keys: np.ndarray, values: np.ndarray | None, shards: int) -> Sequence[list]:
-    """The columns ``SHARD_FIELDS`` for sorted keys, each with a value or a row of values."""
-    numbers = (keys >> 32) * shards >> 32
+def deal(keys: np.ndarray, values: np.ndarray | None, ranges: int, *labels: int) -> list[list]:
+    """Sorted keys, each with a value or a row of values, as rows of shard, keys and values.
+
+    The ``labels``, such as the part, become constant columns in front.
+    """
+    numbers = (keys >> 32) * ranges >> 32
     first, lengths = runs(numbers)
     cuts = [slice(start, start + length) for start, length in zip(first, lengths)]
-    return (
+    return [
+        *([label] * len(cuts) for label in labels),
         numbers[first].tolist(),
         [pack_keys(keys[cut]) for cut in cuts],
         [None if values is None else pack(values[cut]) for cut in cuts],
-    )
+    ]
+
+
+def keys_of(rows: pa.Table) -> np.ndarray:
+    return np.concatenate([unpack_keys(packed.as_py()) for packed in rows["keys"]])
 
 
-def gather(rows: pa.Table, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of one or more dealt rows, and a row of values for each."""
-    keys = np.concatenate([unpack_keys(packed.as_py()) for packed in rows["keys"]])
-    values = np.concatenate([unpack(packed.as_py(), dtype) for packed in rows["values"]])
-    return keys, values.reshape(len(keys), -1)
+def values_of(rows: pa.Table, dtype: type = np.float64) -> np.ndarray:
+    return np.concatenate([unpack(packed.as_py(), dtype) for packed in rows["values"]])
 
 
-def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different keys in rising order, and the sums of their values."""
+def sums_of(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys of some rows in rising order, and the sums of their values."""
+    keys = keys_of(rows)
     order = np.argsort(keys)
-    ordered = keys[order]
-    first, lengths = runs(ordered)
-    return ordered[first], row_sums(values.take(order, axis=0), lengths)
+    first, lengths = runs(keys[order])
+    values = values_of(rows).reshape(len(keys), -1)
+    return keys[order[first]], row_sums(values.take(order, axis=0), lengths)
+
+
+def deal_sums(ranges: int, rows: pa.Table) -> Columns:
+    return deal(*sums_of(rows), ranges, rows["part"][0].as_py())
+
+
+@dataclass(frozen=True)
+class Sharding:
+    """The number of ranges after each hop. Chunks deal to the ``first``; the last is the shards."""
+
+    hops: tuple[int, ...]
+
+    @classmethod
+    def for_records(cls, spark: SparkSession, records: int) -> "Sharding":
+        shards = max(-(-records // SHARD_RECORDS), spark.sparkContext.defaultParallelism)
+        hops = math.ceil(math.log(shards, FAN_OUT))
+        return cls((*(math.ceil(shards ** (hop / hops)) for hop in range(1, hops)), shards))
+
+    @property
+    def first(self) -> int:
+        return self.hops[0]
+
+    @property
+    def shards(self) -> int:
+        return self.hops[-1]
+
+    def map_shards(
+        self,
+        dealt: DataFrame,
+        compute: Callable[[pa.Table], Columns],
+        fields: str = SHARD_FIELDS,
+        relay: Callable[[int, pa.Table], Columns] = deal_sums,
+    ) -> DataFrame:
+        """Apply ``compute`` to the rows of each shard. ``relay`` deals rows on to finer ranges."""
+        for ranges, finer in pairwise(self.hops):
+            lanes = -(-self.shards // ranges)
+            lane = F.pmod(F.xxhash64("keys", F.spark_partition_id()), F.lit(lanes))
+            laned = dealt.withColumn("lane", lane)
+            dealt = map_groups(laned, _LANE, partial(relay, finer), SHARD_FIELDS)
+        return map_groups(dealt, _SHARD, compute, fields)
+
+    def look_up(
+        self, questions: DataFrame, tables: DataFrame, widths: Mapping[int, int], copies: int = 1
+    ) -> DataFrame:
+        """For each row of ``QUESTION_FIELDS``, the ``values`` of its keys, or zeros, in order.
+
+        ``tables`` has one row per shard, and ``widths`` the number of values per key in each part.
+        The questions are divided among ``copies`` of each shard. A relay passes a key on only once,
+        however many ask it for that key.
+        """
+
+        def answer(asked: DataFrame, ranges: int, *finer: int) -> DataFrame:
+            lanes = copies * -(-self.shards // ranges)
+            laned = asked.withColumn("lane", F.pmod(F.xxhash64("asker"), F.lit(lanes)))
+            if finer:
+                ask_on = partial(_merge_questions, lanes, finer[0])
+                known = answer(map_groups(laned, _LANE, ask_on, QUESTION_FIELDS), *finer).select(
+                    "part",
+                    F.floor(F.col("asker") / lanes).cast("int").alias("shard"),
+                    (F.col("asker") % lanes).alias("lane"),
+                    F.col("shard").alias("piece"),
+                    "values",
+                )
+            else:
+                known = tables.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+            rows = laned.unionByName(known, allowMissingColumns=True)
+            return map_groups(rows, _LANE, partial(_answer, widths), _ANSWER_FIELDS)
+
+        return answer(questions, *self.hops)
+
+
+def _merge_questions(lanes: int, ranges: int, rows: pa.Table) -> Columns:
+    part, shard, lane = (rows[name][0].as_py() for name in _LANE)
+    return deal(distinct(keys_of(rows)), None, ranges, shard * lanes + lane, part)
+
+
+def _answer(widths: Mapping[int, int], rows: pa.Table) -> Columns:
+    """Answer from a shard of a table, or from what a relay has been told about all its keys."""
+    is_question = pc.field("asker").is_valid()
+    questions, known = rows.filter(is_question), rows.filter(~is_question)
+    if "piece" in rows.column_names:
+        keys, values = distinct(keys_of(questions)), values_of(known.sort_by("piece"))
+    elif known.num_rows:
+        keys, values = keys_of(known), values_of(known)
+    else:
+        keys, values = np.zeros(0, np.uint64), np.zeros(0)
+    values, answers = values.reshape(-1, widths[rows["part"][0].as_py()]), []
+    for packed in questions["keys"]:
+        found, positions = find(keys, unpack_keys(packed.as_py()))
+        answer = np.zeros((len(found), values.shape[1]))
+        answer[found] = values.take(positions, axis=0)
+        answers.append(pack(answer))
+    return questions["asker"], questions["part"], questions["shard"], answers
