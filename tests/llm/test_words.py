@@ -3,11 +3,13 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tunelink.llm.arrays import ranges, row_sums, slices_of_size
-from tunelink.llm.shards import deal, pack, unpack, unpack_keys
+from tunelink.llm.shards import FAN_OUT, SHARD_RECORDS, Sharding, deal, pack, unpack, unpack_keys
+from tunelink.llm.tasks import map_batches, text_chunks
 from tunelink.llm.words import Words, between_spaces, letters_and_digits
 
 TEXTS = st.lists(st.text("aAbÉé😀\x00 \n\x0b\xa0", max_size=30), min_size=1, max_size=6)
@@ -58,3 +60,24 @@ def test_dealt_records_come_back_whole_and_in_order(numbers, shards):
     assert [key for part in packed_keys for key in unpack_keys(part)] == list(keys)
     assert [value for part in packed_values for value in unpack(part, np.float64)] == list(keys / 3)
     assert unpack(pack(keys), np.uint64).tolist() == keys.tolist()
+
+
+def test_no_hop_fans_out_further_as_the_data_grows(spark):
+    for records in (10**8, 10**11, 10**14):
+        hops = np.array([1, *Sharding.for_records(spark, records).hops])
+        assert hops[-1] * SHARD_RECORDS >= records and (hops[1:] / hops[:-1]).max() <= FAN_OUT
+
+
+def test_chunks_hold_whole_texts_whatever_the_batches():
+    encoded = [b"a" * 400, b"b" * 400, b"c" * 400, b"d" * 5000, b"", b"not UTF-8: \xff"]
+    table = pa.table({"text": encoded, "id": range(6)})
+    for batch_rows in (1, 4, 6):
+        chunks = list(text_chunks(table.to_batches(batch_rows), 1000))
+        assert [ids.to_pylist() for _, ids in chunks] == [[0, 1, 2], [3], [4, 5]]
+        assert chunks[-1][0] == ["", "not UTF-8: \ufffd"]
+
+
+def test_python_gets_small_batches_of_long_texts(spark):
+    texts = spark.range(2000, numPartitions=1).selectExpr("repeat(string(id), 3000) AS text")
+    sizes = map_batches(texts, lambda batches: ([[batch.nbytes]] for batch in batches), "size long")
+    assert max(sizes.collect()).size < 2 << 20

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tunelink.llm.arrays import combine, flatten, list_array, row_sums
 from tunelink.llm.lattice import NO_EDGE, Lattice, Vocabulary
-from tunelink.llm.tasks import Columns, map_texts, ship_package
+from tunelink.llm.tasks import Columns, map_texts, prepare_executors
 
 CHUNK_BYTES = 1 << 20
 
@@ -64,7 +64,7 @@ def decode_pieces(
 
     A null list gives null. Control pieces, null ids and ids outside the vocabulary add nothing.
     """
-    ship_package(rows.sparkSession)
+    prepare_executors(rows.sparkSession)
 
     def decode(lists: pa.Array) -> pa.Array:
         ids, counts = flatten(lists.fill_null([]))

@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from importlib import resources
 from importlib.resources.abc import Traversable
+from itertools import starmap
 from weakref import WeakSet
 
 import numpy as np
@@ -17,7 +18,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tunelink.filesystem import Location
-from tunelink.llm.arrays import slices_of_size
 from tunelink.scaling.scratch import scratch_folder
 
 CHUNK_BYTES = 512 << 10
@@ -25,6 +25,7 @@ CHUNK_BYTES = 512 << 10
 COUNTING_BYTES = 2 << 20
 
 _ROW_BYTES = 64
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 20
 _PACKAGE = __name__.partition(".")[0]
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
 
@@ -32,10 +33,21 @@ Values = np.ndarray | pa.Array | pa.ChunkedArray | Sequence
 Columns = Iterable[Values]
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once per application, so that they need not have it."""
-    if spark.sparkContext in _SUPPLIED:
-        return
+def prepare_executors(spark: SparkSession) -> None:
+    """Make a session ready to run this package's Python on its executors.
+
+    Arrow batches are limited unless the session has its own limit. By default they hold tens of
+    megabytes of text, of which each task keeps several copies outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    if spark.sparkContext not in _SUPPLIED:
+        _ship_package(spark)
+        _SUPPLIED.add(spark.sparkContext)
+
+
+def _ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, so that they need not have it installed."""
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for name, module in _modules(resources.files(_PACKAGE), _PACKAGE):
@@ -43,7 +55,6 @@ def ship_package(spark: SparkSession) -> None:
     archive_file = Location(spark, f"{scratch_folder(spark, lasting=True)}/{_PACKAGE}-modules.zip")
     archive_file.write_bytes(content.getvalue())
     spark.sparkContext.addPyFile(archive_file.uri)
-    _SUPPLIED.add(spark.sparkContext)
 
 
 def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, Traversable]]:
@@ -60,13 +71,27 @@ def text_bytes(text: Column | str) -> Column:
     return F.coalesce(column.cast("string"), F.lit("")).cast("binary")
 
 
-def text_chunks(
-    encoded: pa.Array, *others: pa.Array, chunk_bytes: int = CHUNK_BYTES
-) -> Iterator[tuple]:
-    """Cut a batch into ``(texts, *others)`` of about ``chunk_bytes``. No text is ever cut."""
-    for rows in slices_of_size(pc.binary_length(encoded).to_numpy() + _ROW_BYTES, chunk_bytes):
-        texts = [raw.decode("utf-8", "replace") for raw in encoded[rows].to_pylist()]
-        yield texts, *(column[rows] for column in others)
+def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[tuple]:
+    """Recut batches of UTF-8 and other columns into ``(texts, *others)`` of about ``chunk_bytes``.
+
+    No text is ever cut.
+    """
+    waiting, room = [], chunk_bytes
+
+    def chunk() -> tuple:
+        encoded, *others = pa.concat_batches(waiting).columns
+        return [raw.decode("utf-8", "replace") for raw in encoded.to_pylist()], *others
+
+    for batch in batches:
+        while batch.num_rows:
+            sizes = np.cumsum(pc.binary_length(batch[0]).to_numpy() + _ROW_BYTES)
+            waiting.append(batch[: sizes.searchsorted(room) + 1])
+            batch, room = batch[len(waiting[-1]) :], room - sizes[len(waiting[-1]) - 1]
+            if room <= 0:
+                yield chunk()
+                waiting, room = [], chunk_bytes
+    if waiting:
+        yield chunk()
 
 
 def arrow_schema(fields: str) -> pa.Schema:
@@ -97,11 +122,11 @@ def with_text_columns(
     Nothing is shuffled, and the other columns never leave the JVM. Columns that have the name of a
     new one are replaced.
     """
-    ship_package(table.sparkSession)
+    prepare_executors(table.sparkSession)
     schema = arrow_schema(fields)
 
     def over_batch(*columns: pa.Array) -> pa.Array:
-        chunks = text_chunks(*columns, chunk_bytes=chunk_bytes)
+        chunks = text_chunks([pa.record_batch(list(columns), [""] * len(columns))], chunk_bytes)
         parts = [record_batch(compute(*chunk), schema).to_struct_array() for chunk in chunks]
         return pa.concat_arrays(parts)
 
@@ -120,9 +145,7 @@ def map_texts(
     """The rows, any number per text, whose ``fields`` ``compute(texts, *others)`` returns."""
 
     def over_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for chunk in text_chunks(*batch.columns, chunk_bytes=chunk_bytes):
-                yield compute(*chunk)
+        return starmap(compute, text_chunks(batches, chunk_bytes))
 
     arguments = table.select(text_bytes(text), *others)
     names = (f"argument_{number}" for number in range(len(arguments.columns)))
@@ -135,7 +158,7 @@ def map_batches(
     fields: str,
 ) -> DataFrame:
     """Like ``mapInArrow``, for a function that yields plain columns."""
-    ship_package(table.sparkSession)
+    prepare_executors(table.sparkSession)
     schema = arrow_schema(fields)
     return table.mapInArrow(
         lambda batches: (record_batch(columns, schema) for columns in compute(batches)), fields
@@ -146,7 +169,7 @@ def map_groups(
     table: DataFrame, keys: list[str], compute: Callable[[pa.Table], Columns], fields: str
 ) -> DataFrame:
     """Apply ``compute`` to each group. The caller must have bounded the size of the groups."""
-    ship_package(table.sparkSession)
+    prepare_executors(table.sparkSession)
     schema = arrow_schema(fields)
 
     def over_group(group: pa.Table) -> pa.Table:
