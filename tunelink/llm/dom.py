@@ -35,9 +35,9 @@ _ENDED_BY = {
 _FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies footer hidden masthead menu nav navbar"
+    " complementary consent contentinfo cookie cookies footer masthead menu nav navbar"
     " navigation newsletter notice promo related replies share sidebar social sponsor sponsored"
-    " subscribe".split()
+    " subscribe unshown".split()
 )
 
 _MARKUP = re.compile(
@@ -49,6 +49,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME = re.compile("[a-z][a-z0-9]*")
+_HIDING = re.compile(r"""display:\s*none|(?<![^\s"'])(?<!: )hidden(?![^\s"'])""")
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 # Beyond these sizes an element shares a node with its parent or a sibling. Its text is still kept.
 _MOST_DEPTH, _MOST_CHILDREN = 64, 64
@@ -208,8 +209,8 @@ def _names(attributes: str) -> list[str]:
     for name, value in _ATTRIBUTE.findall(attributes.lower()):
         if name in ("class", "id", "role"):
             names += _NAME.findall(value)
-        elif name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
-            names.append("hidden")
+        if name == "hidden" or (name in ("class", "style") and _HIDING.search(value)):
+            names.append("unshown")
     return names
 
 
