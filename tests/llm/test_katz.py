@@ -10,7 +10,7 @@ import pytest
 from tests.llm.corpora import documents, odd_documents
 from tests.support import assert_same_rows, rows_of
 from tunelink.llm import katz, shards
-from tunelink.llm.katz import KatzModel, good_turing_discounts
+from tunelink.llm.katz import KatzModel, Tokenized, good_turing_discounts
 
 
 def zipf_texts(seed, count):
@@ -21,6 +21,10 @@ def zipf_texts(seed, count):
     ]
 
 
+def tokenized(spark, texts):
+    return Tokenized.of(documents(spark, texts))
+
+
 def grams(text, order):
     tokens = ["start"] * (order - 1) + (text or "").encode().lower().split() + ["end"]
     return list(zip(*(tokens[offset:] for offset in range(order))))
@@ -80,10 +84,10 @@ def test_scores_equal_the_textbook_model(spark, monkeypatch, order, fan_out, hop
     texts = [*training[::9], *zipf_texts(2, 2000), "always apart", None]
     textbook = TextbookModel(training, order)
     assert all(len(factors) > 2 for factors in textbook.discounts)
-    model = KatzModel.fit(documents(spark, training), order=order)
+    model = KatzModel.fit(tokenized(spark, training), order=order)
     assert len(model.sharding.hops) >= hops
     expected = [textbook.row(*numbered) for numbered in enumerate(texts)]
-    assert_same_rows(rows_of(model.score(documents(spark, texts))), expected)
+    assert_same_rows(rows_of(model.score(tokenized(spark, texts))), expected)
 
 
 def test_textbook_probabilities_add_up_to_one_after_any_context():
@@ -97,12 +101,13 @@ def test_odd_rows_are_counted_and_scored_whole_by_a_saved_model(spark, tmp_path)
     docs = odd_documents(spark)
     rows = rows_of(docs.select("doc_id", "text"))
     textbook = TextbookModel([text for _, text in rows], 2)
-    KatzModel.fit(docs).save(f"{tmp_path}/model")
+    texts = Tokenized.of(docs)
+    KatzModel.fit(texts).save(f"{tmp_path}/model")
     model = KatzModel.load(spark, f"{tmp_path}/model")
-    assert_same_rows(rows_of(model.score(docs)), [textbook.row(*row) for row in rows])
+    assert_same_rows(rows_of(model.score(texts)), [textbook.row(*row) for row in rows])
 
 
 def test_model_of_no_documents_knows_nothing(spark):
-    model = KatzModel.fit(documents(spark, []))
-    assert model.score(documents(spark, [])).isEmpty()
-    assert rows_of(model.score(documents(spark, ["a b"]))) == [(0, 3, 0, 0, 0)]
+    model = KatzModel.fit(tokenized(spark, []))
+    assert model.score(tokenized(spark, [])).isEmpty()
+    assert rows_of(model.score(tokenized(spark, ["a b"]))) == [(0, 3, 0, 0, 0)]

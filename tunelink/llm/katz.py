@@ -67,6 +67,35 @@ def good_turing_discounts(spectrum: Sequence[int]) -> list[float]:
     return [1.0]
 
 
+@dataclass(frozen=True)
+class Tokenized:
+    """Texts as written ``chunks`` of their ``tokens``, for fitting and scoring any number of times.
+
+    Tokens are the words between ASCII white space, with A-Z in lower case, and one end mark. A null
+    or empty text is only an end mark. Columns other than the id and the text are left behind.
+    """
+
+    chunks: DataFrame
+    tokens: int
+    id_column: str
+
+    @classmethod
+    def of(cls, docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> "Tokenized":
+        fields = (
+            f"ids array<{docs.schema[id_column].dataType.simpleString()}>,"
+            " counts binary, vocabulary binary, tokens binary, size long"
+        )
+        chunks = map_texts(docs, _encode, fields, text, id_column, chunk_bytes=CHUNK_BYTES)
+        numbered = chunks.withColumn("asker", F.monotonically_increasing_id())
+        written, (tokens,) = materialize_measuring(numbered, F.sum("size"))
+        return cls(written, tokens or 0, id_column)
+
+    def union(self, other: "Tokenized") -> "Tokenized":
+        even = self.chunks.withColumn("asker", 2 * F.col("asker"))
+        odd = other.chunks.withColumn("asker", 2 * F.col("asker") + 1)
+        return Tokenized(even.union(odd), self.tokens + other.tokens, self.id_column)
+
+
 class Chunk:
     """The tokens of some texts, and the answers that the tables gave about them."""
 
@@ -144,25 +173,21 @@ class KatzModel:
     smoothing: Smoothing
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, text: str = "text", order: int = 2, most_discounted: int = 5
-    ) -> "KatzModel":
-        """Count every n-gram up to ``order`` in all ``docs``, repeated rows included.
-
-        Tokens are the words between ASCII white space, with A-Z in lower case, and one end mark.
-        Null is the empty text. Counts up to ``most_discounted`` are discounted. A context that
-        frees nothing that way has its total raised by one, so that no word becomes impossible. The
-        weights make the probabilities after every context add up to exactly 1.
+    def fit(cls, texts: Tokenized, order: int = 2, most_discounted: int = 5) -> "KatzModel":
+        """Count every n-gram up to ``order`` in all ``texts``, repeated ones included.
+
+        Counts up to ``most_discounted`` are discounted. A context that frees nothing that way has
+        its total raised by one, so that no word becomes impossible. The weights make the
+        probabilities after every context add up to exactly 1.
         """
-        chunks, tokens = _chunks(docs.select(F.lit(0).alias("id"), F.col(text).alias("text")))
-        sharding, orders = Sharding.for_records(docs.sparkSession, tokens), range(1, order + 1)
+        chunks, tokens, orders = texts.chunks, texts.tokens, range(1, order + 1)
+        sharding = Sharding.for_records(chunks.sparkSession, tokens)
         dealt = map_batches(chunks, partial(_deal_counts, orders, sharding.first), SHARD_FIELDS)
         add_up = partial(_add_counts, sharding.shards, most_discounted)
         counts = materialize(sharding.map_shards(dealt, add_up, _COUNT_FIELDS))
         model = cls(1, counts.drop("spectrum"), sharding, _smoothing(counts, orders, tokens))
         while model.order < order:
-            model = model._with_next_order(chunks, tokens)
-        release(chunks)
+            model = model._with_next_order(texts)
         return model
 
     def save(self, path: str) -> None:
@@ -177,35 +202,30 @@ class KatzModel:
         tables = spark.read.schema(SHARD_FIELDS).parquet(path)
         return cls(order, tables, Sharding(tuple(hops)), Smoothing(**smoothing))
 
-    def score(self, docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-        """One row per row of ``docs``, with its id and none of its other columns.
+    def score(self, texts: Tokenized) -> DataFrame:
+        """One row per text, under its id; null and repeated ids are passed through.
 
-        ``score`` is the log10 probability of the whole text, ``base_score`` the same under add-one
-        unigrams, ``n_tokens`` its length and ``n_known`` the number of its tokens that were seen.
-        A null or empty text is only an end mark. Null and repeated ids are passed through. A model
-        of no documents knows no token, and gives every text the score 0.
+        ``score`` is the log10 probability of the whole text, however long, and ``base_score`` the
+        same under add-one unigrams. ``n_tokens`` is its length and ``n_known`` the number of its
+        tokens that were seen. A model of no texts knows no token, and gives every text the score 0.
         """
-        texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
         fields = (
-            f"id {texts.schema['id'].dataType.simpleString()},"
+            f"id {texts.chunks.schema['ids'].dataType.elementType.simpleString()},"
             " n_tokens long, n_known long, base_score double, score double"
         )
         evaluate = partial(_score_chunk, self.smoothing, self.order)
-        chunks, tokens = _chunks(texts)
-        waves = self._in_waves(chunks, tokens, self._parts(), evaluate, fields)
-        scores = reduce(DataFrame.union, map(materialize, waves))
-        release(chunks)
-        return scores.withColumnRenamed("id", id_column)
+        waves = map(materialize, self._in_waves(texts, self._parts(), evaluate, fields))
+        return reduce(DataFrame.union, waves).withColumnRenamed("id", texts.id_column)
 
     def _parts(self) -> list[int]:
         return [*range(1, self.order + 1), *range(-self.order, -1)]
 
-    def _with_next_order(self, chunks: DataFrame, tokens: int) -> "KatzModel":
+    def _with_next_order(self, texts: Tokenized) -> "KatzModel":
         order, sharding = self.order + 1, self.sharding
         sums = partial(_deal_context_sums, self.smoothing, order, sharding.first)
         subtotals = [
             materialize(sharding.map_shards(dealt, partial(deal_sums, sharding.shards)))
-            for dealt in self._in_waves(chunks, tokens, [*self._parts(), order], sums, SHARD_FIELDS)
+            for dealt in self._in_waves(texts, [*self._parts(), order], sums, SHARD_FIELDS)
         ]
         totals = reduce(DataFrame.union, subtotals)
         finish = partial(_backoff_weights, sharding.shards)
@@ -214,44 +234,27 @@ class KatzModel:
         return replace(self, order=order, tables=self.tables.union(weights))
 
     def _in_waves(
-        self,
-        chunks: DataFrame,
-        tokens: int,
-        parts: list[int],
-        compute: Callable[[Chunk], Columns],
-        fields: str,
+        self, texts: Tokenized, parts: list[int], compute: Callable[[Chunk], Columns], fields: str
     ) -> Iterator[DataFrame]:
         """Look up the keys of every chunk in ``parts`` of the tables, then ``compute`` on it."""
 
         def over_chunk(rows: pa.Table) -> Columns:
-            (texts,) = rows.filter(pc.field("part").is_null()).to_pylist()
-            return compute(Chunk(texts, rows))
+            (chunk,) = rows.filter(pc.field("part").is_null()).to_pylist()
+            return compute(Chunk(chunk, rows))
 
-        spark, widths = chunks.sparkSession, {part: 1 if part > 0 else 2 for part in parts}
+        spark, widths = self.tables.sparkSession, {part: 1 if part > 0 else 2 for part in parts}
         tables = self.tables.where(F.col("part").isin(parts))
-        loads = Sharding.for_records(spark, tokens).shards
+        loads = Sharding.for_records(spark, texts.tokens).shards
         waves = min(MOST_WAVES, loads // spark.sparkContext.defaultParallelism)
         copies = -(-loads // (waves * self.sharding.shards))
         for wave in range(waves):
-            own = chunks.where(F.pmod(F.hash("asker"), F.lit(waves)) == wave)
+            own = texts.chunks.where(F.pmod(F.hash("asker"), F.lit(waves)) == wave)
             questions = map_batches(own, partial(_ask, parts, self.sharding.first), QUESTION_FIELDS)
             answers = self.sharding.look_up(questions, tables, widths, copies)
             answered = answers.unionByName(own, allowMissingColumns=True)
             yield map_groups(answered, ["asker"], over_chunk, fields)
 
 
-def _chunks(texts: DataFrame) -> tuple[DataFrame, int]:
-    """Write ``id`` and ``text`` as chunks of tokens, numbered by ``asker``, and count them."""
-    fields = (
-        f"ids array<{texts.schema['id'].dataType.simpleString()}>,"
-        " counts binary, vocabulary binary, tokens binary, size long"
-    )
-    chunks = map_texts(texts, _encode, fields, "text", "id", chunk_bytes=CHUNK_BYTES)
-    numbered = chunks.withColumn("asker", F.monotonically_increasing_id())
-    written, (tokens,) = materialize_measuring(numbered, F.sum("size"))
-    return written, tokens or 0
-
-
 def _encode(texts: Sequence[str], ids: pa.Array) -> Columns:
     ended = (
         (np.insert(words.hashes, np.cumsum(words.counts), _BOUNDARY), words.counts + 1)

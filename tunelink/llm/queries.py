@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tunelink.llm.decontamination import find_contamination
 from tunelink.llm.jaccard import similarity_components
-from tunelink.llm.katz import KatzModel
+from tunelink.llm.katz import KatzModel, Tokenized
 from tunelink.llm.language import LanguageIdentifier
 from tunelink.llm.lattice import Vocabulary
 from tunelink.llm.licenses import LicenseScanner
@@ -80,8 +80,9 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document under a Katz bigram model of six sevenths of the documents."""
     docs, is_held_out = _texts(DataFolder(spark, data_dir).read("documents")), held_out(7, 2)
-    model = KatzModel.fit(docs.where(~is_held_out))
-    return model.score(docs).select(
+    training, others = Tokenized.of(docs.where(~is_held_out)), Tokenized.of(docs.where(is_held_out))
+    model = KatzModel.fit(training)
+    return model.score(training.union(others)).select(
         "doc_id",
         is_held_out.alias("held_out"),
         "n_tokens",

@@ -71,8 +71,10 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        placed = ranges(0, self.lengths) << 32 | self.folded[self.folded != SEPARATOR]
-        return mix(row_sums(mix(placed), self.lengths))
+        """A multilinear hash: each character is multiplied by a random number for its place."""
+        terms = mix(np.arange(self.lengths.max(initial=0))).take(ranges(0, self.lengths))
+        terms *= self.folded.compress(self.folded != SEPARATOR)
+        return mix(row_sums(terms, self.lengths))
 
     def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The text and the stem's hash of every word that has at least ``length`` characters."""
