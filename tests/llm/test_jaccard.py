@@ -74,6 +74,7 @@ def test_components_equal_brute_force_when_blocks_are_tiny(
     spark, tangled, as_if_large, monkeypatch
 ):
     monkeypatch.setattr(linking, "BLOCK_SETS", 8)
+    monkeypatch.setattr(linking, "TILES_PER_CORE", 0)
     monkeypatch.setattr(shards, "SHARD_RECORDS", 2000)
     monkeypatch.setattr(shards, "FAN_OUT", 3)
     found = similarity_components(documents(spark, tangled).coalesce(2))

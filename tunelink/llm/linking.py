@@ -26,6 +26,8 @@ from tunelink.scaling.totals import most_frequent
 
 BLOCK_SETS = 256
 BLOCK_SHINGLES = 1 << 19
+# Up to about this many tiles for each core take less time than the extra jobs of a sweep.
+TILES_PER_CORE = 32
 
 _SWEEP_FAN_IN = 8
 
@@ -39,56 +41,64 @@ def link_sets(
     ``size``, and the number of rows, ``copies``, that it stands for.
     """
     sets = materialize(sets)
-    nodes = materialize(sets.select("node", "size", F.col("node").alias("component")))
-    strays_before = 0 if count_links else math.inf
+    nodes = sets.select("node", "size", F.col("node").alias("component"))
+    worth_a_sweep = TILES_PER_CORE * sets.sparkSession.sparkContext.defaultParallelism
+    tiles_before = 0 if count_links else math.inf
     while True:
-        members, strays = _unsettled(buckets, nodes)
-        sweeping = BLOCK_SETS < strays <= strays_before / 2
-        blocks = _blocks(members, F.col("anchor") if sweeping else _family_or_own_component())
+        members = _unsettled(buckets, nodes)
+        open_sets, tile_count = _open_sets(members)
+        sweeping = worth_a_sweep < tile_count <= tiles_before / 2
+        blocks = _blocks(open_sets, F.col("anchor") if sweeping else _family_or_own_component())
         tiles = _tree_of_tiles(blocks) if sweeping else _tiles_of_strays(members, blocks)
         compared = materialize(_compare(tiles, blocks, sets, scheme, count_links))
-        before, nodes = nodes, materialize(_merge(nodes, compared))
-        release(members, blocks, compared, before)
+        nodes = materialize(_merge(nodes, compared))
+        release(members, open_sets, blocks)
         if not sweeping:
-            release(sets)
-            return nodes.drop("size")
-        strays_before = strays
+            break
+        tiles_before = tile_count
+    release(sets)
+    links = compared.groupBy("node").agg(F.sum("links").alias("links"))
+    return (nodes.join(links, "node", "left") if count_links else nodes).drop("size")
 
 
-def _unsettled(buckets: DataFrame, nodes: DataFrame) -> tuple[DataFrame, int]:
-    """The members of buckets with several components, and the most strays that any bucket has."""
-    members = buckets.join(nodes.select("node", "size", "component"), "node")
+def _unsettled(buckets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The members of the buckets that have ``strays`` beside their ``main`` component."""
+    members = buckets.join(nodes, "node")
     mains = most_frequent(members, ["bucket"], "component").select(
         "bucket",
         "frequency",
         F.col("component").alias("main"),
         (F.col("rows") - F.col("frequency")).alias("strays"),
     )
-    unsettled = attach(members, mains.where(F.col("strays") > 0), "bucket", how="inner")
-    written, (strays,) = materialize_measuring(unsettled, F.max("strays"))
-    return written, strays or 0
+    return materialize(attach(members, mains.where(F.col("strays") > 0), "bucket", how="inner"))
 
 
-def _family_or_own_component() -> Column:
-    """Large components get blocks of their own, so that strays are not scattered among them."""
-    settled = F.col("fellows") >= BLOCK_SETS
-    return F.struct(settled, F.when(settled, F.col("component")).otherwise(F.col("anchor")))
-
-
-def _blocks(members: DataFrame, family: Column) -> DataFrame:
-    """Deal the sets of each family to as many blocks, numbered by ``lane``, as their bulk needs.
+def _open_sets(members: DataFrame) -> tuple[DataFrame, float]:
+    """One row per set, and about how many tiles the large buckets would need without a sweep.
 
     A set's ``anchor`` is the least main component of its buckets, which similar sets tend to share.
     """
-    in_main = F.col("component") == F.col("main")
-    nodes = (
-        members.groupBy("node", "size", "component")
-        .agg(
+    in_main, strays = F.col("component") == F.col("main"), F.col("strays")
+    open_sets, (pairs,) = materialize_measuring(
+        members.groupBy("node", "size", "component").agg(
             F.min("main").alias("anchor"),
             F.max(F.when(in_main, F.col("frequency")).otherwise(0)).alias("fellows"),
-        )
-        .withColumn("family", F.xxhash64(family))
+            F.max("strays").alias("strays"),
+        ),
+        F.sum(F.when(strays > BLOCK_SETS, strays.cast("double"))),
     )
+    return open_sets, (pairs or 0) / (2 * BLOCK_SETS**2)
+
+
+def _family_or_own_component() -> Column:
+    """Large components get blocks of their own, so that strays are not scattered among them."""
+    settled = F.col("fellows") >= BLOCK_SETS
+    return F.struct(settled, F.when(settled, F.col("component")).otherwise(F.col("anchor")))
+
+
+def _blocks(open_sets: DataFrame, family: Column) -> DataFrame:
+    """Deal the sets of each family to as many blocks, numbered by ``lane``, as their bulk needs."""
+    nodes = open_sets.withColumn("family", F.xxhash64(family))
     bulk = F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)
     lanes = nodes.groupBy("family").agg(F.ceil(bulk).alias("lanes"))
     dealt = attach(nodes, lanes, "family").withColumn("lane", F.pmod(F.xxhash64("node"), "lanes"))
@@ -154,9 +164,5 @@ def _compare_tile(scheme: PartEnum, count_links: bool, tile: pa.Table) -> Column
 
 def _merge(nodes: DataFrame, compared: DataFrame) -> DataFrame:
     merged = connected_components(compared.select("component", "linked_to"))
-    links = compared.groupBy("node").agg(F.sum("links").alias("links"))
-    return (
-        attach(nodes, merged.toDF("component", "merged"), "component")
-        .select("node", "size", F.coalesce("merged", "component").alias("component"))
-        .join(links, "node", "left")
-    )
+    relabelled = attach(nodes, merged.toDF("component", "merged"), "component")
+    return relabelled.select("node", "size", F.coalesce("merged", "component").alias("component"))
