@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from importlib import resources
 from importlib.resources.abc import Traversable
 from itertools import starmap
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -28,6 +29,7 @@ _ROW_BYTES = 64
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 20
 _PACKAGE = __name__.partition(".")[0]
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
+_SHIPPING = Lock()
 
 Values = np.ndarray | pa.Array | pa.ChunkedArray | Sequence
 Columns = Iterable[Values]
@@ -41,9 +43,10 @@ def prepare_executors(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-    if spark.sparkContext not in _SUPPLIED:
-        _ship_package(spark)
-        _SUPPLIED.add(spark.sparkContext)
+    with _SHIPPING:
+        if spark.sparkContext not in _SUPPLIED:
+            _ship_package(spark)
+            _SUPPLIED.add(spark.sparkContext)
 
 
 def _ship_package(spark: SparkSession) -> None:
