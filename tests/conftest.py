@@ -128,6 +128,7 @@ def as_if_large(configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(index, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(index, "MOST_SONGS_OF_ORDINARY_KEY", 3)
+    monkeypatch.setattr(index, "MOST_ROWS_OF_ORDINARY_CODE", 1)
     monkeypatch.setattr(joins, "PAIRS_PER_TASK", 2)
     monkeypatch.setattr(joins, "SMALL_SIDE_BYTES", 0)
     monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", 0)

@@ -23,6 +23,8 @@ from tunelink.scaling.totals import total
 BROADCAST_BYTES = 128 << 20
 # Up to about this many songs, scoring them all is cheaper than searching among them.
 MOST_SONGS_OF_ORDINARY_KEY = 500
+# While no code has more catalogue rows, adaptive execution can split a hot code without salt.
+MOST_ROWS_OF_ORDINARY_CODE = 32
 
 # From the distinct questions and the songs of crowded keys, the pairs that are worth scoring.
 Search = Callable[[DataFrame, DataFrame], DataFrame]
@@ -36,7 +38,11 @@ def listed_songs(lookup: DataFrame, catalogue: DataFrame) -> DataFrame:
     """
     entries = lookup_entries(lookup).select("lookup_key", "song_code").distinct()
     songs = song_rows(catalogue).distinct().withColumn("found_code", F.col("song_code"))
-    listed = salted_join(entries, songs, "song_code", ["lookup_key"], SONG_COLUMNS, "left")
+    rows_per_code = song_rows(catalogue).groupBy("song_code").count()
+    if rows_per_code.where(F.col("count") > MOST_ROWS_OF_ORDINARY_CODE).isEmpty():
+        listed = entries.join(songs, "song_code", "left")
+    else:
+        listed = salted_join(entries, songs, "song_code", ["lookup_key"], SONG_COLUMNS, "left")
     return listed.withColumn("song_code", F.col("found_code")).select("lookup_key", *SONG_COLUMNS)
 
 
