@@ -8,13 +8,23 @@ harmless elsewhere, which no sum of weights can express.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelink.llm.arrays import distinct, flatten, list_array, offsets_of, ranges, row_sums, runs
+from tunelink.llm.arrays import (
+    distinct,
+    find,
+    flatten,
+    list_array,
+    offsets_of,
+    ranges,
+    row_sums,
+    runs,
+)
 from tunelink.llm.tasks import COUNTING_BYTES, Columns, map_texts, with_text_columns
 from tunelink.llm.training import Adam, SampleBound, Weights, labelled_sample, minibatches, sigmoid
 from tunelink.llm.words import Words, letters_and_digits
@@ -41,35 +51,50 @@ def hashed_terms(texts: Sequence[str]) -> np.ndarray:
     )
 
 
-def present_terms(terms: np.ndarray, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the sorted ``terms`` each text holds: their positions, and their number per text."""
+class TermRows(NamedTuple):
+    """The terms of some texts, as positions in the model, with their values and number per text."""
+
+    terms: np.ndarray
+    values: np.ndarray
+    counts: np.ndarray
+
+    def take(self, texts: np.ndarray) -> "TermRows":
+        cells = ranges(offsets_of(self.counts)[texts], self.counts[texts])
+        return TermRows(self.terms[cells], self.values[cells], self.counts[texts])
+
+
+def present_terms(terms: np.ndarray, texts: Sequence[str]) -> TermRows:
+    """Which of the sorted ``terms`` each text holds. Repeats raise a value from 1 towards 2."""
     screen = np.zeros(_SCREEN_MASK + 1, bool)
     screen[terms & _SCREEN_MASK] = True
     seen = hashed_terms(texts)
-    seen = distinct(seen[screen[seen & _SCREEN_MASK]])
-    seen = seen[np.isin(seen & _TERM_MASK, terms)]
-    counts = np.bincount(seen >> HASH_BITS, minlength=len(texts))
-    return np.searchsorted(terms, seen & _TERM_MASK), counts
+    seen = np.sort(seen[screen[seen & _SCREEN_MASK]])
+    first, repeats = runs(seen)
+    known, positions = find(terms, seen[first] & _TERM_MASK)
+    counts = np.bincount(seen[first[known]] >> HASH_BITS, minlength=len(texts))
+    return TermRows(positions, 2 - 2 / (repeats[known] + 1), counts)
 
 
 class MachinePass:
-    """One run of the machine over texts, given as their terms and the number of terms of each."""
+    """One run of the machine over some texts."""
 
-    def __init__(self, weights: Weights, terms: np.ndarray, counts: np.ndarray):
-        self._terms, self._counts, self._size = terms, counts, len(weights["linear"])
-        self._factors = weights["factors"][terms]
+    def __init__(self, weights: Weights, texts: TermRows):
+        terms, values, counts = self._texts = texts
+        self._size = len(weights["linear"])
+        self._factors = weights["factors"][terms] * values[:, None]
         self._sums = row_sums(self._factors, counts)
         squares = row_sums((self._factors**2).sum(axis=1), counts)
         self.interactions = 0.5 * ((self._sums**2).sum(axis=1) - squares)
-        linear = weights["bias"] + row_sums(weights["linear"][terms], counts)
+        linear = weights["bias"] + row_sums(weights["linear"][terms] * values, counts)
         self.scores = sigmoid(linear + self.interactions)
 
     def gradients(self, labels: np.ndarray) -> Weights:
         """The gradients of the mean log loss."""
+        terms, values, counts = self._texts
         errors = (self.scores - labels) / len(labels)
-        by_term = np.repeat(errors, self._counts)
-        partners = np.repeat(self._sums, self._counts, axis=0) - self._factors
-        summed = partial(np.bincount, self._terms, minlength=self._size)
+        by_term = np.repeat(errors, counts) * values
+        partners = np.repeat(self._sums, counts, axis=0) - self._factors
+        summed = partial(np.bincount, terms, minlength=self._size)
         return {
             "bias": errors.sum(keepdims=True),
             "linear": summed(by_term),
@@ -111,9 +136,10 @@ class ToxicityModel:
         terms = _telling_terms(examples, rows, toxic_rows, term_count)
 
         def encode(texts: Sequence[str], *carried: pa.Array) -> Columns:
-            return list_array(*present_terms(terms, texts)), *carried
+            positions, values, counts = present_terms(terms, texts)
+            return list_array(positions, counts), list_array(values, counts), *carried
 
-        fields = "terms array<int>, label double, draw long"
+        fields = "terms array<int>, values array<double>, label double, draw long"
         encoded = map_texts(examples, encode, fields, "text", "label", "draw").toArrow()
         release(examples)
         weights = {
@@ -129,14 +155,14 @@ class ToxicityModel:
         """Add ``score`` (0 to 1, higher is more toxic) and ``interaction`` for each whole text.
 
         ``interaction`` is the part of the log odds that comes from pairs of terms. A term counts
-        once however often it occurs, so the length of a text does not water it down. Null and
-        empty texts get the score of a text without known terms. Repeated rows score alike. Columns
-        with these two names are replaced, and all others are kept.
+        at most double however often it occurs, and the length of a text does not water it down.
+        Null and empty texts get the score of a text without known terms. Repeated rows score alike.
+        Columns with these two names are replaced, and all others are kept.
         """
         return with_text_columns(docs, self.score_texts, "score double, interaction double", text)
 
     def score_texts(self, texts: Sequence[str]) -> Columns:
-        run = MachinePass(self.weights, *present_terms(self.terms, texts))
+        run = MachinePass(self.weights, present_terms(self.terms, texts))
         return run.scores, run.interactions
 
 
@@ -167,10 +193,11 @@ def _count_terms(texts: Sequence[str], labels: pa.Array) -> Columns:
 
 def _descend(weights: Weights, encoded: pa.Table, steps: int, seed: int) -> None:
     """Minimise the log loss, with a lasso penalty on the weights and a ridge on the vectors."""
-    (terms, counts), labels = flatten(encoded["terms"]), encoded["label"].to_numpy()
-    first, optimiser = offsets_of(counts), Adam(weights, 0.1, steps)
+    (terms, counts), (values, _) = flatten(encoded["terms"]), flatten(encoded["values"])
+    texts, labels = TermRows(terms, values, counts), encoded["label"].to_numpy()
+    optimiser = Adam(weights, 0.1, steps)
     for batch in minibatches(len(counts), _BATCH_DOCUMENTS, steps, seed):
-        run = MachinePass(weights, terms[ranges(first[batch], counts[batch])], counts[batch])
+        run = MachinePass(weights, texts.take(batch))
         penalties = {
             "bias": 0,
             "linear": _WEIGHT_PENALTY * np.sign(weights["linear"]),
