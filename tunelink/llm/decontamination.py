@@ -9,6 +9,10 @@ Suppose a document holds the share t of an item's shingles, and take the least h
 It lies within the first (1 - t) * size + 1 hashes of the item for certain. It lies outside the
 first share f of the document's hashes with a probability of at most (1 - f) ** (t * size), and f is
 chosen to keep that below ``miss_rate``. Every candidate is then verified on the actual shingles.
+
+Benchmarks are full of stock phrases such as "which of the following is", and each would pair all
+its items with all its documents. An item therefore leaves them out of its signature, as long as a
+document must still hold one of its other shingles, and f is raised to match.
 """
 
 from fractions import Fraction
@@ -18,8 +22,12 @@ from pyspark.sql import functions as F
 
 from tunelink.functions.columns import let, with_column_once
 from tunelink.llm.rows import matching_rows, text_key
-from tunelink.scaling.joins import measured_side
+from tunelink.scaling.joins import attach, measured_side
+
+# A shingle of more items than this is a stock phrase. That changes the work, not the result.
+MOST_ITEMS_OF_ORDINARY_SHINGLE = 2
 
+_SCREEN_CELL_BITS, _SCREEN_PROBES = 20, 4
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
@@ -128,24 +136,63 @@ def _least_shared(size: Column, share: Fraction) -> Column:
     return F.ceil(size.cast("long") * share.numerator / share.denominator)
 
 
-def _partition_bounds() -> tuple[Column, Column]:
-    """The least and the greatest size in the partition of a row's ``hashes``."""
-    least = F.pow(F.lit(2), F.length(F.bin(F.size("hashes"))) - 1).cast("long")
+def _partition_bounds(size: Column) -> tuple[Column, Column]:
+    """The least and the greatest size in the partition of a set."""
+    least = F.pow(F.lit(2), F.length(F.bin(size)) - 1).cast("long")
     return least, 2 * least - 1
 
 
+def _without_stock_phrases(item_sets: DataFrame, share: Fraction) -> DataFrame:
+    """Per different item: its ``size``, how many hashes are ``left_out``, and the other ``hashes``.
+
+    The commonest go first, and among equals the greatest, which never raises a least hash.
+    """
+    held = item_sets.select("item_key", F.explode("hashes").alias("hash")).distinct()
+    items = (
+        attach(held, held.groupBy("hash").count(), "hash")
+        .groupBy("item_key")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("count", "hash")))["hash"].alias("rarest_first"),
+            F.count_if(F.col("count") > MOST_ITEMS_OF_ORDINARY_SHINGLE).alias("stock"),
+        )
+    )
+    size = F.size("rarest_first")
+    left_out = F.least("stock", _least_shared(size, share) - 1).cast("int")
+    hashes = F.sort_array(F.slice("rarest_first", 1, size - left_out))
+    return items.select("item_key", size, left_out, hashes).toDF(
+        "item_key", "size", "left_out", "hashes"
+    )
+
+
 def _index(item_sets: DataFrame, share: Fraction, miss_rate: float) -> DataFrame:
     """The items' signatures, with the ``reach`` f that their partition needs in a document."""
-    least, greatest = _partition_bounds()
+    least, greatest = _partition_bounds(F.col("size"))
     length = greatest - _least_shared(greatest, share) + 1
-    reach = 1 - F.pow(F.lit(miss_rate), 1 / _least_shared(least, share))
+    surely_shared = F.greatest(_least_shared(least, share) - F.col("left_out"), F.lit(1))
+    reach = (1 - F.pow(F.lit(miss_rate), 1 / surely_shared)).alias("reach")
     signature = F.explode(F.slice("hashes", 1, length.cast("int"))).alias("hash")
-    return measured_side(item_sets.select("item_key", reach.alias("reach"), signature))
+    items = _without_stock_phrases(item_sets, share)
+    return measured_side(items.select("item_key", reach, signature))
+
+
+def _screened(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """All ``rows`` whose ``hash`` is in the index and few others, by a blocked Bloom filter.
+
+    So an index that is too large to broadcast does not have the whole corpus shuffled to it.
+    """
+    # Only the low bits serve, since the high bits of min-hashes are much alike.
+    cell, mask = F.col("hash").bitwiseAND((1 << _SCREEN_CELL_BITS) - 1), F.lit(0)
+    for probe in range(_SCREEN_PROBES):
+        bit = F.shiftright("hash", _SCREEN_CELL_BITS + 6 * probe).bitwiseAND(63).cast("int")
+        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    screen = index.groupBy(cell.alias("cell")).agg(F.bit_or(mask).alias("bits"))
+    passes = (cell == F.col("cell")) & (mask.bitwiseAND(F.bitwise_not("bits")) == 0)
+    return rows.join(F.broadcast(screen), passes, "left_semi")  # two numbers for each cell
 
 
 def _collisions(texts: DataFrame, index: DataFrame, width: int) -> DataFrame:
     widest_reach = index.agg(F.max("reach")).first()[0] or 0.0
-    _, greatest = _partition_bounds()
+    _, greatest = _partition_bounds(F.size("hashes"))
     signatures = texts.select("text_key", _min_hashes(width)).select(
         "text_key",
         greatest.alias("greatest"),
@@ -153,5 +200,5 @@ def _collisions(texts: DataFrame, index: DataFrame, width: int) -> DataFrame:
     )
     # An inner explode would have the signature computed a second time, to filter out empty ones.
     ranked = signatures.select("text_key", "greatest", F.posexplode_outer("signature"))
-    met = ranked.toDF("text_key", "greatest", "rank", "hash").join(index, "hash")
+    met = _screened(ranked.toDF("text_key", "greatest", "rank", "hash"), index).join(index, "hash")
     return met.where(F.col("rank") < F.col("greatest") * F.col("reach"))
