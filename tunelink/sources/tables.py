@@ -1,7 +1,8 @@
 """Parquet tables: the inputs of a data folder, and outputs that are replaced as a whole."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,6 +62,18 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Unless ``path`` exists, have ``write`` fill a draft beside it, and rename that to ``path``.
+
+    So whatever is at ``path`` is complete, even if an earlier run was stopped halfway.
+    """
+    target = Location(spark, path)
+    if not target.exists():
+        draft = f"{path.rstrip('/')}.draft-{uuid4().hex}"
+        write(draft)
+        Location(spark, draft).rename_to(target)
+
+
 def write_split(rows: DataFrame, column: str, values: Sequence[str], path: str) -> DataFrame:
     """Write one table ``<path>/<column>=<value>`` per value in a single pass, and return them all.
 
