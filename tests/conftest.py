@@ -122,6 +122,13 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def in_several_waves(spark, configure):
+    """Give every stage after a shuffle more tasks than can run at once."""
+    configure("spark.sql.shuffle.partitions", 3 * spark.sparkContext.defaultParallelism)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
 @pytest.fixture
 def as_if_large(configure, monkeypatch):
     """Lower every size threshold, so that tiny tables take the paths meant for huge ones."""

@@ -1,7 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from threading import Event, Thread
 
 import duckdb
 import pyarrow as pa
@@ -123,3 +125,34 @@ def final_plan(table):
     """The physical plan that ``table`` ends up with after adaptive execution."""
     table.collect()
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def losing_shuffles(spark):
+    """In the midst of every job, tell Spark that the machine with all shuffle files is gone.
+
+    Tasks that have finished then meet tasks that work on recomputed input, as after the loss of an
+    executor. At least one stage must really have been run again.
+    """
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    host = context.env().blockManager().blockManagerId().host()
+    struck, over = {}, Event()
+
+    def strike():
+        while not over.wait(0.02):
+            for job in set(tracker.getActiveJobsIds()) - struck.keys():
+                stages = list(tracker.getJobInfo(job).stageIds)
+                last = tracker.getStageInfo(max(stages))
+                if len(stages) > 1 and last and last.numCompletedTasks:
+                    context.dagScheduler().workerRemoved("local", host, "lost by the test")
+                    struck[job] = max(stages)
+
+    striker = Thread(target=strike)
+    striker.start()
+    try:
+        yield
+    finally:
+        over.set()
+        striker.join()
+    stages = map(tracker.getStageInfo, struck.values())
+    assert any(stage and stage.currentAttemptId for stage in stages)
