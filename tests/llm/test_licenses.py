@@ -85,3 +85,17 @@ def test_odd_rows_and_a_notice_at_the_end_of_a_very_long_text(spark, scanner):
 def test_templates_must_have_a_shingle():
     with pytest.raises(ValueError, match="at least 3 words"):
         LicenseScanner([("short", "two words")])
+
+
+@pytest.mark.parametrize(
+    ("notice", "name"),
+    [
+        ("under a Creative Commons Attribution 4.0 International License", "CC-BY-4.0"),
+        ("Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported", "CC-BY-NC-ND-3.0"),
+        ("see https://creativecommons.org/licenses/by-sa/2.5/ for details", "CC-BY-SA-2.5"),
+        ("see https://creativecommons.org/licenses/by-nc-sa/2.0/", "CC-BY-NC-SA-2.0"),
+    ],
+)
+def test_commons_licences_are_told_apart_by_terms_and_version(notice, name):
+    licenses, _ = LicenseScanner().scan_texts([f"{prose(1, 300)} {notice} {prose(2, 300)}"])
+    assert licenses == [[name]]

@@ -1,5 +1,8 @@
 """The wordings by which common licences are declared, under their SPDX identifiers."""
 
+from collections.abc import Iterator
+from itertools import product
+
 # The standard headers, or opening grants, of the licences.
 _HEADERS = {
     "Apache-2.0": (
@@ -52,16 +55,36 @@ _NAMES = {
     "MPL-2.0": "the Mozilla Public License, version 2.0",
 }
 
+# The terms of the Creative Commons licences by their abbreviations, and the versions in use.
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
 _GNU_HEADER = (
     "you can redistribute it and/or modify it under the terms of {} as published by the Free"
     " Software Foundation, either{} of the License"
 )
 
+
+def _commons_notices() -> Iterator[tuple[str, str]]:
+    for (short, terms), version in product(_COMMONS_TERMS.items(), _COMMONS_VERSIONS):
+        spelt = terms if version == "4.0" else terms.replace("NoDerivatives", "NoDerivs")
+        yield f"CC-{short}-{version}", f"Creative Commons {spelt} {version}"
+        yield f"CC-{short}-{version}", f"creativecommons.org/licenses/{short}/{version}"
+
+
 NOTICES = (
     *_HEADERS.items(),
     *((spdx, _GNU_HEADER.format(*_NAMES[spdx].split(","))) for spdx in _NAMES if "GPL" in spdx),
     *((spdx, f"Licensed under {name}.") for spdx, name in _NAMES.items()),
     *((spdx, f"Released under {name}.") for spdx, name in _NAMES.items()),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in sorted({*_HEADERS, *_NAMES})),
+    *_commons_notices(),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )
