@@ -1,6 +1,7 @@
 """The command line: ``python -m tunelink.llm <query> <data folder> [--output <folder>]``."""
 
 import argparse
+import inspect
 from collections.abc import Sequence
 
 from tunelink.cli import public_functions
@@ -14,8 +15,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("query", choices=named)
     parser.add_argument("data_dir", help="the folder of Parquet tables")
     parser.add_argument("--output", help="a new folder for the result; else a few rows are shown")
+    parser.add_argument("--model", help="the model to apply; a missing one is fitted and saved")
     options = parser.parse_args(arguments)
-    result = named[options.query](session_builder("corpus").getOrCreate(), options.data_dir)
+    query, model = named[options.query], {"model_path": options.model} if options.model else {}
+    if model.keys() - inspect.signature(query).parameters:
+        parser.error(f"{options.query} has no model")
+    result = query(session_builder("corpus").getOrCreate(), options.data_dir, **model)
     if options.output:
         result.write.parquet(options.output)
     else:

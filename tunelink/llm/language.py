@@ -23,6 +23,7 @@ from tunelink.llm.arrays import (
     run_starts,
     runs,
 )
+from tunelink.llm.saving import SavedAsArrays
 from tunelink.llm.tasks import COUNTING_BYTES, Columns, map_texts, with_text_columns
 from tunelink.llm.training import SampleBound, labelled_sample
 from tunelink.llm.words import SEPARATOR, Words, letters, map_characters
@@ -151,7 +152,7 @@ def _deficits(scores: np.ndarray, counts: np.ndarray, penalty: int) -> np.ndarra
 
 
 @dataclass(frozen=True)
-class LanguageIdentifier:
+class LanguageIdentifier(SavedAsArrays):
     """Per language (columns): the scores of the n-gram buckets, and the scripts that it uses."""
 
     languages: tuple[str, ...]

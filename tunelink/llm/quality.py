@@ -26,6 +26,7 @@ from tunelink.llm.arrays import (
     row_sums,
     run_starts,
 )
+from tunelink.llm.saving import SavedAsArrays
 from tunelink.llm.tasks import Columns, map_texts, with_text_columns
 from tunelink.llm.training import Adam, SampleBound, Weights, labelled_sample, minibatches, sigmoid
 from tunelink.llm.words import Words, between_spaces, map_characters
@@ -163,7 +164,7 @@ def initial_weights(features: int, hidden: int, seed: int) -> Weights:
 
 
 @dataclass(frozen=True)
-class QualityModel:
+class QualityModel(SavedAsArrays):
     """A fitted network, with the centre and spread by which its features are standardised."""
 
     weights: Weights

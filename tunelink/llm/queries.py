@@ -1,4 +1,10 @@
-"""Ready-made queries over a folder of corpus tables, each a function of ``(spark, data_dir)``."""
+"""Ready-made queries over a folder of corpus tables, each a function of ``(spark, data_dir)``.
+
+Those that learn also take a ``model_path``. A model that is there is applied as it is, and needs no
+labels; otherwise the one that is fitted is saved there.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +16,12 @@ from tunelink.llm.language import LanguageIdentifier
 from tunelink.llm.lattice import Vocabulary
 from tunelink.llm.licenses import LicenseScanner
 from tunelink.llm.quality import QualityModel
+from tunelink.llm.saving import kept_model, kept_table
 from tunelink.llm.segmentation import sample_segmentations
 from tunelink.llm.toxicity import ToxicityModel
 from tunelink.llm.training import held_out
 from tunelink.llm.vector_search import is_finite_vector, top_inner_products
-from tunelink.llm.wrappers import extract_main_text
+from tunelink.llm.wrappers import extract_main_text, induce_wrappers
 from tunelink.scaling.sizing import spread
 from tunelink.sources.tables import DataFolder
 
@@ -22,11 +29,15 @@ LEAST_QUALITY = 0.7
 LEAST_TOXICITY = 0.5
 
 
-def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_scores(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Score the quality of every document, learning from three quarters of the labels."""
     data, is_held_out = DataFolder(spark, data_dir), held_out(4, 2)
     docs = data.read("documents")
-    model = QualityModel.fit(docs, data.read("labels").where(~is_held_out))
+
+    def fit() -> QualityModel:
+        return QualityModel.fit(docs, data.read("labels").where(~is_held_out))
+
+    model = kept_model(spark, model_path, QualityModel, fit)
     return model.score(_texts(docs)).select(
         "doc_id",
         is_held_out.alias("held_out"),
@@ -38,11 +49,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Score the toxicity of every document, learning from four fifths of the labels."""
     data, is_held_out = DataFolder(spark, data_dir), held_out(5, 0)
     docs = data.read("documents")
-    model = ToxicityModel.fit(docs, data.read("labels").where(~is_held_out))
+
+    def fit() -> ToxicityModel:
+        return ToxicityModel.fit(docs, data.read("labels").where(~is_held_out))
+
+    model = kept_model(spark, model_path, ToxicityModel, fit)
     return model.score(_texts(docs)).select(
         "doc_id",
         is_held_out.alias("held_out"),
@@ -51,10 +66,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_languages(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Find the language of every document and of its spans, learning from three quarters."""
     docs, is_held_out = DataFolder(spark, data_dir).read("documents"), held_out(4, 2)
-    labelled = LanguageIdentifier.fit(docs.where(~is_held_out)).label(_texts(docs))
+    fit = partial(LanguageIdentifier.fit, docs.where(~is_held_out))
+    labelled = kept_model(spark, model_path, LanguageIdentifier, fit).label(_texts(docs))
     return labelled.select("doc_id", is_held_out.alias("held_out"), "lang_pred", "score", "spans")
 
 
@@ -77,11 +95,13 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(rows.where(F.col("vec_id") % 50 == 0), rows, k=5)
 
 
-def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_model_scores(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Score every document under a Katz bigram model of six sevenths of the documents."""
     docs, is_held_out = _texts(DataFolder(spark, data_dir).read("documents")), held_out(7, 2)
     training, others = Tokenized.of(docs.where(~is_held_out)), Tokenized.of(docs.where(is_held_out))
-    model = KatzModel.fit(training)
+    model = kept_model(spark, model_path, KatzModel, partial(KatzModel.fit, training))
     return model.score(training.union(others)).select(
         "doc_id",
         is_held_out.alias("held_out"),
@@ -94,16 +114,20 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_texts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Extract the article of every web page, with wrappers induced from its host's pages."""
     pages = spread(DataFolder(spark, data_dir).read("pages"))
-    return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+    wrappers = kept_table(spark, model_path, partial(induce_wrappers, pages))
+    return extract_main_text(pages, wrappers).withColumn("n_chars", F.length("text").cast("long"))
+
 
+def sampled_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Encode every document in two different, randomly drawn SentencePiece segmentations.
 
-def sampled_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
-    """Encode every document in two different, randomly drawn SentencePiece segmentations."""
+    Here ``model_path`` names a local SentencePiece model, which is only read.
+    """
     docs = _texts(DataFolder(spark, data_dir).read("documents"))
-    return sample_segmentations(docs, Vocabulary.load(model_file))
+    return sample_segmentations(docs, Vocabulary.load(model_path))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from tunelink.llm.arrays import (
     row_sums,
     runs,
 )
+from tunelink.llm.saving import SavedAsArrays
 from tunelink.llm.tasks import COUNTING_BYTES, Columns, map_texts, with_text_columns
 from tunelink.llm.training import Adam, SampleBound, Weights, labelled_sample, minibatches, sigmoid
 from tunelink.llm.words import Words, letters_and_digits
@@ -103,7 +104,7 @@ class MachinePass:
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class ToxicityModel(SavedAsArrays):
     """The sorted hashes of the model's terms, with a weight and a vector for each."""
 
     terms: np.ndarray
