@@ -3,11 +3,13 @@
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <data> <output>
 
 The data folder holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Each stage gets all
-that the one before it kept, and all but the last return the columns that they were given.
+that the one before it kept, and all but the last return the columns that they were given. With
+``--work-dir`` every stage's result is kept, and a run that was stopped goes on where it left off.
 """
 
 import argparse
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from tunelink.llm.language import UNDETERMINED, LanguageIdentifier
 from tunelink.llm.lattice import Vocabulary
 from tunelink.llm.quality import QualityModel
 from tunelink.llm.queries import LEAST_QUALITY
+from tunelink.llm.saving import kept_table
 from tunelink.llm.segmentation import sample_segmentations
 from tunelink.scaling.scratch import materialize, release, scratch_scope
 from tunelink.scaling.sizing import spread
@@ -91,6 +94,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last_stage(spark, docs, sf_dir)
 
 
+def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like ``run``, but keep what each filtering stage passes on as ``<work_dir>/<stage>``.
+
+    A stage whose table is there is not run again, so take a new ``work_dir`` for new data.
+    """
+    *filters, (_, last_stage) = STAGES
+    docs = DataFolder(spark, sf_dir).read("documents")
+    for name, stage in filters:
+        with scratch_scope():
+            docs = kept_table(spark, f"{work_dir}/{name}", partial(stage, spark, docs, sf_dir))
+    return last_stage(spark, docs, sf_dir)
+
+
 def _keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], passes: Column) -> DataFrame:
     """Filter by columns that ``judge`` adds, whatever the names of the documents' own columns."""
     packed = spread(docs).select("text", F.struct("*").alias("document"))
@@ -101,8 +117,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder of Parquet tables")
     parser.add_argument("output", help="a new folder for the encoded documents")
+    parser.add_argument("--work-dir", help="the folder in which finished stages are kept")
     options = parser.parse_args()
-    run(session_builder("corpus").getOrCreate(), options.data_dir).write.parquet(options.output)
+    job = partial(resume, work_dir=options.work_dir) if options.work_dir else run
+    job(session_builder("corpus").getOrCreate(), options.data_dir).write.parquet(options.output)
 
 
 if __name__ == "__main__":

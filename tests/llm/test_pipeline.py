@@ -1,6 +1,7 @@
 """Each stage removes what was planted for it, and nothing else. All texts are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import prose, with_clashing_columns, words, write_corpus
@@ -44,6 +45,26 @@ def test_each_stage_takes_out_its_own_cases(spark, planted_dir, tmp_path, tokeni
     assert_same_rows(rows_of(decoded.select("doc_id", "text")), [row[:2] for row in CLEAN] * 2)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(
+    spark, planted_dir, tmp_path, monkeypatch
+):
+    calls = []
+
+    def stage(name, keeps):
+        return name, lambda _, docs, __: calls.append(name) or docs.where(keeps)
+
+    doc_id = F.col("doc_id")
+    first, last = stage("first", doc_id < 10), stage("last", doc_id > 5)
+    failing = stage("second", F.assert_true(doc_id < 9, "stopped by the test").isNull())
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, failing, last])
+    with pytest.raises(Exception, match="stopped by the test"):
+        corpus_pipeline.resume(spark, planted_dir, str(tmp_path))
+    corpus_pipeline.STAGES[1] = stage("second", doc_id % 2 == 1)
+    result = corpus_pipeline.resume(spark, planted_dir, str(tmp_path))
+    assert sorted(row.doc_id for row in result.collect()) == [7, 9]
+    assert calls == ["first", "second", "second", "last"]
+
+
 def test_without_any_labels_only_texts_without_letters_go(spark, tmp_path):
     rows = [(1, "some words"), (2, "1 + 2"), (3, ""), (4, None)]
     data_dir = write_corpus(tmp_path, documents=rows)
