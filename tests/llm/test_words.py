@@ -4,10 +4,11 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tunelink.llm.arrays import ranges, row_sums, slices_of_size
+from tunelink.llm.arrays import hash_order, ranges, ranked, row_sums, slices_of_size
 from tunelink.llm.shards import FAN_OUT, SHARD_RECORDS, Sharding, deal, pack, unpack, unpack_keys
 from tunelink.llm.tasks import map_batches, text_chunks
 from tunelink.llm.words import Words, between_spaces, letters_and_digits
@@ -57,9 +58,25 @@ def test_dealt_records_come_back_whole_and_in_order(numbers, shards):
     keys = np.sort(np.array(numbers, np.uint64))
     shard_numbers, packed_keys, packed_values = deal(keys, keys / 3, shards)
     assert shard_numbers == sorted(set(shard_numbers) & set(range(shards)))
-    assert [key for part in packed_keys for key in unpack_keys(part)] == list(keys)
-    assert [value for part in packed_values for value in unpack(part, np.float64)] == list(keys / 3)
-    assert unpack(pack(keys), np.uint64).tolist() == keys.tolist()
+    assert unpack_keys(packed_keys)[0].tolist() == keys.tolist()
+    assert [key for part in packed_keys for key in unpack_keys([part])[0]] == list(keys)
+    assert unpack(packed_values, np.float64)[0].tolist() == list(keys / 3)
+    assert unpack(pack(keys, np.array([len(keys)])), np.uint64)[0].tolist() == keys.tolist()
+
+
+@pytest.mark.parametrize("dtype", [np.uint64, np.int64, np.float64])
+def test_runs_of_rows_are_packed_each_by_itself(dtype):
+    packed = pack(np.arange(8, dtype=dtype).reshape(4, 2), np.array([1, 0, 3]))
+    values, lengths = unpack(packed[::-1], dtype)
+    assert values.tolist() == [2, 3, 4, 5, 6, 7, 0, 1] and lengths.tolist() == [6, 0, 2]
+
+
+@given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 9)))
+def test_hashes_are_ordered_stably_even_if_only_their_low_bits_differ(numbers):
+    hashes = np.array(numbers, np.uint64)
+    assert hash_order(hashes).tolist() == sorted(range(len(numbers)), key=numbers.__getitem__)
+    different, ranks = ranked(hashes)
+    assert different.tolist() == sorted(set(numbers)) and different[ranks].tolist() == numbers
 
 
 def test_no_hop_fans_out_further_as_the_data_grows(spark):

@@ -75,6 +75,26 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` that is several times as fast on 64-bit hashes.
+
+    A plain sort, with the positions in place of the low bits, leaves only a few out of order.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    marked = np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64))
+    nearly = (marked & low).view(np.int64)
+    return nearly.take(np.argsort(hashes.take(nearly), stable=True))
+
+
+def ranked(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different hashes in rising order, and the position of each given one among them."""
+    order = hash_order(hashes)
+    ordered, ranks = hashes.take(order), np.empty(len(order), np.int64)
+    starts = run_starts(ordered)
+    ranks[order] = np.cumsum(starts) - 1
+    return ordered.compress(starts), ranks
+
+
 def find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Flags for the ``wanted`` values that a sorted array holds, and the positions of those."""
     positions = np.searchsorted(ordered, wanted)

@@ -16,7 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelink.llm.arrays import find, list_array, mix, ranges, row_sums, run_starts, runs
+from tunelink.llm.arrays import (
+    find,
+    hash_order,
+    list_array,
+    mix,
+    ranges,
+    row_sums,
+    run_starts,
+    runs,
+)
 from tunelink.llm.linking import link_sets
 from tunelink.llm.partenum import PartEnum
 from tunelink.llm.rows import matching_rows, text_key
@@ -182,7 +191,7 @@ def _sign(scheme: PartEnum, cuts: int, texts: Sequence[str]) -> Columns:
     _, entries, _, counts, signatures = map(np.concatenate, zip(*signed))
     _, once = np.unique(entries, return_index=True)
     signatures = signatures[ranges(np.cumsum(counts)[once] - counts[once], counts[once])]
-    order = np.argsort(signatures)
+    order = hash_order(signatures)
     return _deal_signatures(signatures[order], np.repeat(entries[once], counts[once])[order], cuts)
 
 
@@ -224,7 +233,8 @@ def _shared_signatures(rows: pa.Table) -> Columns:
 
 
 def _counted_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, ...]:
-    order = np.lexsort((minor, major))
+    by_minor = hash_order(minor)
+    order = by_minor[hash_order(major[by_minor])]
     first, lengths = runs(major[order], minor[order])
     return major[order[first]], minor[order[first]], lengths
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelink.filesystem import Location
-from tunelink.llm.arrays import combine, distinct, list_array, ranges, row_sums, runs
+from tunelink.llm.arrays import combine, distinct, list_array, ranges, ranked, row_sums, runs
 from tunelink.llm.shards import (
     QUESTION_FIELDS,
     SHARD_FIELDS,
@@ -100,9 +100,10 @@ class Chunk:
     """The tokens of some texts, and the answers that the tables gave about them."""
 
     def __init__(self, row: dict, answers: pa.Table | None = None):
-        self.ids, self.counts = row["ids"], unpack(row["counts"], np.int64)
-        self._vocabulary = unpack(row["vocabulary"], np.uint64)
-        self._tokens = unpack(row["tokens"], np.int64)
+        self.ids = row["ids"]
+        self.counts, _ = unpack([row["counts"]], np.int64)
+        self._vocabulary, _ = unpack([row["vocabulary"]], np.uint64)
+        self._tokens, _ = unpack([row["tokens"]], np.int64)
         self._answers, self._found, self._ranked = answers, {}, {}
 
     def keys(self, part: int) -> np.ndarray:
@@ -121,10 +122,10 @@ class Chunk:
         """The ``different_keys``, and for each token the position of its key among them."""
         if part not in self._ranked:
             if part in _SINGLE_TOKEN_PARTS:
-                keys, ranks = np.unique(self._vocabulary, return_inverse=True)
+                keys, ranks = ranked(self._vocabulary)
                 self._ranked[part] = keys, np.roll(ranks.take(self._tokens), int(part < 0))
             else:
-                self._ranked[part] = np.unique(self.keys(part), return_inverse=True)
+                self._ranked[part] = ranked(self.keys(part))
         return self._ranked[part]
 
     def found(self, part: int) -> np.ndarray:
@@ -262,7 +263,7 @@ def _encode(texts: Sequence[str], ids: pa.Array) -> Columns:
     )
     tokens, counts = map(np.concatenate, zip(*ended))
     codes, vocabulary = pd.factorize(tokens)
-    packed = ([pack(values)] for values in (counts, vocabulary, codes))
+    packed = (pack(values, np.array([len(values)])) for values in (counts, vocabulary, codes))
     return list_array(ids, np.array([len(ids)])), *packed, [len(tokens)]
 
 

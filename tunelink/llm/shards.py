@@ -10,7 +10,7 @@ worth of such rows and cut them finer, so the number of rows stays proportional
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelink.llm.arrays import distinct, find, row_sums, runs
+from tunelink.llm.arrays import distinct, find, hash_order, offsets_of, ranked, row_sums, runs
 from tunelink.llm.tasks import Columns, map_groups
 
 SHARD_RECORDS = 1_000_000
@@ -35,24 +35,39 @@ _ANSWER_FIELDS = "asker long, part int, shard int, values binary"
 _SHARD, _LANE = ["part", "shard"], ["part", "shard", "lane"]
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Compress 8-byte values. All but hashes are laid out byte by byte, which lines up zeros."""
+def pack(values: np.ndarray, lengths: np.ndarray) -> list[bytes]:
+    """Compress runs of 8-byte values, or of rows of them, each run by itself.
+
+    All but hashes are laid out byte by byte, which lines up zeros.
+    """
     cells = values.ravel().view(np.uint8).reshape(-1, 8)
-    return zstandard.compress((cells if values.dtype == np.uint64 else cells.T).ravel(), 1)
+    bounds = pairwise((offsets_of(lengths) * math.prod(values.shape[1:])).tolist())
+    compress = zstandard.ZstdCompressor(level=1).compress
+    layout = "C" if values.dtype == np.uint64 else "F"
+    return [compress(cells[start:end].ravel(layout)) for start, end in bounds]
 
 
-def unpack(packed: bytes, dtype: type) -> np.ndarray:
-    cells = np.frombuffer(zstandard.decompress(packed), np.uint8)
-    return (cells if dtype == np.uint64 else cells.reshape(8, -1).T.ravel()).view(dtype)
+def unpack(packed: Iterable[bytes], dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values of some runs, one after the other, and their number per run."""
+    plain = list(map(zstandard.ZstdDecompressor().decompress, packed))
+    lengths = np.fromiter(map(len, plain), np.int64) // 8
+    if dtype == np.uint64 or not plain:
+        return np.frombuffer(bytearray().join(plain), dtype), lengths
+    planes = np.concatenate([np.ndarray((8, len(run) // 8), np.uint8, run) for run in plain], 1)
+    return np.stack(planes, axis=1).view(dtype).ravel(), lengths
 
 
-def pack_keys(keys: np.ndarray) -> bytes:
-    """Compress sorted hashes, as the gaps between them."""
-    return pack(np.diff(keys, prepend=np.uint64(0)).view(np.int64))
+def pack_keys(keys: np.ndarray, lengths: np.ndarray) -> list[bytes]:
+    """Compress runs of sorted hashes, none of them empty, as the gaps between the hashes."""
+    gaps, first = np.diff(keys, prepend=np.uint64(0)), offsets_of(lengths)[:-1]
+    gaps[first] = keys[first]
+    return pack(gaps.view(np.int64), lengths)
 
 
-def unpack_keys(packed: bytes) -> np.ndarray:
-    return np.cumsum(unpack(packed, np.int64).view(np.uint64))
+def unpack_keys(packed: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    gaps, lengths = unpack(packed, np.int64)
+    gaps[offsets_of(lengths)[1:-1]] -= row_sums(gaps, lengths)[:-1]
+    return np.cumsum(gaps.view(np.uint64)), lengths
 
 
 def deal(keys: np.ndarray, values: np.ndarray | None, ranges: int, *labels: int) -> list[list]:
@@ -62,27 +77,26 @@ def deal(keys: np.ndarray, values: np.ndarray | None, ranges: int, *labels: int)
     """
     numbers = (keys >> 32) * ranges >> 32
     first, lengths = runs(numbers)
-    cuts = [slice(start, start + length) for start, length in zip(first, lengths)]
     return [
-        *([label] * len(cuts) for label in labels),
+        *([label] * len(first) for label in labels),
         numbers[first].tolist(),
-        [pack_keys(keys[cut]) for cut in cuts],
-        [None if values is None else pack(values[cut]) for cut in cuts],
+        pack_keys(keys, lengths),
+        [None] * len(first) if values is None else pack(values, lengths),
     ]
 
 
 def keys_of(rows: pa.Table) -> np.ndarray:
-    return np.concatenate([unpack_keys(packed.as_py()) for packed in rows["keys"]])
+    return unpack_keys(rows["keys"].to_numpy())[0]
 
 
 def values_of(rows: pa.Table, dtype: type = np.float64) -> np.ndarray:
-    return np.concatenate([unpack(packed.as_py(), dtype) for packed in rows["values"]])
+    return unpack(rows["values"].to_numpy(), dtype)[0]
 
 
 def sums_of(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The different keys of some rows in rising order, and the sums of their values."""
     keys = keys_of(rows)
-    order = np.argsort(keys)
+    order = hash_order(keys)
     first, lengths = runs(keys[order])
     values = values_of(rows).reshape(len(keys), -1)
     return keys[order[first]], row_sums(values.take(order, axis=0), lengths)
@@ -166,16 +180,14 @@ def _answer(widths: Mapping[int, int], rows: pa.Table) -> Columns:
     """Answer from a shard of a table, or from what a relay has been told about all its keys."""
     is_question = pc.field("asker").is_valid()
     questions, known = rows.filter(is_question), rows.filter(~is_question)
+    keys, lengths = unpack_keys(questions["keys"].to_numpy())
+    asked, ranks = ranked(keys)
+    width = widths[rows["part"][0].as_py()]
+    values = np.zeros((len(asked), width))
     if "piece" in rows.column_names:
-        keys, values = distinct(keys_of(questions)), values_of(known.sort_by("piece"))
+        values = values_of(known.sort_by("piece")).reshape(-1, width)
     elif known.num_rows:
-        keys, values = keys_of(known), values_of(known)
-    else:
-        keys, values = np.zeros(0, np.uint64), np.zeros(0)
-    values, answers = values.reshape(-1, widths[rows["part"][0].as_py()]), []
-    for packed in questions["keys"]:
-        found, positions = find(keys, unpack_keys(packed.as_py()))
-        answer = np.zeros((len(found), values.shape[1]))
-        answer[found] = values.take(positions, axis=0)
-        answers.append(pack(answer))
+        found, positions = find(keys_of(known), asked)
+        values[found] = values_of(known).reshape(-1, width).take(positions, axis=0)
+    answers = pack(values.take(ranks, axis=0), lengths)
     return questions["asker"], questions["part"], questions["shard"], answers
