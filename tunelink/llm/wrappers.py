@@ -84,8 +84,9 @@ def extract_main_text(
 
     Null or empty markup gives the empty text, and pages of any length or depth are read whole.
     Pages without a host count as one host. A page whose host has no wrapper or too few pages is
-    judged by its own texts. Repeated rows get equal texts, of equally heavy parts the first is
-    taken, other columns are ignored, and an empty table gives an empty result.
+    judged by its own texts, and so is an ``article`` element that nearly all of a host repeats.
+    Repeated rows get equal texts, of equally heavy parts the first is taken, other columns are
+    ignored, and an empty table gives an empty result.
     """
     if wrappers is None:
         wrappers = induce_wrappers(pages, url, markup)
@@ -135,11 +136,31 @@ def _extract(
     for page, template, known in zip(map(Page, markups), templates.to_pylist(), slots):
         by_number = {slot["slot"]: slot for slot in known.as_py() or ()}
         own_slots = [by_number.get(slot) for slot in slots_of(page.tree.shape(), template or "")]
+        for node in _copied_article(page, own_slots):
+            own_slots[node] = None
         article = _article_nodes(page.tree, _content_weights(page, own_slots))
         texts.append(" ".join(block.text for block in page.blocks if block.node in article))
     return *carried, texts
 
 
+def _copied_article(page: Page, slots: Sequence[dict | None]) -> set[int]:
+    """The nodes of the page's ``article``, if its headline and longest block seem to be template.
+
+    That happens where nearly all pages of a host show one article in varying surroundings.
+    """
+    tree, nodes = page.tree, range(len(slots))
+    constant = {node for node in nodes if slots[node] and slots[node]["constant"]}
+    headlines = {block.node for block in page.blocks if tree.tag(block.node) == "h1"}
+    if not headlines <= constant:
+        return set()
+    articles = {it for node in headlines for it in tree.ancestry(node) if tree.tag(it) == "article"}
+    if not articles:
+        return set()
+    inside = {node for node in nodes if not articles.isdisjoint(tree.ancestry(node))}
+    longest = max((it for it in page.blocks if it.node in inside), key=lambda block: block.prose)
+    return inside if longest.node in constant else set()
+
+
 def _content_weights(page: Page, slots: Sequence[dict | None]) -> dict[int, float]:
     """The nodes that hold content, each with its usual amount of prose.
 
