@@ -26,7 +26,7 @@ from tunelink.llm.arrays import distinct, find, hash_order, offsets_of, ranked,
 from tunelink.llm.tasks import Columns, map_groups
 
 SHARD_RECORDS = 1_000_000
-FAN_OUT = 2048
+FAN_OUT = 8192
 # Several tables can share a shuffle. They are told apart by their ``part``.
 SHARD_FIELDS = "part int, shard int, keys binary, values binary"
 QUESTION_FIELDS = f"asker long, {SHARD_FIELDS}"
