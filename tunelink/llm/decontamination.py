@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 
 from tunelink.functions.columns import let, with_column_once
 from tunelink.llm.rows import matching_rows, text_key
-from tunelink.scaling.joins import attach, measured_side
+from tunelink.scaling.joins import attach, measured_side, never_broadcast
+from tunelink.scaling.scratch import materialize
 
 # A shingle of more items than this is a stock phrase. That changes the work, not the result.
 MOST_ITEMS_OF_ORDINARY_SHINGLE = 2
 
+_PAIR = ("text_key", "item_key")
 _SCREEN_CELL_BITS, _SCREEN_PROBES = 20, 4
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -94,22 +96,32 @@ def _verified(
             "item_id", text_key("text").alias("item_key"), "item_shingles", _min_hashes(width)
         )
     )
-    candidates = measured_side(
-        _collisions(texts, _index(item_sets, share, miss_rate), width)
-        .groupBy("text_key")
-        .agg(F.collect_set("item_key").alias("item_keys"))
+    collisions = _collisions(texts, _index(item_sets, share, miss_rate), width)
+    candidates = materialize(collisions.select("id", *_PAIR).distinct())
+    overlaps = _overlaps(texts, item_sets, candidates.select(*_PAIR).distinct(), width)
+    size, shared = F.col("size"), F.col("shared")
+    contained = overlaps.where(shared >= _least_shared(size, share))
+    return attach(candidates, contained, *_PAIR, how="inner").select(
+        "id", "text_key", "item_id", (shared / size).alias("containment")
     )
-    pairs = (
-        with_column_once(texts.join(candidates, "text_key"), "shingles", _shingles(width, False))
-        .select("id", "text_key", "shingles", F.explode("item_keys").alias("item_key"))
-        .join(item_sets, "item_key")
-    )
-    size, shared = F.size("item_shingles"), F.col("shared")
-    return (
-        with_column_once(pairs, "shared", F.size(F.array_intersect("shingles", "item_shingles")))
-        .where(shared >= _least_shared(size, share))
-        .select("id", "text_key", "item_id", (shared / size).alias("containment"))
+
+
+def _overlaps(texts: DataFrame, item_sets: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """For each of the ``pairs``: the item's ``size``, and how many shingles are ``shared``.
+
+    The two sides meet shingle by shingle. A text is therefore gone through once even if it is a
+    dump of the whole benchmark, and its copies are merged before the shuffle.
+    """
+    suspects = texts.join(measured_side(pairs.select("text_key").distinct()), "text_key")
+    runs = suspects.select("text_key", F.explode_outer(_shingles(width, False)).alias("shingle"))
+    own_shingle, hashed = F.explode("item_shingles").alias("shingle"), F.xxhash64("shingle")
+    known = item_sets.select(own_shingle).select(hashed.alias("hash"))
+    held = _screened(runs.withColumn("hash", hashed), known).drop("hash").distinct()
+    wanted = attach(pairs, item_sets, "item_key", how="inner").select(
+        *_PAIR, "item_id", F.size("item_shingles").alias("size"), own_shingle
     )
+    found = wanted.join(never_broadcast(held), ["text_key", "shingle"], "left_semi")
+    return found.groupBy(*_PAIR, "item_id", "size").agg(F.count("*").alias("shared"))
 
 
 def _shingles(width: int, hashed: bool) -> Column:
@@ -193,12 +205,14 @@ def _screened(rows: DataFrame, index: DataFrame) -> DataFrame:
 def _collisions(texts: DataFrame, index: DataFrame, width: int) -> DataFrame:
     widest_reach = index.agg(F.max("reach")).first()[0] or 0.0
     _, greatest = _partition_bounds(F.size("hashes"))
-    signatures = texts.select("text_key", _min_hashes(width)).select(
+    signatures = texts.select("id", "text_key", _min_hashes(width)).select(
+        "id",
         "text_key",
         greatest.alias("greatest"),
         F.slice("hashes", 1, F.ceil(greatest * widest_reach).cast("int")).alias("signature"),
     )
     # An inner explode would have the signature computed a second time, to filter out empty ones.
-    ranked = signatures.select("text_key", "greatest", F.posexplode_outer("signature"))
-    met = _screened(ranked.toDF("text_key", "greatest", "rank", "hash"), index).join(index, "hash")
+    hashes = F.posexplode_outer("signature").alias("rank", "hash")
+    ranked = signatures.select("id", "text_key", "greatest", hashes)
+    met = _screened(ranked, index).join(index, "hash")
     return met.where(F.col("rank") < F.col("greatest") * F.col("reach"))
