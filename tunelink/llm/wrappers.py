@@ -1,13 +1,13 @@
 """The main text of web pages, by wrappers that are induced from the pages of each host.
 
-The commonest trees of a host are merged into a template, and every page is aligned with it. Spark
+All the trees of a host are merged into a template, and every page is aligned with it. Spark
 then compares the texts that all pages put in each slot. A slot that nearly always holds the same
 text belongs to the site. The slots that vary are content, and the article is the part of the tree
 in which they have their weight.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache, reduce
 
 import pyarrow as pa
@@ -18,17 +18,19 @@ from pyspark.sql import functions as F
 from tunelink.llm.dom import PARAGRAPHS, ROOT, RUNNING_TEXT, Page, Tree, align, merge
 from tunelink.llm.tasks import Columns, map_batches, map_groups, map_texts
 from tunelink.scaling.joins import attach, measured_side
-from tunelink.scaling.ranking import top_rows
-from tunelink.scaling.scratch import materialize
+from tunelink.scaling.scratch import materialize, materialize_counting, release
 
-TEMPLATE_SHAPES = 32
+# About so many trees are merged at a time. Larger hosts take further passes.
+MERGED_AT_ONCE = 32
 LEAST_PAGES = 3
 CONSTANT_SHARE = 0.9
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _OUTLINE_FIELDS = """host string, shape string,
     texts array<struct<node:int, value:long, size:int, prose:int>>"""
-_TEMPLATE_FIELDS = "host string, template string"
+_PATH_FIELDS = "host string, shape_key long, count long, paths array<long>"
+_SHAPE_FIELDS = "host string, shape string, count long"
+_MERGED_FIELDS = f"{_SHAPE_FIELDS}, group long"
 _ALIGNMENT_FIELDS = "host string, shape string, slots array<int>"
 _MENU_LINK_SHARE = 0.8
 _SHARE_WITH_HEADLINE, _SHARE_WITHOUT_HEADLINE = 1 / 3, 2 / 3
@@ -49,8 +51,7 @@ def induce_wrappers(pages: DataFrame, url: str = "url", markup: str = "html") ->
     outlines = map_texts(pages, _outline, _OUTLINE_FIELDS, markup, host_of(url))
     outlines = materialize(outlines.distinct())
     shapes = materialize(outlines.groupBy("host", "shape").count())
-    commonest = top_rows(shapes, ["host"], [F.desc("count"), "shape"], TEMPLATE_SHAPES, "rank")
-    templates = materialize(map_groups(commonest, ["host"], _template, _TEMPLATE_FIELDS))
+    templates = _templates(_shared_shapes(shapes))
     alignments = map_batches(attach(shapes, templates, "host"), _alignments, _ALIGNMENT_FIELDS)
     values = (
         attach(outlines, alignments, "host", "shape")
@@ -93,7 +94,7 @@ def extract_main_text(
     named = pages.select(id_column, F.col(url).cast("string"), markup).toDF("id", "url", "markup")
     wrapped = attach(named.withColumn("host", host_of("url")), measured_side(wrappers), "host")
     fields = f"id {named.schema['id'].dataType.simpleString()}, url string, text string"
-    texts = map_texts(wrapped, _extract, fields, "markup", "template", "slots", "id", "url")
+    texts = map_texts(wrapped, _extract, fields, "markup", "host", "template", "slots", "id", "url")
     return texts.toDF(id_column, url, "text")
 
 
@@ -114,28 +115,102 @@ def _outline(markups: Sequence[str], hosts: pa.Array) -> Columns:
     return hosts, shapes, outlines
 
 
-def _template(shapes: pa.Table) -> Columns:
-    trees = map(Tree.from_shape, shapes.sort_by("rank")["shape"].to_pylist())
-    return shapes["host"][:1], [reduce(merge, trees).shape()]
+def _shared_shapes(shapes: DataFrame) -> DataFrame:
+    """The shapes without the nodes whose path of labels is on no other page of the host.
+
+    Such a node can match none, so its slot would tell no more than its own text does. Names such
+    as ``id=post123`` would only make the template grow with every page.
+    """
+    keyed = shapes.withColumn("shape_key", F.xxhash64("shape"))
+    lone = (
+        map_batches(keyed, _list_paths, _PATH_FIELDS)
+        .withColumn("path", F.explode("paths"))
+        .groupBy("host", "path")
+        .agg(F.sum("count").alias("pages"), F.min("shape_key").alias("shape_key"))
+        .where(F.col("pages") == 1)
+        .groupBy("host", "shape_key")
+        .agg(F.collect_list("path").alias("lone"))
+    )
+    shared = map_batches(attach(keyed, lone, "host", "shape_key"), _drop_lone, _SHAPE_FIELDS)
+    return materialize(shared.groupBy("host", "shape").agg(F.sum("count").alias("count")))
+
+
+def _paths(tree: Tree) -> list[int]:
+    """For each node, a hash of the labels from the root down to it."""
+    paths = [0]
+    for parent, label in zip(tree.parents[1:], tree.labels[1:]):
+        paths.append(xxhash.xxh3_64_intdigest(f"{paths[parent]}:{label}".encode()) >> 1)
+    return paths
+
+
+def _list_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        paths = [list(set(_paths(Tree.from_shape(it)))) for it in batch["shape"].to_pylist()]
+        yield batch["host"], batch["shape_key"], batch["count"], paths
+
+
+def _drop_lone(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    def without(shape: str, lone: list[int] | None) -> str:
+        tree, kept, numbers, dropped = Tree.from_shape(shape), Tree(), {ROOT: ROOT}, set(lone or ())
+        for node, path in enumerate(_paths(tree)):
+            if node != ROOT and path not in dropped:
+                numbers[node] = kept.add(numbers[tree.parents[node]], tree.labels[node])
+        return kept.shape()
+
+    for batch in batches:
+        shapes = map(without, batch["shape"].to_pylist(), batch["lone"].to_pylist())
+        yield batch["host"], list(shapes), batch["count"]
+
+
+def _templates(shapes: DataFrame) -> DataFrame:
+    """Merge a host's shapes in groups, and the results in turn, until one ``template`` is left."""
+    groups = shapes.groupBy("host").agg(F.ceil(F.count("*") / MERGED_AT_ONCE).alias("groups"))
+    group = F.pmod(F.xxhash64("shape"), F.col("groups"))
+    trees, superseded = attach(shapes, groups, "host").withColumn("group", group), []
+    while True:
+        merged, unfinished = materialize_counting(
+            map_groups(trees, ["host", "group"], _merge_group, _MERGED_FIELDS), F.col("group") > 0
+        )
+        release(*superseded)
+        if not unfinished:
+            return merged.select("host", F.col("shape").alias("template"))
+        trees = merged.withColumn("group", F.floor(F.col("group") / MERGED_AT_ONCE))
+        superseded = [merged]
+
+
+def _merge_group(shapes: pa.Table) -> Columns:
+    ordered = shapes.sort_by([("count", "descending"), ("shape", "ascending")])
+    merged = reduce(merge, map(Tree.from_shape, ordered["shape"].to_pylist()))
+    pages = sum(shapes["count"].to_pylist())
+    return shapes["host"][:1], [merged.shape()], [pages], shapes["group"][:1]
 
 
-def _slots_of(shape: str, template: str) -> list[int | None]:
-    return align(Tree.from_shape(shape), Tree.from_shape(template))
+def _aligner() -> Callable[[str, str], list[int | None]]:
+    """A function from a shape and a template to the slots, which parses each template once."""
+    parsed = cache(Tree.from_shape)
+    return cache(lambda shape, template: align(Tree.from_shape(shape), parsed(template)))
 
 
 def _alignments(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        slots = map(_slots_of, batch["shape"].to_pylist(), batch["template"].to_pylist())
+        slots = map(_aligner(), batch["shape"].to_pylist(), batch["template"].to_pylist())
         yield batch["host"], batch["shape"], list(slots)
 
 
 def _extract(
-    markups: Sequence[str], templates: pa.Array, slots: pa.Array, *carried: pa.Array
+    markups: Sequence[str],
+    hosts: pa.Array,
+    templates: pa.Array,
+    slots: pa.Array,
+    *carried: pa.Array,
 ) -> Columns:
-    slots_of, texts = cache(_slots_of), []
-    for page, template, known in zip(map(Page, markups), templates.to_pylist(), slots):
-        by_number = {slot["slot"]: slot for slot in known.as_py() or ()}
-        own_slots = [by_number.get(slot) for slot in slots_of(page.tree.shape(), template or "")]
+    slots_of, wrappers, texts = _aligner(), {}, []
+    for row, (page, host) in enumerate(zip(map(Page, markups), hosts.to_pylist())):
+        if host not in wrappers:
+            by_number = {slot["slot"]: slot for slot in slots[row].as_py() or ()}
+            wrappers[host] = templates[row].as_py() or "", by_number
+        template, by_number = wrappers[host]
+        own_slots = [by_number.get(slot) for slot in slots_of(page.tree.shape(), template)]
         for node in _copied_article(page, own_slots):
             own_slots[node] = None
         article = _article_nodes(page.tree, _content_weights(page, own_slots))
