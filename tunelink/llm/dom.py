@@ -3,11 +3,14 @@
 import html
 import re
 from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import cache
+from functools import cache, lru_cache, partial
 from string import digits
 from typing import NamedTuple
 
+import numpy as np
+
 # Elements by their role in HTML.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | frozenset("p pre".split())
@@ -51,8 +54,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME = re.compile("[a-z][a-z0-9]*")
 _HIDING = re.compile(r"""display:\s*none|(?<![^\s"'])(?<!: )hidden(?![^\s"'])""")
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
-# Beyond these sizes an element shares a node with its parent or a sibling. Its text is still kept.
-_MOST_DEPTH, _MOST_CHILDREN = 64, 64
+# Beyond this depth an element shares a node with its parent. Its text is still kept.
+_MOST_DEPTH = 64
 
 ROOT = 0
 
@@ -171,10 +174,9 @@ class Page:
         self._open.append((tag, node, depth))
 
     def _node(self, parent: int, tag: str, names: list[str], declared: bool) -> int:
-        crowded = len(self.tree.children[parent]) >= _MOST_CHILDREN
-        label = (tag if tag in _BLOCKS else "span") if crowded else ".".join([tag, *names])
+        label = ".".join([tag, *names])
         key = parent, label, declared
-        if key not in self._last_child or not (crowded or tag in RUNNING_TEXT):
+        if key not in self._last_child or tag not in RUNNING_TEXT:
             self._last_child[key] = self.tree.add(parent, label)
         if declared:
             self._declared.add(self._last_child[key])
@@ -218,39 +220,81 @@ def align(one: Tree, other: Tree) -> list[int | None]:
     """For each node of ``one``, its partner in a largest matching with ``other``.
 
     This is simple tree matching (Yang, 1991): matched nodes have equal labels and matched parents,
-    and matched siblings keep their order.
+    and matched siblings keep their order. Equal subtrees are compared only once.
     """
+    my_twin, their_twin = _twins(one), _twins(other)
 
-    def size(mine: int, theirs: int) -> int:
-        return one.labels[mine] == other.labels[theirs] and 1 + table(mine, theirs)[-1][-1]
+    @cache
+    def places(theirs: int) -> dict[str, list[int]]:
+        columns = defaultdict(list)
+        for column, partner in enumerate(other.children[theirs]):
+            columns[other.labels[partner]].append(column)
+        return columns
+
+    @lru_cache
+    def sizes(theirs: int, twin: int) -> np.ndarray:
+        row = np.zeros(len(other.children[theirs]), np.int32)
+        for column in places(theirs).get(one.labels[twin], ()):
+            row[column] = size(twin, their_twin(other.children[theirs][column]))
+        return row
+
+    def gains(theirs: int, child: int) -> np.ndarray:
+        return sizes(theirs, my_twin(child))
 
     @cache
-    def table(mine: int, theirs: int) -> list[list[int]]:
-        rows = [[0] * (len(other.children[theirs]) + 1)]
-        for child in one.children[mine]:
-            above, row = rows[-1], [0]
-            for column, partner in enumerate(other.children[theirs]):
-                row.append(max(row[-1], above[column + 1], above[column] + size(child, partner)))
-            rows.append(row)
-        return rows
+    def size(mine: int, theirs: int) -> int:
+        rows = map(partial(gains, theirs), one.children[mine])
+        return 1 + _best_totals(rows, len(other.children[theirs]))[-1]
 
     partners: list[int | None] = [ROOT] + [None] * (len(one.labels) - 1)
     for mine, theirs in enumerate(partners):
         if theirs is None or not one.children[mine]:
             continue
-        rows = table(mine, theirs)
-        row, column = len(rows) - 1, len(rows[0]) - 1
-        while rows[row][column]:
-            if rows[row][column] == rows[row - 1][column]:
-                row -= 1
-            elif rows[row][column] == rows[row][column - 1]:
-                column -= 1
-            else:
-                row, column = row - 1, column - 1
-                partners[one.children[mine][row]] = other.children[theirs][column]
+        columns = other.children[theirs]
+        for child, column in _pairs(partial(gains, theirs), one.children[mine], 0, len(columns)):
+            partners[child] = columns[column]
     return partners
 
 
+def _twins(tree: Tree) -> Callable[[int], int]:
+    """A function that gives one and the same node for all nodes with equal subtrees."""
+    seen = {}
+
+    @cache
+    def twin(node: int) -> int:
+        return seen.setdefault((tree.labels[node], *map(twin, tree.children[node])), node)
+
+    return twin
+
+
+def _best_totals(rows: Iterable[np.ndarray], width: int) -> np.ndarray:
+    """The most that ``rows`` of gains yield when paired, in order, with the first n columns."""
+    totals = np.zeros(width + 1, np.int32)
+    for gains in rows:
+        np.maximum.accumulate(np.maximum(totals[1:], totals[:-1] + gains), out=totals[1:])
+    return totals
+
+
+def _pairs(
+    gains: Callable[[int], np.ndarray], nodes: list[int], start: int, end: int
+) -> Iterator[tuple[int, int]]:
+    """The best ordered pairs of ``nodes`` and columns, in linear space (Hirschberg, 1975)."""
+    if start == end:
+        return
+    if len(nodes) == 1:
+        if (row := gains(nodes[0])[start:end]).any():
+            yield nodes[0], start + int(row.argmax())
+        return
+    first, last = nodes[: len(nodes) // 2], nodes[len(nodes) // 2 :]
+    before = _best_totals((gains(node)[start:end] for node in first), end - start)
+    after = _best_totals((gains(node)[start:end][::-1] for node in last[::-1]), end - start)
+    totals = before + after[::-1]
+    # Of equally large matchings, that with the earliest nodes and columns is taken.
+    middle = start + int(np.where(totals == totals.max(), before, -1).argmax())
+    yield from _pairs(gains, first, start, middle)
+    yield from _pairs(gains, last, middle, end)
+
+
 def merge(template: Tree, page: Tree) -> Tree:
     """A tree with the nodes of both, in which matched nodes appear once."""
     partners, merged = align(page, template), Tree()
