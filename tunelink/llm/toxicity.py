@@ -3,6 +3,9 @@
 Besides a weight, every term has a short vector, and each pair of terms in a text adds the product
 of their vectors. So the model can learn that an insult is toxic next to the mention of a group and
 harmless elsewhere, which no sum of weights can express.
+
+All terms are hashed into a fixed number of buckets, and every bucket is fitted. No term is judged
+by itself beforehand, since one that matters only in a pair would look like noise.
 """
 
 from collections.abc import Sequence
@@ -12,32 +15,30 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tunelink.llm.arrays import (
-    distinct,
-    find,
-    flatten,
-    list_array,
-    offsets_of,
-    ranges,
-    row_sums,
-    runs,
-)
+from tunelink.llm.arrays import offsets_of, ranges, row_sums, runs
 from tunelink.llm.saving import SavedAsArrays
-from tunelink.llm.tasks import COUNTING_BYTES, Columns, map_texts, with_text_columns
-from tunelink.llm.training import Adam, SampleBound, Weights, labelled_sample, minibatches, sigmoid
+from tunelink.llm.tasks import Columns, map_texts, with_text_columns
+from tunelink.llm.training import SampleBound, Weights, labelled_sample, minibatches, sigmoid
 from tunelink.llm.words import Words, letters_and_digits
-from tunelink.scaling.scratch import materialize_measuring, release
+from tunelink.scaling.scratch import materialize, release
 
-HASH_BITS = 32
+HASH_BITS = 20
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 
-_TERM_MASK = (1 << HASH_BITS) - 1
-_SCREEN_MASK = (1 << 16) - 1
+_BUCKETS = 1 << HASH_BITS
+_TERM_MASK = _BUCKETS - 1
+_CELL = np.dtype([("term", "<i4"), ("value", "<f4")])
 _BATCH_DOCUMENTS = 512
 _WEIGHT_PENALTY, _FACTOR_PENALTY = 0.5, 4.0
+# Under a ridge alone, tiny vectors for its many rare terms would memorise a long text for free.
+_FACTOR_LASSO, _CHANCE_LASSO = 2.0, 0.3
+# Pairs grow with the square of a text's length, so an unclipped step on a long text overshoots.
+_CLIP = 10.0
+_BIAS_RATE, _WEIGHT_RATE, _FACTOR_RATE = 1.0, 0.5, 0.2
+_DAMPING, _FIRST_SPREAD, _RAMP_STEPS = 10.0, 0.03, 100
 
 
 def hashed_terms(texts: Sequence[str]) -> np.ndarray:
@@ -64,16 +65,17 @@ class TermRows(NamedTuple):
         return TermRows(self.terms[cells], self.values[cells], self.counts[texts])
 
 
-def present_terms(terms: np.ndarray, texts: Sequence[str]) -> TermRows:
-    """Which of the sorted ``terms`` each text holds. Repeats raise a value from 1 towards 2."""
-    screen = np.zeros(_SCREEN_MASK + 1, bool)
-    screen[terms & _SCREEN_MASK] = True
-    seen = hashed_terms(texts)
-    seen = np.sort(seen[screen[seen & _SCREEN_MASK]])
+def present_terms(texts: Sequence[str], buckets: np.ndarray | None = None) -> TermRows:
+    """The buckets that each text fills. Repeats raise a value from 1 towards 2.
+
+    If ``buckets`` are given, only those are looked for, and they are named by their positions.
+    """
+    seen, positions = hashed_terms(texts), None if buckets is None else _positions(buckets)
+    seen = np.sort(seen if positions is None else seen[positions[seen & _TERM_MASK] >= 0])
     first, repeats = runs(seen)
-    known, positions = find(terms, seen[first] & _TERM_MASK)
-    counts = np.bincount(seen[first[known]] >> HASH_BITS, minlength=len(texts))
-    return TermRows(positions, 2 - 2 / (repeats[known] + 1), counts)
+    terms = seen[first] & _TERM_MASK
+    counts = np.bincount(seen[first] >> HASH_BITS, minlength=len(texts))
+    return TermRows(terms if positions is None else positions[terms], 2 - 2 / (repeats + 1), counts)
 
 
 class MachinePass:
@@ -81,33 +83,43 @@ class MachinePass:
 
     def __init__(self, weights: Weights, texts: TermRows):
         terms, values, counts = self._texts = texts
-        self._size = len(weights["linear"])
-        self._factors = weights["factors"][terms] * values[:, None]
-        self._sums = row_sums(self._factors, counts)
-        squares = row_sums((self._factors**2).sum(axis=1), counts)
-        self.interactions = 0.5 * ((self._sums**2).sum(axis=1) - squares)
-        linear = weights["bias"] + row_sums(weights["linear"][terms] * values, counts)
+        self._factors = weights["factors"]
+        has_vector = (_squared_lengths(self._factors) > 0).take(terms)
+        cells, paired = np.flatnonzero(has_vector), row_sums(has_vector, counts)
+        vectors = self._factors.take(terms[cells], axis=0) * values[cells, None]
+        self._sums = row_sums(vectors, paired)
+        squares = row_sums(_squared_lengths(vectors), paired)
+        self.interactions = 0.5 * (_squared_lengths(self._sums) - squares)
+        linear = weights["bias"] + row_sums(weights["linear"].take(terms) * values, counts)
         self.scores = sigmoid(linear + self.interactions)
 
-    def gradients(self, labels: np.ndarray) -> Weights:
-        """The gradients of the mean log loss."""
+    def gradients(self, labels: np.ndarray, clip: float = np.inf) -> Weights:
+        """The gradients of the mean log loss.
+
+        A text that would pull at the vectors harder than ``clip`` is scaled down to that.
+        """
         terms, values, counts = self._texts
-        errors = (self.scores - labels) / len(labels)
-        by_term = np.repeat(errors, counts) * values
-        partners = np.repeat(self._sums, counts, axis=0) - self._factors
-        summed = partial(np.bincount, terms, minlength=self._size)
+        size, errors = len(self._factors), self.scores - labels
+        pulls = abs(errors) * np.sqrt(row_sums(values**2, counts) * _squared_lengths(self._sums))
+        pulling = np.flatnonzero(pulls)
+        errors = errors / np.maximum(pulls / clip, 1) / len(labels)
+        own = self._texts.take(pulling)
+        by_term = np.repeat(errors[pulling], own.counts) * own.values
+        summed = partial(np.bincount, own.terms, minlength=size)
+        with_all = [summed(by_term * np.repeat(it, own.counts)) for it in self._sums[pulling].T]
+        with_itself = summed(by_term * own.values)[:, None] * self._factors
         return {
             "bias": errors.sum(keepdims=True),
-            "linear": summed(by_term),
-            "factors": np.column_stack([summed(by_term * column) for column in partners.T]),
+            "linear": np.bincount(terms, np.repeat(errors, counts) * values, size),
+            "factors": np.array(with_all).T - with_itself,
         }
 
 
 @dataclass(frozen=True)
 class ToxicityModel(SavedAsArrays):
-    """The sorted hashes of the model's terms, with a weight and a vector for each."""
+    """Sorted buckets with a weight and a vector for each. Those of all other buckets are zero."""
 
-    terms: np.ndarray
+    buckets: np.ndarray
     weights: Weights
 
     @classmethod
@@ -117,40 +129,32 @@ class ToxicityModel(SavedAsArrays):
         labels: DataFrame,
         label: str = "toxic",
         sample: SampleBound = SampleBound(rows=20_000, text_bytes=128 << 20),
-        term_count: int = 512,
         rank: int = 8,
         steps: int = 800,
         seed: int = 0,
     ) -> "ToxicityModel":
         """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, 0 or 1).
 
-        Spark counts the terms of a bounded ``sample``, and the ``term_count`` that tell most about
-        the label get parameters. ``rank`` is the length of their vectors. See ``labelled_sample``
-        for null, repeated and conflicting labels. Without any labels, every text scores 0.5.
+        Every term of a bounded ``sample`` gets parameters, and ``rank`` is the length of the
+        vectors. See ``labelled_sample`` for null, repeated and conflicting labels. Without any
+        labels, every text scores 0.5.
         """
-        target = F.col("label").cast("double")
-        examples, (rows, toxic_rows) = materialize_measuring(
-            labelled_sample(docs, labels, label, sample).withColumn("label", target),
-            F.count("*"),
-            F.count_if(target > 0),
-        )
-        terms = _telling_terms(examples, rows, toxic_rows, term_count)
 
         def encode(texts: Sequence[str], *carried: pa.Array) -> Columns:
-            positions, values, counts = present_terms(terms, texts)
-            return list_array(positions, counts), list_array(values, counts), *carried
-
-        fields = "terms array<int>, values array<double>, label double, draw long"
-        encoded = map_texts(examples, encode, fields, "text", "label", "draw").toArrow()
+            terms, values, counts = present_terms(texts)
+            cells = np.split(np.rec.fromarrays([terms, values], _CELL), np.cumsum(counts)[:-1])
+            return [own.tobytes() for own in cells], *carried
+
+        examples = materialize(labelled_sample(docs, labels, label, sample))
+        fields, target = "cells binary, label double, draw long", F.col("label").cast("double")
+        encoded = map_texts(examples, encode, fields, "text", target, "draw")
+        # Fetched a partition at a time, the sample is in memory only once.
+        rows = sorted(encoded.toLocalIterator(), key=lambda row: row.draw)
         release(examples)
-        weights = {
-            "bias": np.log([(toxic_rows + 1) / (rows - toxic_rows + 1)]),
-            "linear": np.zeros(len(terms)),
-            "factors": np.random.default_rng(seed).normal(0, 0.05, (len(terms), rank)),
-        }
-        if rows:
-            _descend(weights, encoded.sort_by("draw"), steps, seed)
-        return cls(terms, weights)
+        if not rows:
+            nothing = {"bias": np.zeros(1), "linear": np.zeros(0), "factors": np.zeros((0, rank))}
+            return cls(np.zeros(0, int), nothing)
+        return cls(*_descend(rows, rank, steps, seed))
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``score`` (0 to 1, higher is more toxic) and ``interaction`` for each whole text.
@@ -163,46 +167,99 @@ class ToxicityModel(SavedAsArrays):
         return with_text_columns(docs, self.score_texts, "score double, interaction double", text)
 
     def score_texts(self, texts: Sequence[str]) -> Columns:
-        run = MachinePass(self.weights, present_terms(self.terms, texts))
+        run = MachinePass(self.weights, present_terms(texts, self.buckets))
         return run.scores, run.interactions
 
 
-def _telling_terms(examples: DataFrame, rows: int, toxic_rows: int, count: int) -> np.ndarray:
-    """The sorted terms, of at least two texts, that leave the least entropy in the label."""
-    fields = "term long, texts long, toxic long"
-    seen = map_texts(examples, _count_terms, fields, "text", "label", chunk_bytes=COUNTING_BYTES)
-    counts = seen.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    texts, toxic = F.col("texts"), F.col("toxic")
-    left = _entropy(toxic, texts) + _entropy(toxic_rows - toxic, rows - texts)
-    best = counts.where(texts > 1).orderBy(left, "term").limit(count)
-    return np.sort(best.toArrow()["term"].to_numpy())
-
-
-def _entropy(part: Column, whole: Column) -> Column:
-    def weighted_log(count: Column) -> Column:
-        return count * F.log(F.greatest(count, F.lit(1)))
-
-    return weighted_log(whole) - weighted_log(part) - weighted_log(whole - part)
-
-
-def _count_terms(texts: Sequence[str], labels: pa.Array) -> Columns:
-    seen = distinct(hashed_terms(texts))
-    flagged = np.sort((seen & _TERM_MASK) << 1 | (labels.to_numpy() > 0)[seen >> HASH_BITS])
-    first, counts = runs(flagged >> 1)
-    return flagged[first] >> 1, counts, row_sums(flagged & 1, counts)
+class _SparseDescent:
+    """FTRL-Proximal (McMahan et al., 2013) on rows of parameters, with a lasso on their lengths.
 
+    A row follows from the sums of its past gradients, so a step touches only the rows of its batch,
+    and a row that the lasso holds at zero comes back when its gradients outweigh the penalty.
+    """
 
-def _descend(weights: Weights, encoded: pa.Table, steps: int, seed: int) -> None:
-    """Minimise the log loss, with a lasso penalty on the weights and a ridge on the vectors."""
-    (terms, counts), (values, _) = flatten(encoded["terms"]), flatten(encoded["values"])
-    texts, labels = TermRows(terms, values, counts), encoded["label"].to_numpy()
-    optimiser = Adam(weights, 0.1, steps)
-    for batch in minibatches(len(counts), _BATCH_DOCUMENTS, steps, seed):
-        run = MachinePass(weights, texts.take(batch))
-        penalties = {
-            "bias": 0,
-            "linear": _WEIGHT_PENALTY * np.sign(weights["linear"]),
-            "factors": _FACTOR_PENALTY * weights["factors"],
+    def __init__(
+        self, start: np.ndarray, rate: float, lasso: np.ndarray | float = 0, ridge: float = 0
+    ):
+        self._rate, self._ridge = rate, ridge
+        self._lasso = np.broadcast_to(np.float32(lasso), len(start))
+        self._pulls = np.multiply(start, _DAMPING / rate, dtype=np.float32)
+        self._squares = np.zeros(len(start), np.float32)
+
+    def values(self, rows: np.ndarray, passes: float) -> np.ndarray:
+        """The parameters of some rows, under the penalties of so many passes over the texts."""
+        pulls = self._pulls.take(rows, axis=0)
+        lengths = np.sqrt(_squared_lengths(pulls))
+        kept = np.maximum(lengths - self._lasso[rows] * passes, 0) / np.maximum(lengths, 1e-30)
+        inertia = (_DAMPING + np.sqrt(self._squares[rows])) / self._rate + self._ridge * passes
+        return pulls * (kept / inertia)[:, None]
+
+    def step(self, rows: np.ndarray, values: np.ndarray, gradients: np.ndarray) -> None:
+        before = self._squares[rows]
+        self._squares[rows] = after = before + _squared_lengths(gradients)
+        added = (np.sqrt(after) - np.sqrt(before)) / self._rate
+        self._pulls[rows] = self._pulls.take(rows, axis=0) + added[:, None] * values - gradients
+
+
+def _squared_lengths(rows: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", rows, rows)
+
+
+def _positions(buckets: np.ndarray) -> np.ndarray:
+    """For every bucket of the hash space its position among the given ones, or else -1."""
+    positions = np.full(_BUCKETS, -1, np.int32)
+    positions[buckets] = np.arange(len(buckets))
+    return positions
+
+
+def _batch_of(texts: list[np.ndarray]) -> tuple[np.ndarray, TermRows]:
+    """The buckets that some encoded texts fill, and the texts by positions among those."""
+    terms = np.concatenate([cells["term"] for cells in texts], dtype=np.intp)
+    values = np.concatenate([cells["value"] for cells in texts])
+    present = np.zeros(_BUCKETS, bool)
+    present[terms] = True
+    buckets, counts = np.flatnonzero(present), np.fromiter(map(len, texts), np.int64)
+    return buckets, TermRows(_positions(buckets).take(terms).astype(np.intp), values, counts)
+
+
+def _descend(examples: list[Row], rank: int, steps: int, seed: int) -> tuple[np.ndarray, Weights]:
+    """Minimise the penalised log loss. Returns the non-zero buckets and their weights."""
+    texts = [np.frombuffer(example.cells, _CELL) for example in examples]
+    labels = np.array([example.label for example in examples])
+    prior = np.log([[(labels.sum() + 1) / (len(labels) - labels.sum() + 1)]])
+    noise = np.random.default_rng(seed).standard_normal((_BUCKETS, rank), np.float32)
+    noise *= _FIRST_SPREAD
+    bias, only_row = _SparseDescent(prior, _BIAS_RATE), np.zeros(1, int)
+    linear = _SparseDescent(np.zeros((_BUCKETS, 1)), _WEIGHT_RATE, _WEIGHT_PENALTY)
+    holders = np.zeros(_BUCKETS, np.int64)
+    for cells in texts:
+        holders[cells["term"]] += 1
+    # What chance adds to a term's gradient grows with the root of the number of its texts.
+    lasso = _FACTOR_LASSO + _CHANCE_LASSO * np.sqrt(holders)
+    factors = _SparseDescent(noise, _FACTOR_RATE, lasso, _FACTOR_PENALTY)
+    del noise
+
+    def weights_of(buckets: np.ndarray, step: int) -> Weights:
+        # Vectors that are all zero have no gradient, so the penalties set in gradually.
+        passes = step * min(_BATCH_DOCUMENTS / len(labels), 1) * min(step / _RAMP_STEPS, 1) ** 2
+        return {
+            "bias": bias.values(only_row, passes)[:, 0],
+            "linear": linear.values(buckets, passes)[:, 0],
+            "factors": factors.values(buckets, passes),
         }
-        slopes = run.gradients(labels[batch])
-        optimiser.step({name: slopes[name] + penalties[name] / len(counts) for name in weights})
+
+    for step, drawn in enumerate(minibatches(len(labels), _BATCH_DOCUMENTS, steps, seed)):
+        buckets, batch = _batch_of([texts[number] for number in drawn])
+        weights = weights_of(buckets, step)
+        slopes = MachinePass(weights, batch).gradients(labels[drawn], _CLIP)
+        for name, learner, rows in (
+            ("bias", bias, only_row),
+            ("linear", linear, buckets),
+            ("factors", factors, buckets),
+        ):
+            total = (slopes[name] * len(drawn)).astype(np.float32)
+            learner.step(rows, np.column_stack([weights[name]]), np.column_stack([total]))
+    buckets = np.flatnonzero(holders)
+    weights = weights_of(buckets, steps)
+    buckets = buckets[(weights["linear"] != 0) | weights["factors"].any(axis=1)]
+    return buckets, {name: it.astype(float) for name, it in weights_of(buckets, steps).items()}
