@@ -13,6 +13,9 @@ chosen to keep that below ``miss_rate``. Every candidate is then verified on the
 Benchmarks are full of stock phrases such as "which of the following is", and each would pair all
 its items with all its documents. An item therefore leaves them out of its signature, as long as a
 document must still hold one of its other shingles, and f is raised to match.
+
+An item that is shorter than a shingle is its own single shingle. It needs no signature, and is
+looked up among all of the documents' runs of its length.
 """
 
 from fractions import Fraction
@@ -48,9 +51,10 @@ def find_contamination(
     and punctuation, from texts of any length. The result has the document's id, ``item_id`` and the
     exact ``containment``.
 
-    Null texts, and texts or items of fewer than ``width`` words, have no shingles and match
-    nothing. Repeated rows give one pair, and ids with several texts their greatest containment.
-    Null is an id like any other, other columns are ignored, and an empty table gives no pairs.
+    An item of fewer than ``width`` words is contained, with 1.0, in every text that has all its
+    words in a row. Texts and items that are null or have no words match nothing. Repeated rows give
+    one pair, and ids with several texts their greatest containment. Null is an id like any other,
+    other columns are ignored, and an empty table gives no pairs.
     """
     found = _verified(docs, items, containment, width, miss_rate, id_column, text)
     pairs = found.groupBy(F.col("id").alias(id_column), "item_id")
@@ -101,9 +105,30 @@ def _verified(
     overlaps = _overlaps(texts, item_sets, candidates.select(*_PAIR).distinct(), width)
     size, shared = F.col("size"), F.col("shared")
     contained = overlaps.where(shared >= _least_shared(size, share))
-    return attach(candidates, contained, *_PAIR, how="inner").select(
+    found = attach(candidates, contained, *_PAIR, how="inner").select(
         "id", "text_key", "item_id", (shared / size).alias("containment")
     )
+    return _with_short_items(found, texts, items, width)
+
+
+def _with_short_items(
+    found: DataFrame, texts: DataFrame, items: DataFrame, width: int
+) -> DataFrame:
+    """Add the quotations of items of fewer than ``width`` words, in one pass for all lengths."""
+    length, shingle = F.size(_words()).alias("length"), F.array_join(_words(), " ").alias("shingle")
+    short = items.select("item_id", length, shingle).where(F.col("length").between(1, width - 1))
+    lengths = [row.length for row in short.select("length").distinct().collect()]  # under width
+    if not lengths:
+        return found
+
+    def all_runs(words: Column) -> Column:
+        return F.flatten(F.array_compact(F.array(*(_runs(words, it, False) for it in lengths))))
+
+    short, hashed = measured_side(short.drop("length").distinct()), F.xxhash64("shingle")
+    runs = texts.select("id", "text_key", F.explode_outer(let(_words(), all_runs)).alias("shingle"))
+    held = _screened(runs.withColumn("hash", hashed), short.select(hashed.alias("hash")))
+    quoted = held.drop("hash").distinct().join(short, "shingle")
+    return found.union(quoted.select("id", "text_key", "item_id", F.lit(1.0)))
 
 
 def _overlaps(texts: DataFrame, item_sets: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
@@ -124,19 +149,23 @@ def _overlaps(texts: DataFrame, item_sets: DataFrame, pairs: DataFrame, width: i
     return found.groupBy(*_PAIR, "item_id", "size").agg(F.count("*").alias("shared"))
 
 
-def _shingles(width: int, hashed: bool) -> Column:
-    """The runs of ``width`` words in ``text``, as text or as hashes; null if there are none."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
+
 
-    def from_words(units: Column) -> Column:
-        def shingle(start: Column) -> Column:
-            run = [F.get(units, start + offset) for offset in range(width)]
-            return F.xxhash64(*run) if hashed else F.concat_ws(" ", *run)
+def _runs(units: Column, width: int, hashed: bool) -> Column:
+    def shingle(start: Column) -> Column:
+        run = [F.get(units, start + offset) for offset in range(width)]
+        return F.xxhash64(*run) if hashed else F.concat_ws(" ", *run)
 
-        starts = F.when(F.size(units) >= width, F.sequence(F.lit(0), F.size(units) - width))
-        return F.transform(starts, shingle)
+    starts = F.when(F.size(units) >= width, F.sequence(F.lit(0), F.size(units) - width))
+    return F.transform(starts, shingle)
 
-    return let(F.transform(words, lambda word: F.xxhash64(word)) if hashed else words, from_words)
+
+def _shingles(width: int, hashed: bool) -> Column:
+    """The runs of ``width`` words in ``text``, as text or as hashes; null if there are none."""
+    units = F.transform(_words(), lambda word: F.xxhash64(word)) if hashed else _words()
+    return let(units, lambda own: _runs(own, width, hashed))
 
 
 def _min_hashes(width: int) -> Column:
