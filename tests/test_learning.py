@@ -5,12 +5,13 @@ from collections import Counter, defaultdict
 from math import ceil, log1p, prod, sqrt
 from statistics import mean
 
+import pyarrow as pa
 import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, input_table, rows_of, run_sql, table_of, write_tables
 from tunelink import SongIndex, best_matches, best_of_candidates
-from tunelink.learning import blocking
+from tunelink.learning import blocking, retrieval, term_pairs
 from tunelink.learning.features import candidate_evidence
 from tunelink.learning.ranking import MatchModel, probable_songs
 from tunelink.learning.retrieval import suggest_songs, with_terms
@@ -164,6 +165,34 @@ def test_retrieval_equals_scoring_every_song(spark, as_if_large):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_retrieval_does_not_pair_all_the_rows_of_a_common_term(monkeypatch):
+    size, formed, ranges = 2000, [], term_pairs._ranges
+
+    def counting(starts, lengths):
+        formed.append(lengths.sum())
+        return ranges(starts, lengths)
+
+    monkeypatch.setattr(term_pairs, "_ranges", counting)
+    monkeypatch.setattr(term_pairs, "PAIRS_AT_ONCE", 700)
+    probe = {"block": 7, "floor": 0.0, "weight": 2, "weights": [1]}
+    probes = [probe | {"question": n, "commoner": [n]} for n in range(size)]
+    songs = [{"block": 7, "song_code": f"{n:04}", "size": 4, "commoner": [n]} for n in range(size)]
+    found = term_pairs.best_in_blocks(*map(pa.Table.from_pylist, (probes, songs)), count=2)
+    expected = [(n, f"{n:04}", 1.5) for n in range(size)]
+    expected += [(n, "0000" if n else "0001", 1.0) for n in range(size)]
+    assert sorted(zip(*found.to_pydict().values())) == sorted(expected)
+    assert sum(formed) == 3 * size
+
+
+def test_retrieval_is_the_same_when_common_terms_are_cut_into_blocks(spark, monkeypatch):
+    texts = [(f"{n}", f"NIGHT {n % 7} RAIN {n % 11}", "LEE " + "VOSK" * (n % 3)) for n in range(60)]
+    tables = table_of(spark, ASKED, texts), input_table(spark, "song_catalogue", texts)
+    whole = rows_of(suggest_songs(*tables))
+    monkeypatch.setattr(retrieval, "ROWS_PER_BLOCK", 9)
+    assert len(whole) == 5 * 60
+    assert_same_rows(rows_of(suggest_songs(*tables)), whole)
+
+
 @pytest.fixture
 def performed(spark):
     """Three records that name a song's writer, and five that name only acts."""
