@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, input_table, rows_of, table_of
-from tunelink import SongIndex, best_matches
-from tunelink.operators import crowded, duplicates, index, spellings, writer_search
+from tunelink import SongIndex, best_matches, best_of_candidates
+from tunelink.operators import crowded, duplicates, index, matching, spellings, writer_search
 from tunelink.scaling import joins
 
 
@@ -52,6 +52,27 @@ def test_pairs_under_a_crowded_key_grow_with_the_rows_and_not_their_square(
     assert 0 < sum(sum(tasks) for _, tasks in counted) <= size
 
 
+def test_lines_of_a_much_repeated_identifier_do_not_meet_all_its_candidates(spark, pairs_per_task):
+    songs = [(f"{n:03}", spelt(n, "A"), f"Q{spelt(n, 'A')}") for n in range(200)]
+    records = [(n, "", title + "X" * (n != 7), name) for n, (_, title, name) in enumerate(songs)]
+    records += [(200 + n, "nameless", spelt(n, "A") + "X" * (n != 9), "Z") for n in range(40)]
+    records += [(300 + n, "songless", "Kiss") for n in range(40)]
+    records += [(400, "single", *songs[5][1:])]
+    pairs = [(record_id, code) for record_id in ("", "nameless", "single") for code, *_ in songs]
+    pairs_per_task(crowded)
+    counted = pairs_per_task(matching)
+    matches = best_of_candidates(
+        input_table(spark, "input_records", records),
+        table_of(spark, "record_id string, song_code string", pairs),
+        input_table(spark, "song_catalogue", songs),
+    )
+    assert_same_rows(
+        rows_of(matches.select("record_id", "line_no", "song_code")),
+        [("", 7, "007"), ("nameless", 209, "009"), ("songless", 300, None), ("single", 400, "005")],
+    )
+    assert sum(sum(tasks) for _, tasks in counted) < 200 * 200 / 4
+
+
 def test_writer_search_takes_one_distance_per_pair_and_stops_at_equal_titles(spark, monkeypatch):
     measured, within = [], writer_search._within
 

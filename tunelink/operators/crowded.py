@@ -44,6 +44,22 @@ def leading_songs(questions: DataFrame, songs: DataFrame, depth: int | None) ->
     return _closest(contenders, QUESTION, depth).drop("similarity")
 
 
+def key_leaders(questions: DataFrame, songs: DataFrame) -> DataFrame:
+    """Like ``leading_songs`` at depth 1, for the questions that can have their key's best pair.
+
+    One named song with a found chunk beats all songs that are not named, whichever question asks.
+    """
+    named = with_similarity(named_songs(questions, songs))
+    tops = named.groupBy("lookup_key").agg(F.max("similarity").alias("top"))
+    tops = materialize(tops.where(F.col("top") > BASE_SCORE))
+    at_top = attach(named, tops, "lookup_key", how="inner").where("similarity >= top")
+    leaders = _closest(at_top, QUESTION, 1).drop("similarity", "top")
+    unsettled = [attach(side, tops, "lookup_key", how="left_anti") for side in (questions, songs)]
+    if unsettled[0].isEmpty():
+        return leaders
+    return leaders.unionByName(leading_songs(*map(materialize, unsettled), depth=1))
+
+
 def with_similarity(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("similarity", writer_similarity("clean_writers", "chunks"))
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelink.functions.columns import column_function
@@ -22,14 +22,16 @@ from tunelink.operators.cleaning import (
     song_rows,
     with_clean_writers,
 )
-from tunelink.operators.crowded import leading_songs, with_similarity
+from tunelink.operators.crowded import QUESTION, key_leaders, leading_songs, with_similarity
 from tunelink.operators.index import Search, SongIndex
-from tunelink.scaling.joins import salted_join
-from tunelink.scaling.ranking import first_rows
-from tunelink.scaling.scratch import materialize
+from tunelink.scaling.joins import attach, salted_join
+from tunelink.scaling.ranking import first_rows, top_rows
+from tunelink.scaling.scratch import materialize, materialize_counting
 
 OUTCOMES = ("confirmed", "title_only", "missing_song", "unknown_key", "no_title")
 CONFIRMING_SIMILARITY = FOUND_CHUNK_SCORE
+# Up to this many records of one identifier are each compared with all of its given candidates.
+MOST_LINES_OF_ORDINARY_IDENTIFIER = 32
 
 
 def scored_candidates(keyed: DataFrame, index: SongIndex, depth: int | None = None) -> DataFrame:
@@ -190,6 +192,33 @@ def best_of_candidates(
     pairs = materialize(candidates.select("record_id", "song_code").distinct())
     songs = song_rows(catalogue).distinct()
     offered = materialize(salted_join(pairs, songs, "song_code", ["record_id"], SONG_COLUMNS))
-    lines = identified_records(records)
+    lines = with_clean_writers(identified_records(records))
+    sizes = lines.groupBy("record_id").count()
+    shared = materialize(sizes.where(F.col("count") > MOST_LINES_OF_ORDINARY_IDENTIFIER))
+    crowd, crowd_size = materialize_counting(attach(offered, shared, "record_id", how="left_semi"))
+    if not crowd_size:
+        return _best_of_all_pairs(lines, offered)
+    crowded = materialize(crowd.select("record_id").distinct())
+    ordinary = (attach(side, crowded, "record_id", how="left_anti") for side in (lines, offered))
+    crowded_lines = materialize(attach(lines, crowded, "record_id", how="left_semi"))
+    return _best_of_all_pairs(*ordinary).unionByName(_best_by_search(crowded_lines, crowd))
+
+
+def _best_of_all_pairs(lines: DataFrame, offered: DataFrame) -> DataFrame:
+    """Compare the writers of all pairs, and the titles of each identifier's best ones."""
     met = salted_join(lines, offered, "record_id", ["line_no"], SONG_COLUMNS, "left")
-    return first_rows(with_scores(met), ["record_id"], match_order())
+    scored = with_similarity(met.withColumn("chunks", writer_chunks("song_writers")))
+    place = F.rank().over(Window.partitionBy("record_id").orderBy(F.desc("similarity")))
+    front = scored.withColumn("_place", place).where(F.col("_place") == 1).drop("_place", "chunks")
+    return top_rows(_with_distance(front), ["record_id"], match_order(), 1)
+
+
+def _best_by_search(lines: DataFrame, offered: DataFrame) -> DataFrame:
+    """Treat each identifier as a crowded key, whose lines do not meet all of its songs."""
+    asked = ("record_id", "input_title", "clean_writers")
+    questions = materialize(lines.select(*asked).distinct().toDF(*QUESTION))
+    songs = offered.withColumnRenamed("record_id", "lookup_key")
+    leaders = key_leaders(questions, songs.withColumn("chunks", writer_chunks("song_writers")))
+    leaders = leaders.withColumnRenamed("lookup_key", "record_id")
+    met = with_similarity(attach(lines, leaders, *asked, how="inner")).drop("chunks")
+    return first_rows(_with_distance(met), ["record_id"], match_order())
