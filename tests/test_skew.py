@@ -73,6 +73,23 @@ def test_lines_of_a_much_repeated_identifier_do_not_meet_all_its_candidates(spar
     assert sum(sum(tasks) for _, tasks in counted) < 200 * 200 / 4
 
 
+def test_writer_search_moves_texts_only_under_signatures_of_both_sides(spark, monkeypatch):
+    moved = []
+
+    def noting(left, right, *others, **named):
+        moved.append(left.count() + right.count())
+        return joins.salted_join(left, right, *others, **named)
+
+    monkeypatch.setattr(writer_search, "salted_join", noting)
+    asked = [("r", "Might", "AA BB,CC DD,EE FF,GG HH")]
+    found = writer_search.match_by_writers(
+        table_of(spark, "record_id string, input_title string, input_writers string", asked),
+        input_table(spark, "song_catalogue", [("1", "NIGHT", "BB/DD/XX"), ("2", "MIGHT", "YY/ZZ")]),
+    )
+    assert rows_of(found) == [("r", "1", 2, 1)]
+    assert moved == [2, 2]
+
+
 def test_writer_search_takes_one_distance_per_pair_and_stops_at_equal_titles(spark, monkeypatch):
     measured, within = [], writer_search._within
 
