@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, edit_distance, final_plan, rows_of, table_of
 from tunelink.filesystem import Location
-from tunelink.scaling import joins, scratch
+from tunelink.scaling import joins, scratch, similarity
 from tunelink.scaling.graphs import connected_components, follow_pointers
 from tunelink.scaling.joins import attach, salted_join
 from tunelink.scaling.ranking import running_totals, tied_first_rows
@@ -118,3 +118,37 @@ def test_folder_that_the_library_did_not_make_is_never_removed(spark, tmp_path):
         Location(spark, str(tmp_path)).create_temporary()
     assert not Location(spark, str(tmp_path)).remove_if_own()
     assert tmp_path.exists()
+
+
+@pytest.fixture
+def signed_rows(monkeypatch):
+    """The number of rows on the right side of each join on similar text."""
+    counted = []
+
+    def counting(table):
+        counted.append(table.count())
+        return joins.never_broadcast(table)
+
+    monkeypatch.setattr(similarity, "never_broadcast", counting)
+    return counted
+
+
+def test_long_texts_are_not_repeated_for_each_of_their_characters(spark, signed_rows):
+    texts = ["ABCDEFGHIJKLMNOPQRSTUVWXY", "ABCDEFGHIJKLMNOPQRSTUVWX", "ZBCDEFGHIJKLMNOPQRSTUVWXY"]
+    table = table_of(spark, "one string", [(text,) for text in texts])
+    pairs = one_edit_pairs(table, "one", table.toDF("other"), "other")
+    expected = [pair for pair in product(texts, texts) if edit_distance(*pair) == 1]
+    assert_same_rows(rows_of(pairs), expected)
+    assert sum(signed_rows) <= 4 * len(texts)
+
+
+@pytest.mark.parametrize("most_texts", [0, 1000])
+def test_one_edit_pairs_are_the_same_under_ordinary_and_crowded_halves(
+    spark, monkeypatch, most_texts
+):
+    monkeypatch.setattr(similarity, "MOST_TEXTS_OF_ORDINARY_HALF", most_texts)
+    texts = ["".join(letters) for length in range(6) for letters in product("AЯ", repeat=length)]
+    table = table_of(spark, "one string", [(text,) for text in [*texts, None]])
+    pairs = one_edit_pairs(table, "one", table.toDF("other"), "other")
+    expected = [pair for pair in product(texts, texts) if edit_distance(*pair) == 1]
+    assert_same_rows(rows_of(pairs), expected)
