@@ -26,6 +26,7 @@ from tunelink.plans.learning_sql import (
 from tunelink.sources.tables import DataFolder
 
 ASKED = "record_id string, input_title string, input_writers string"
+SPLITS = "record_id string, known_code string, split_name string"
 
 
 @pytest.fixture(params=["learnable_dir", "medium_dir"])
@@ -219,6 +220,32 @@ def test_blocking_uses_every_act_and_keeps_acts_apart(performed):
     assert sorted(rows_of(pairs)) == [(record_id, "1") for record_id in "01256"]
 
 
+def test_rules_are_learned_without_writing_out_the_keys_of_all_rules(spark, performed, monkeypatch):
+    written, materialize = [], blocking.materialize
+
+    def noting(table):
+        written.extend(table.columns)
+        return materialize(table)
+
+    records, lookup, catalogue = performed
+    index = SongIndex.build(lookup, catalogue)
+    songs = blocking.song_traits(catalogue, index, best_matches(records, index))
+    splits = table_of(spark, SPLITS, [("0", songs.first().known_code, "train")])
+    monkeypatch.setattr(blocking, "materialize", noting)
+    (step,) = blocking.learn_rules(blocking.record_traits(records), songs, splits).collect()
+    assert (step.rule, step.candidate_pairs, step.train_recall) == ("writer", 3, 1.0)
+    assert "block" not in written
+
+
+def test_songs_too_large_for_a_task_have_the_same_keys(spark, monkeypatch):
+    traits = "song_code string, lookup_key string, letters string"
+    rows = [(code, "KIS", "KISS", ["LEE"], []) for code in "1112"]
+    songs = table_of(spark, f"{traits}, names array<string>, acts array<string>", rows)
+    gathered = rows_of(blocking._song_keys(songs, blocking.RULES))
+    monkeypatch.setattr(blocking, "_SONG_ROWS_PER_TASK", 2)
+    assert_same_rows(rows_of(blocking._song_keys(songs, blocking.RULES)), gathered)
+
+
 def test_best_song_is_picked_among_the_callers_own_candidates(spark):
     records = [
         (1, "a", "Kiss", "X Y"),

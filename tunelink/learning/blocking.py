@@ -20,7 +20,7 @@ from tunelink.operators.index import SongIndex
 from tunelink.operators.matching import has_song, is_confirmed
 from tunelink.scaling.joins import attach, never_broadcast, salted_join
 from tunelink.scaling.scratch import materialize
-from tunelink.scaling.sizing import spread
+from tunelink.scaling.sizing import parallelism, spread
 from tunelink.scaling.totals import local_table
 
 # The rules to choose from. "writer" is any one word of the writers' names, "act" any one act.
@@ -39,6 +39,7 @@ RULES = (
     "act+writer",
 )
 
+_SONG_ROWS_PER_TASK = 100_000
 _REPORT_SCHEMA = """step int, rule string, newly_reached bigint, candidate_pairs bigint,
     pairs_per_record double, train_recall double, test_recall double"""
 
@@ -71,7 +72,7 @@ def blocked_candidates(records: DataFrame, songs: DataFrame, rules: Sequence[str
     if not rules:
         return local_table(records.sparkSession, [], "record_id string, song_code string")
     asked = _keys(records, rules).select("record_id", "line_no", "block")
-    offered = materialize(_keys(songs, rules).select("song_code", "block").distinct())
+    offered = materialize(_song_keys(songs, rules).select("song_code", "block"))
     met = salted_join(asked, offered, "block", ["line_no"], ["song_code"])
     return met.select("record_id", "song_code").distinct()
 
@@ -85,13 +86,11 @@ def learn_rules(
     identifiers that it adds and ``candidate_pairs`` the pairs that it forms. The other figures are
     for all rules up to this one; recall is over the identifiers whose right song is catalogued.
     """
-    song_keys = _keys(songs, RULES).select("rule", "block", "song_code", "known_code")
-    song_keys = materialize(song_keys.distinct())
     catalogued = songs.select("known_code").distinct()
     findable = materialize(attach(splits, catalogued, "known_code", how="left_semi"))
-    costs = dict(_costs(records, song_keys).collect())
+    costs = dict(_costs(records, _song_keys(songs, RULES)).collect())
     reach = {"train": {}, "test": {}}
-    for split_name, rules, identifiers in _reach(records, song_keys, findable).collect():
+    for split_name, rules, identifiers in _reach(records, songs, findable).collect():
         reach[split_name][rules] = identifiers
     record_count = records.count()
     chosen = _cover(reach["train"], costs, pairs_per_record * record_count)
@@ -157,21 +156,43 @@ def _keys(described: DataFrame, rules: Sequence[str]) -> DataFrame:
     )
 
 
+def _song_keys(songs: DataFrame, rules: Sequence[str]) -> DataFrame:
+    """The distinct keys of each song.
+
+    A song's rows are brought together before they become keys, unless they are too many for a task.
+    """
+
+    def distinct_keys(rows: DataFrame) -> DataFrame:
+        return _keys(rows, rules).select("song_code", "rule", "block").distinct()
+
+    size = songs.count()
+    tasks = max(parallelism(songs.sparkSession), size // _SONG_ROWS_PER_TASK)
+    if size <= _SONG_ROWS_PER_TASK:
+        return distinct_keys(songs.repartition(tasks, "song_code"))
+    sizes = songs.groupBy("song_code").count()
+    huge = materialize(sizes.where(F.col("count") > _SONG_ROWS_PER_TASK))
+    gathered = attach(songs, huge, "song_code", how="left_anti").repartition(tasks, "song_code")
+    scattered = attach(songs, huge, "song_code", how="left_semi")
+    return distinct_keys(gathered).union(distinct_keys(scattered))
+
+
 def _costs(records: DataFrame, song_keys: DataFrame) -> DataFrame:
     """Each rule with the number of record-song pairs that its join would form."""
     record_blocks = _keys(records, RULES).groupBy("block").agg(F.count("*").alias("records"))
-    song_blocks = song_keys.groupBy("rule", "block").agg(F.count("*").alias("songs"))
+    song_blocks = song_keys.groupBy("block").agg(
+        F.min("rule").alias("rule"), F.count("*").alias("songs")
+    )
     blocks = song_blocks.join(never_broadcast(record_blocks), "block")
     return blocks.groupBy("rule").agg(F.sum(F.col("records") * F.col("songs")))
 
 
-def _reach(records: DataFrame, song_keys: DataFrame, findable: DataFrame) -> DataFrame:
+def _reach(records: DataFrame, songs: DataFrame, findable: DataFrame) -> DataFrame:
     """Count identifiers by split and by the rules that reach a right song, as one bit per rule.
 
     With n rules there are at most 2**n such sets, however many identifiers there are.
     """
     labelled = attach(records, findable, "record_id", how="inner")
-    right_blocks = song_keys.select("block", "known_code")
+    right_blocks = _keys(songs, RULES).select("block", "known_code")
     hits = attach(_keys(labelled, RULES), right_blocks, "block", "known_code", how="left_semi")
     return (
         hits.select("record_id", "split_name", single_bit("rule").alias("rules"))
