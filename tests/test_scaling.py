@@ -49,6 +49,20 @@ def test_attached_aggregate_lets_spark_split_a_hot_key(spark, configure):
     assert "skew=true" in final_plan(attach(rows, rows.groupBy("key").count(), "key"))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_sparse_attachment_is_exact_even_with_a_full_bitmap(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "SCREEN_WORDS", 1)
+    rows = table_of(spark, "key string", [(None,), *((f"{n % 150}",) for n in range(200))])
+    facts = table_of(spark, "key string, fact int", [(None, 0), *((f"{n}", n) for n in range(40))])
+    sparse = joins.attach_sparse(rows, facts, "key", how=how)
+    assert Counter(rows_of(sparse)) == Counter(rows_of(attach(rows, facts, "key", how=how)))
+
+
+def test_screen_sets_aside_the_rows_without_a_fact(spark):
+    possible, others = joins.screened(spark.range(1000), spark.range(10), "id")
+    assert (possible.count(), others.count()) == (10, 990)
+
+
 def test_running_totals_carry_over_between_slices(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     chance = random.Random(1)

@@ -18,7 +18,7 @@ from tunelink.functions.writers import name_words, performing_acts
 from tunelink.operators.cleaning import SONG_COLUMNS, keyed_records, song_rows
 from tunelink.operators.index import SongIndex
 from tunelink.operators.matching import has_song, is_confirmed
-from tunelink.scaling.joins import attach, never_broadcast, salted_join
+from tunelink.scaling.joins import attach, attach_sparse, never_broadcast, salted_join, screened
 from tunelink.scaling.scratch import materialize
 from tunelink.scaling.sizing import parallelism, spread
 from tunelink.scaling.totals import local_table
@@ -191,8 +191,9 @@ def _reach(records: DataFrame, songs: DataFrame, findable: DataFrame) -> DataFra
 
     With n rules there are at most 2**n such sets, however many identifiers there are.
     """
-    labelled = attach(records, findable, "record_id", how="inner")
-    right_blocks = _keys(songs, RULES).select("block", "known_code")
+    labelled = attach_sparse(records, findable, "record_id", how="inner")
+    right_songs, _ = screened(songs, findable, "known_code")
+    right_blocks = _keys(right_songs, RULES).select("block", "known_code").distinct()
     hits = attach(_keys(labelled, RULES), right_blocks, "block", "known_code", how="left_semi")
     return (
         hits.select("record_id", "split_name", single_bit("rule").alias("rules"))
