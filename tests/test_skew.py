@@ -132,3 +132,29 @@ def test_pairs_of_a_huge_code_are_spread_over_tasks(
     assert result.count() == rows
     large = [tasks for key, tasks in counted if key == "song_code" and sum(tasks) >= 300 * 300]
     assert large and all(max(tasks) < sum(tasks) / 3 for tasks in large)
+
+
+def test_names_that_are_alike_by_chance_are_not_paired(spark, monkeypatch):
+    paired, one_edit_pairs = [], spellings.one_edit_pairs
+
+    def counting(*arguments):
+        pairs = one_edit_pairs(*arguments)
+        paired.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(spellings, "one_edit_pairs", counting)
+    songs = [(f"{n}", "TITLE", f"NAME{spelt(n, 'A')}/{n}") for n in range(100)]
+    catalogue = input_table(spark, "song_catalogue", [*songs, ("X", "TITLE", "NAMEAAAZ/0")])
+    assert rows_of(spellings.spelling_variants(catalogue)) == [("NAMEAAAA", "NAMEAAAZ", 1, 1, 1)]
+    assert sum(paired) == 2
+
+
+def test_spelling_variants_with_huge_songs_and_busy_cowriters(spark, monkeypatch):
+    monkeypatch.setattr(spellings, "MOST_CREDITS_OF_ORDINARY_SONG", 3)
+    monkeypatch.setattr(spellings, "COWRITERS_PER_TASK", 6)
+    credits = ["VOSKA J/P/Q/R", "VOSKE J/P/Q", "VOSKI J/P/Q", "VOSK J/P", "VOSKU J/S"]
+    songs = [(f"{n}", "TITLE", names) for n, names in enumerate(credits)]
+    found = spellings.spelling_variants(input_table(spark, "song_catalogue", songs))
+    expected = [("VOSK J", f"VOSK{letter} J", 1, 1, 1) for letter in "AEI"]
+    expected += [(f"VOSK{one} J", f"VOSK{other} J", 1, 1, 2) for one, other in ("AE", "AI", "EI")]
+    assert_same_rows(rows_of(found), expected)

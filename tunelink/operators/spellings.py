@@ -1,32 +1,43 @@
 """Writer names in the catalogue that are probably misspellings of each other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelink.functions.writers import writer_credits
 from tunelink.operators.cleaning import song_rows
 from tunelink.scaling.joins import attach, salted_join
-from tunelink.scaling.scratch import materialize
-from tunelink.scaling.similarity import one_edit_pairs
-from tunelink.scaling.sizing import spread
-from tunelink.scaling.totals import SET_DIGEST, set_digest
+from tunelink.scaling.scratch import materialize, materialize_measuring
+from tunelink.scaling.similarity import one_edit_pairs, sharing_a_half
+from tunelink.scaling.sizing import parallelism, spread
+from tunelink.scaling.totals import SET_DIGEST, set_digest, total
 
 SHORTEST_COMPARED_NAME = 6
+MOST_CREDITS_OF_ORDINARY_SONG = 256
+COWRITERS_PER_TASK = 500_000
 
 
 def spelling_variants(catalogue: DataFrame) -> DataFrame:
     """The pairs of credits that are one edit apart and have a co-writer in common.
 
-    Co-writers are only listed for names that have a near twin, and never for a name's ``home``, the
-    song with the most credits that it is in. Whether someone is in that song is looked up instead,
-    so a code with a huge list of credits is not expanded once for each of them.
+    Names are compared only among those of one co-writer, so the many that are alike by chance are
+    never paired. A name whose ``home``, the song with the most credits that it is in, has a huge
+    list of them is compared with all names instead. Whether someone is in that song is then looked
+    up, so its list is not expanded once for each credit.
     """
     name = F.explode(writer_credits("song_writers")).alias("name")
     all_credits = materialize(song_rows(catalogue).select("song_code", name).distinct())
     counted = _without_copies(all_credits)
-    twins, credits = materialize(_near_twins(counted)), counted.select("song_code", "name")
+    names, (cowriters, crowded_names) = materialize_measuring(
+        _names(counted), total("listed"), F.count_if(_is_huge("home.size"))
+    )
+    variants = _with_figures(_twins_by_cowriter(counted, names, cowriters), names)
+    variants = variants.where(~_is_huge("home.size") & ~_is_huge("twin_home.size"))
+    if crowded_names:
+        twins, credits = materialize(_near_twins(names)), counted.select("song_code", "name")
+        shared = twins.join(_shared_cowriters(twins, credits), ["name", "twin"])
+        variants = variants.unionByName(shared)
     in_order = F.col("name") < F.col("twin")
-    return twins.join(_shared_cowriters(twins, credits), ["name", "twin"]).select(
+    return variants.select(
         F.least("name", "twin").alias("name_a"),
         F.greatest("name", "twin").alias("name_b"),
         F.when(in_order, F.col("songs")).otherwise(F.col("twin_songs")).alias("songs_a"),
@@ -47,26 +58,69 @@ def _without_copies(credits: DataFrame) -> DataFrame:
     return materialize(attach(credits, originals, "song_code", how="inner"))
 
 
-def _near_twins(credits: DataFrame) -> DataFrame:
-    """Each pair of near names once, with the one that has fewer co-writers to list as ``name``."""
-    names = materialize(
-        credits.where(F.length("name") >= SHORTEST_COMPARED_NAME)
-        .groupBy("name")
-        .agg(
-            F.sum("copies").alias("songs"),
-            F.sum("size").alias("reach"),
-            F.max(F.struct("size", "song_code")).alias("home"),
-        )
+def _is_huge(size: str) -> Column:
+    return F.col(size) > MOST_CREDITS_OF_ORDINARY_SONG
+
+
+def _comparable(rows: DataFrame) -> DataFrame:
+    return rows.where(F.length("name") >= SHORTEST_COMPARED_NAME)
+
+
+def _names(credits: DataFrame) -> DataFrame:
+    """Each name with the credits of all its songs as ``reach``, of ordinary ones as ``listed``."""
+    return credits.groupBy("name").agg(
+        F.sum("copies").alias("songs"),
+        F.sum("size").alias("reach"),
+        total(F.when(~_is_huge("size"), F.col("size"))).alias("listed"),
+        F.max(F.struct("size", "song_code")).alias("home"),
     )
-    spellings = spread(names.select("name"))
-    pairs = one_edit_pairs(spellings, "name", spellings.toDF("twin"), "twin")
+
+
+def _with_figures(pairs: DataFrame, names: DataFrame) -> DataFrame:
+    names = names.drop("listed")
+    twins = names.toDF("twin", "twin_songs", "twin_reach", "twin_home")
+    return pairs.join(names, "name").join(twins, "twin")
+
+
+def _twins_by_cowriter(credits: DataFrame, names: DataFrame, cowriters: int) -> DataFrame:
+    """Each pair of near names that share co-writers in ordinary songs, with their number."""
+    ordinary = credits.where((F.col("size") > 1) & ~_is_huge("size"))
+    lists = ordinary.groupBy("song_code").agg(F.collect_list("name").alias("names"))
+    lists = lists.select(F.explode("names").alias("cowriter"), "names")
+
+    def each_name(listed: DataFrame) -> DataFrame:
+        named = listed.select("cowriter", F.explode("names").alias("name"))
+        return _comparable(named).where(F.col("name") != F.col("cowriter"))
+
+    # Most names are ruled out in the task of their co-writer, unless it has too many for one task.
+    busy = names.where(F.col("listed") > COWRITERS_PER_TASK).select(F.col("name").alias("cowriter"))
+    busy = materialize(busy)
+    tasks = max(parallelism(credits.sparkSession), cowriters // COWRITERS_PER_TASK)
+    gathered = attach(lists, busy, "cowriter", how="left_anti").repartition(tasks, "cowriter")
+    hopeful = sharing_a_half(each_name(gathered), "name", ["cowriter"])
+    if not busy.isEmpty():
+        unsifted = each_name(attach(lists, busy, "cowriter", how="left_semi"))
+        hopeful = hopeful.union(unsifted.distinct())
+    hopeful = materialize(hopeful)
     return (
-        pairs.join(names, "name")
-        .join(names.toDF("twin", "twin_songs", "twin_reach", "twin_home"), "twin")
-        .where(F.struct("reach", "name") < F.struct("twin_reach", "twin"))
+        one_edit_pairs(hopeful, "name", hopeful.toDF("cowriter", "twin"), "twin", ["cowriter"])
+        .where(F.col("name") < F.col("twin"))
+        .groupBy("name", "twin")
+        .agg(F.count("*").alias("shared_cowriters"))
     )
 
 
+def _near_twins(names: DataFrame) -> DataFrame:
+    """Each near pair with a huge home once; ``name`` is the one with fewer co-writers to list."""
+    crowded = spread(_comparable(names).where(_is_huge("home.size")).select("name"))
+    spellings = spread(_comparable(names).select(F.col("name").alias("twin")))
+    pairs = one_edit_pairs(crowded, "name", spellings, "twin")
+    turned = F.struct(F.col("twin").alias("name"), F.col("name").alias("twin"))
+    both_ways = pairs.select(F.inline(F.array(F.struct("name", "twin"), turned))).distinct()
+    has_fewer = F.struct("reach", "name") < F.struct("twin_reach", "twin")
+    return _with_figures(both_ways, names).where(has_fewer)
+
+
 def _shared_cowriters(twins: DataFrame, credits: DataFrame) -> DataFrame:
     """The pairs of ``name`` and ``twin`` that have any, with their number of shared co-writers."""
     pairs = twins.select(
