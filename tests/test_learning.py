@@ -7,6 +7,7 @@ from statistics import mean
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, input_table, rows_of, run_sql, table_of, write_tables
@@ -212,6 +213,14 @@ def test_evidence_uses_every_act_and_lookup_row_and_keeps_acts_apart(performed):
     assert rows[0].lookup_names_found == 0.5
 
 
+def test_evidence_is_stored_by_identifier_and_counts_each_voter_once(spark, performed):
+    records = [(n, f"{n * 7 % 50:02}", "Kiss", "Ann Lee" * (n % 3), "Elks") for n in range(150)]
+    evidence = candidate_evidence(input_table(spark, "input_records", records), *performed[1:])
+    rows = evidence.select(F.input_file_name(), "record_id", "votes").collect()
+    stored = [row[1:] for row in sorted(rows, key=lambda row: row[0])]
+    assert stored == [(f"{n:02}", 49) for n in range(50)]
+
+
 def test_blocking_uses_every_act_and_keeps_acts_apart(performed):
     records, lookup, catalogue = performed
     index = SongIndex.build(lookup, catalogue)

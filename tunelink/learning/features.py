@@ -13,8 +13,9 @@ from tunelink.functions.writers import name_words, performing_acts
 from tunelink.operators.cleaning import keyed_records, lookup_entries
 from tunelink.operators.index import SongIndex, listed_songs
 from tunelink.operators.matching import has_song, scored_candidates
-from tunelink.scaling.joins import attach
-from tunelink.scaling.scratch import materialize
+from tunelink.scaling.joins import attach, attach_sparse
+from tunelink.scaling.scratch import materialize, materialize_counting
+from tunelink.scaling.sizing import parallelism
 
 # Every feature lies between 0 and 1, and higher speaks for the song.
 FEATURES = (
@@ -35,6 +36,7 @@ FEATURES = (
 _NAME_SOURCES = ("catalogue_names", "lookup_names")
 # A record vouches for a song under its act if it names at least this share of the song's writers.
 _VOUCHING_OVERLAP = 0.5
+_PAIRS_PER_TASK = 500_000
 
 
 def candidate_evidence(records: DataFrame, lookup: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -44,16 +46,25 @@ def candidate_evidence(records: DataFrame, lookup: DataFrame, catalogue: DataFra
     acts = performing_acts("input_performers")
     described = keyed_records(records).withColumns({"acts": acts, "reported_names": reported})
     scored = scored_candidates(described, index)
-    evidence = (F.max(value).alias(name) for name, value in _direct_evidence().items())
-    pairs = (
+    direct = {"level": score_level("similarity", "distance"), **_direct_evidence()}
+    pairs, size = materialize_counting(
         scored.withColumns({f"found_{names}": _names_found(names) for names in _NAME_SOURCES})
-        .withColumn("act", F.explode_outer("acts"))
-        .groupBy("record_id", "song_code", "act")
-        .agg(F.min(score_level("similarity", "distance")).alias("level"), *evidence)
+        .withColumns(direct)
+        .select("record_id", "song_code", F.explode_outer("acts").alias("act"), *direct)
     )
-    strongest = (F.max(name).alias(name) for name in (*_direct_evidence(), "overlap", "votes"))
-    over_acts = _with_act_votes(materialize(pairs)).groupBy("record_id", "song_code")
-    return materialize(over_acts.agg(F.min("level").alias("level"), *strongest))
+
+    def strongest(*names: str) -> list[Column]:
+        return [(F.min if name == "level" else F.max)(name).alias(name) for name in names]
+
+    # One shuffle serves both groupings, and ranges keep an identifier's rows together on disk.
+    pair = ("record_id", "song_code")
+    tasks = max(parallelism(records.sparkSession), size // _PAIRS_PER_TASK)
+    voted = _with_act_votes(pairs).repartitionByRange(tasks, *pair)
+    per_act = voted.groupBy(*pair, "act").agg(*strongest(*direct, "votes"))
+    others = F.coalesce("votes", F.lit(0)) - _vouches().cast("long")
+    over_acts = per_act.withColumns({"overlap": _overlap(), "votes": others}).groupBy(*pair)
+    evidence = over_acts.agg(*strongest(*direct, "overlap", "votes"))
+    return materialize(evidence.sortWithinPartitions(*pair))
 
 
 def weighed_features(evidence: DataFrame) -> DataFrame:
@@ -123,12 +134,19 @@ def _direct_evidence() -> dict[str, Column]:
 
 
 def _with_act_votes(pairs: DataFrame) -> DataFrame:
-    """Add how many other identifiers with the same act vouch for the song."""
-    pairs = pairs.withColumn("overlap", F.greatest("catalogue_names_found", "lookup_names_found"))
-    vouches = (F.col("overlap") >= _VOUCHING_OVERLAP) & F.col("act").isNotNull()
-    votes = pairs.where(vouches).groupBy("song_code", "act").agg(F.count("*").alias("votes"))
-    others = F.coalesce("votes", F.lit(0)) - vouches.cast("long")
-    return attach(pairs, votes, "song_code", "act").withColumn("votes", others).drop("act")
+    """Add how many identifiers with the same act vouch for the song; if none do, drop the act."""
+    ballots = pairs.where(_vouches()).groupBy("song_code", "act")
+    votes = materialize(ballots.agg(F.count_distinct("record_id").alias("votes")))
+    voted = attach_sparse(pairs, votes, "song_code", "act")
+    return voted.withColumn("act", F.when(F.col("votes").isNotNull(), F.col("act")))
+
+
+def _overlap() -> Column:
+    return F.greatest("catalogue_names_found", "lookup_names_found")
+
+
+def _vouches() -> Column:
+    return (_overlap() >= _VOUCHING_OVERLAP) & F.col("act").isNotNull()
 
 
 def _flag(condition: Column) -> Column:
