@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from math import ceil, log1p, prod, sqrt
 from statistics import mean
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, input_table, rows_of, run_sql, table_of, write_tables
 from tunelink import SongIndex, best_matches, best_of_candidates
-from tunelink.learning import blocking, retrieval, term_pairs
+from tunelink.learning import blocking, ranking, retrieval, term_pairs
 from tunelink.learning.features import candidate_evidence
 from tunelink.learning.ranking import MatchModel, probable_songs
 from tunelink.learning.retrieval import suggest_songs, with_terms
@@ -221,6 +222,16 @@ def test_evidence_is_stored_by_identifier_and_counts_each_voter_once(spark, perf
     assert stored == [(f"{n:02}", 49) for n in range(50)]
 
 
+def test_fit_weighs_a_table_of_the_training_evidence_alone(spark, performed, monkeypatch):
+    evidence, weigh = candidate_evidence(*performed), Mock(wraps=ranking.weighed_features)
+    monkeypatch.setattr(ranking, "weighed_features", weigh)
+    splits = table_of(spark, SPLITS, [("0", "1", "train"), ("1", "1", "test")])
+    ranking.fit_match_model(evidence, splits)
+    (weighed,) = weigh.call_args.args
+    assert [row.record_id for row in weighed.collect()] == ["0"]
+    assert set(weighed.inputFiles()).isdisjoint(evidence.inputFiles())
+
+
 def test_blocking_uses_every_act_and_keeps_acts_apart(performed):
     records, lookup, catalogue = performed
     index = SongIndex.build(lookup, catalogue)

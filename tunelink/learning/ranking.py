@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tunelink.learning.features import FEATURES, weighed_features
 from tunelink.operators.comparison import is_right
-from tunelink.scaling.joins import attach
-from tunelink.scaling.scratch import materialize_counting
+from tunelink.scaling.joins import attach, attach_sparse
+from tunelink.scaling.scratch import materialize, materialize_counting
 from tunelink.scaling.totals import local_table
 
 MatchModel = GeneralizedLinearRegressionModel
@@ -25,8 +25,8 @@ def fit_match_model(evidence: DataFrame, splits: DataFrame) -> MatchModel:
     reweighted least squares needs far fewer passes than gradient descent would.
     """
     labels = splits.where(F.col("split_name") == "train")
-    features = weighed_features(attach(evidence, labels, "record_id", how="left_semi"))
-    examples = attach(features, labels, "record_id").select(
+    labelled = materialize(attach_sparse(evidence, labels, "record_id", how="left_semi"))
+    examples = attach(weighed_features(labelled), labels, "record_id").select(
         *FEATURES, is_right().cast("double").alias("label")
     )
     imagined = [(value,) * len(examples.columns) for value in (0.0, 1.0)]
