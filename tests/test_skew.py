@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, input_table, rows_of, table_of
+from tests.support import assert_same_rows, final_plan, input_table, rows_of, table_of
 from tunelink import SongIndex, best_matches, best_of_candidates
 from tunelink.operators import crowded, duplicates, index, matching, spellings, writer_search
 from tunelink.scaling import joins
@@ -158,3 +158,16 @@ def test_spelling_variants_with_huge_songs_and_busy_cowriters(spark, monkeypatch
     expected = [("VOSK J", f"VOSK{letter} J", 1, 1, 1) for letter in "AEI"]
     expected += [(f"VOSK{one} J", f"VOSK{other} J", 1, 1, 2) for one, other in ("AE", "AI", "EI")]
     assert_same_rows(rows_of(found), expected)
+
+
+def test_song_texts_break_ties_but_are_shuffled_only_if_selected(spark):
+    songs = [("1", "KISX", None), ("1", "KISX", "B"), ("1", "KISX", "A"), ("1", "KISY", "")]
+    songs_by_key = SongIndex.build(
+        input_table(spark, "lookup_keys", [("KIS", "1")]),
+        input_table(spark, "song_catalogue", songs),
+    )
+    matches = best_matches(input_table(spark, "input_records", [(1, "r", "KISS")]), songs_by_key)
+    assert rows_of(matches.select("song_title", "song_writers")) == [("KISX", "A")]
+    steps = final_plan(matches.select("record_id", "outcome")).splitlines()
+    windows = [step for step in steps if "Window" in step]
+    assert windows and not any("song_writers" in step for step in windows)

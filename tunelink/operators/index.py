@@ -118,7 +118,7 @@ class SongIndex:
 
 
 def _gathered_by_key(listed: DataFrame) -> DataFrame:
-    """One row per key with all its ``songs`` and their ``bytes``; a crowded key has null songs.
+    """One row per key with its sorted ``songs`` and their ``bytes``; a crowded key has null songs.
 
     One song more than an array may hold shows that a key is crowded, so no more are shuffled here.
     """
@@ -126,11 +126,22 @@ def _gathered_by_key(listed: DataFrame) -> DataFrame:
     seen = _with_chunks(seen)
     is_ordinary = F.count("*") <= MOST_SONGS_OF_ORDINARY_KEY
     return seen.groupBy("lookup_key").agg(
-        F.when(is_ordinary, F.collect_set(_song(seen))).alias("songs"),
+        F.when(is_ordinary, F.array_sort(F.collect_set(_song(seen)), _compare)).alias("songs"),
         F.sum(row_bytes(seen)).alias("bytes"),
     )
 
 
+def row_order(song: Column) -> Column:
+    """A struct that sorts the songs of a list by their ``SONG_COLUMNS``, nulls last."""
+    parts = (part for name in SONG_COLUMNS for part in (song[name].isNull(), song[name]))
+    return F.struct(*(part.alias(f"part_{number}") for number, part in enumerate(parts)))
+
+
+def _compare(song: Column, other: Column) -> Column:
+    one, two = row_order(song), row_order(other)
+    return F.when(one < two, -1).otherwise((one > two).cast("int"))
+
+
 def _with_chunks(songs: DataFrame) -> DataFrame:
     return songs.withColumn("chunks", writer_chunks("song_writers"))
 

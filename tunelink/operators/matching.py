@@ -63,14 +63,18 @@ def front_runners(keyed: DataFrame, index: SongIndex, all_ties: bool = False) ->
     Only the songs with a record's best writer score become rows, so the costly title distance is
     worked out about once per record and not once per candidate.
     """
+    return _one_row_per_song(_with_front_songs(keyed, index, all_ties))
+
+
+def _with_front_songs(keyed: DataFrame, index: SongIndex, all_ties: bool = False) -> DataFrame:
     search = partial(leading_songs, depth=None if all_ties else 1)
     met = index.with_contenders(with_clean_writers(keyed), search)
-    best = (
+    return (
         met.withColumn("scores", _song_similarities("clean_writers", "songs"))
         .withColumn("similarity", F.coalesce(F.array_max("scores"), F.lit(UNKNOWN_WRITERS_SCORE)))
         .withColumn("songs", _songs_scoring("songs", "scores", "similarity"))
+        .drop("scores")
     )
-    return _one_row_per_song(best).drop("scores")
 
 
 @column_function
@@ -83,6 +87,11 @@ def _songs_scoring(songs: Column, scores: Column, score: Column) -> Column:
     return F.filter(songs, lambda _, place: scores[place] == score)
 
 
+@column_function
+def _numbered(songs: Column) -> Column:
+    return F.transform(songs, lambda song, place: song.withField("_listed", place))
+
+
 def _one_row_per_song(met: DataFrame) -> DataFrame:
     known = met.withColumn("key_known", F.col("songs").isNotNull())
     return _with_distance(known.select("*", F.inline_outer("songs")).drop("songs"))
@@ -163,8 +172,11 @@ def match_keyed(
 
     ``precedence`` orders the competing records before any score is looked at.
     """
-    winners = first_rows(front_runners(keyed, index), per, [*precedence, *match_order()])
-    return winners.withColumn("outcome", outcome()).drop("chunks", "key_known")
+    front = _with_front_songs(keyed, index).withColumn("songs", _numbered("songs"))
+    # A line's songs are sorted, so their place stands for their texts, which need not be shuffled.
+    order = [*precedence, *song_order(), F.asc_nulls_last("line_no"), "_listed"]
+    winners = first_rows(_one_row_per_song(front), per, order)
+    return winners.withColumn("outcome", outcome()).drop("chunks", "key_known", "_listed")
 
 
 def best_matches(records: DataFrame, index: SongIndex) -> DataFrame:
