@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, edit_distance, final_plan, rows_of, table_of
 from tunelink.filesystem import Location
-from tunelink.scaling import joins, scratch, similarity
+from tunelink.scaling import joins, scratch, similarity, sizing
 from tunelink.scaling.graphs import connected_components, follow_pointers
 from tunelink.scaling.joins import attach, salted_join
 from tunelink.scaling.ranking import running_totals, tied_first_rows
@@ -166,3 +166,19 @@ def test_one_edit_pairs_are_the_same_under_ordinary_and_crowded_halves(
     pairs = one_edit_pairs(table, "one", table.toDF("other"), "other")
     expected = [pair for pair in product(texts, texts) if edit_distance(*pair) == 1]
     assert_same_rows(rows_of(pairs), expected)
+
+
+def test_minima_of_large_tables_are_not_shuffled(spark, monkeypatch):
+    plans = []
+
+    def noting(table):
+        plans.append(final_plan(table))
+        return scratch.materialize(table)
+
+    monkeypatch.setattr(sizing, "_SPREAD_BYTES_PER_CORE", 0)
+    monkeypatch.setattr(similarity, "materialize", noting)
+    table = table_of(spark, "one string", [("NIGHTRAIN",)])
+    pairs = similarity.similar_trigram_pairs(table, table.toDF("other"), 0.6, 0.02, 4)
+    assert rows_of(pairs) == [("NIGHTRAIN", "NIGHTRAIN", 1.0)]
+    shuffles = [step for plan in plans for step in plan.splitlines() if "Exchange" in step]
+    assert shuffles and not any("bundle" in step for step in shuffles)
