@@ -41,6 +41,15 @@ def test_salted_join_spreads_the_pairs_of_a_hot_key(spark, monkeypatch):
     assert max(per_task.values()) < 500_000
 
 
+def test_salted_join_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "PAIRS_PER_TASK", 100)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    tasks = 2 * sizing.parallelism(spark)
+    right = spark.range(100 * tasks).withColumn("key", F.col("id") % 2)
+    pairs = salted_join(spark.range(2).toDF("key"), right, "key", [], ["id"])
+    assert pairs.rdd.getNumPartitions() == tasks
+
+
 def test_attached_aggregate_lets_spark_split_a_hot_key(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")

@@ -1,11 +1,21 @@
 """The work that crowded keys, common writers and huge codes cause, counted pair by pair."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, final_plan, input_table, rows_of, table_of
 from tunelink import SongIndex, best_matches, best_of_candidates
-from tunelink.operators import crowded, duplicates, index, matching, spellings, writer_search
+from tunelink.operators import (
+    crowded,
+    duplicates,
+    index,
+    matching,
+    review,
+    spellings,
+    writer_search,
+)
 from tunelink.scaling import joins
 
 
@@ -171,3 +181,16 @@ def test_song_texts_break_ties_but_are_shuffled_only_if_selected(spark):
     steps = final_plan(matches.select("record_id", "outcome")).splitlines()
     windows = [step for step in steps if "Window" in step]
     assert windows and not any("song_writers" in step for step in windows)
+
+
+def test_shortlists_sort_only_the_best_songs_of_each_line(spark, monkeypatch):
+    songs = [(f"{n:02}", "KISS" + "X" * (40 - n), name) for n in range(40) for name in "BA"]
+    songs_by_key = SongIndex.build(
+        input_table(spark, "lookup_keys", [("KIS", f"{n:02}") for n in range(41)]),
+        input_table(spark, "song_catalogue", songs),
+    )
+    monkeypatch.setattr(review, "first_rows", Mock(wraps=review.first_rows))
+    found = review.shortlists(input_table(spark, "input_records", [(1, "r", "KISS")]), songs_by_key)
+    expected = [("r", n, f"{40 - n}", "KISS" + "X" * n, "A", 0, n) for n in (1, 2, 3)]
+    assert_same_rows(rows_of(found), expected)
+    assert review.first_rows.call_args.args[0].count() == 3

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelink.functions.columns import column_function
+from tunelink.functions.columns import column_function, let
 from tunelink.functions.scores import level_distance, level_similarity, score_level
 from tunelink.functions.titles import title_distance
 from tunelink.functions.writers import (
@@ -23,7 +23,7 @@ from tunelink.operators.cleaning import (
     with_clean_writers,
 )
 from tunelink.operators.crowded import QUESTION, key_leaders, leading_songs, with_similarity
-from tunelink.operators.index import Search, SongIndex
+from tunelink.operators.index import Search, SongIndex, row_order
 from tunelink.scaling.joins import attach, salted_join
 from tunelink.scaling.ranking import first_rows, top_rows
 from tunelink.scaling.scratch import materialize, materialize_counting
@@ -51,6 +51,29 @@ def scored_contenders(keyed: DataFrame, index: SongIndex, search: Search) -> Dat
     return with_similarity(_one_row_per_song(met))
 
 
+def top_candidates(keyed: DataFrame, index: SongIndex, count: int) -> DataFrame:
+    """Those ``scored_candidates`` that can be the best row of a record's ``count`` best songs.
+
+    The other songs of an ordinary key never become rows, nor do candidates without a song.
+    """
+
+    def entry(song: Column) -> Column:
+        similarity = writer_similarity("clean_writers", song["chunks"])
+        level = score_level(similarity, title_distance("input_title", song["song_title"]))
+        return F.struct(level.alias("level"), row_order(song).alias("order"), song.alias("song"))
+
+    def leaders(ranked: Column) -> Column:
+        codes = ranked["song"]["song_code"]
+        best = F.slice(F.array_distinct(F.array_compact(codes)), 1, count)
+        return F.transform(best, lambda code: ranked[F.array_position(codes, code) - 1])
+
+    # One more, because the candidate without a song may be among the best.
+    met = index.with_contenders(with_clean_writers(keyed), partial(leading_songs, depth=count + 1))
+    best = met.select("*", F.inline(let(F.sort_array(F.transform("songs", entry)), leaders)))
+    scores = {"similarity": level_similarity("level"), "distance": level_distance("level")}
+    return best.withColumns(scores).select(*keyed.columns, "song.*", *scores)
+
+
 def with_scores(pairs: DataFrame) -> DataFrame:
     """Add ``similarity`` and ``distance`` to trimmed records, each paired with a song row."""
     chunked = with_clean_writers(pairs).withColumn("chunks", writer_chunks("song_writers"))

@@ -13,6 +13,7 @@ from tunelink.operators.matching import (
     scored_candidates,
     song_order,
     song_scores,
+    top_candidates,
 )
 from tunelink.scaling.joins import attach
 from tunelink.scaling.ranking import first_rows, top_rows
@@ -33,9 +34,8 @@ def tied_songs(records: DataFrame, index: SongIndex) -> DataFrame:
 
 def shortlists(records: DataFrame, index: SongIndex, length: int = 3) -> DataFrame:
     """Each identifier's best distinct songs, numbered from 1 in ``song_rank``."""
-    # One more, because the candidate without a song may be among the best.
-    scored = scored_candidates(keyed_records(records), index, depth=length + 1)
-    songs = first_rows(scored.where(has_song()), ["record_id", "song_code"], match_order())
+    scored = top_candidates(keyed_records(records), index, length)
+    songs = first_rows(scored, ["record_id", "song_code"], match_order())
     ranked = top_rows(songs, ["record_id"], song_order(), length, "song_rank")
     return ranked.select("record_id", "song_rank", *SONG_COLUMNS, "similarity", "distance")
 

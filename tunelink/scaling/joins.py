@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tunelink.functions.columns import single_bit
 from tunelink.scaling.scratch import materialize, materialize_measuring
 from tunelink.scaling.sizing import parallelism, row_bytes
+from tunelink.scaling.totals import grand_total
 
 SMALL_SIDE_BYTES = 64 << 20
 PAIRS_PER_TASK = 200_000
+ROWS_PER_TASK = 500_000
 MOST_HOT_KEYS = 10_000
 SCREEN_WORDS = 1 << 20
 
@@ -94,16 +96,20 @@ def salted_join(
     the number of partners that a right row stands for.
     """
     spark = left.sparkSession
-    hot_keys = _grids(_key_sizes(left, right, key, left_row, F.lit(weight)), key).toArrow()
+    sizes = _key_sizes(left, right, key, left_row, F.lit(weight))
+    loads = sizes.select((F.col("_left") + F.greatest("_right", "_partners")).alias("_load"))
+    hot_keys = _grids(sizes, key).withColumn("_load", grand_total(loads, "_load")).toArrow()
     if not hot_keys.num_rows:
         return left.join(never_broadcast(right), key, how)
+    tasks = max(parallelism(spark), int(hot_keys["_load"][0].as_py()) // ROWS_PER_TASK)
+    hot_keys = hot_keys.drop_columns("_load")
     grids = F.broadcast(spark.createDataFrame(hot_keys))  # at most MOST_HOT_KEYS rows
     cell = [key, "_row", "_column"]
 
     def placed(side: DataFrame, row: RowIdentity, one: str, every: str) -> DataFrame:
         in_cells = _place(attach(side, grids, key), [key, *row], one, every)
         # A stated number of partitions keeps the cells apart even where they have few bytes.
-        return in_cells.repartition(parallelism(spark), *cell)
+        return in_cells.repartition(tasks, *cell)
 
     left_cells = placed(left, left_row, "_row", "_column")
     right_cells = placed(right, right_row, "_column", "_row")
