@@ -194,3 +194,16 @@ def test_shortlists_sort_only_the_best_songs_of_each_line(spark, monkeypatch):
     expected = [("r", n, f"{40 - n}", "KISS" + "X" * n, "A", 0, n) for n in (1, 2, 3)]
     assert_same_rows(rows_of(found), expected)
     assert review.first_rows.call_args.args[0].count() == 3
+
+
+def test_records_carry_their_writers_once_into_the_join_with_the_index(spark, monkeypatch):
+    monkeypatch.setattr(index, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(index, "salted_join", Mock(wraps=joins.salted_join))
+    songs_by_key = SongIndex.build(
+        input_table(spark, "lookup_keys", [("KIS", "1")]),
+        input_table(spark, "song_catalogue", [("1", "KISS", "LEE A")]),
+    )
+    records = input_table(spark, "input_records", [(1, "r", "Kiss", "Ann Lee")])
+    matches = best_matches(records, songs_by_key)
+    assert rows_of(matches.select("clean_writers", "outcome")) == [("ANN LEE", "confirmed")]
+    assert "clean_writers" not in index.salted_join.call_args.args[0].columns

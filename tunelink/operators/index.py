@@ -11,8 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelink.functions.writers import writer_chunks
-from tunelink.operators.cleaning import SONG_COLUMNS, lookup_entries, song_rows
+from tunelink.functions.columns import with_column_once
+from tunelink.functions.writers import clean_writers, writer_chunks
+from tunelink.operators.cleaning import SONG_COLUMNS, lookup_entries, song_rows, with_clean_writers
 from tunelink.operators.crowded import QUESTION
 from tunelink.scaling.joins import attach, salted_join
 from tunelink.scaling.ranking import top_rows
@@ -37,12 +38,19 @@ def listed_songs(lookup: DataFrame, catalogue: DataFrame) -> DataFrame:
     catalogue rows are dropped first, before they could multiply each other.
     """
     entries = lookup_entries(lookup).select("lookup_key", "song_code").distinct()
-    songs = song_rows(catalogue).distinct().withColumn("found_code", F.col("song_code"))
-    rows_per_code = song_rows(catalogue).groupBy("song_code").count()
+    songs = song_rows(catalogue)
+
+    def found(rows: DataFrame) -> DataFrame:
+        return rows.distinct().withColumn("found_code", F.col("song_code"))
+
+    rows_per_code = songs.groupBy("song_code").count()
     if rows_per_code.where(F.col("count") > MOST_ROWS_OF_ORDINARY_CODE).isEmpty():
-        listed = entries.join(songs, "song_code", "left")
+        # No code has many rows, so one shuffle can serve both to drop repeats and to join.
+        listed = entries.join(found(songs.repartition("song_code")), "song_code", "left")
     else:
-        listed = salted_join(entries, songs, "song_code", ["lookup_key"], SONG_COLUMNS, "left")
+        listed = salted_join(
+            entries, found(songs), "song_code", ["lookup_key"], SONG_COLUMNS, "left"
+        )
     return listed.withColumn("song_code", F.col("found_code")).select("lookup_key", *SONG_COLUMNS)
 
 
@@ -97,16 +105,22 @@ class SongIndex:
     def with_contenders(self, keyed: DataFrame, search: Search) -> DataFrame:
         """Like ``with_songs``, but a crowded key gives only the songs that ``search`` finds.
 
-        The records need their ``clean_writers``.
+        The records also get their ``clean_writers``.
         """
         if self._crowded_keys is None:
-            return self._ordinary.joined_to(keyed)
+            return self._with_ordinary_songs(keyed)
         ordinary = attach(keyed, self._crowded_keys, "lookup_key", how="left_anti")
-        crowded = materialize(attach(keyed, self._crowded_keys, "lookup_key", how="left_semi"))
+        crowded = attach(keyed, self._crowded_keys, "lookup_key", how="left_semi")
+        crowded = materialize(with_clean_writers(crowded))
         leaders = search(materialize(crowded.select(*QUESTION).distinct()), self._crowded_songs)
         leaders = leaders.select(*QUESTION, F.array(_song(self._crowded_songs)).alias("songs"))
         answered = attach(crowded, materialize(leaders), *QUESTION)
-        return self._ordinary.joined_to(ordinary).unionByName(answered)
+        return self._with_ordinary_songs(ordinary).unionByName(answered)
+
+    def _with_ordinary_songs(self, keyed: DataFrame) -> DataFrame:
+        # Cleaning after the join keeps a second copy of the writers out of its shuffle.
+        met = self._ordinary.joined_to(keyed)
+        return with_column_once(met, "clean_writers", clean_writers("input_writers"))
 
     def _add_crowded_keys(self, keys: DataFrame, listed: DataFrame) -> None:
         self._crowded_keys = materialize(keys)

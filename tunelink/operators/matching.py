@@ -47,7 +47,7 @@ def scored_candidates(keyed: DataFrame, index: SongIndex, depth: int | None = No
 
 def scored_contenders(keyed: DataFrame, index: SongIndex, search: Search) -> DataFrame:
     """Like ``scored_candidates``, but under a crowded key only those that ``search`` finds."""
-    met = index.with_contenders(with_clean_writers(keyed), search)
+    met = index.with_contenders(keyed, search)
     return with_similarity(_one_row_per_song(met))
 
 
@@ -68,7 +68,7 @@ def top_candidates(keyed: DataFrame, index: SongIndex, count: int) -> DataFrame:
         return F.transform(best, lambda code: ranked[F.array_position(codes, code) - 1])
 
     # One more, because the candidate without a song may be among the best.
-    met = index.with_contenders(with_clean_writers(keyed), partial(leading_songs, depth=count + 1))
+    met = index.with_contenders(keyed, partial(leading_songs, depth=count + 1))
     best = met.select("*", F.inline(let(F.sort_array(F.transform("songs", entry)), leaders)))
     scores = {"similarity": level_similarity("level"), "distance": level_distance("level")}
     return best.withColumns(scores).select(*keyed.columns, "song.*", *scores)
@@ -91,7 +91,7 @@ def front_runners(keyed: DataFrame, index: SongIndex, all_ties: bool = False) ->
 
 def _with_front_songs(keyed: DataFrame, index: SongIndex, all_ties: bool = False) -> DataFrame:
     search = partial(leading_songs, depth=None if all_ties else 1)
-    met = index.with_contenders(with_clean_writers(keyed), search)
+    met = index.with_contenders(keyed, search)
     return (
         met.withColumn("scores", _song_similarities("clean_writers", "songs"))
         .withColumn("similarity", F.coalesce(F.array_max("scores"), F.lit(UNKNOWN_WRITERS_SCORE)))
