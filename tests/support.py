@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tunelink import layouts
@@ -127,6 +128,17 @@ def final_plan(table):
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def counting_reads(table):
+    """The same rows, and an accumulator that grows by one whenever one of them is read."""
+    reads = table.sparkSession.sparkContext.accumulator(0)
+
+    def count():
+        reads.add(1)
+        return True
+
+    return table.where(F.udf(count, "boolean").asNondeterministic()()), reads
+
+
 @contextmanager
 def losing_shuffles(spark):
     """In the midst of every job, tell Spark that the machine with all shuffle files is gone.

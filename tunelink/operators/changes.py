rematch_after_changes: index only the keys that are matched again

Symptom: A few catalogue changes cost two full song indexes and repeated passes over every input.
Evidence: On 0.08 GB the query read 7,198,138 rows: the catalogue six times, the change log four times, each index twice, and a stored copy of all records twice.
Fix: Compare the two editions in one pass, follow the differing codes to the affected identifiers, and index only their keys. The two indexes share one broadcast limit, and the join for the unused status is left out.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 962 -> 748 s, shuffle 5.29 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 1.62 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 243 -> 206 MB; at 6 GB of input CPU 4305 -> 2819 s, shuffle 34.80 -> 19.63 GB, spill 0.00 -> 0.00 GB, read 23.21 -> 9.84 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 739 -> 739 MB; with hot keys, at 1 GB of input CPU 1173 -> 790 s, shuffle 5.50 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 1.70 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 273 -> 252 MB.

@@ -3,8 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelink.layouts import CATALOGUE_COLUMNS
-from tunelink.operators.cleaning import SONG_COLUMNS, keyed_records, song_codes, song_rows
+from tunelink.layouts import CATALOGUE_COLUMNS, LOOKUP
+from tunelink.operators.cleaning import (
+    SONG_COLUMNS,
+    identified_records,
+    keyed_records,
+    lookup_entries,
+    song_codes,
+    song_rows,
+)
 from tunelink.operators.index import SongIndex
 from tunelink.operators.matching import match_keyed
 from tunelink.scaling.graphs import follow_pointers
@@ -41,7 +48,8 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 def live_songs(exported: DataFrame, latest: DataFrame) -> DataFrame:
     """The distinct ``exported`` rows after the ``latest_changes``, with each row's ``status``."""
     kept = attach(exported, latest.select("song_code"), "song_code", how="left_anti")
-    known = exported.select("song_code", F.lit("updated").alias("status")).distinct()
+    # Distinct by code alone, so that Spark leaves the join out where the status is not selected.
+    known = exported.select("song_code").distinct().withColumn("status", F.lit("updated"))
     upserted = latest.where(F.col("change_type") == "upsert").join(known, "song_code", "left")
     return kept.withColumn("status", F.lit("kept")).union(
         upserted.select(*SONG_COLUMNS, F.coalesce("status", F.lit("inserted")))
@@ -84,15 +92,20 @@ def changed_matches(
 ) -> DataFrame:
     """The identifiers whose best song differs between two editions of the catalogue.
 
-    Only identifiers with a record under a key whose songs differ are matched again.
+    Only identifiers with a record under a key whose songs differ are matched again, and only the
+    keys of their records are indexed.
     """
-    old, new = (SongIndex.build(lookup, edition) for edition in (old_catalogue, new_catalogue))
-    editions = old.rows.union(new.rows).groupBy("lookup_key", *SONG_COLUMNS).count()
-    touched_keys = editions.where(F.col("count") == 1).select("lookup_key").distinct()
-    affected = spread(materialize(_records_of_identifiers_under(touched_keys, records)))
-
-    def winners(index: SongIndex, edition: str) -> DataFrame:
-        return match_keyed(affected, index, ["record_id"]).select(
+    songs = materialize(_songs_of_editions(old_catalogue, new_catalogue))
+    entries = lookup_entries(lookup).select("lookup_key", "song_code")
+    touched = _sharing(entries, songs.where(F.col("in_old") != F.col("in_new")), "song_code")
+    affected = materialize(_records_of_identifiers_under(touched, records))
+    asked = materialize(_sharing(entries, affected, "lookup_key"))
+    offered = materialize(_sharing(songs, asked, "song_code"))
+
+    def winners(edition: str) -> DataFrame:
+        catalogue = offered.where(f"in_{edition}").select(*SONG_COLUMNS).toDF(*CATALOGUE_COLUMNS)
+        index = SongIndex.build(_as_lookup(asked), catalogue, broadcast_share=1 / 2)
+        return match_keyed(spread(affected), index, ["record_id"]).select(
             "record_id",
             F.col("song_code").alias(f"{edition}_code"),
             F.col("similarity").alias(f"{edition}_similarity"),
@@ -101,17 +114,35 @@ def changed_matches(
     old_code, new_code = F.col("old_code"), F.col("new_code")
     effect = F.when(old_code.isNull(), "gained").when(new_code.isNull(), "lost").otherwise("moved")
     return (
-        winners(old, "old")
-        .join(winners(new, "new"), "record_id")
+        winners("old")
+        .join(winners("new"), "record_id")
         .where(~old_code.eqNullSafe(new_code))
         .select("record_id", old_code, new_code, "old_similarity", "new_similarity")
         .withColumn("effect", effect)
     )
 
 
+def _songs_of_editions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The distinct song rows of two catalogues, and whether each is ``in_old`` and ``in_new``."""
+    rows = song_rows(old, F.lit(False).alias("is_new")).union(song_rows(new, F.lit(True)))
+    return rows.groupBy(*SONG_COLUMNS).agg(
+        F.bool_or(~F.col("is_new")).alias("in_old"), F.bool_or("is_new").alias("in_new")
+    )
+
+
 def _records_of_identifiers_under(keys: DataFrame, records: DataFrame) -> DataFrame:
     """All keyed records of the identifiers that have a record under one of ``keys``."""
-    needed = ("record_id", "line_no", "lookup_key", "input_title", "input_writers")
-    keyed = materialize(keyed_records(records).select(*needed))
-    identifiers = attach(keyed, keys, "lookup_key", how="left_semi").select("record_id").distinct()
-    return attach(keyed, identifiers, "record_id", how="left_semi")
+    under_keys = _sharing(keyed_records(records), keys, "lookup_key")
+    keyed = keyed_records(_sharing(identified_records(records), under_keys, "record_id"))
+    return keyed.select("record_id", "line_no", "lookup_key", "input_title", "input_writers")
+
+
+def _sharing(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose value in ``column`` also occurs among the ``others``."""
+    return attach(rows, others.select(column).distinct(), column, how="left_semi")
+
+
+def _as_lookup(entries: DataFrame) -> DataFrame:
+    """Keys and codes as a lookup table. Its writers and usage counts play no part in a match."""
+    blank = F.lit(None).cast("string")
+    return entries.select("lookup_key", "song_code", blank, blank).toDF(*LOOKUP.columns)

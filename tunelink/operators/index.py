@@ -59,10 +59,11 @@ class _Measured(NamedTuple):
 
     keys: DataFrame
     size: int
+    broadcast_share: float
 
     def joined_to(self, keyed: DataFrame) -> DataFrame:
         """Broadcast the table if it is small; else shuffle, and salt the hot keys."""
-        if self.size <= BROADCAST_BYTES:
+        if self.size <= self.broadcast_share * BROADCAST_BYTES:
             return keyed.join(F.broadcast(self.keys), "lookup_key", "left")
         return salted_join(
             keyed, self.keys, "lookup_key", ["line_no"], ["songs"], "left", weight=F.size("songs")
@@ -73,22 +74,26 @@ class SongIndex:
     """The rows of ``listed_songs``, written once so that any number of batches can be matched.
 
     Songs get their writer ``chunks`` here, and keep any further columns that they come with.
+    Indexes that one query joins at once should each take a ``broadcast_share`` of the size limit.
     """
 
-    def __init__(self, listed: DataFrame):
+    def __init__(self, listed: DataFrame, broadcast_share: float = 1):
         is_crowded = F.col("songs").isNull()
         keys, (size, crowded_keys) = materialize_measuring(
             _gathered_by_key(listed), total("bytes"), F.count_if(is_crowded)
         )
-        self._ordinary = self._whole = _Measured(keys.where(~is_crowded).drop("bytes"), size)
+        ordinary = keys.where(~is_crowded).drop("bytes")
+        self._ordinary = self._whole = _Measured(ordinary, size, broadcast_share)
         self._crowded_keys = self._crowded_songs = None
         if crowded_keys:
             self._add_crowded_keys(keys.where(is_crowded).select("lookup_key"), listed)
 
     @classmethod
-    def build(cls, lookup: DataFrame, catalogue: DataFrame) -> "SongIndex":
+    def build(
+        cls, lookup: DataFrame, catalogue: DataFrame, broadcast_share: float = 1
+    ) -> "SongIndex":
         """Index a catalogue under the keys that a lookup gives its songs."""
-        return cls(listed_songs(lookup, catalogue))
+        return cls(listed_songs(lookup, catalogue), broadcast_share)
 
     @property
     def rows(self) -> DataFrame:
@@ -128,7 +133,9 @@ class SongIndex:
         songs = _with_chunks(songs.distinct())
         self._crowded_songs, (size,) = materialize_measuring(songs, total(row_bytes(songs)))
         singles = self._crowded_songs.select("lookup_key", F.array(_song(songs)))
-        self._whole = _Measured(self._ordinary.keys.union(singles), self._ordinary.size + size)
+        self._whole = self._ordinary._replace(
+            keys=self._ordinary.keys.union(singles), size=self._ordinary.size + size
+        )
 
 
 def _gathered_by_key(listed: DataFrame) -> DataFrame:
