@@ -77,6 +77,16 @@ def test_match_gives_the_expected_rows_in_input_order(tables):
     assert rows_of(result) == EXPECTED
 
 
+def test_winners_meet_their_answers_without_another_shuffle(tables, in_several_waves):
+    tables[0] = tables[0].union(tables[0])
+    result = match_and_compare(*tables)
+    assert rows_of(result) == EXPECTED
+    plan = final_plan(result)
+    # One shuffle of the candidates, thinned out inside each task, and one of the answers.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "row_number(), 1, Partial" in plan
+
+
 def test_loaded_tables_without_line_numbers_keep_their_row_order(tables):
     tables[0] = tables[0].orderBy("line_no").drop("line_no")
     loaded = (layout.as_loaded(table) for layout, table in zip(layouts.LAYOUTS.values(), tables))
