@@ -1,13 +1,18 @@
 """Tab-separated files and the file-to-file job."""
 
 from itertools import product
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.support import rows_of, table_of, write_lines, written_lines
+from tests.support import Stop, counting_reads, rows_of, table_of, write_lines, written_lines
 from tunelink import MissingColumnsError, layouts, match_files
+from tunelink.jobs import match_files as job
+from tunelink.operators import index
 from tunelink.operators.comparison import RESULT_COLUMNS
+from tunelink.scaling import joins, sizing
 from tunelink.sources.tsv import read_tsv, write_tsv
 
 CATALOGUE_HEADER = "\t".join(layouts.CATALOGUE.columns)
@@ -84,6 +89,57 @@ def test_order_runs_through_the_files(spark, delivered_files, tmp_path, configur
     assert [line for lines in files for line in lines[1:]] == MATCHED_LINES[1:]
 
 
+@pytest.mark.parametrize(
+    "limits, lookup_passes",
+    [({}, 1), ({"BROADCAST_BYTES": 0}, 1), ({"MOST_SONGS_OF_ORDINARY_KEY": 1}, 2)],
+    ids=["broadcast", "shuffled", "crowded"],
+)
+def test_job_parses_no_file_again_but_the_lookup_of_a_crowded_key(
+    spark, delivered_files, tmp_path, monkeypatch, limits, lookup_passes
+):
+    counters = []
+
+    def counted_tsv(*arguments, **options):
+        table, reads = counting_reads(read_tsv(*arguments, **options))
+        counters.append(reads)
+        return table
+
+    monkeypatch.setattr(job, "read_tsv", counted_tsv)
+    monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", 0)
+    for name, limit in limits.items():
+        monkeypatch.setattr(index, name, limit)
+    match_files(spark, *delivered_files, str(tmp_path / "output"), single_file=True)
+    assert written_lines(tmp_path / "output") == [MATCHED_LINES]
+    assert [reads.value for reads in counters] == [4, 2 * lookup_passes, 2, 1]
+
+
+def test_large_files_with_repeated_blank_and_short_lines(
+    spark, delivered_files, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(index, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "PAIRS_PER_TASK", 1)
+    for path in map(Path, delivered_files):
+        header, *lines = path.read_text("utf-8").splitlines()
+        # The broken lines are made up for the test.
+        write_lines(path, header, *lines, " \t", "\tKiss", *lines, "777")
+    match_files(spark, *delivered_files, str(tmp_path / "output"), single_file=True)
+    header, answered, *others = MATCHED_LINES
+    expected = [header, answered, answered, *others, "777" + "\t" * 6]
+    assert written_lines(tmp_path / "output") == [expected]
+
+
+def test_stopped_job_leaves_no_parsed_rows_for_the_next_run(
+    spark, delivered_files, tmp_path, monkeypatch
+):
+    with monkeypatch.context() as patched, pytest.raises(Stop):
+        patched.setattr(job, "write_tsv", Mock(side_effect=Stop))
+        match_files(spark, *delivered_files, str(tmp_path / "output"))
+    write_lines(Path(delivered_files[2]), CATALOGUE_HEADER, "0017\tNEW TITLE\tLEE A")
+    returned = match_files(spark, *delivered_files, str(tmp_path / "output"), single_file=True)
+    assert returned.first().database_song_title == "NEW TITLE"
+
+
 def test_missing_column_stops_the_job_before_it_writes(spark, delivered_files, tmp_path):
     delivered_files[2] = write_lines(tmp_path / "short", "database_song_code", "1")
     with pytest.raises(MissingColumnsError, match="database_song_title, database_song_writers"):

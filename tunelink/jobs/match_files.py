@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tunelink import layouts
 from tunelink.filesystem import Location
 from tunelink.operators.comparison import compared_matches
+from tunelink.scaling.scratch import disk_cache
 from tunelink.scaling.sizing import spread
 from tunelink.sources.tsv import read_tsv, write_tsv
 
@@ -31,11 +32,14 @@ def match_files(
     for path in (records_path, lookup_path, catalogue_path, answers_path):
         if output.holds(Location(spark, path)):
             raise ValueError(f"the output {output_path} would replace the input {path}")
-    result = compared_matches(
-        spread(read_tsv(spark, records_path, layouts.RECORDS, infer_types, numbered=True)),
-        read_tsv(spark, lookup_path, layouts.LOOKUP, infer_types),
-        read_tsv(spark, catalogue_path, layouts.CATALOGUE, infer_types),
-        read_tsv(spark, answers_path, layouts.ANSWERS, infer_types),
-        flags,
-    )
-    return write_tsv(result, output_path, order_by=["line_no"], single_file=single_file)
+    # Looking at one column of a text file, as the checks for hot keys do, would parse it again.
+    with disk_cache() as keep:
+        result = compared_matches(
+            spread(read_tsv(spark, records_path, layouts.RECORDS, infer_types, numbered=True)),
+            read_tsv(spark, lookup_path, layouts.LOOKUP, infer_types),
+            read_tsv(spark, catalogue_path, layouts.CATALOGUE, infer_types),
+            read_tsv(spark, answers_path, layouts.ANSWERS, infer_types),
+            flags,
+            keep,
+        )
+        return write_tsv(result, output_path, order_by=["line_no"], single_file=single_file)
